@@ -1 +1,308 @@
-"""Streaming jobs (placeholder while under construction)."""
+"""Streaming jobs over readings, lines, colours and the record streams.
+
+Each job reads its table as a stream of parquet files with a fixed schema,
+runs until all available input is processed (``availableNow``) and returns
+its final output as written. ``workdir`` holds the checkpoints and outputs:
+running a job again with the same ``workdir`` resumes from its checkpoints and
+processes only new files, without losing or repeating output. Jobs with
+windows that close on event time take ``finish``: when true, the end of the
+input is signalled so every window closes and is emitted.
+
+Repeated deliveries are dropped across micro-batches with
+``dropDuplicatesWithinWatermark`` on the arrival time: copies share their
+arrival time, so state is kept for ``DEDUP_HORIZON_MS`` of arrival time
+instead of forever.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ripple.functions.format import AGE_TEMPLATE, WEIGHT_TEMPLATE, sentence
+from ripple.operators import combine, transforms, words
+from ripple.operators.quality import fan_out_rows, reading_problem
+from ripple.operators.windows import event_time, window_bounds, window_column
+from ripple.plans.records import COLOUR_COPIES
+from ripple.plans.sensors import READING_COLUMNS, SECOND, SESSION_GAP, UNION_SENSORS
+from ripple.session import run_folder
+from ripple.sources import LINES_SCHEMA, READINGS_SCHEMA, stream_table
+from ripple.streaming import keyed_state
+from ripple.streaming.gate import END_OF_INPUT_MS, LatenessGate
+from ripple.streaming.runner import run_available
+
+DEDUP_HORIZON_MS = 3_600_000
+LATENESS_MS = 60_000
+WINDOW = 5 * SECOND
+
+
+def _workdir(spark: SparkSession, job: str, workdir: str | None) -> str:
+    return (workdir or run_folder(spark, job)).rstrip("/")
+
+
+def distinct_stream(df: DataFrame, key: str, arrival_ms: str = "arrival_ms",
+                    horizon_ms: int = DEDUP_HORIZON_MS) -> DataFrame:
+    """Drop repeated deliveries of ``key`` across micro-batches."""
+    return (
+        df.withColumn("_arrival", event_time(arrival_ms))
+        .withWatermark("_arrival", f"{int(horizon_ms)} milliseconds")
+        .dropDuplicatesWithinWatermark([key])
+        .drop("_arrival")
+    )
+
+
+def _write_files(df: DataFrame, work: str, partition_by: str | None = None, mode: str = "append") -> DataFrame:
+    writer = df.writeStream.format("parquet").outputMode(mode)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    run_available(writer, f"{work}/checkpoint", f"{work}/output")
+    return df.sparkSession.read.parquet(f"{work}/output")
+
+
+# Stateless streams ------------------------------------------------------------------
+
+
+def stream_colour_replicate(spark: SparkSession, folder: str, workdir: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Colour words as a stream: exact 'white' once, exact 'black' twice, others never."""
+    work = _workdir(spark, "stream_colour_replicate", workdir)
+    src = stream_table(spark, folder, "colors", max_files_per_trigger)
+    out = _write_files(transforms.replicate(src, "color", COLOUR_COPIES).select("seq", "color"), work)
+    return out.select("seq", "color")
+
+
+def stream_co_flatmap_weight_age(spark: SparkSession, folder: str, workdir: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Weight and age streams connected by name: two sentences per weight row,
+    one per age row, never matched."""
+    work = _workdir(spark, "stream_co_flatmap_weight_age", workdir)
+    left = stream_table(spark, folder, "name_weights", max_files_per_trigger)
+    right = stream_table(spark, folder, "name_ages", max_files_per_trigger)
+    joined = combine.co_flat_map(
+        left, right, sentence("name", "weight", WEIGHT_TEMPLATE), sentence("name", "age", AGE_TEMPLATE),
+        "weight", "age", left_copies=2, right_copies=1,
+    )
+    return _write_files(joined, work).select("side", "text")
+
+
+def stream_union_sensors(spark: SparkSession, folder: str, workdir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Three reading streams, each filtered to one sensor, merged into one output."""
+    work = _workdir(spark, "stream_union_sensors", workdir)
+    sources = [
+        transforms.filter_equals(stream_table(spark, folder, "sensor_readings", max_files_per_trigger), "id", s)
+        for s in UNION_SENSORS
+    ]
+    return _write_files(combine.union_all(sources), work).select(*READING_COLUMNS)
+
+
+def stream_readings_ingest(spark: SparkSession, folder: str, workdir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Reading files ingested continuously into a clean table and a quarantine
+    (``output/outcome=clean`` and ``output/outcome=quarantine``, with a reason),
+    repeated deliveries written once; returns the clean table."""
+    work = _workdir(spark, "stream_readings_ingest", workdir)
+    src = distinct_stream(stream_table(spark, folder, "sensor_readings", max_files_per_trigger), "seq")
+    tagged = src.withColumn("reason", reading_problem()).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
+    out = _write_files(tagged, work, partition_by="outcome")
+    return out.filter(F.col("outcome") == F.lit("clean")).select(*READING_COLUMNS)
+
+
+def stream_fanout(spark: SparkSession, folder: str, workdir: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each micro-batch delivered to three outputs (all rows, ids, sensor_1
+    rows) in one exactly-once write per batch; returns the rows per branch."""
+    work = _workdir(spark, "stream_fanout", workdir)
+    src = stream_table(spark, folder, "sensor_readings", max_files_per_trigger)
+    expanded = fan_out_rows(src, {
+        "all": (F.lit(True), READING_COLUMNS),
+        "ids": (F.lit(True), ["id"]),
+        "sensor_1": (F.col("id") == F.lit("sensor_1"), READING_COLUMNS),
+    })
+    out = _write_files(expanded, work, partition_by="branch")
+    return out.groupBy("branch").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Keyed state ---------------------------------------------------------------------------
+
+
+def stream_latest_min_per_sensor(spark: SparkSession, folder: str, workdir: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Current row count and minimum temperature per sensor, updated per batch.
+
+    Each batch's updated rows are written to ``updates/batch_id=<n>``
+    (overwritten on replay); the result is each sensor's latest update.
+    """
+    work = _workdir(spark, "stream_latest_min_per_sensor", workdir)
+    src = distinct_stream(stream_table(spark, folder, "sensor_readings", max_files_per_trigger), "seq")
+    agg = src.groupBy("id").agg(F.count(F.lit(1)).alias("rows"), F.min("temperature").alias("min_temp"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{work}/updates/batch_id={batch_id}")
+
+    run_available(agg.writeStream.outputMode("update").foreachBatch(write), f"{work}/checkpoint")
+    updates = spark.read.parquet(f"{work}/updates")
+    latest = Window.partitionBy(F.struct("id")).orderBy(F.col("batch_id").desc())
+    return updates.withColumn("_n", F.row_number().over(latest)).filter("_n = 1").select("id", "rows", "min_temp")
+
+
+def stream_rolling_min(spark: SparkSession, folder: str, workdir: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per reading: the sensor's running minimum temperature, kept as keyed state."""
+    work = _workdir(spark, "stream_rolling_min", workdir)
+    src = distinct_stream(stream_table(spark, folder, "sensor_readings", max_files_per_trigger), "seq")
+    rows = src.select("seq", "id", "ts_ms", "temperature", F.col("temperature").isNull().alias("_null"))
+    out = rows.groupBy("id").applyInPandasWithState(
+        keyed_state.rolling_min_state, keyed_state.ROLLING_MIN_OUTPUT, keyed_state.ROLLING_MIN_STATE,
+        "append", "NoTimeout",
+    )
+    written = _write_files(out, work)
+    return written.select(
+        "seq", "id", "ts_ms",
+        F.when(F.col("_is_nan"), F.lit(float("nan"))).otherwise(F.col("temperature")).alias("temperature"),
+    )
+
+
+def stream_running_word_count(spark: SparkSession, folder: str, workdir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per token of a line stream: the word's running count, kept as keyed state."""
+    work = _workdir(spark, "stream_running_word_count", workdir)
+    src = distinct_stream(stream_table(spark, folder, "text_lines", max_files_per_trigger), "line_id")
+    toks = words.tokenize(src, keep=["line_id"], token="word")
+    out = toks.groupBy("word").applyInPandasWithState(
+        keyed_state.running_word_count_state, keyed_state.WORD_COUNT_OUTPUT, keyed_state.WORD_COUNT_STATE,
+        "append", "NoTimeout",
+    )
+    return _write_files(out, work).select("line_id", "pos", "word", "count")
+
+
+# Event-time windows behind the lateness gate ----------------------------------------------
+
+
+def _gated(spark: SparkSession, src: DataFrame, work: str, order: str, schema: T.StructType,
+           finish: bool, delay_ms: int) -> DataFrame:
+    """Run the lateness gate over ``src`` and return the on-time rows as a
+    watermarked stream with event-time column ``_t`` (end-of-input row removed)."""
+    gate = LatenessGate(f"{work}/gate", order, "ts_ms", delay_ms)
+    run_available(src.writeStream.foreachBatch(gate), f"{work}/gate_checkpoint")
+    if finish:
+        gate.finish(spark, schema)
+    gated_schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    rows = spark.readStream.schema(gated_schema).parquet(gate.rows_path())
+    rows = rows.withColumn("_t", event_time("ts_ms")).withWatermark("_t", f"{int(delay_ms) + 1} milliseconds")
+    return rows.filter(F.col("_t") < event_time(F.lit(END_OF_INPUT_MS)))
+
+
+def _gated_readings(spark, folder, work, finish, delay_ms, max_files_per_trigger):
+    src = distinct_stream(stream_table(spark, folder, "sensor_readings", max_files_per_trigger), "seq")
+    return _gated(spark, src, work, "seq", READINGS_SCHEMA, finish, delay_ms)
+
+
+def _window_stream(gated: DataFrame, work: str, size_ms: int, slide_ms: int | None, aggs: dict) -> DataFrame:
+    w = F.window("_t", f"{size_ms} milliseconds", f"{slide_ms or size_ms} milliseconds")
+    out = gated.groupBy("id", w.alias("window")).agg(*[c.alias(n) for n, c in aggs.items()])
+    out = out.select("id", *window_bounds("window"), *aggs.keys())
+    return _write_files(out, f"{work}/windows")
+
+
+def stream_window_avg_append(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
+                             delay_ms: int = LATENESS_MS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Mean temperature per sensor and 5 s event-time window, each window
+    appended once when it closes; late readings dropped and counted."""
+    work = _workdir(spark, "stream_window_avg_append", workdir)
+    gated = _gated_readings(spark, folder, work, finish, delay_ms, max_files_per_trigger)
+    out = _window_stream(gated, work, WINDOW, None, {"avg_temp": F.avg("temperature")})
+    return out.select("id", "avg_temp", "window_start", "window_end")
+
+
+def stream_window_min_max(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
+                          delay_ms: int = LATENESS_MS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lowest and highest temperature per sensor and 5 s event-time window,
+    each window emitted once when it closes."""
+    work = _workdir(spark, "stream_window_min_max", workdir)
+    gated = _gated_readings(spark, folder, work, finish, delay_ms, max_files_per_trigger)
+    out = _window_stream(gated, work, WINDOW, None,
+                         {"min_temp": F.min("temperature"), "max_temp": F.max("temperature")})
+    return out.select("id", "min_temp", "max_temp", "window_start", "window_end")
+
+
+def stream_sliding_min_temperature(spark: SparkSession, folder: str, workdir: str | None = None,
+                                   finish: bool = True, delay_ms: int = LATENESS_MS,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Minimum temperature per sensor over 10 s windows sliding every 5 s of a
+    reading stream; the time is the reading's own in a one-reading window, else 0."""
+    work = _workdir(spark, "stream_sliding_min_temperature", workdir)
+    gated = _gated_readings(spark, folder, work, finish, delay_ms, max_files_per_trigger)
+    out = _window_stream(gated, work, 2 * WINDOW, WINDOW, {
+        "ts_ms": F.when(F.count(F.lit(1)) == 1, F.min("ts_ms")).otherwise(F.lit(0).cast("long")),
+        "temperature": F.min("temperature"),
+    })
+    return out.select("id", "ts_ms", "temperature")
+
+
+def stream_session_windows(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
+                           delay_ms: int = LATENESS_MS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-sensor event-time sessions (5 min gap) of a reading stream, each
+    emitted once when it closes, with row count and minimum temperature."""
+    work = _workdir(spark, "stream_session_windows", workdir)
+    gated = _gated_readings(spark, folder, work, finish, delay_ms, max_files_per_trigger)
+    s = F.session_window("_t", f"{SESSION_GAP} milliseconds")
+    out = gated.groupBy("id", s.alias("session")).agg(
+        F.min("ts_ms").alias("window_start"),
+        F.max("ts_ms").alias("_last"),
+        F.count(F.lit(1)).alias("count"),
+        F.min("temperature").alias("min_temp"),
+    )
+    out = out.select("id", "window_start", (F.col("_last") + F.lit(SESSION_GAP)).alias("window_end"),
+                     "count", "min_temp")
+    return _write_files(out, f"{work}/sessions")
+
+
+def stream_windowed_word_count(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
+                               delay_ms: int = LATENESS_MS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Word counts per 5 s window of send time over a line stream, each window
+    emitted once when it closes; late lines dropped and counted."""
+    work = _workdir(spark, "stream_windowed_word_count", workdir)
+    src = distinct_stream(stream_table(spark, folder, "text_lines", max_files_per_trigger), "line_id")
+    gated = _gated(spark, src, work, "line_id", LINES_SCHEMA, finish, delay_ms)
+    toks = words.tokenize(gated, keep=["_t"], token="word")
+    out = toks.groupBy(window_column_t(), "word").agg(F.count(F.lit(1)).alias("count"))
+    out = out.select("word", *window_bounds("window"), "count")
+    return _write_files(out, f"{work}/windows").select("word", "count")
+
+
+def window_column_t():
+    return F.window("_t", f"{WINDOW} milliseconds").alias("window")
+
+
+# Processing time -------------------------------------------------------------------------
+
+
+def stream_processing_time_avg(spark: SparkSession, folder: str, workdir: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Mean temperature per sensor over 5 s windows of the wall-clock time at
+    which each micro-batch is processed.
+
+    Every row of a micro-batch shares its processing time, so each batch
+    writes its (sum, count) per sensor and window, overwriting on replay; the
+    result merges the batches that fell in the same window.
+    """
+    work = _workdir(spark, "stream_processing_time_avg", workdir)
+    src = distinct_stream(stream_table(spark, folder, "sensor_readings", max_files_per_trigger), "seq")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        t = F.col("temperature")
+        partial = batch.groupBy("id", window_column(F.unix_millis(F.current_timestamp()), WINDOW).alias("window")).agg(
+            F.sum(t).alias("_sum"), F.count(t).alias("_n")
+        )
+        partial.select("id", *window_bounds("window"), "_sum", "_n").write.mode("overwrite").parquet(
+            f"{work}/partials/batch_id={batch_id}"
+        )
+
+    run_available(src.writeStream.foreachBatch(write), f"{work}/checkpoint")
+    partials = spark.read.parquet(f"{work}/partials")
+    merged = partials.groupBy("id", "window_start", "window_end").agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
+    return merged.select("id", F.try_divide("_sum", "_n").alias("avg_temp"), "window_start", "window_end")

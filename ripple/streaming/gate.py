@@ -1,0 +1,109 @@
+"""Lateness gate: drop rows that arrive too far behind the stream's progress.
+
+A row is late when its event time is more than ``delay_ms`` below the largest
+event time of all rows delivered before it (smaller delivery number). That
+rule does not depend on how rows fall into micro-batches, unlike a watermark
+checked once per batch, so the gate runs as a ``foreachBatch`` step:
+
+* within a batch, the running maximum over delivery order is computed in
+  parallel: rows are cut into delivery-number ranges, each range takes its
+  own running maximum, and a small table of range maxima supplies the maximum
+  of all earlier ranges;
+* across batches, the maximum so far is kept as one small file per batch id
+  in the gate's folder, so a replayed batch reads the same carry and
+  rewrites the same output;
+* on-time rows are written to ``<folder>/rows/batch_id=<n>`` and the late-row
+  count to ``<folder>/late/batch_id=<n>`` (overwrite, so replays are
+  idempotent).
+
+A downstream stream reads ``<folder>/rows`` with a watermark of the same delay
+(plus one millisecond, since Spark drops rows at the watermark itself) and
+never drops a row the gate let through, because its watermark trails the
+gate's running maximum. ``finish`` writes an end-of-input row far in the
+future that moves that watermark past every open window; downstream queries
+filter it out on the event-time column, above the watermark.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ripple.operators.rolling import chunk_column, default_chunks
+
+# Event time of the end-of-input row: 9999-12-31 00:00:00 UTC in epoch ms.
+END_OF_INPUT_MS = 253_402_214_400_000
+
+
+class LatenessGate:
+    """``foreachBatch`` function marking and dropping late rows.
+
+    ``order`` is the delivery number, ``time_ms`` the event time in epoch ms.
+    The batch is expected to hold distinct deliveries (drop copies upstream).
+    """
+
+    def __init__(self, folder: str, order: str, time_ms: str, delay_ms: int, chunks: int | None = None):
+        self.folder = folder.rstrip("/")
+        self.order = order
+        self.time_ms = time_ms
+        self.delay_ms = int(delay_ms)
+        self.chunks = chunks
+
+    def _carry(self, spark: SparkSession, batch_id: int) -> int | None:
+        """Largest event time over all earlier batches (None before the first)."""
+        if batch_id == 0:
+            return None
+        try:
+            row = spark.read.parquet(f"{self.folder}/carry/batch_id={batch_id - 1}").first()
+        except Exception:
+            return None
+        return None if row is None else row["max_ms"]
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        carry = self._carry(spark, batch_id)
+        o, t = F.col(self.order), F.col(self.time_ms)
+        chunked = batch.withColumn("_chunk", chunk_column(batch, self.order, self.chunks or default_chunks(batch)))
+        before_in_chunk = Window.partitionBy("_chunk").orderBy(o).rowsBetween(Window.unboundedPreceding, -1)
+        local = chunked.withColumn("_prev_local", F.max(t).over(before_in_chunk))
+        chunk_max = chunked.groupBy("_chunk").agg(F.max(t).alias("_cmax"))
+        earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+        # One row per chunk: a few per core, so this global window is tiny.
+        prefix = chunk_max.select(F.col("_chunk").alias("_pchunk"), F.max("_cmax").over(earlier).alias("_prev_chunks"))
+        prev = F.greatest(F.col("_prev_local"), F.col("_prev_chunks"), F.lit(carry).cast("long"))
+        marked = local.join(F.broadcast(prefix), F.col("_chunk") == F.col("_pchunk")).withColumn(
+            "_late", F.coalesce(t < prev - F.lit(self.delay_ms), F.lit(False))
+        )
+        marked = marked.drop("_chunk", "_pchunk", "_prev_local", "_prev_chunks").persist()
+        try:
+            on_time = marked.filter(~F.col("_late")).drop("_late")
+            on_time.write.mode("overwrite").parquet(f"{self.folder}/rows/batch_id={batch_id}")
+            marked.agg(F.count(F.when(F.col("_late"), 1)).alias("late_rows")).write.mode("overwrite").parquet(
+                f"{self.folder}/late/batch_id={batch_id}"
+            )
+            batch_max = marked.agg(F.max(t).alias("m")).first()["m"]
+            new_carry = max([v for v in (carry, batch_max) if v is not None], default=None)
+            spark.createDataFrame([(new_carry,)], T.StructType([T.StructField("max_ms", T.LongType())])).write.mode(
+                "overwrite"
+            ).parquet(f"{self.folder}/carry/batch_id={batch_id}")
+        finally:
+            marked.unpersist()
+
+    def rows_path(self) -> str:
+        return f"{self.folder}/rows"
+
+    def late_rows(self, spark: SparkSession) -> int:
+        """Late rows dropped so far."""
+        try:
+            row = spark.read.parquet(f"{self.folder}/late").agg(F.sum("late_rows")).first()
+        except Exception:
+            return 0
+        return int(row[0] or 0)
+
+    def finish(self, spark: SparkSession, schema: T.StructType, batch_id: int = 1 << 40) -> None:
+        """Write the end-of-input row: every column null except the event time."""
+        values = tuple(END_OF_INPUT_MS if f.name == self.time_ms else None for f in schema.fields)
+        spark.createDataFrame([values], schema).write.mode("overwrite").parquet(
+            f"{self.folder}/rows/batch_id={batch_id}"
+        )

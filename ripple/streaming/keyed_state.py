@@ -1,0 +1,86 @@
+"""Keyed running state for per-row outputs on streams.
+
+Analytic windows are not allowed on streams, so a running value per key (a
+word's count so far, a sensor's minimum so far) is kept in Spark's state store
+with ``applyInPandasWithState``: each micro-batch hands a key's new rows to
+one function call, which sorts them by delivery order, continues from the
+stored state, emits one row per input row and stores the new state. State is
+checkpointed with the query, so a restart continues exactly where it stopped.
+Rows at or before the last processed position of their key are repeated
+deliveries and are skipped. A key's rows of one micro-batch are handled
+together, so the batch size (``maxFilesPerTrigger``) bounds that work.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+# Running minimum of temperature per sensor -------------------------------------
+
+ROLLING_MIN_OUTPUT = "seq long, id string, ts_ms long, temperature double, _is_nan boolean"
+ROLLING_MIN_STATE = "min double, min_is_nan boolean, has_min boolean, first_ts long, last_seq long"
+
+
+def rolling_min_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per reading: the running minimum temperature (nulls skipped, NaN above
+    every number) and the time of the sensor's first reading.
+
+    Input columns: seq, ts_ms, temperature and ``_null`` (true where the
+    temperature is null, since pandas shows both null and NaN as NaN).
+    """
+    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values("seq")
+    if state.exists:
+        lo, lo_nan, has, first_ts, last_seq = state.get
+    else:
+        lo, lo_nan, has, first_ts, last_seq = 0.0, False, False, None, None
+    if last_seq is not None:
+        rows = rows[rows["seq"] > last_seq]
+    if rows.empty:
+        return
+    out_seq, out_ts, out_t, out_nan = [], [], [], []
+    for seq, ts, t, is_null in zip(rows["seq"], rows["ts_ms"], rows["temperature"], rows["_null"]):
+        if first_ts is None:
+            first_ts = int(ts)
+        if not is_null:
+            if math.isnan(t):
+                if not has:
+                    has, lo_nan = True, True
+            elif not has or lo_nan or t < lo:
+                has, lo, lo_nan = True, float(t), False
+        out_seq.append(int(seq))
+        out_ts.append(first_ts)
+        out_t.append(lo if has and not lo_nan else None)
+        out_nan.append(bool(has and lo_nan))
+        last_seq = int(seq)
+    state.update((float(lo), bool(lo_nan), bool(has), int(first_ts), int(last_seq)))
+    yield pd.DataFrame(
+        {"seq": out_seq, "id": [key[0]] * len(out_seq), "ts_ms": out_ts, "temperature": out_t, "_is_nan": out_nan}
+    )
+
+
+# Running word count ------------------------------------------------------------------
+
+WORD_COUNT_OUTPUT = "line_id long, pos int, word string, count long"
+WORD_COUNT_STATE = "count long, last_line long, last_pos int"
+
+
+def running_word_count_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per token: the number of tokens equal to this word so far, in (line_id, pos) order."""
+    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates(["line_id", "pos"])
+    rows = rows.sort_values(["line_id", "pos"])
+    count, last_line, last_pos = state.get if state.exists else (0, None, None)
+    if last_line is not None:
+        after = (rows["line_id"] > last_line) | ((rows["line_id"] == last_line) & (rows["pos"] > last_pos))
+        rows = rows[after]
+    if rows.empty:
+        return
+    counts = count + pd.RangeIndex(1, len(rows) + 1)
+    state.update((int(counts[-1]), int(rows["line_id"].iloc[-1]), int(rows["pos"].iloc[-1])))
+    yield pd.DataFrame(
+        {"line_id": rows["line_id"].to_numpy(), "pos": rows["pos"].to_numpy(),
+         "word": [key[0]] * len(rows), "count": counts.to_numpy()}
+    )
