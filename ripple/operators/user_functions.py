@@ -4,10 +4,17 @@ window finishers and running folds.
 
 Built-in Column expressions are always the fast path; these hooks are for
 logic a Column cannot express. They exchange data with Python as Arrow record
-batches (``mapInArrow`` / ``applyInArrow``), which keeps nulls and NaN apart
+batches (``mapInArrow``), which keeps nulls and NaN apart
 and avoids per-row serialization. Row functions receive each row as a
 ``dict`` (nulls are ``None``).
 
+Grouped hooks (accumulators, whole-window functions, folds) hash-partition
+their input on the group keys and sort each partition by them, then walk the
+groups of a partition in one Python call (``mapInArrow``) as runs of equal
+keys. That keeps Arrow batches large whatever the number of groups, instead
+of one Arrow round trip per group, and Spark's external sort spills when a
+partition outgrows memory.
+
 Scale notes: accumulators are combined per partition before the shuffle, so
 only one partial per (group, partition) crosses the network; a whole-window
 function holds one window's rows at a time; a running fold splits each key
@@ -45,6 +52,64 @@ def _batch(rows: list[Row], schema: T.StructType) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
 
+_NO_KEY = object()
+
+
+def key_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
+    """Consecutive runs of equal ``keys`` in batches sorted by them, as
+    ``(key values, rows)``; a run may span several batches. Null keys compare
+    equal to each other, as in Spark's grouping."""
+    current: Any = _NO_KEY
+    parts: list[pa.RecordBatch] = []
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
+            continue
+        row_keys = list(zip(*[batch.column(k).to_pylist() for k in keys]))
+        start = 0
+        for i, k in enumerate(row_keys):
+            if k != current:
+                if i > start:
+                    parts.append(batch.slice(start, i - start))
+                if parts:
+                    yield current, pa.Table.from_batches(parts)
+                parts, current, start = [], k, i
+        parts.append(batch.slice(start, n - start))
+    if parts:
+        yield current, pa.Table.from_batches(parts)
+
+
+def per_group(
+    df: DataFrame,
+    keys: Sequence[str],
+    fn: Callable[[tuple, pa.Table], Iterable[Row]],
+    schema: T.StructType,
+    order: Sequence[str] = (),
+    batch_rows: int = 10_000,
+) -> DataFrame:
+    """Call ``fn(key values, rows)`` once per group of ``keys`` and emit the
+    rows (dicts) it returns, in output batches of about ``batch_rows``.
+
+    One exchange on ``keys`` and a sort by ``keys`` then ``order`` inside each
+    partition (the plan of a grouped map), after which each task walks its
+    groups in a single Python call. A group's rows arrive sorted by ``order``.
+    """
+    keys, order = list(keys), list(order)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out: list[Row] = []
+        for key, rows in key_runs(batches, keys):
+            out.extend(fn(key, rows))
+            if len(out) >= batch_rows:
+                yield _batch(out, schema)
+                out = []
+        if out:
+            yield _batch(out, schema)
+
+    sorted_parts = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order)
+    return sorted_parts.mapInArrow(run, schema)
+
+
 # Row functions ---------------------------------------------------------------
 
 
@@ -165,7 +230,7 @@ def aggregate_groups(
     """Aggregate ``df`` per ``keys`` with a user accumulator.
 
     Stage 1 (``mapInArrow``): every task folds its rows into one state per
-    group it sees. Stage 2 (``applyInArrow`` after a shuffle on ``keys``):
+    group it sees. Stage 2 (after a shuffle on ``keys``, see ``per_group``):
     the few partial states of each group are merged and finished. Returns
     ``keys`` plus the ``result_schema`` columns.
     """
@@ -183,15 +248,14 @@ def aggregate_groups(
         out = [{**dict(zip(keys, k)), "_state": pickle.dumps(s)} for k, s in states.items()]
         yield _batch(out, partial_schema)
 
-    def final(table: pa.Table) -> pa.Table:
+    def final(key: tuple, table: pa.Table) -> list[Row]:
         state = accumulator.create()
         for blob in table.column("_state").to_pylist():
             state = accumulator.merge(state, pickle.loads(blob))
-        key = {k: table.column(k)[0].as_py() for k in keys}
-        return pa.Table.from_batches([_batch([{**key, **accumulator.result(state)}], out_schema)])
+        return [{**dict(zip(keys, key)), **accumulator.result(state)}]
 
     partials = df.mapInArrow(partial, partial_schema)
-    return partials.groupBy(*keys).applyInArrow(final, out_schema)
+    return per_group(partials, keys, final, out_schema)
 
 
 def aggregate_windows(
@@ -231,13 +295,10 @@ def process_windows(
     windowed = df.withColumn("_w", window_column(time_ms, size_ms, slide_ms))
     windowed = windowed.select("*", *window_bounds("_w")).drop("_w")
 
-    def run(table: pa.Table) -> pa.Table:
-        k = table.column(key)[0].as_py()
-        start = table.column("window_start")[0].as_py()
-        end = table.column("window_end")[0].as_py()
-        return pa.Table.from_batches([_batch(list(fn(k, start, end, table)), out_schema)])
+    def run(group: tuple, table: pa.Table) -> Iterable[Row]:
+        return fn(group[0], group[1], group[2], table)
 
-    return windowed.groupBy(key, "window_start", "window_end").applyInArrow(run, out_schema)
+    return per_group(windowed, [key, "window_start", "window_end"], run, out_schema)
 
 
 def finish_windows(
@@ -265,65 +326,69 @@ def running_fold(
     seeded by the key's first row, emitting the state after every row.
 
     Output: ``order`` of each row plus the state's fields (the input schema).
+    Without ``associative`` each key is folded sequentially in one task.
+
     With ``associative=True`` (``fn(fn(a, b), c) == fn(a, fn(b, c))``) each
-    key is cut into ordered chunks folded in parallel; the chunk results are
-    folded per key in chunk order and applied to every row of the following
-    chunks. Otherwise each key is folded sequentially in one task.
+    key is cut into ordered chunks of ``order`` and a hot key spreads over
+    many tasks, in three passes: (1) each chunk is folded to its total;
+    (2) per key, the totals are folded in chunk order into the seed of every
+    following chunk (one small row per key and chunk); (3) the seeds are
+    unioned into the rows, sorted first within their chunk, and each chunk is
+    folded from its seed. No pass joins or re-reads the per-row output.
     """
     fields = df.schema.fields
     names = [f.name for f in fields]
-    state_schema = T.StructType(fields)
+    state_type = T.StructType(fields)
     out_schema = T.StructType([T.StructField("_order", df.schema[order].dataType), *fields])
-    n_chunks = (chunks or default_chunks(df)) if associative else 1
-    base = df.withColumn("_key", F.struct(F.col(key))).withColumn(
-        "_chunk", chunk_column(df, order, n_chunks) if associative else F.lit(0).cast("long")
-    )
-    chunked_schema = T.StructType([*out_schema.fields, T.StructField("_chunk", T.LongType())])
 
-    def local(table: pa.Table) -> pa.Table:
-        table = table.sort_by(order)
-        chunk = table.column("_chunk")[0].as_py()
+    def fold_from_seed(group: tuple, table: pa.Table) -> list[Row]:
         state: Row | None = None
         out = []
-        for row in table.select(names).to_pylist():
+        for r in table.to_pylist():
+            if r.get("_flag") == 0:
+                state = r["_seed"]
+                continue
+            row = {n: r[n] for n in names}
             state = row if state is None else fn(state, row)
-            out.append({"_order": row[order], **state, "_chunk": chunk})
-        return pa.Table.from_batches([_batch(out, chunked_schema)])
+            out.append({"_order": row[order], **state})
+        return out
 
-    folded = base.groupBy("_key", "_chunk").applyInArrow(local, chunked_schema)
     if not associative:
-        return folded.drop("_chunk")
+        return per_group(df, [key], fold_from_seed, out_schema, order=[order])
 
-    # Per-chunk results (the state after the chunk's last row), folded per key.
-    last = folded.groupBy(F.struct(F.col(key)).alias("_key"), "_chunk").agg(
-        F.max_by(F.struct(*names), F.col("_order")).alias("_s")
+    base = df.withColumn("_chunk", chunk_column(df, order, chunks or default_chunks(df)))
+    totals_schema = T.StructType(
+        [df.schema[key], T.StructField("_chunk", T.LongType()), T.StructField("_s", state_type)]
     )
-    carry_schema = T.StructType(
-        [T.StructField("_pkey", last.schema["_key"].dataType), T.StructField("_pchunk", T.LongType()),
-         T.StructField("_carry", state_schema)]
+
+    def chunk_total(group: tuple, table: pa.Table) -> list[Row]:
+        state: Row | None = None
+        for row in table.select(names).to_pylist():
+            state = row if state is None else fn(state, row)
+        return [{key: group[0], "_chunk": group[1], "_s": state}]
+
+    totals = per_group(base, [key, "_chunk"], chunk_total, totals_schema, order=[order])
+
+    seed_schema = T.StructType(
+        [df.schema[key], T.StructField("_chunk", T.LongType()), T.StructField("_seed", state_type)]
     )
 
-    def carry(table: pa.Table) -> pa.Table:
-        table = table.sort_by("_chunk")
+    def seeds(group: tuple, table: pa.Table) -> list[Row]:
         acc: Row | None = None
         out = []
-        for r in table.to_pylist():
-            out.append({"_pkey": r["_key"], "_pchunk": r["_chunk"], "_carry": acc})
+        for r in table.select(["_chunk", "_s"]).to_pylist():
+            if acc is not None:
+                out.append({key: group[0], "_chunk": r["_chunk"], "_seed": acc})
             acc = r["_s"] if acc is None else fn(acc, r["_s"])
-        return pa.Table.from_batches([_batch(out, carry_schema)])
-
-    prefix = last.groupBy("_key").applyInArrow(carry, carry_schema)
-    joined = folded.withColumn("_key", F.struct(F.col(key))).join(
-        prefix, (F.col("_key") == F.col("_pkey")) & (F.col("_chunk") == F.col("_pchunk"))
-    ).select("_order", *names, "_carry")
-
-    def apply_carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for r in batch.to_pylist():
-                c = r.pop("_carry")
-                state = {n: r[n] for n in names}
-                out.append({"_order": r["_order"], **(state if c is None else fn(c, state))})
-            yield _batch(out, out_schema)
-
-    return joined.mapInArrow(apply_carry, out_schema)
+        return out
+
+    seed_rows = per_group(totals, [key], seeds, seed_schema, order=["_chunk"])
+    rows = base.withColumn("_flag", F.lit(1)).withColumn("_seed", F.lit(None).cast(state_type))
+    seed_rows = seed_rows.select(
+        *[F.col(n) if n == key else F.lit(None).cast(f.dataType).alias(n) for n, f in zip(names, fields)],
+        "_chunk",
+        F.lit(0).alias("_flag"),
+        "_seed",
+    )
+    return per_group(rows.unionByName(seed_rows), [key, "_chunk"], fold_from_seed, out_schema,
+                     order=["_flag", order])
