@@ -74,6 +74,13 @@ def chunk_column(df: DataFrame, order: str, chunks: int) -> Column:
     return F.coalesce(F.floor((o - lo) / width).cast("long"), F.lit(0).cast("long"))
 
 
+def chunk_in_range(order: Column, lo: int, hi: int, chunks: int) -> Column:
+    """Chunk number in ``[0, chunks)`` for values of ``order`` known to lie in
+    ``[lo, hi]``: equal-width ranges, as in ``chunk_column``."""
+    width = max(1, -(-(int(hi) - int(lo) + 1) // int(chunks)))
+    return F.coalesce(F.floor((order - F.lit(int(lo))) / F.lit(width)).cast("long"), F.lit(0).cast("long"))
+
+
 def running_aggregates(
     df: DataFrame,
     keys: Sequence[str],

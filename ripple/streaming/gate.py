@@ -9,12 +9,18 @@ checked once per batch, so the gate runs as a ``foreachBatch`` step:
   parallel: rows are cut into delivery-number ranges, each range takes its
   own running maximum, and a small table of range maxima supplies the maximum
   of all earlier ranges;
-* across batches, the maximum so far is kept as one small file per batch id
+* across batches, the maximum so far is kept as one small row per batch id
   in the gate's folder, so a replayed batch reads the same carry and
   rewrites the same output;
-* on-time rows are written to ``<folder>/rows/batch_id=<n>`` and the late-row
-  count to ``<folder>/late/batch_id=<n>`` (overwrite, so replays are
-  idempotent).
+* on-time rows are written to ``<folder>/rows/batch_id=<n>``, and the
+  batch's late-row count and the running maximum to
+  ``<folder>/progress/batch_id=<n>`` (overwrite, so replays are idempotent).
+
+The batch is persisted once and read by three jobs: its statistics (row
+count, delivery-number range, largest event time), the on-time write, and a
+count of the written rows taken from the parquet footers. An empty batch
+(one that only moves a watermark upstream) writes its progress row and
+nothing else.
 
 A downstream stream reads ``<folder>/rows`` with a watermark of the same delay
 (plus one millisecond, since Spark drops rows at the watermark itself) and
@@ -30,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ripple.operators.rolling import chunk_column, default_chunks
+from ripple.operators.rolling import chunk_in_range, default_chunks
 
 # Event time of the end-of-input row: 9999-12-31 00:00:00 UTC in epoch ms.
 END_OF_INPUT_MS = 253_402_214_400_000
@@ -55,40 +61,52 @@ class LatenessGate:
         if batch_id == 0:
             return None
         try:
-            row = spark.read.parquet(f"{self.folder}/carry/batch_id={batch_id - 1}").first()
+            row = spark.read.parquet(f"{self.folder}/progress/batch_id={batch_id - 1}").first()
         except Exception:
             return None
         return None if row is None else row["max_ms"]
 
+    def _progress(self, spark: SparkSession, batch_id: int, late_rows: int, max_ms: int | None) -> None:
+        schema = T.StructType([T.StructField("late_rows", T.LongType()), T.StructField("max_ms", T.LongType())])
+        spark.createDataFrame([(late_rows, max_ms)], schema).coalesce(1).write.mode("overwrite").parquet(
+            f"{self.folder}/progress/batch_id={batch_id}"
+        )
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         carry = self._carry(spark, batch_id)
         o, t = F.col(self.order), F.col(self.time_ms)
-        chunked = batch.withColumn("_chunk", chunk_column(batch, self.order, self.chunks or default_chunks(batch)))
-        before_in_chunk = Window.partitionBy("_chunk").orderBy(o).rowsBetween(Window.unboundedPreceding, -1)
-        local = chunked.withColumn("_prev_local", F.max(t).over(before_in_chunk))
-        chunk_max = chunked.groupBy("_chunk").agg(F.max(t).alias("_cmax"))
-        earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-        # One row per chunk: a few per core, so this global window is tiny.
-        prefix = chunk_max.select(F.col("_chunk").alias("_pchunk"), F.max("_cmax").over(earlier).alias("_prev_chunks"))
-        prev = F.greatest(F.col("_prev_local"), F.col("_prev_chunks"), F.lit(carry).cast("long"))
-        marked = local.join(F.broadcast(prefix), F.col("_chunk") == F.col("_pchunk")).withColumn(
-            "_late", F.coalesce(t < prev - F.lit(self.delay_ms), F.lit(False))
-        )
-        marked = marked.drop("_chunk", "_pchunk", "_prev_local", "_prev_chunks").persist()
+        batch = batch.persist()
         try:
-            on_time = marked.filter(~F.col("_late")).drop("_late")
-            on_time.write.mode("overwrite").parquet(f"{self.folder}/rows/batch_id={batch_id}")
-            marked.agg(F.count(F.when(F.col("_late"), 1)).alias("late_rows")).write.mode("overwrite").parquet(
-                f"{self.folder}/late/batch_id={batch_id}"
+            stats = batch.agg(
+                F.count(F.lit(1)).alias("n"), F.min(o).alias("lo"), F.max(o).alias("hi"), F.max(t).alias("m")
+            ).first()
+            max_ms = max([v for v in (carry, stats["m"]) if v is not None], default=None)
+            if stats["n"] == 0:
+                self._progress(spark, batch_id, 0, max_ms)
+                return
+            chunk = chunk_in_range(o, stats["lo"], stats["hi"], self.chunks or default_chunks(batch))
+            chunked = batch.withColumn("_chunk", chunk)
+            before_in_chunk = Window.partitionBy("_chunk").orderBy(o).rowsBetween(Window.unboundedPreceding, -1)
+            local = chunked.withColumn("_prev_local", F.max(t).over(before_in_chunk))
+            chunk_max = chunked.groupBy("_chunk").agg(F.max(t).alias("_cmax"))
+            earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+            # One row per chunk (a few per core), so this global window is tiny.
+            prefix = chunk_max.select(
+                F.col("_chunk").alias("_pchunk"), F.max("_cmax").over(earlier).alias("_prev_chunks")
+            )
+            prev = F.greatest(F.col("_prev_local"), F.col("_prev_chunks"), F.lit(carry).cast("long"))
+            on_time = (
+                local.join(F.broadcast(prefix), F.col("_chunk") == F.col("_pchunk"))
+                .filter(~F.coalesce(t < prev - F.lit(self.delay_ms), F.lit(False)))
+                .drop("_chunk", "_pchunk", "_prev_local", "_prev_chunks")
             )
-            batch_max = marked.agg(F.max(t).alias("m")).first()["m"]
-            new_carry = max([v for v in (carry, batch_max) if v is not None], default=None)
-            spark.createDataFrame([(new_carry,)], T.StructType([T.StructField("max_ms", T.LongType())])).write.mode(
-                "overwrite"
-            ).parquet(f"{self.folder}/carry/batch_id={batch_id}")
+            path = f"{self.folder}/rows/batch_id={batch_id}"
+            on_time.write.mode("overwrite").parquet(path)
+            kept = spark.read.parquet(path).count()
+            self._progress(spark, batch_id, int(stats["n"]) - kept, max_ms)
         finally:
-            marked.unpersist()
+            batch.unpersist()
 
     def rows_path(self) -> str:
         return f"{self.folder}/rows"
@@ -96,7 +114,7 @@ class LatenessGate:
     def late_rows(self, spark: SparkSession) -> int:
         """Late rows dropped so far."""
         try:
-            row = spark.read.parquet(f"{self.folder}/late").agg(F.sum("late_rows")).first()
+            row = spark.read.parquet(f"{self.folder}/progress").agg(F.sum("late_rows")).first()
         except Exception:
             return 0
         return int(row[0] or 0)
