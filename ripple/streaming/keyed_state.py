@@ -13,9 +13,9 @@ together, so the batch size (``maxFilesPerTrigger``) bounds that work.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
@@ -25,41 +25,77 @@ ROLLING_MIN_OUTPUT = "seq long, id string, ts_ms long, temperature double, _is_n
 ROLLING_MIN_STATE = "min double, min_is_nan boolean, has_min boolean, first_ts long, last_seq long"
 
 
+def _column(frames: list[pd.DataFrame], name: str) -> np.ndarray:
+    if len(frames) == 1:
+        return frames[0][name].to_numpy()
+    return np.concatenate([f[name].to_numpy() for f in frames])
+
+
+def _first_of_runs(*sorted_columns: np.ndarray) -> np.ndarray:
+    """Mask keeping the first row of each run of equal values (input sorted)."""
+    keep = np.ones(len(sorted_columns[0]), dtype=bool)
+    if len(keep) > 1:
+        same = np.ones(len(keep) - 1, dtype=bool)
+        for c in sorted_columns:
+            same &= c[1:] == c[:-1]
+        keep[1:] = ~same
+    return keep
+
+
 def rolling_min_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per reading: the running minimum temperature (nulls skipped, NaN above
     every number) and the time of the sensor's first reading.
 
     Input columns: seq, ts_ms, temperature and ``_null`` (true where the
     temperature is null, since pandas shows both null and NaN as NaN).
+    Vectorized: a running ``fmin`` over the numbers, with running flags for
+    "a number seen" and "a NaN seen".
     """
-    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values("seq")
+    frames = list(batches)
+    seq = _column(frames, "seq").astype(np.int64)
+    order = np.argsort(seq, kind="stable")
+    seq = seq[order]
+    keep = _first_of_runs(seq)
+    ts = _column(frames, "ts_ms").astype(np.int64)[order][keep]
+    temp = _column(frames, "temperature").astype(np.float64)[order][keep]
+    null = _column(frames, "_null").astype(bool)[order][keep]
+    seq = seq[keep]
     if state.exists:
         lo, lo_nan, has, first_ts, last_seq = state.get
+        after = seq > last_seq
+        seq, ts, temp, null = seq[after], ts[after], temp[after], null[after]
     else:
         lo, lo_nan, has, first_ts, last_seq = 0.0, False, False, None, None
-    if last_seq is not None:
-        rows = rows[rows["seq"] > last_seq]
-    if rows.empty:
+    if len(seq) == 0:
         return
-    out_seq, out_ts, out_t, out_nan = [], [], [], []
-    for seq, ts, t, is_null in zip(rows["seq"], rows["ts_ms"], rows["temperature"], rows["_null"]):
-        if first_ts is None:
-            first_ts = int(ts)
-        if not is_null:
-            if math.isnan(t):
-                if not has:
-                    has, lo_nan = True, True
-            elif not has or lo_nan or t < lo:
-                has, lo, lo_nan = True, float(t), False
-        out_seq.append(int(seq))
-        out_ts.append(first_ts)
-        out_t.append(lo if has and not lo_nan else None)
-        out_nan.append(bool(has and lo_nan))
-        last_seq = int(seq)
-    state.update((float(lo), bool(lo_nan), bool(has), int(first_ts), int(last_seq)))
-    yield pd.DataFrame(
-        {"seq": out_seq, "id": [key[0]] * len(out_seq), "ts_ms": out_ts, "temperature": out_t, "_is_nan": out_nan}
-    )
+    if first_ts is None:
+        first_ts = int(ts[0])
+    had_number = has and not lo_nan
+    is_nan = ~null & np.isnan(temp)
+    is_number = ~null & ~is_nan
+    numbers = np.where(is_number, temp, np.inf)
+    if had_number:
+        numbers = np.concatenate([[lo], numbers])
+    running_lo = np.fmin.accumulate(numbers)[1:] if had_number else np.fmin.accumulate(numbers)
+    number_seen = np.logical_or.accumulate(is_number) | had_number
+    nan_seen = np.logical_or.accumulate(is_nan) | (has and lo_nan)
+    out_nan = ~number_seen & nan_seen
+    state.update((
+        float(running_lo[-1]) if number_seen[-1] else 0.0,
+        bool(out_nan[-1]),
+        bool(number_seen[-1] or nan_seen[-1]),
+        int(first_ts),
+        int(seq[-1]),
+    ))
+    yield pd.DataFrame({
+        "seq": seq,
+        "id": [key[0]] * len(seq),
+        "ts_ms": np.full(len(seq), first_ts, dtype=np.int64),
+        # NaN here arrives in Spark as null (pandas' missing value); a true NaN
+        # minimum is carried by ``_is_nan``.
+        "temperature": np.where(number_seen, running_lo, np.nan),
+        "_is_nan": out_nan,
+    })
 
 
 # Running word count ------------------------------------------------------------------
@@ -70,17 +106,19 @@ WORD_COUNT_STATE = "count long, last_line long, last_pos int"
 
 def running_word_count_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per token: the number of tokens equal to this word so far, in (line_id, pos) order."""
-    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates(["line_id", "pos"])
-    rows = rows.sort_values(["line_id", "pos"])
+    frames = list(batches)
+    line = _column(frames, "line_id").astype(np.int64)
+    pos = _column(frames, "pos").astype(np.int32)
+    order = np.lexsort((pos, line))
+    line, pos = line[order], pos[order]
+    keep = _first_of_runs(line, pos)
+    line, pos = line[keep], pos[keep]
     count, last_line, last_pos = state.get if state.exists else (0, None, None)
     if last_line is not None:
-        after = (rows["line_id"] > last_line) | ((rows["line_id"] == last_line) & (rows["pos"] > last_pos))
-        rows = rows[after]
-    if rows.empty:
+        after = (line > last_line) | ((line == last_line) & (pos > last_pos))
+        line, pos = line[after], pos[after]
+    if len(line) == 0:
         return
-    counts = count + pd.RangeIndex(1, len(rows) + 1)
-    state.update((int(counts[-1]), int(rows["line_id"].iloc[-1]), int(rows["pos"].iloc[-1])))
-    yield pd.DataFrame(
-        {"line_id": rows["line_id"].to_numpy(), "pos": rows["pos"].to_numpy(),
-         "word": [key[0]] * len(rows), "count": counts.to_numpy()}
-    )
+    counts = np.arange(count + 1, count + len(line) + 1, dtype=np.int64)
+    state.update((int(counts[-1]), int(line[-1]), int(pos[-1])))
+    yield pd.DataFrame({"line_id": line, "pos": pos, "word": [key[0]] * len(line), "count": counts})
