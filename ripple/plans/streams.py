@@ -19,16 +19,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ripple.functions.format import AGE_TEMPLATE, WEIGHT_TEMPLATE, sentence
 from ripple.operators import combine, transforms, words
+from ripple.operators import user_functions as uf
 from ripple.operators.quality import fan_out_rows, reading_problem
 from ripple.operators.windows import event_time, window_bounds, window_column
 from ripple.plans.records import COLOUR_COPIES
 from ripple.plans.sensors import READING_COLUMNS, SECOND, SESSION_GAP, UNION_SENSORS
+from ripple.plans.user import MeanAccumulator, window_average
 from ripple.session import run_folder
 from ripple.sources import LINES_SCHEMA, READINGS_SCHEMA, stream_table
-from ripple.streaming import keyed_state
+from ripple.streaming import keyed_state, window_state
 from ripple.streaming.gate import END_OF_INPUT_MS, LatenessGate
 from ripple.streaming.runner import run_available
 
@@ -261,6 +264,52 @@ def stream_session_windows(spark: SparkSession, folder: str, workdir: str | None
     return _write_files(out, f"{work}/sessions")
 
 
+def stream_udaf_window_avg(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
+                           delay_ms: int = LATENESS_MS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Mean temperature per sensor and 5 s event-time window of a reading
+    stream from a user (count, sum) accumulator kept as state per open
+    window; each window is emitted once when the watermark passes its end."""
+    work = _workdir(spark, "stream_udaf_window_avg", workdir)
+    gated = _gated_readings(spark, folder, work, finish, delay_ms, max_files_per_trigger)
+    start = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(WINDOW))
+    # The event-time column stays in the input: it carries the watermark
+    # that fires the timeouts.
+    windowed = gated.select(
+        "id", start.alias("window_start"), (start + F.lit(WINDOW)).alias("window_end"),
+        "temperature", *window_state.null_flags(["temperature"]), "_t",
+    )
+    keys = ["id", "window_start", "window_end"]
+    result = T.StructType.fromDDL("id string, window_start long, window_end long, avg_temp double")
+    flagged = window_state.with_nan_flags(result)
+    fn = window_state.accumulate_window_state(MeanAccumulator(), keys, ["temperature"], flagged)
+    out = windowed.groupBy(*keys).applyInPandasWithState(
+        fn, flagged, window_state.STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    written = _write_files(out, f"{work}/windows")
+    return window_state.restore_nan(written, result).select("id", "avg_temp", "window_start", "window_end")
+
+
+def stream_process_window(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
+                          delay_ms: int = LATENESS_MS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A user function over all readings of each closed 5 s event-time window
+    of a reading stream, with key and bounds (the example: their mean).
+
+    Spark collects each window's readings in its own state and emits the
+    window once when it closes; the function then runs on closed windows only.
+    """
+    work = _workdir(spark, "stream_process_window", workdir)
+    gated = _gated_readings(spark, folder, work, finish, delay_ms, max_files_per_trigger)
+    row_schema = T.StructType.fromDDL("seq long, ts_ms long, temperature double")
+    closed = gated.groupBy("id", F.window("_t", f"{WINDOW} milliseconds").alias("window")).agg(
+        F.collect_list(F.struct(*[f.name for f in row_schema.fields])).alias("rows")
+    ).select("id", *window_bounds("window"), "rows")
+    out = uf.flat_map_rows(
+        closed, window_state.process_window_rows(window_average, "id", row_schema),
+        "id string, avg_temp double, window_start long, window_end long",
+    )
+    return _write_files(out, f"{work}/windows").select("id", "avg_temp", "window_start", "window_end")
+
+
 def stream_windowed_word_count(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
                                delay_ms: int = LATENESS_MS, max_files_per_trigger: int | None = None) -> DataFrame:
     """Word counts per 5 s window of send time over a line stream, each window

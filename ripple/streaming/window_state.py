@@ -1,0 +1,124 @@
+"""User functions over event-time windows of a stream, emitted once per window.
+
+Two streaming forms of the window hooks in ``ripple.operators.user_functions``:
+
+* ``accumulate_window_state`` builds the state function for a user accumulator
+  (``create``, ``add``, ``merge``, ``result``) kept per key and window in
+  Spark's state store with ``applyInPandasWithState``. Each micro-batch adds
+  its rows to the stored state; an event-time timeout at the window's end
+  fires once the watermark passes it, emits the result and drops the state.
+  State is one accumulator per open window, never the window's rows.
+* ``process_window_rows`` calls a whole-window function on windows whose rows
+  Spark has collected natively (``collect_list`` in an append-mode window
+  aggregation), so the Python side is a stateless map over closed windows.
+
+pandas shows a null double and NaN alike, so doubles cross into Python with a
+``_null_<name>`` flag and come back with a ``_nan_<name>`` flag (a NaN result
+would otherwise arrive in Spark as null); ``restore_nan`` undoes the latter.
+"""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Any
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming.state import GroupState
+
+STATE_SCHEMA = "acc binary"
+
+
+def null_flags(columns: Sequence[str]) -> list[Column]:
+    """``_null_<c>`` flags for double columns entering pandas."""
+    return [F.col(c).isNull().alias(f"_null_{c}") for c in columns]
+
+
+def with_nan_flags(schema: T.StructType) -> T.StructType:
+    """``schema`` plus a ``_nan_<name>`` boolean for every double field."""
+    flags = [T.StructField(f"_nan_{f.name}", T.BooleanType()) for f in schema.fields
+             if isinstance(f.dataType, T.DoubleType)]
+    return T.StructType([*schema.fields, *flags])
+
+
+def restore_nan(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Turn ``_nan_<name>`` flags back into NaN values and drop them."""
+    cols = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.DoubleType):
+            cols.append(F.when(F.col(f"_nan_{f.name}"), F.lit(float("nan"))).otherwise(F.col(f.name)).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)
+
+
+def _arrow_rows(frame: pd.DataFrame, values: Sequence[str]) -> pa.Table:
+    """The value columns as Arrow, nulls restored from their flags."""
+    return pa.table({
+        c: pa.array(frame[c].to_numpy(dtype=np.float64), mask=frame[f"_null_{c}"].to_numpy(dtype=bool))
+        for c in values
+    })
+
+
+def _with_flags(rows: list[dict[str, Any]], schema: T.StructType) -> pd.DataFrame:
+    """Rows as pandas with their NaN flags, taken before pandas merges None into NaN."""
+    flagged = []
+    for r in rows:
+        r = dict(r)
+        for f in schema.fields:
+            if f.name.startswith("_nan_"):
+                x = r.get(f.name[len("_nan_"):])
+                r[f.name] = isinstance(x, float) and x != x
+        flagged.append(r)
+    return pd.DataFrame(flagged, columns=[f.name for f in schema.fields])
+
+
+def accumulate_window_state(
+    accumulator: Any,
+    keys: Sequence[str],
+    values: Sequence[str],
+    output: T.StructType,
+) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """State function for ``groupBy(*keys).applyInPandasWithState`` with an
+    event-time timeout. ``keys`` must end with ``window_end`` (epoch ms);
+    ``output`` is ``with_nan_flags`` of the key and result fields."""
+    keys = list(keys)
+    end_at = keys.index("window_end")
+
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            acc = pickle.loads(state.get[0])
+            state.remove()
+            yield _with_flags([{**dict(zip(keys, key)), **accumulator.result(acc)}], output)
+            return
+        acc = pickle.loads(state.get[0]) if state.exists else accumulator.create()
+        for frame in batches:
+            acc = accumulator.add(acc, _arrow_rows(frame, values))
+        state.update((pickle.dumps(acc),))
+        state.setTimeoutTimestamp(int(key[end_at]))
+
+    return run
+
+
+def process_window_rows(
+    fn: Callable[[Any, int, int, pa.Table], Iterable[dict[str, Any]]],
+    key: str,
+    row_schema: T.StructType,
+    rows: str = "rows",
+) -> Callable[[dict[str, Any]], Iterable[dict[str, Any]]]:
+    """Row function for ``flat_map_rows`` over closed windows: calls
+    ``fn(key, window_start, window_end, rows as an Arrow table)``; the rows
+    keep ``row_schema`` (nulls and NaN stay apart)."""
+    arrow_schema = to_arrow_schema(row_schema)
+
+    def run(window: dict[str, Any]) -> Iterable[dict[str, Any]]:
+        table = pa.Table.from_pylist(window[rows], schema=arrow_schema)
+        return fn(window[key], window["window_start"], window["window_end"], table)
+
+    return run

@@ -74,6 +74,8 @@ def test_rolling_min_survives_restart(spark, data_root, readings_parts, scratch)
     ("stream_window_min_max", None),
     ("stream_sliding_min_temperature", None),
     ("stream_session_windows", None),
+    ("stream_udaf_window_avg", None),
+    ("stream_process_window", None),
 ])
 def test_windows_close_once_across_restart(spark, data_root, readings_parts, scratch, job, batch_job):
     folder, src, dst, files = restart_folder(spark, readings_parts, "sensor_readings", scratch, 2)
@@ -135,3 +137,18 @@ def test_repeated_delivery_in_a_later_batch_counts_once(spark, scratch):
     got = streams.stream_readings_ingest(spark, folder, max_files_per_trigger=1)
     assert got.count() == 10
     assert streams.stream_rolling_min(spark, folder, max_files_per_trigger=1).count() == 10
+
+
+def test_window_hooks_on_streams_keep_nan_and_null_apart(spark, scratch):
+    # Made-up readings: a window with a NaN, one with only a null, one with an
+    # infinity, one ordinary; the user hooks must agree with the native mean.
+    nan, inf = float("nan"), float("inf")
+    rows = [(1, "a", 1000, 1.0), (2, "a", 2000, nan), (3, "a", 6000, None), (4, "b", 6500, inf),
+            (5, "b", 7000, 2.0), (6, None, 11000, -0.0), (7, None, 12000, 4.0), (8, "a", 16000, 5.0)]
+    folder = os.path.join(scratch, "in")
+    write_table(spark, folder, "sensor_readings", readings_rows(rows))
+    native = streams.stream_window_avg_append(spark, folder, workdir=os.path.join(scratch, "w1"))
+    for job in (streams.stream_udaf_window_avg, streams.stream_process_window):
+        same(job(spark, folder, workdir=os.path.join(scratch, job.__name__)), native)
+    got = {(r["id"], r["window_start"]): r["avg_temp"] for r in native.collect()}
+    assert str(got[("a", 0)]) == "nan" and got[("a", 5000)] is None and got[("b", 5000)] == inf
