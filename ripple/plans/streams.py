@@ -310,6 +310,20 @@ def stream_process_window(spark: SparkSession, folder: str, workdir: str | None
     return _write_files(out, f"{work}/windows").select("id", "avg_temp", "window_start", "window_end")
 
 
+def stream_late_readings_by_sensor(spark: SparkSession, folder: str, workdir: str | None = None,
+                                   delay_ms: int = LATENESS_MS,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per sensor of a reading stream: the readings the lateness gate dropped
+    and how far behind the furthest one was (the largest event time delivered
+    before it minus its own), so data lost to lateness stays visible per key.
+    Only sensors with a dropped reading appear."""
+    work = _workdir(spark, "stream_late_readings_by_sensor", workdir)
+    src = distinct_stream(stream_table(spark, folder, "sensor_readings", max_files_per_trigger), "seq")
+    gate = LatenessGate(f"{work}/gate", "seq", "ts_ms", delay_ms, key="id")
+    run_available(src.writeStream.foreachBatch(gate), f"{work}/gate_checkpoint")
+    return gate.late_by_key(spark).select("id", "late_rows", "max_behind_ms")
+
+
 def stream_windowed_word_count(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
                                delay_ms: int = LATENESS_MS, max_files_per_trigger: int | None = None) -> DataFrame:
     """Word counts per 5 s window of send time over a line stream, each window

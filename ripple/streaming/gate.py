@@ -14,7 +14,9 @@ checked once per batch, so the gate runs as a ``foreachBatch`` step:
   rewrites the same output;
 * on-time rows are written to ``<folder>/rows/batch_id=<n>``, and the
   batch's late-row count and the running maximum to
-  ``<folder>/progress/batch_id=<n>`` (overwrite, so replays are idempotent).
+  ``<folder>/progress/batch_id=<n>`` (overwrite, so replays are idempotent);
+  given a ``key``, late rows are also summed up per key in
+  ``<folder>/late/batch_id=<n>``, so dropped data stays visible per key.
 
 The batch is persisted once and read by three jobs: its statistics (row
 count, delivery-number range, largest event time), the on-time write, and a
@@ -49,12 +51,14 @@ class LatenessGate:
     The batch is expected to hold distinct deliveries (drop copies upstream).
     """
 
-    def __init__(self, folder: str, order: str, time_ms: str, delay_ms: int, chunks: int | None = None):
+    def __init__(self, folder: str, order: str, time_ms: str, delay_ms: int, chunks: int | None = None,
+                 key: str | None = None):
         self.folder = folder.rstrip("/")
         self.order = order
         self.time_ms = time_ms
         self.delay_ms = int(delay_ms)
         self.chunks = chunks
+        self.key = key
 
     def _carry(self, spark: SparkSession, batch_id: int) -> int | None:
         """Largest event time over all earlier batches (None before the first)."""
@@ -96,21 +100,47 @@ class LatenessGate:
                 F.col("_chunk").alias("_pchunk"), F.max("_cmax").over(earlier).alias("_prev_chunks")
             )
             prev = F.greatest(F.col("_prev_local"), F.col("_prev_chunks"), F.lit(carry).cast("long"))
-            on_time = (
+            marked = (
                 local.join(F.broadcast(prefix), F.col("_chunk") == F.col("_pchunk"))
-                .filter(~F.coalesce(t < prev - F.lit(self.delay_ms), F.lit(False)))
+                .withColumn("_behind", prev - t)
+                .withColumn("_late", F.coalesce(F.col("_behind") > F.lit(self.delay_ms), F.lit(False)))
                 .drop("_chunk", "_pchunk", "_prev_local", "_prev_chunks")
             )
+            if self.key is not None:
+                marked = marked.persist()
             path = f"{self.folder}/rows/batch_id={batch_id}"
-            on_time.write.mode("overwrite").parquet(path)
+            marked.filter(~F.col("_late")).drop("_behind", "_late").write.mode("overwrite").parquet(path)
             kept = spark.read.parquet(path).count()
             self._progress(spark, batch_id, int(stats["n"]) - kept, max_ms)
+            if self.key is not None:
+                late = marked.filter(F.col("_late")).groupBy(self.key).agg(
+                    F.count(F.lit(1)).alias("late_rows"), F.max("_behind").alias("max_behind_ms")
+                )
+                late.write.mode("overwrite").parquet(f"{self.folder}/late/batch_id={batch_id}")
+                marked.unpersist()
         finally:
             batch.unpersist()
 
     def rows_path(self) -> str:
         return f"{self.folder}/rows"
 
+    def late_by_key(self, spark: SparkSession) -> DataFrame:
+        """Per key (the gate's ``key``): late rows dropped so far and the
+        furthest any of them was behind, i.e. the largest event time delivered
+        before it minus its own event time."""
+        schema = T.StructType([
+            T.StructField(self.key, T.StringType()),
+            T.StructField("late_rows", T.LongType()),
+            T.StructField("max_behind_ms", T.LongType()),
+        ])
+        try:
+            late = spark.read.schema(schema).parquet(f"{self.folder}/late")
+        except Exception:  # no batch has run yet
+            late = spark.createDataFrame([], schema)
+        return late.groupBy(self.key).agg(
+            F.sum("late_rows").alias("late_rows"), F.max("max_behind_ms").alias("max_behind_ms")
+        )
+
     def late_rows(self, spark: SparkSession) -> int:
         """Late rows dropped so far."""
         try:

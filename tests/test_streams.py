@@ -123,6 +123,9 @@ def test_late_row_is_dropped_and_counted(spark, scratch):
     from ripple.streaming.gate import LatenessGate
 
     assert LatenessGate(os.path.join(work, "gate"), "seq", "ts_ms", 0).late_rows(spark) == 1
+    late = streams.stream_late_readings_by_sensor(spark, folder, workdir=os.path.join(scratch, "late"),
+                                                  delay_ms=0, max_files_per_trigger=1)
+    assert [tuple(r) for r in late.collect()] == [("k", 1, 20000)]
 
 
 def test_repeated_delivery_in_a_later_batch_counts_once(spark, scratch):
