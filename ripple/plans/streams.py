@@ -28,7 +28,7 @@ from ripple.operators.quality import fan_out_rows, reading_problem
 from ripple.operators.windows import event_time, window_bounds, window_column
 from ripple.plans.records import COLOUR_COPIES
 from ripple.plans.sensors import READING_COLUMNS, SECOND, SESSION_GAP, UNION_SENSORS
-from ripple.plans.user import MeanAccumulator, window_average
+from ripple.plans.user import MeanAccumulator, MinMaxAccumulator, window_average
 from ripple.session import run_folder
 from ripple.sources import LINES_SCHEMA, READINGS_SCHEMA, stream_table
 from ripple.streaming import keyed_state, window_state
@@ -38,6 +38,7 @@ from ripple.streaming.runner import run_available
 DEDUP_HORIZON_MS = 3_600_000
 LATENESS_MS = 60_000
 WINDOW = 5 * SECOND
+TOP_K = 10
 
 
 def _workdir(spark: SparkSession, job: str, workdir: str | None) -> str:
@@ -264,12 +265,12 @@ def stream_session_windows(spark: SparkSession, folder: str, workdir: str | None
     return _write_files(out, f"{work}/sessions")
 
 
-def stream_udaf_window_avg(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
-                           delay_ms: int = LATENESS_MS, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Mean temperature per sensor and 5 s event-time window of a reading
-    stream from a user (count, sum) accumulator kept as state per open
-    window; each window is emitted once when the watermark passes its end."""
-    work = _workdir(spark, "stream_udaf_window_avg", workdir)
+def _accumulated_windows(spark: SparkSession, folder: str, work: str, accumulator, results: str,
+                         finish: bool, delay_ms: int, max_files_per_trigger: int | None) -> DataFrame:
+    """A user accumulator per sensor and 5 s event-time window of the gated
+    reading stream, kept as state per open window and emitted by an
+    event-time timeout once the watermark passes the window's end. Returns
+    ``id, window_start, window_end`` and the ``results`` columns (DDL)."""
     gated = _gated_readings(spark, folder, work, finish, delay_ms, max_files_per_trigger)
     start = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(WINDOW))
     # The event-time column stays in the input: it carries the watermark
@@ -279,14 +280,35 @@ def stream_udaf_window_avg(spark: SparkSession, folder: str, workdir: str | None
         "temperature", *window_state.null_flags(["temperature"]), "_t",
     )
     keys = ["id", "window_start", "window_end"]
-    result = T.StructType.fromDDL("id string, window_start long, window_end long, avg_temp double")
+    result = T.StructType.fromDDL(f"id string, window_start long, window_end long, {results}")
     flagged = window_state.with_nan_flags(result)
-    fn = window_state.accumulate_window_state(MeanAccumulator(), keys, ["temperature"], flagged)
+    fn = window_state.accumulate_window_state(accumulator, keys, ["temperature"], flagged)
     out = windowed.groupBy(*keys).applyInPandasWithState(
         fn, flagged, window_state.STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
-    written = _write_files(out, f"{work}/windows")
-    return window_state.restore_nan(written, result).select("id", "avg_temp", "window_start", "window_end")
+    return window_state.restore_nan(_write_files(out, f"{work}/windows"), result)
+
+
+def stream_udaf_window_avg(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
+                           delay_ms: int = LATENESS_MS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Mean temperature per sensor and 5 s event-time window of a reading
+    stream from a user (count, sum) accumulator kept as state per open
+    window; each window is emitted once when the watermark passes its end."""
+    work = _workdir(spark, "stream_udaf_window_avg", workdir)
+    out = _accumulated_windows(spark, folder, work, MeanAccumulator(), "avg_temp double",
+                               finish, delay_ms, max_files_per_trigger)
+    return out.select("id", "avg_temp", "window_start", "window_end")
+
+
+def stream_udaf_window_min_max(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
+                               delay_ms: int = LATENESS_MS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lowest and true highest temperature per sensor and 5 s event-time
+    window of a reading stream from a user (min, max) accumulator kept as
+    state per open window; each window is emitted once when it closes."""
+    work = _workdir(spark, "stream_udaf_window_min_max", workdir)
+    out = _accumulated_windows(spark, folder, work, MinMaxAccumulator(), "min_temp double, max_temp double",
+                               finish, delay_ms, max_files_per_trigger)
+    return out.select("id", "min_temp", "max_temp", "window_start", "window_end")
 
 
 def stream_process_window(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
@@ -337,6 +359,39 @@ def stream_windowed_word_count(spark: SparkSession, folder: str, workdir: str |
     return _write_files(out, f"{work}/windows").select("word", "count")
 
 
+def stream_top_words_per_window(spark: SparkSession, folder: str, workdir: str | None = None,
+                                finish: bool = True, delay_ms: int = LATENESS_MS, k: int = TOP_K,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ``k`` most frequent non-empty words per 5 s window of send time over
+    a line stream, ranked with ties broken by word, each window emitted once
+    when it closes; late lines dropped and counted.
+
+    Counts per (window, word) are kept as native state and appended when the
+    window closes. A window closes for all its words in one micro-batch, so
+    each batch ranks its own closed windows (a ``row_number() <= k`` filter,
+    limited per task before the shuffle) and writes them as
+    ``ranked/batch_id=<n>``, overwritten on replay.
+    """
+    work = _workdir(spark, "stream_top_words_per_window", workdir)
+    src = distinct_stream(stream_table(spark, folder, "text_lines", max_files_per_trigger), "line_id")
+    gated = _gated(spark, src, work, "line_id", LINES_SCHEMA, finish, delay_ms)
+    toks = words.tokenize(gated, keep=["_t"], token="word", drop_empty=True)
+    counts = toks.groupBy(window_column_t(), "word").agg(F.count(F.lit(1)).alias("count"))
+    counts = counts.select(*window_bounds("window"), "word", "count")
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        top = words.top_words(batch, ["window_start", "window_end"], k)
+        top.write.mode("overwrite").parquet(f"{work}/ranked/batch_id={batch_id}")
+
+    run_available(counts.writeStream.outputMode("append").foreachBatch(rank), f"{work}/checkpoint")
+    schema = T.StructType.fromDDL("window_start long, window_end long, word string, count long, rank int")
+    try:
+        ranked = spark.read.schema(schema).parquet(f"{work}/ranked")
+    except Exception:  # no window has closed yet
+        ranked = spark.createDataFrame([], schema)
+    return ranked.select("window_start", "window_end", "rank", "word", "count")
+
+
 def window_column_t():
     return F.window("_t", f"{WINDOW} milliseconds").alias("window")
 

@@ -75,6 +75,7 @@ def test_rolling_min_survives_restart(spark, data_root, readings_parts, scratch)
     ("stream_sliding_min_temperature", None),
     ("stream_session_windows", None),
     ("stream_udaf_window_avg", None),
+    ("stream_udaf_window_min_max", None),
     ("stream_process_window", None),
 ])
 def test_windows_close_once_across_restart(spark, data_root, readings_parts, scratch, job, batch_job):
@@ -106,6 +107,8 @@ def test_running_word_count_across_batches(spark, data_root, scratch):
          text.running_word_count(spark, os.path.join(data_root, "sf0.001")))
     same(streams.stream_windowed_word_count(spark, scratch, max_files_per_trigger=1),
          streams.stream_windowed_word_count(spark, os.path.join(data_root, "sf0.001")))
+    same(streams.stream_top_words_per_window(spark, scratch, max_files_per_trigger=1),
+         streams.stream_top_words_per_window(spark, os.path.join(data_root, "sf0.001")))
 
 
 def test_late_row_is_dropped_and_counted(spark, scratch):
