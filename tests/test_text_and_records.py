@@ -8,7 +8,7 @@ from tests.conftest import rows_of
 from tests.helpers import write_table
 
 LINES = [(1, 0, 0, "hello world"), (2, 1000, 1000, "hello world"), (3, 4999, 4999, "hello world"),
-         (4, 5000, 5000, "hello qjp")]
+         (4, 5000, 5000, "hello flow")]
 
 
 @pytest.fixture()
@@ -21,7 +21,7 @@ def test_running_word_count_emits_every_token(spark, lines_folder):
     got = sorted(rows_of(text.running_word_count(spark, lines_folder)))
     assert got == [
         (1, 0, "hello", 1), (1, 1, "world", 1), (2, 0, "hello", 2), (2, 1, "world", 2),
-        (3, 0, "hello", 3), (3, 1, "world", 3), (4, 0, "hello", 4), (4, 1, "qjp", 1),
+        (3, 0, "hello", 3), (3, 1, "world", 3), (4, 0, "hello", 4), (4, 1, "flow", 1),
     ]
 
 
@@ -39,8 +39,8 @@ def test_running_word_count_is_chunk_independent(spark, scratch):
 
 def test_windowed_word_count(spark, lines_folder):
     got = sorted(rows_of(text.windowed_word_count(spark, lines_folder)))
-    assert got == sorted([("hello", 3), ("world", 3), ("hello", 1), ("qjp", 1)])
-    assert sorted(rows_of(text.final_word_totals(spark, lines_folder))) == [("hello", 4), ("qjp", 1), ("world", 3)]
+    assert got == sorted([("hello", 3), ("world", 3), ("hello", 1), ("flow", 1)])
+    assert sorted(rows_of(text.final_word_totals(spark, lines_folder))) == [("flow", 1), ("hello", 4), ("world", 3)]
 
 
 def test_top_words_ties_by_code_point(spark, scratch):
