@@ -268,22 +268,20 @@ def stream_session_windows(spark: SparkSession, folder: str, workdir: str | None
 def _accumulated_windows(spark: SparkSession, folder: str, work: str, accumulator, results: str,
                          finish: bool, delay_ms: int, max_files_per_trigger: int | None) -> DataFrame:
     """A user accumulator per sensor and 5 s event-time window of the gated
-    reading stream, kept as state per open window and emitted by an
-    event-time timeout once the watermark passes the window's end. Returns
+    reading stream, kept as state per sensor (one accumulator per open
+    window) and emitted once the watermark passes the window's end. Returns
     ``id, window_start, window_end`` and the ``results`` columns (DDL)."""
     gated = _gated_readings(spark, folder, work, finish, delay_ms, max_files_per_trigger)
     start = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(WINDOW))
     # The event-time column stays in the input: it carries the watermark
     # that fires the timeouts.
     windowed = gated.select(
-        "id", start.alias("window_start"), (start + F.lit(WINDOW)).alias("window_end"),
-        "temperature", *window_state.null_flags(["temperature"]), "_t",
+        "id", start.alias("window_start"), "temperature", *window_state.null_flags(["temperature"]), "_t",
     )
-    keys = ["id", "window_start", "window_end"]
     result = T.StructType.fromDDL(f"id string, window_start long, window_end long, {results}")
     flagged = window_state.with_nan_flags(result)
-    fn = window_state.accumulate_window_state(accumulator, keys, ["temperature"], flagged)
-    out = windowed.groupBy(*keys).applyInPandasWithState(
+    fn = window_state.accumulate_window_state(accumulator, "id", WINDOW, ["temperature"], flagged)
+    out = windowed.groupBy("id").applyInPandasWithState(
         fn, flagged, window_state.STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     return window_state.restore_nan(_write_files(out, f"{work}/windows"), result)

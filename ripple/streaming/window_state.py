@@ -3,11 +3,15 @@
 Two streaming forms of the window hooks in ``ripple.operators.user_functions``:
 
 * ``accumulate_window_state`` builds the state function for a user accumulator
-  (``create``, ``add``, ``merge``, ``result``) kept per key and window in
-  Spark's state store with ``applyInPandasWithState``. Each micro-batch adds
-  its rows to the stored state; an event-time timeout at the window's end
-  fires once the watermark passes it, emits the result and drops the state.
-  State is one accumulator per open window, never the window's rows.
+  (``create``, ``add``, ``merge``, ``result``) kept in Spark's state store with
+  ``applyInPandasWithState``. The state of a key holds one accumulator per
+  open window of that key, never the window's rows. Each call adds the new
+  rows to their windows, emits every window whose end the watermark has
+  passed (no row can reach it any more) and drops it, and sets an event-time
+  timeout at the earliest remaining window end, which fires the next emission
+  when no rows come. Keying by the key alone rather than by key and window
+  keeps one call per key and micro-batch; the open windows of a key are
+  bounded by the lateness allowance over the window length.
 * ``process_window_rows`` calls a whole-window function on windows whose rows
   Spark has collected natively (``collect_list`` in an append-mode window
   aggregation), so the Python side is a stateless map over closed windows.
@@ -81,27 +85,42 @@ def _with_flags(rows: list[dict[str, Any]], schema: T.StructType) -> pd.DataFram
 
 def accumulate_window_state(
     accumulator: Any,
-    keys: Sequence[str],
+    key: str,
+    size_ms: int,
     values: Sequence[str],
     output: T.StructType,
 ) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """State function for ``groupBy(*keys).applyInPandasWithState`` with an
-    event-time timeout. ``keys`` must end with ``window_end`` (epoch ms);
-    ``output`` is ``with_nan_flags`` of the key and result fields."""
-    keys = list(keys)
-    end_at = keys.index("window_end")
-
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            acc = pickle.loads(state.get[0])
-            state.remove()
-            yield _with_flags([{**dict(zip(keys, key)), **accumulator.result(acc)}], output)
-            return
-        acc = pickle.loads(state.get[0]) if state.exists else accumulator.create()
+    """State function for ``groupBy(key).applyInPandasWithState`` with an
+    event-time timeout, over rows carrying ``window_start`` (epoch ms) of
+    ``size_ms`` windows. ``output`` is ``with_nan_flags`` of the key, bounds
+    and result fields."""
+    size_ms = int(size_ms)
+
+    def run(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        windows: dict[int, Any] = pickle.loads(state.get[0]) if state.exists else {}
         for frame in batches:
-            acc = accumulator.add(acc, _arrow_rows(frame, values))
-        state.update((pickle.dumps(acc),))
-        state.setTimeoutTimestamp(int(key[end_at]))
+            starts = frame["window_start"].to_numpy(dtype=np.int64)
+            order = np.argsort(starts, kind="stable")
+            rows = _arrow_rows(frame, values).take(pa.array(order))
+            uniq, first = np.unique(starts[order], return_index=True)
+            ends = [*first.tolist()[1:], len(order)]
+            for start, lo, hi in zip(uniq.tolist(), first.tolist(), ends):
+                acc = windows.get(start)
+                windows[start] = accumulator.add(accumulator.create() if acc is None else acc,
+                                                 rows.slice(lo, hi - lo))
+        watermark = state.getCurrentWatermarkMs()
+        closed = sorted(w for w in windows if w + size_ms <= watermark)
+        if closed:
+            yield _with_flags(
+                [{key: group[0], "window_start": w, "window_end": w + size_ms,
+                  **accumulator.result(windows.pop(w))} for w in closed],
+                output,
+            )
+        if windows:
+            state.update((pickle.dumps(windows),))
+            state.setTimeoutTimestamp(min(windows) + size_ms)
+        else:
+            state.remove()
 
     return run
 
