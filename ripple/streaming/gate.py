@@ -81,6 +81,7 @@ class LatenessGate:
         carry = self._carry(spark, batch_id)
         o, t = F.col(self.order), F.col(self.time_ms)
         batch = batch.persist()
+        cached: list[DataFrame] = [batch]
         try:
             stats = batch.agg(
                 F.count(F.lit(1)).alias("n"), F.min(o).alias("lo"), F.max(o).alias("hi"), F.max(t).alias("m")
@@ -108,6 +109,7 @@ class LatenessGate:
             )
             if self.key is not None:
                 marked = marked.persist()
+                cached.append(marked)
             path = f"{self.folder}/rows/batch_id={batch_id}"
             marked.filter(~F.col("_late")).drop("_behind", "_late").write.mode("overwrite").parquet(path)
             kept = spark.read.parquet(path).count()
@@ -117,9 +119,9 @@ class LatenessGate:
                     F.count(F.lit(1)).alias("late_rows"), F.max("_behind").alias("max_behind_ms")
                 )
                 late.write.mode("overwrite").parquet(f"{self.folder}/late/batch_id={batch_id}")
-                marked.unpersist()
         finally:
-            batch.unpersist()
+            for df in cached:
+                df.unpersist()
 
     def rows_path(self) -> str:
         return f"{self.folder}/rows"
