@@ -169,3 +169,27 @@ def session_stats(
         "min_temp",
         "max_temp",
     )
+
+
+def silent_gaps(df: DataFrame, gap_ms: int, key: str = "id", time_ms: str = "ts_ms") -> DataFrame:
+    """Per key, every stretch longer than ``gap_ms`` between consecutive
+    event times: ``key, gap_start`` (the earlier time), ``gap_end`` (the
+    later time) and ``gap_ms``.
+
+    Built like ``session_stats``: times are first reduced to their first and
+    last value per key and gap-sized bucket (a longer silence never lies
+    inside one bucket), and consecutive buckets are then compared with a
+    window ordered by bucket, so no task sorts a whole key's rows.
+    """
+    t = F.col(time_ms)
+    buckets = (
+        df.withColumn("_bucket", t - F.pmod(t, F.lit(int(gap_ms))))
+        .groupBy(key, "_bucket")
+        .agg(F.min(t).alias("_first"), F.max(t).alias("_last"))
+    )
+    by_time = Window.partitionBy(key).orderBy("_bucket")
+    prev_last = F.lag("_last").over(by_time)
+    gaps = buckets.select(key, prev_last.alias("gap_start"), F.col("_first").alias("gap_end"))
+    return gaps.filter(F.col("gap_end") - F.col("gap_start") > F.lit(int(gap_ms))).select(
+        key, "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start")).alias("gap_ms")
+    )

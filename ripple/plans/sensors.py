@@ -141,6 +141,14 @@ def session_count_min(spark: SparkSession, folder: str, gap_ms: int = SESSION_GA
     return out.select("id", "window_start", "window_end", F.col("rows").alias("count"), "min_temp")
 
 
+def sensor_gap_report(spark: SparkSession, folder: str, gap_ms: int = MINUTE) -> DataFrame:
+    """Per sensor, every silence longer than a minute of event time between
+    consecutive readings, with its start, end and length, so dead sensors and
+    dropped runs show up. Readings with equal times count as one."""
+    df = readings(spark, folder).select("id", "ts_ms")
+    return windows.silent_gaps(df, gap_ms)
+
+
 # Running aggregates ----------------------------------------------------------
 
 

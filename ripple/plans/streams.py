@@ -22,12 +22,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ripple.functions.format import AGE_TEMPLATE, WEIGHT_TEMPLATE, sentence
-from ripple.operators import combine, transforms, words
+from ripple.operators import combine, transforms, windows, words
 from ripple.operators import user_functions as uf
 from ripple.operators.quality import fan_out_rows, reading_problem
 from ripple.operators.windows import event_time, window_bounds, window_column
 from ripple.plans.records import COLOUR_COPIES
-from ripple.plans.sensors import READING_COLUMNS, SECOND, SESSION_GAP, UNION_SENSORS
+from ripple.plans.sensors import HOUR, READING_COLUMNS, SECOND, SESSION_GAP, STAT_COLUMNS, UNION_SENSORS
 from ripple.plans.user import MeanAccumulator, MinMaxAccumulator, window_average
 from ripple.session import run_folder
 from ripple.sources import LINES_SCHEMA, READINGS_SCHEMA, stream_table
@@ -233,6 +233,18 @@ def stream_window_min_max(spark: SparkSession, folder: str, workdir: str | None
     return out.select("id", "min_temp", "max_temp", "window_start", "window_end")
 
 
+def stream_sensor_hourly_stats(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
+                               delay_ms: int = LATENESS_MS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per sensor and hour of event time over a reading stream: rows,
+    readings, mean, lowest and highest temperature, each hour emitted once
+    when it closes; late readings dropped and counted."""
+    work = _workdir(spark, "stream_sensor_hourly_stats", workdir)
+    gated = _gated_readings(spark, folder, work, finish, delay_ms, max_files_per_trigger)
+    stats = windows.temperature_stats("temperature")
+    out = _window_stream(gated, work, HOUR, None, {c: stats[c] for c in STAT_COLUMNS})
+    return out.select("id", "window_start", "window_end", *STAT_COLUMNS)
+
+
 def stream_sliding_min_temperature(spark: SparkSession, folder: str, workdir: str | None = None,
                                    finish: bool = True, delay_ms: int = LATENESS_MS,
                                    max_files_per_trigger: int | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ def plan(df):
 NATIVE = [
     sensors.sensor_hourly_stats, sensors.sliding_avg_temperature, sensors.session_summary,
     sensors.rolling_min_temperature, sensors.sensor_running_stats, sensors.late_readings_by_sensor,
-    sensors.union_three_sensors, sensors.approx_temperature_quantiles_hourly, text.top_words_per_hour,
+    sensors.union_three_sensors, sensors.approx_temperature_quantiles_hourly, sensors.sensor_gap_report, text.top_words_per_hour,
     text.final_word_totals, records.co_flatmap_weight_age, records.colour_copy_counts,
 ]
 

@@ -85,6 +85,17 @@ def test_sessions_match_a_sequential_scan(spark, rows, gap):
     same(rows_of(out), want)
 
 
+@SETTINGS
+@given(rows=readings, gap=st.sampled_from([1, 50, 300, 1_000]))
+def test_silent_gaps_match_a_sequential_scan(spark, rows, gap):
+    df = spark.createDataFrame([(i, k, t, v) for i, (k, t, v) in enumerate(rows)], SCHEMA)
+    want = []
+    for k in {r[0] for r in rows}:
+        times = sorted({t for kk, t, _ in rows if kk == k})
+        want += [(k, a, b, b - a) for a, b in zip(times, times[1:]) if b - a > gap]
+    same(rows_of(windows.silent_gaps(df, gap)), want)
+
+
 PAIRS = [
     (user.udaf_window_avg, sensors.tumbling_avg_bounds),
     (user.udf_process_window, sensors.tumbling_avg_process),

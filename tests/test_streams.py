@@ -76,6 +76,7 @@ def test_rolling_min_survives_restart(spark, data_root, readings_parts, scratch)
     ("stream_session_windows", None),
     ("stream_udaf_window_avg", None),
     ("stream_udaf_window_min_max", None),
+    ("stream_sensor_hourly_stats", None),
     ("stream_process_window", None),
 ])
 def test_windows_close_once_across_restart(spark, data_root, readings_parts, scratch, job, batch_job):
