@@ -53,30 +53,40 @@ def _batch(rows: list[Row], schema: T.StructType) -> pa.RecordBatch:
 
 
 _NO_KEY = object()
+_NAN = ("NaN",)
+
+
+def _same_nan(values: list) -> list:
+    """NaN never equals itself in Python; Spark groups all NaN together."""
+    return [_NAN if isinstance(v, float) and v != v else v for v in values]
 
 
 def key_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
     """Consecutive runs of equal ``keys`` in batches sorted by them, as
     ``(key values, rows)``; a run may span several batches. Null keys compare
-    equal to each other, as in Spark's grouping."""
+    equal to each other, and so do NaN keys, as in Spark's grouping."""
     current: Any = _NO_KEY
+    current_values: tuple = ()
     parts: list[pa.RecordBatch] = []
     for batch in batches:
         n = batch.num_rows
         if n == 0:
             continue
-        row_keys = list(zip(*[batch.column(k).to_pylist() for k in keys]))
+        raw = [batch.column(k).to_pylist() for k in keys]
+        floating = [pa.types.is_floating(batch.schema.field(k).type) for k in keys]
+        row_keys = list(zip(*[_same_nan(v) if f else v for v, f in zip(raw, floating)]))
         start = 0
         for i, k in enumerate(row_keys):
             if k != current:
                 if i > start:
                     parts.append(batch.slice(start, i - start))
                 if parts:
-                    yield current, pa.Table.from_batches(parts)
+                    yield current_values, pa.Table.from_batches(parts)
                 parts, current, start = [], k, i
+                current_values = tuple(v[i] for v in raw)
         parts.append(batch.slice(start, n - start))
     if parts:
-        yield current, pa.Table.from_batches(parts)
+        yield current_values, pa.Table.from_batches(parts)
 
 
 def per_group(

@@ -21,6 +21,16 @@ def test_key_runs_span_batches_and_group_nulls():
     assert runs == [((None,), [1, 2]), (("a",), [3, 4, 5]), (("b",), [6]), (("c",), [7])]
 
 
+def test_key_runs_group_nan_keys_and_yield_their_values():
+    batches = [
+        pa.RecordBatch.from_pydict({"k": [1.0, float("nan")], "v": [1, 2]}),
+        pa.RecordBatch.from_pydict({"k": [float("nan"), float("nan")], "v": [3, 4]}),
+    ]
+    runs = [(k, t.column("v").to_pylist()) for k, t in uf.key_runs(iter(batches), ["k"])]
+    assert runs[0] == ((1.0,), [1])
+    assert len(runs) == 2 and math.isnan(runs[1][0][0]) and runs[1][1] == [2, 3, 4]
+
+
 def _brute_fold(rows, fn):
     """Sequential fold per id in seq order, seeded by the first row."""
     out, state = [], {}
