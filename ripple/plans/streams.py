@@ -27,7 +27,7 @@ from ripple.operators import user_functions as uf
 from ripple.operators.quality import fan_out_rows, reading_problem
 from ripple.operators.windows import event_time, window_bounds, window_column
 from ripple.plans.records import COLOUR_COPIES
-from ripple.plans.sensors import HOUR, READING_COLUMNS, SECOND, SESSION_GAP, STAT_COLUMNS, UNION_SENSORS
+from ripple.plans.sensors import HOUR, MINUTE, READING_COLUMNS, SECOND, SESSION_GAP, STAT_COLUMNS, UNION_SENSORS
 from ripple.plans.user import MeanAccumulator, MinMaxAccumulator, window_average
 from ripple.session import run_folder
 from ripple.sources import LINES_SCHEMA, READINGS_SCHEMA, stream_table
@@ -245,6 +245,24 @@ def stream_sensor_hourly_stats(spark: SparkSession, folder: str, workdir: str |
     return out.select("id", "window_start", "window_end", *STAT_COLUMNS)
 
 
+def stream_sensor_gap_alerts(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
+                             delay_ms: int = LATENESS_MS, gap_ms: int = MINUTE,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per sensor of a reading stream, every silence longer than a minute of
+    event time between consecutive on-time readings, emitted once the
+    watermark shows no earlier reading can still arrive, so dead sensors and
+    dropped runs are flagged while the stream runs; late readings dropped and
+    counted."""
+    work = _workdir(spark, "stream_sensor_gap_alerts", workdir)
+    gated = _gated_readings(spark, folder, work, finish, delay_ms, max_files_per_trigger)
+    out = gated.select("id", "ts_ms", "_t").groupBy("id").applyInPandasWithState(
+        window_state.silent_gap_state("id", gap_ms),
+        "id string, gap_start long, gap_end long, gap_ms long",
+        window_state.STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout,
+    )
+    return _write_files(out, f"{work}/gaps").select("id", "gap_start", "gap_end", "gap_ms")
+
+
 def stream_sliding_min_temperature(spark: SparkSession, folder: str, workdir: str | None = None,
                                    finish: bool = True, delay_ms: int = LATENESS_MS,
                                    max_files_per_trigger: int | None = None) -> DataFrame:

@@ -141,3 +141,46 @@ def process_window_rows(
         return fn(window[key], window["window_start"], window["window_end"], table)
 
     return run
+
+
+def silent_gap_state(
+    key: str,
+    gap_ms: int,
+) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """State function for ``groupBy(key).applyInPandasWithState`` with an
+    event-time timeout, over rows carrying ``ts_ms``: emits ``key, gap_start,
+    gap_end, gap_ms`` for every silence longer than ``gap_ms`` between
+    consecutive distinct times.
+
+    Rows may arrive out of time order within the lateness allowance, so times
+    wait in the state until the watermark passes them (no earlier row can
+    come after that) and are then compared in time order with the key's last
+    final time. State per key: the pending times, bounded by the allowance,
+    and one final time. A timeout at the oldest pending time flushes a key
+    that receives no more rows.
+    """
+    gap_ms = int(gap_ms)
+
+    def run(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pending, last = pickle.loads(state.get[0]) if state.exists else (np.empty(0, dtype=np.int64), None)
+        frames = [pending, *[f["ts_ms"].to_numpy(dtype=np.int64) for f in batches]]
+        pending = np.unique(np.concatenate(frames))
+        watermark = state.getCurrentWatermarkMs()
+        ready, pending = pending[pending < watermark], pending[pending >= watermark]
+        times = ready if last is None else np.concatenate([[last], ready])
+        if len(times):
+            last = int(times[-1])
+            starts, ends = times[:-1], times[1:]
+            wide = (ends - starts) > gap_ms
+            if wide.any():
+                yield pd.DataFrame({
+                    key: [group[0]] * int(wide.sum()),
+                    "gap_start": starts[wide],
+                    "gap_end": ends[wide],
+                    "gap_ms": (ends - starts)[wide],
+                })
+        state.update((pickle.dumps((pending, last)),))
+        if len(pending):
+            state.setTimeoutTimestamp(int(pending[0]) + 1)
+
+    return run
