@@ -160,3 +160,19 @@ def test_window_hooks_on_streams_keep_nan_and_null_apart(spark, scratch):
         same(job(spark, folder, workdir=os.path.join(scratch, job.__name__)), native)
     got = {(r["id"], r["window_start"]): r["avg_temp"] for r in native.collect()}
     assert str(got[("a", 0)]) == "nan" and got[("a", 5000)] is None and got[("b", 5000)] == inf
+
+
+def test_gap_alerts_wait_for_readings_that_arrive_out_of_order(spark, scratch):
+    # One sensor, one reading per micro-batch. The reading at 30 s arrives after
+    # the one at 70 s but within the allowance, so it fills that silence; only
+    # the silence from 70 s to 200 s is reported.
+    folder = os.path.join(scratch, "in")
+    path = os.path.join(folder, "sensor_readings.parquet")
+    os.makedirs(path)
+    rows = [(1, "k", 0, 1.0), (2, "k", 70000, 1.0), (3, "k", 30000, 1.0), (4, "k", 200000, 1.0)]
+    for n, r in enumerate(readings_rows(rows)):
+        write_table(spark, os.path.join(scratch, f"p{n}"), "sensor_readings", [r])
+        os.rename(os.path.join(scratch, f"p{n}", "sensor_readings.parquet"), os.path.join(path, f"part-{n}.parquet"))
+    got = streams.stream_sensor_gap_alerts(spark, folder, workdir=os.path.join(scratch, "work"),
+                                           max_files_per_trigger=1)
+    assert [tuple(r) for r in got.collect()] == [("k", 70000, 200000, 130000)]
