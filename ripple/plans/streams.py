@@ -295,6 +295,24 @@ def stream_session_windows(spark: SparkSession, folder: str, workdir: str | None
     return _write_files(out, f"{work}/sessions")
 
 
+def stream_session_summary(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
+                           delay_ms: int = LATENESS_MS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-sensor event-time sessions (5 min gap) of a reading stream with
+    bounds, rows, readings, mean, lowest and highest temperature, each
+    emitted once when it closes; late readings dropped and counted."""
+    work = _workdir(spark, "stream_session_summary", workdir)
+    gated = _gated_readings(spark, folder, work, finish, delay_ms, max_files_per_trigger)
+    stats = windows.temperature_stats("temperature")
+    s = F.session_window("_t", f"{SESSION_GAP} milliseconds")
+    out = gated.groupBy("id", s.alias("session")).agg(
+        F.min("ts_ms").alias("window_start"),
+        F.max("ts_ms").alias("_last"),
+        *[stats[c].alias(c) for c in STAT_COLUMNS],
+    )
+    out = out.select("id", "window_start", (F.col("_last") + F.lit(SESSION_GAP)).alias("window_end"), *STAT_COLUMNS)
+    return _write_files(out, f"{work}/sessions")
+
+
 def _accumulated_windows(spark: SparkSession, folder: str, work: str, accumulator, results: str,
                          finish: bool, delay_ms: int, max_files_per_trigger: int | None) -> DataFrame:
     """A user accumulator per sensor and 5 s event-time window of the gated

@@ -78,6 +78,7 @@ def test_rolling_min_survives_restart(spark, data_root, readings_parts, scratch)
     ("stream_udaf_window_min_max", None),
     ("stream_sensor_hourly_stats", None),
     ("stream_sensor_gap_alerts", None),
+    ("stream_session_summary", None),
     ("stream_process_window", None),
 ])
 def test_windows_close_once_across_restart(spark, data_root, readings_parts, scratch, job, batch_job):
