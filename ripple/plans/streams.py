@@ -170,6 +170,23 @@ def stream_rolling_min(spark: SparkSession, folder: str, workdir: str | None = N
     )
 
 
+def stream_sensor_running_stats(spark: SparkSession, folder: str, workdir: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per reading of a stream: the sensor's running count, sum, minimum and
+    maximum of temperature in delivery order, kept as keyed state."""
+    work = _workdir(spark, "stream_sensor_running_stats", workdir)
+    src = distinct_stream(stream_table(spark, folder, "sensor_readings", max_files_per_trigger), "seq")
+    rows = src.select("seq", "id", "temperature", F.col("temperature").isNull().alias("_null"))
+    out = rows.groupBy("id").applyInPandasWithState(
+        keyed_state.running_stats_state, keyed_state.RUNNING_STATS_OUTPUT, keyed_state.RUNNING_STATS_STATE,
+        "append", "NoTimeout",
+    )
+    result = T.StructType.fromDDL(
+        "seq long, id string, readings long, running_sum double, running_min double, running_max double"
+    )
+    return window_state.restore_nan(_write_files(out, work), result)
+
+
 def stream_running_word_count(spark: SparkSession, folder: str, workdir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Per token of a line stream: the word's running count, kept as keyed state."""

@@ -13,6 +13,7 @@ together, so the batch size (``maxFilesPerTrigger``) bounds that work.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -122,3 +123,67 @@ def running_word_count_state(key: tuple, batches: Iterator[pd.DataFrame], state:
     counts = np.arange(count + 1, count + len(line) + 1, dtype=np.int64)
     state.update((int(counts[-1]), int(line[-1]), int(pos[-1])))
     yield pd.DataFrame({"line_id": line, "pos": pos, "word": [key[0]] * len(line), "count": counts})
+
+
+# Running count, sum, minimum and maximum of temperature per sensor ------------------------
+
+RUNNING_STATS_OUTPUT = (
+    "seq long, id string, readings long, running_sum double, running_min double, running_max double, "
+    "_nan_running_sum boolean, _nan_running_min boolean, _nan_running_max boolean"
+)
+RUNNING_STATS_STATE = "acc binary"
+
+
+def running_stats_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per reading, in seq order: the number of non-null temperatures so far,
+    their sum (IEEE arithmetic, null before the first), minimum (NaN only when
+    no number was seen) and maximum (NaN once a NaN was seen).
+
+    Input columns: seq, temperature and ``_null``. NaN results travel with
+    ``_nan_<column>`` flags, since pandas would turn them into nulls.
+    """
+    frames = list(batches)
+    seq = _column(frames, "seq").astype(np.int64)
+    order = np.argsort(seq, kind="stable")
+    seq = seq[order]
+    keep = _first_of_runs(seq)
+    temp = _column(frames, "temperature").astype(np.float64)[order][keep]
+    null = _column(frames, "_null").astype(bool)[order][keep]
+    seq = seq[keep]
+    count, total, lo, hi, number_before, nan_before, last_seq = (
+        pickle.loads(state.get[0]) if state.exists else (0, 0.0, np.inf, -np.inf, False, False, None)
+    )
+    if last_seq is not None:
+        after = seq > last_seq
+        seq, temp, null = seq[after], temp[after], null[after]
+    if len(seq) == 0:
+        return
+    present = ~null
+    is_nan = present & np.isnan(temp)
+    is_number = present & ~is_nan
+    counts = count + np.cumsum(present)
+    sums = total + np.cumsum(np.where(present, temp, 0.0))
+    mins = np.fmin.accumulate(np.concatenate([[lo], np.where(is_number, temp, np.inf)]))[1:]
+    maxs = np.fmax.accumulate(np.concatenate([[hi], np.where(is_number, temp, -np.inf)]))[1:]
+    number_seen = number_before | np.logical_or.accumulate(is_number)
+    nan_seen = nan_before | np.logical_or.accumulate(is_nan)
+    any_seen = counts > 0
+    sum_nan = any_seen & np.isnan(sums)
+    min_nan = ~number_seen & nan_seen
+    max_nan = nan_seen
+    state.update((pickle.dumps((
+        int(counts[-1]), float(sums[-1]), float(mins[-1]), float(maxs[-1]),
+        bool(number_seen[-1]), bool(nan_seen[-1]), int(seq[-1]),
+    )),))
+    # NaN here arrives in Spark as null; true NaN results are carried by the flags.
+    yield pd.DataFrame({
+        "seq": seq,
+        "id": [key[0]] * len(seq),
+        "readings": counts.astype(np.int64),
+        "running_sum": np.where(any_seen & ~sum_nan, sums, np.nan),
+        "running_min": np.where(number_seen, mins, np.nan),
+        "running_max": np.where(number_seen & ~max_nan, maxs, np.nan),
+        "_nan_running_sum": sum_nan,
+        "_nan_running_min": min_nan,
+        "_nan_running_max": max_nan,
+    })

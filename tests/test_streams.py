@@ -69,6 +69,15 @@ def test_rolling_min_survives_restart(spark, data_root, readings_parts, scratch)
     same(got, sensors.rolling_min_temperature(spark, os.path.join(data_root, "sf0.001")))
 
 
+def test_running_stats_survive_restart(spark, data_root, readings_parts, scratch):
+    folder, src, dst, files = restart_folder(spark, readings_parts, "sensor_readings", scratch, 2)
+    work = os.path.join(scratch, "work")
+    streams.stream_sensor_running_stats(spark, folder, workdir=work, max_files_per_trigger=1)
+    add_rest(src, dst, files, 2)
+    got = streams.stream_sensor_running_stats(spark, folder, workdir=work, max_files_per_trigger=1)
+    same(got, sensors.sensor_running_stats(spark, os.path.join(data_root, "sf0.001")))
+
+
 @pytest.mark.parametrize("job,batch_job", [
     ("stream_window_avg_append", None),
     ("stream_window_min_max", None),
