@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ripple.functions.text import split_tokens
 from ripple.operators import rolling, words
 from ripple.operators.rolling import Running
 from ripple.operators.windows import window_bounds, window_column
@@ -115,10 +116,12 @@ def approx_top_words(spark: SparkSession, folder: str, share: float = HEAVY_SHAR
     """Heavy hitters: every word making up at least ``share`` of all tokens.
 
     Counts are exact (a partial/final aggregate per word, which the tail of
-    rare words keeps cheap), so the estimate error is zero; the threshold
-    compares with the token total from a scalar subquery over those counts.
+    rare words keeps cheap), so the estimate error is zero. The threshold
+    compares with the token total, a scalar subquery that sums the token
+    count of every distinct line, so it needs no second shuffle by word.
     """
     counts = words.word_counts(line_tokens(spark, folder))
-    total = counts.agg(F.sum("count")).scalar()
+    per_line = F.coalesce(F.size(split_tokens(F.col("line"))), F.lit(0))
+    total = lines(spark, folder, "line").agg(F.sum(per_line)).scalar()
     heavy = counts.filter(F.col("count") >= total * F.lit(share))
     return heavy.select("word", F.col("count").alias("est_count"))
