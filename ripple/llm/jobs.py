@@ -4,10 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ripple.llm import mixing
+from ripple.llm import language, mixing, rules
 from ripple.llm.tables import read
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes of each document."""
     return mixing.mix_plan(read(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model trained on two thirds of them."""
+    docs = read(spark, folder, "documents")
+    return language.identify(docs, language.train(docs))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document and whether it passes the quality rules."""
+    docs = read(spark, folder, "documents")
+    return rules.judge(docs, rules.train(docs, read(spark, folder, "labels")))
