@@ -25,7 +25,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Ends of words followed by white space; splitting there loses no character.
 WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 SYMBOLS = "#*$%&|<>!"
-BUCKETS = 1 << 16
+BUCKETS = 1 << 12
 
 
 def word_count(text: Column) -> Column:
