@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ripple.llm import language, mixing, rules
+from ripple.llm import language, mixing, quality, rules
 from ripple.llm.tables import read
 
 
@@ -23,3 +23,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of every document and whether it passes the quality rules."""
     docs = read(spark, folder, "documents")
     return rules.judge(docs, rules.train(docs, read(spark, folder, "labels")))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, by a model trained on two thirds of the labelled ones."""
+    docs = read(spark, folder, "documents")
+    return quality.classify(docs, quality.train(docs, read(spark, folder, "labels")))
