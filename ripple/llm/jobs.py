@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ripple.llm import language, mixing, quality, rules
+from ripple.llm import language, mixing, packing, quality, rules
 from ripple.llm.tables import read
 
 
@@ -29,3 +30,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, by a model trained on two thirds of the labelled ones."""
     docs = read(spark, folder, "documents")
     return quality.classify(docs, quality.train(docs, read(spark, folder, "labels")))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in the packed sequences, with a checksum of its ids."""
+    pieces = packing.pack(read(spark, folder, "documents"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
