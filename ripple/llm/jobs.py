@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripple.llm import language, mixing, packing, quality, rules
+from ripple.llm import bitslice, language, mixing, packing, quality, rules
 from ripple.llm.tables import read
 
 
@@ -38,3 +38,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all the others."""
+    vectors = read(spark, folder, "embeddings")
+    return bitslice.search(vectors.where("vec_id % 50 = 0"), vectors)
