@@ -31,11 +31,15 @@ def encoding(folder: str) -> tiktoken.Encoding:
     )
 
 
-def encode(column: pa.Array, folder: str, end: int) -> list[np.ndarray]:
-    """Ids of every text of ``column``, each followed by the id ``end``; null counts as empty."""
+def encode(column: pa.Array, folder: str, end: int, special: bool = True) -> list[np.ndarray]:
+    """Ids of every text of ``column``, each followed by the id ``end``; null counts as empty.
+
+    Unless ``special``, the name of the special token in a text is ordinary text.
+    """
     own = encoding(folder)
+    allowed = "all" if special else set()
     out = []
     for text in column.to_pylist():
-        ids = own.encode_to_numpy(text, allowed_special="all") if text else np.zeros(0, np.uint32)
+        ids = own.encode_to_numpy(text, allowed_special=allowed, disallowed_special=()) if text else np.zeros(0, np.uint32)
         out.append(np.append(ids, np.uint32(end)))
     return out
