@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripple.llm import bitslice, language, mixing, packing, quality, rules
+from ripple.llm import bitslice, language, mixing, packing, quality, rules, suffixes
 from ripple.llm.tables import read
 
 
@@ -44,3 +44,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all the others."""
     vectors = read(spark, folder, "embeddings")
     return bitslice.search(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur more than once."""
+    return suffixes.repeated_byte_counts(read(spark, folder, "documents"))

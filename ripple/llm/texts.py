@@ -81,21 +81,23 @@ class _Powers:
 
 
 class Hashes:
-    """64-bit hashes of any byte ranges of ``data``, from one pass over it.
+    """64-bit hashes of any ranges of items, from one pass over them.
 
-    Equal strings have equal hashes wherever they stand.
+    Items are bytes or hashes of words. Equal sequences have equal hashes wherever
+    they stand.
     """
 
-    def __init__(self, data: np.ndarray):
-        up, self.down = _Powers.upto(len(data))
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * up[:-1], out=self.sums[1:])
+    def __init__(self, items: np.ndarray):
+        values = BYTE_VALUES[items] if items.dtype == np.uint8 else items
+        up, self.down = _Powers.upto(len(values))
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * up[:-1], out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
     def windows(self, width: int) -> np.ndarray:
-        """Hash of every range of ``width`` bytes, by its start."""
+        """Hash of every range of ``width`` items, by its start."""
         n = len(self.sums) - width
         if n <= 0:
             return np.zeros(0, np.uint64)
