@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripple.llm import bitslice, language, mixing, packing, quality, rules, suffixes
+from ripple.llm import bitslice, language, mixing, packing, phrases, quality, rules, suffixes
 from ripple.llm.tables import read
 
 
@@ -49,3 +49,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur more than once."""
     return suffixes.repeated_byte_counts(read(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-word passages of earlier documents."""
+    return phrases.repeated_word_counts(read(spark, folder, "documents"))

@@ -122,11 +122,19 @@ def covered(ranges: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def identified(docs: DataFrame, text: str = "text") -> DataFrame:
+#: Stands for a null id, and comes before all others.
+NO_ID = -(1 << 63)
+
+
+def identified(docs: DataFrame) -> DataFrame:
     """Rows as ``row`` (a hash of id and text, equal for repeated rows), ``doc`` and ``text``."""
-    return docs.select(
-        F.xxhash64("doc_id", text).alias("row"), F.col("doc_id").alias("doc"), F.col(text).alias("text")
-    )
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    return docs.select(F.xxhash64("doc_id", "text").alias("row"), doc.alias("doc"), "text")
+
+
+def named(found: DataFrame) -> DataFrame:
+    """``found`` with its null ids back in doc_id."""
+    return found.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def with_ranges(texts: DataFrame, windows: DataFrame, width: int) -> DataFrame:
@@ -185,4 +193,5 @@ def repeated_byte_counts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             )
 
     found = repeated_bytes(identified(docs), length).select("doc", "text", "ranges")
-    return found.mapInArrow(summarise, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    return named(found.mapInArrow(summarise, schema))
