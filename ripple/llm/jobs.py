@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripple.llm import bitslice, language, mixing, packing, phrases, quality, rules, suffixes
+from ripple.llm import bitslice, jaccard, language, mixing, packing, phrases, quality, rules, suffixes
 from ripple.llm.tables import read
 
 
@@ -54,3 +54,8 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 50-word passages of earlier documents."""
     return phrases.repeated_word_counts(read(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their five-word sequences."""
+    return jaccard.similar_documents(read(spark, folder, "documents"))
