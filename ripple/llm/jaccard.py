@@ -357,3 +357,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         F.nullif(F.coalesce("component", "doc"), F.lit(NO_ID)).alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without those that belong to the group of a document with a smaller id.
+
+    Rows with equal ids stay or go together. All columns stay as they are.
+    """
+    found = similar_documents(docs)
+    copies = found.where("component_id < doc_id").select(F.col("doc_id").alias("copy")).distinct()
+    return docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")

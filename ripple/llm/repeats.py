@@ -97,7 +97,7 @@ def span_texts(texts: DataFrame, wanted: DataFrame, unit: Unit) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*flat.columns, pa.array(pieces, pa.binary())], [*columns, "text"])
 
     # All columns of the texts go along, so that Spark can use this exchange again for the result.
-    return texts.join(asked, "row").select("doc", "text", "asked").mapInArrow(cut, schema)
+    return texts.join(asked, "row").drop("row").mapInArrow(cut, schema)
 
 
 def matched(pieces: DataFrame, matcher: Matcher, gram: int) -> DataFrame:

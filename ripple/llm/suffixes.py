@@ -15,8 +15,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ripple.llm.repeats import Unit, repeated_windows
 from ripple.llm.texts import blocks
@@ -126,10 +127,10 @@ def covered(ranges: np.ndarray, size: int) -> np.ndarray:
 NO_ID = -(1 << 63)
 
 
-def identified(docs: DataFrame) -> DataFrame:
-    """Rows as ``row`` (a hash of id and text, equal for repeated rows), ``doc`` and ``text``."""
+def identified(docs: DataFrame, *more: Column) -> DataFrame:
+    """Rows as ``row`` (a hash of id and text, equal for repeated rows), ``doc``, ``text`` and ``more``."""
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    return docs.select(F.xxhash64("doc_id", "text").alias("row"), doc.alias("doc"), "text")
+    return docs.select(F.xxhash64("doc_id", "text").alias("row"), doc.alias("doc"), "text", *more)
 
 
 def named(found: DataFrame) -> DataFrame:
@@ -195,3 +196,28 @@ def repeated_byte_counts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     found = repeated_bytes(identified(docs), length).select("doc", "text", "ranges")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     return named(found.mapInArrow(summarise, schema))
+
+
+def without_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The rows of ``docs`` without the strings of ``length`` bytes that occur more than once.
+
+    Characters of which only some bytes are left go too; ``n_chars``, where there
+    is one, follows the text. Null texts stay null, all other columns stay as they
+    are, and a text may become empty.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            left = [kept.decode("utf-8", "ignore") for kept, _, _ in kept_bytes(block)]
+            yield pa.RecordBatch.from_arrays([block.column("record"), pa.array(left, pa.string()), block.column("missing")], ["record", "left", "missing"])
+
+    # The record goes without its text, which is carried once.
+    record = F.struct(*[F.lit(None).cast("string").alias(c) if c == "text" else F.col(c) for c in docs.columns])
+    texts = identified(docs, record.alias("record"), F.col("text").isNull().alias("missing"))
+    found = repeated_bytes(texts, length)
+    schema = T.StructType([found.schema["record"], T.StructField("left", T.StringType()), T.StructField("missing", T.BooleanType())])
+    text = F.when(~F.col("missing"), F.col("left"))
+    own = {"text": text, "n_chars": F.when(~F.col("missing"), F.length("left").cast("long"))}
+    return found.mapInArrow(cut, schema).select(
+        *[own.get(c, F.col("record")[c]).alias(c) for c in docs.columns]
+    )
