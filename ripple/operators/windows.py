@@ -121,16 +121,23 @@ def session_stats(
     ``window_end`` (last time + gap), ``rows, readings, avg_temp, min_temp,
     max_temp``.
 
-    Built for skew: rows are first reduced per key and gap-sized time bucket
-    ``[k*gap, (k+1)*gap)``. Any two rows of one bucket are less than a gap
-    apart, so a bucket never splits a session; that is a plain partial/final
-    hash aggregate, however hot the key. Sessions are then stitched from the
-    bucket summaries (at most one per gap of time per key) with a window
-    ordered by bucket, and merged with a second small aggregate.
+    Built for skew: see ``session_parts`` and ``joined_sessions``.
+    """
+    return joined_sessions(session_parts(df, gap_ms, key, time_ms, value), gap_ms, key)
+
+
+def session_parts(
+    df: DataFrame, gap_ms: int, key: str = "id", time_ms: str = "ts_ms", value: str = "temperature"
+) -> DataFrame:
+    """Rows summed up per key and gap-sized time bucket ``[k*gap, (k+1)*gap)``.
+
+    Any two rows of one bucket are less than a gap apart, so a bucket never
+    splits a session. This is a plain partial and final hash aggregate, however
+    hot the key.
     """
     t = F.col(time_ms)
     v = F.col(value)
-    buckets = (
+    return (
         df.withColumn("_bucket", t - F.pmod(t, F.lit(int(gap_ms))))
         .groupBy(key, "_bucket")
         .agg(
@@ -143,10 +150,18 @@ def session_stats(
             F.max(v).alias("_max"),
         )
     )
-    by_time = Window.partitionBy(key).orderBy("_bucket")
-    prev_last = F.lag("_last").over(by_time)
+
+
+def joined_sessions(parts: DataFrame, gap_ms: int, key: str = "id") -> DataFrame:
+    """Sessions stitched together from ``session_parts``.
+
+    There are few parts, a gap of time apart or so, and a window over them in
+    order of time finds where sessions start. Several parts may share a bucket.
+    """
+    by_time = Window.partitionBy(key).orderBy("_first", "_last")
+    prev_last = F.max("_last").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
     starts = F.when(prev_last.isNull() | (F.col("_first") - prev_last > F.lit(int(gap_ms))), 1).otherwise(0)
-    stitched = buckets.withColumn("_starts", starts).withColumn(
+    stitched = parts.withColumn("_starts", starts).withColumn(
         "_session",
         F.sum("_starts").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )

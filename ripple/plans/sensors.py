@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ripple.operators import rolling, transforms, windows
 from ripple.operators.combine import union_all
-from ripple.operators.quality import fan_out, reading_problem, write_split
+from ripple.operators.quality import branch_counts, fan_out, reading_problem, write_split
 from ripple.operators.rolling import Running
 from ripple.session import run_folder
 from ripple.sources import distinct_deliveries, read_table
@@ -27,6 +27,13 @@ SESSION_GAP = 5 * MINUTE
 UNION_SENSORS = ("sensor_1", "sensor_2", "sensor_3")
 STAT_COLUMNS = ["rows", "readings", "avg_temp", "min_temp", "max_temp"]
 
+#: Outputs of the fan-out: which readings each gets, and which of their columns.
+FAN_OUT = {
+    "all": ("true", READING_COLUMNS),
+    "ids": ("true", ["id"]),
+    "sensor_1": ("id = 'sensor_1'", READING_COLUMNS),
+}
+
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
     """All delivered readings, repeated deliveries included."""
@@ -280,16 +287,8 @@ def readings_fanout(spark: SparkSession, folder: str, output: str | None = None)
     """Read the readings once and write three outputs (all readings, ids only,
     ``sensor_1`` readings) in one pass; returns the rows each branch holds."""
     output = output or run_folder(spark, "readings_fanout")
-    fan_out(
-        readings(spark, folder),
-        output,
-        {
-            "all": (F.lit(True), READING_COLUMNS),
-            "ids": (F.lit(True), ["id"]),
-            "sensor_1": (F.col("id") == F.lit("sensor_1"), READING_COLUMNS),
-        },
-    )
-    return spark.read.parquet(output).groupBy("branch").agg(F.count(F.lit(1)).alias("rows"))
+    fan_out(readings(spark, folder), output, FAN_OUT)
+    return branch_counts(spark.read.parquet(output), FAN_OUT)
 
 
 # Approximate statistics ----------------------------------------------------------

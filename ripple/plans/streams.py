@@ -1,41 +1,54 @@
 """Streaming jobs over readings, lines, colours and the record streams.
 
-Each job reads its table as a stream of parquet files with a fixed schema,
-runs until all available input is processed (``availableNow``) and returns
-its final output as written. ``workdir`` holds the checkpoints and outputs:
-running a job again with the same ``workdir`` resumes from its checkpoints and
-processes only new files, without losing or repeating output. Jobs with
-windows that close on event time take ``finish``: when true, the end of the
-input is signalled so every window closes and is emitted.
-
-Repeated deliveries are dropped across micro-batches with
-``dropDuplicatesWithinWatermark`` on the arrival time: copies share their
-arrival time, so state is kept for ``DEDUP_HORIZON_MS`` of arrival time
-instead of forever.
+Each job reads its table as a stream of files with a fixed schema, runs until all
+available input is processed and returns its whole result so far. ``workdir``
+holds checkpoints, state and outputs: a job that is run again with the same
+``workdir`` goes on where it stopped, reads only new files, and gives the result
+that one run over all files would have given.
+
+Jobs in which rows count once or in order run through ``Deliveries``. What they
+have emitted stays as it is. What is still open (windows that more rows may reach,
+rows that wait for earlier ones) is worked out from their state when the result is
+read, and emitted later.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ripple.functions.format import AGE_TEMPLATE, WEIGHT_TEMPLATE, sentence
 from ripple.operators import combine, transforms, windows, words
 from ripple.operators import user_functions as uf
-from ripple.operators.quality import fan_out_rows, reading_problem
-from ripple.operators.windows import event_time, window_bounds, window_column
+from ripple.operators.quality import branch_counts, fan_out_rows, reading_problem
+from ripple.operators.rolling import Running
+from ripple.operators.windows import window_bounds, window_column
 from ripple.plans.records import COLOUR_COPIES
-from ripple.plans.sensors import HOUR, MINUTE, READING_COLUMNS, SECOND, SESSION_GAP, STAT_COLUMNS, UNION_SENSORS
-from ripple.plans.user import MeanAccumulator, MinMaxAccumulator, window_average
-from ripple.session import run_folder
-from ripple.sources import LINES_SCHEMA, READINGS_SCHEMA, stream_table
-from ripple.streaming import keyed_state, window_state
-from ripple.streaming.gate import END_OF_INPUT_MS, LatenessGate
+from ripple.plans.sensors import (
+    FAN_OUT,
+    HOUR,
+    MINUTE,
+    READING_COLUMNS,
+    SECOND,
+    SESSION_GAP,
+    STAT_COLUMNS,
+    UNION_SENSORS,
+)
+from ripple.plans.user import (
+    MeanAccumulator,
+    MinMaxAccumulator,
+    TaskResource,
+    is_sensor_1,
+    keep_minimum,
+    window_average,
+)
+from ripple.session import exists, run_folder
+from ripple.sources import stream_table
+from ripple.sources.tables import SCHEMAS
+from ripple.streaming import steps
+from ripple.streaming.ordered import HOLD_MS, Deliveries, Step
 from ripple.streaming.runner import run_available
 
-DEDUP_HORIZON_MS = 3_600_000
 LATENESS_MS = 60_000
 WINDOW = 5 * SECOND
 TOP_K = 10
@@ -45,17 +58,6 @@ def _workdir(spark: SparkSession, job: str, workdir: str | None) -> str:
     return (workdir or run_folder(spark, job)).rstrip("/")
 
 
-def distinct_stream(df: DataFrame, key: str, arrival_ms: str = "arrival_ms",
-                    horizon_ms: int = DEDUP_HORIZON_MS) -> DataFrame:
-    """Drop repeated deliveries of ``key`` across micro-batches."""
-    return (
-        df.withColumn("_arrival", event_time(arrival_ms))
-        .withWatermark("_arrival", f"{int(horizon_ms)} milliseconds")
-        .dropDuplicatesWithinWatermark([key])
-        .drop("_arrival")
-    )
-
-
 def _write_files(df: DataFrame, work: str, partition_by: str | None = None, mode: str = "append") -> DataFrame:
     writer = df.writeStream.format("parquet").outputMode(mode)
     if partition_by:
@@ -64,6 +66,17 @@ def _write_files(df: DataFrame, work: str, partition_by: str | None = None, mode
     return df.sparkSession.read.parquet(f"{work}/output")
 
 
+def _delivered(spark: SparkSession, folder: str, job: str, workdir: str | None, files: int | None, step: Step,
+               table: str = "sensor_readings", key: str = "seq", hold_ms: int | None = HOLD_MS,
+               split_by: str | None = None) -> tuple[Deliveries, DataFrame]:
+    """Run ``step`` over the new deliveries of ``table``; returns them and the whole result."""
+    work = _workdir(spark, job, workdir)
+    deliveries = Deliveries(f"{work}/deliveries", key, step, hold_ms, split_by)
+    source = stream_table(spark, folder, table, files)
+    run_available(source.writeStream.foreachBatch(deliveries), f"{work}/checkpoint")
+    return deliveries, deliveries.result(spark, SCHEMAS[table])
+
+
 # Stateless streams ------------------------------------------------------------------
 
 
@@ -101,389 +114,275 @@ def stream_union_sensors(spark: SparkSession, folder: str, workdir: str | None =
     return _write_files(combine.union_all(sources), work).select(*READING_COLUMNS)
 
 
-def stream_readings_ingest(spark: SparkSession, folder: str, workdir: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Reading files ingested continuously into a clean table and a quarantine
-    (``output/outcome=clean`` and ``output/outcome=quarantine``, with a reason),
-    repeated deliveries written once; returns the clean table."""
-    work = _workdir(spark, "stream_readings_ingest", workdir)
-    src = distinct_stream(stream_table(spark, folder, "sensor_readings", max_files_per_trigger), "seq")
-    tagged = src.withColumn("reason", reading_problem()).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    )
-    out = _write_files(tagged, work, partition_by="outcome")
-    return out.filter(F.col("outcome") == F.lit("clean")).select(*READING_COLUMNS)
-
-
 def stream_fanout(spark: SparkSession, folder: str, workdir: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Each micro-batch delivered to three outputs (all rows, ids, sensor_1
     rows) in one exactly-once write per batch; returns the rows per branch."""
     work = _workdir(spark, "stream_fanout", workdir)
     src = stream_table(spark, folder, "sensor_readings", max_files_per_trigger)
-    expanded = fan_out_rows(src, {
-        "all": (F.lit(True), READING_COLUMNS),
-        "ids": (F.lit(True), ["id"]),
-        "sensor_1": (F.col("id") == F.lit("sensor_1"), READING_COLUMNS),
-    })
-    out = _write_files(expanded, work, partition_by="branch")
-    return out.groupBy("branch").agg(F.count(F.lit(1)).alias("rows"))
+    out = _write_files(fan_out_rows(src, FAN_OUT), work, partition_by="branch")
+    return branch_counts(out, FAN_OUT)
+
+
+def stream_user_functions(spark: SparkSession, folder: str, workdir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """User functions on a stream of readings: a filter, a map and a map with
+    set-up before a task's first row and tear-down after its last."""
+    work = _workdir(spark, "stream_user_functions", workdir)
+    kept = uf.filter_rows(stream_table(spark, folder, "sensor_readings", max_files_per_trigger), is_sensor_1)
+    labelled = uf.map_with_lifecycle(
+        kept.select("seq", "id"), lambda row, task: {**row, "task": task.label}, "seq long, id string, task string",
+        TaskResource, TaskResource.close,
+    )
+    return _write_files(labelled, work).select("seq", "id", "task")
+
 
+# Deliveries in any order ---------------------------------------------------------------
 
-# Keyed state ---------------------------------------------------------------------------
+
+def stream_readings_ingest(spark: SparkSession, folder: str, workdir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Reading files ingested into a clean table and a quarantine with a reason
+    (``outcome=clean`` and ``outcome=quarantine`` in the output), repeated
+    deliveries written once; returns the clean table."""
+    def step(ready, state, progress, final):
+        checked = ready.withColumn("reason", reading_problem())
+        outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+        return checked.withColumn("outcome", outcome), ready.limit(0).select("seq"), {}
+
+    _, out = _delivered(spark, folder, "stream_readings_ingest", workdir, max_files_per_trigger, step,
+                        hold_ms=None, split_by="outcome")
+    return out.where("outcome = 'clean'").select(*READING_COLUMNS)
 
 
 def stream_latest_min_per_sensor(spark: SparkSession, folder: str, workdir: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Current row count and minimum temperature per sensor, updated per batch.
+    """Current row count and minimum temperature per sensor. Each batch emits the
+    new values of the sensors it has rows of; returns the latest ones."""
+    def step(ready, state, progress, final):
+        now = ready.groupBy("id").agg(F.count(F.lit(1)).alias("rows"), F.min("temperature").alias("min_temp"))
+        every = now if state is None else now.unionByName(state)
+        values = every.groupBy("id").agg(F.sum("rows").alias("rows"), F.min("min_temp").alias("min_temp"))
+        changed = now.select(F.struct("id").alias("_key"))
+        updated = values.withColumn("_key", F.struct("id")).join(changed, "_key", "left_semi").drop("_key")
+        return (values if final else updated), values, {}
+
+    deliveries, _ = _delivered(spark, folder, "stream_latest_min_per_sensor", workdir, max_files_per_trigger, step,
+                               hold_ms=None)
+    return deliveries.rest(spark, SCHEMAS["sensor_readings"]).select("id", "rows", "min_temp")
+
 
-    Each batch's updated rows are written to ``updates/batch_id=<n>``
-    (overwritten on replay); the result is each sensor's latest update.
+def stream_processing_time_avg(spark: SparkSession, folder: str, workdir: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Mean temperature per sensor over 5 s windows of the wall-clock time at which
+    each micro-batch is processed. A batch emits its sums and counts; the result
+    merges those of batches that fell in the same window."""
+    def step(ready, state, progress, final):
+        t = F.col("temperature")
+        now = window_column(F.unix_millis(F.current_timestamp()), WINDOW).alias("window")
+        sums = ready.groupBy("id", now).agg(F.sum(t).alias("_sum"), F.count(t).alias("_n"))
+        return sums.select("id", *window_bounds("window"), "_sum", "_n"), ready.limit(0).select("seq"), {}
+
+    _, out = _delivered(spark, folder, "stream_processing_time_avg", workdir, max_files_per_trigger, step, hold_ms=None)
+    merged = out.groupBy("id", "window_start", "window_end").agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
+    return merged.select("id", F.try_divide("_sum", "_n").alias("avg_temp"), "window_start", "window_end")
+
+
+def text_word_counts(spark: SparkSession, path: str, workdir: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Word counts of newline-delimited text files that arrive at ``path``.
+
+    Counts are emitted per word and 5 s window of processing time, in
+    ``counts/batch_id=<n>``; returns the totals per word.
     """
-    work = _workdir(spark, "stream_latest_min_per_sensor", workdir)
-    src = distinct_stream(stream_table(spark, folder, "sensor_readings", max_files_per_trigger), "seq")
-    agg = src.groupBy("id").agg(F.count(F.lit(1)).alias("rows"), F.min("temperature").alias("min_temp"))
+    work = _workdir(spark, "text_word_counts", workdir)
+    reader = spark.readStream.format("text").schema("line string").option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{work}/updates/batch_id={batch_id}")
+        now = window_column(F.unix_millis(F.current_timestamp()), WINDOW).alias("window")
+        counts = words.tokenize(batch, keep=[], token="word").groupBy(now, "word").agg(F.count(F.lit(1)).alias("count"))
+        counts.select(*window_bounds("window"), "word", "count").write.mode("overwrite").parquet(
+            f"{work}/counts/batch_id={batch_id}"
+        )
 
-    run_available(agg.writeStream.outputMode("update").foreachBatch(write), f"{work}/checkpoint")
-    updates = spark.read.parquet(f"{work}/updates")
-    latest = Window.partitionBy(F.struct("id")).orderBy(F.col("batch_id").desc())
-    return updates.withColumn("_n", F.row_number().over(latest)).filter("_n = 1").select("id", "rows", "min_temp")
+    run_available(reader.load(path).writeStream.foreachBatch(write), f"{work}/checkpoint")
+    schema = "window_start long, window_end long, word string, count long"
+    counts = f"{work}/counts"
+    found = spark.read.schema(schema).parquet(counts) if exists(spark, counts) else spark.createDataFrame([], schema)
+    return found.groupBy("word").agg(F.sum("count").alias("count"))
+
+
+# Running values ---------------------------------------------------------------------------
 
 
 def stream_rolling_min(spark: SparkSession, folder: str, workdir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per reading: the sensor's running minimum temperature, kept as keyed state."""
-    work = _workdir(spark, "stream_rolling_min", workdir)
-    src = distinct_stream(stream_table(spark, folder, "sensor_readings", max_files_per_trigger), "seq")
-    rows = src.select("seq", "id", "ts_ms", "temperature", F.col("temperature").isNull().alias("_null"))
-    out = rows.groupBy("id").applyInPandasWithState(
-        keyed_state.rolling_min_state, keyed_state.ROLLING_MIN_OUTPUT, keyed_state.ROLLING_MIN_STATE,
-        "append", "NoTimeout",
-    )
-    written = _write_files(out, work)
-    return written.select(
-        "seq", "id", "ts_ms",
-        F.when(F.col("_is_nan"), F.lit(float("nan"))).otherwise(F.col("temperature")).alias("temperature"),
-    )
+    """Per reading: the sensor's running minimum temperature, with the time of its first reading."""
+    step = steps.running(["id"], ["seq"], [Running("_min", "min", "temperature"), Running("_first_ts", "first", "ts_ms")])
+    _, out = _delivered(spark, folder, "stream_rolling_min", workdir, max_files_per_trigger, step)
+    return out.select("seq", "id", F.col("_first_ts").alias("ts_ms"), F.col("_min").alias("temperature"))
 
 
 def stream_sensor_running_stats(spark: SparkSession, folder: str, workdir: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per reading of a stream: the sensor's running count, sum, minimum and
-    maximum of temperature in delivery order, kept as keyed state."""
-    work = _workdir(spark, "stream_sensor_running_stats", workdir)
-    src = distinct_stream(stream_table(spark, folder, "sensor_readings", max_files_per_trigger), "seq")
-    rows = src.select("seq", "id", "temperature", F.col("temperature").isNull().alias("_null"))
-    out = rows.groupBy("id").applyInPandasWithState(
-        keyed_state.running_stats_state, keyed_state.RUNNING_STATS_OUTPUT, keyed_state.RUNNING_STATS_STATE,
-        "append", "NoTimeout",
-    )
-    result = T.StructType.fromDDL(
-        "seq long, id string, readings long, running_sum double, running_min double, running_max double"
-    )
-    return window_state.restore_nan(_write_files(out, work), result)
+    """Per reading: the sensor's running count, sum, minimum and maximum of temperature."""
+    t = "temperature"
+    step = steps.running(["id"], ["seq"], [
+        Running("readings", "count", t), Running("running_sum", "sum", t),
+        Running("running_min", "min", t), Running("running_max", "max", t),
+    ])
+    _, out = _delivered(spark, folder, "stream_sensor_running_stats", workdir, max_files_per_trigger, step)
+    return out.select("seq", "id", "readings", "running_sum", "running_min", "running_max")
 
 
 def stream_running_word_count(spark: SparkSession, folder: str, workdir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per token of a line stream: the word's running count, kept as keyed state."""
-    work = _workdir(spark, "stream_running_word_count", workdir)
-    src = distinct_stream(stream_table(spark, folder, "text_lines", max_files_per_trigger), "line_id")
-    toks = words.tokenize(src, keep=["line_id"], token="word")
-    out = toks.groupBy("word").applyInPandasWithState(
-        keyed_state.running_word_count_state, keyed_state.WORD_COUNT_OUTPUT, keyed_state.WORD_COUNT_STATE,
-        "append", "NoTimeout",
-    )
-    return _write_files(out, work).select("line_id", "pos", "word", "count")
-
+    """Per token of a line stream: the word's running count."""
+    step = steps.running(["word"], ["line_id", "pos"], [Running("count", "count")],
+                         lambda lines: words.tokenize(lines, keep=["line_id"], token="word"))
+    _, out = _delivered(spark, folder, "stream_running_word_count", workdir, max_files_per_trigger, step,
+                        "text_lines", "line_id")
+    return out.select("line_id", "pos", "word", "count")
 
-# Event-time windows behind the lateness gate ----------------------------------------------
 
-
-def _gated(spark: SparkSession, src: DataFrame, work: str, order: str, schema: T.StructType,
-           finish: bool, delay_ms: int) -> DataFrame:
-    """Run the lateness gate over ``src`` and return the on-time rows as a
-    watermarked stream with event-time column ``_t`` (end-of-input row removed)."""
-    gate = LatenessGate(f"{work}/gate", order, "ts_ms", delay_ms)
-    run_available(src.writeStream.foreachBatch(gate), f"{work}/gate_checkpoint")
-    if finish:
-        gate.finish(spark, schema)
-    gated_schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    rows = spark.readStream.schema(gated_schema).parquet(gate.rows_path())
-    rows = rows.withColumn("_t", event_time("ts_ms")).withWatermark("_t", f"{int(delay_ms) + 1} milliseconds")
-    return rows.filter(F.col("_t") < event_time(F.lit(END_OF_INPUT_MS)))
-
-
-def _gated_readings(spark, folder, work, finish, delay_ms, max_files_per_trigger):
-    src = distinct_stream(stream_table(spark, folder, "sensor_readings", max_files_per_trigger), "seq")
-    return _gated(spark, src, work, "seq", READINGS_SCHEMA, finish, delay_ms)
+def stream_udf_rolling_reduce(spark: SparkSession, folder: str, workdir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """A user's running fold per sensor, seeded by its first reading (the example
+    keeps the minimum and zeroes the time)."""
+    step = steps.fold("id", "seq", keep_minimum, ["seq", "id", "ts_ms", "temperature"], associative=True)
+    _, out = _delivered(spark, folder, "stream_udf_rolling_reduce", workdir, max_files_per_trigger, step)
+    return out.select(F.col("_order").alias("seq"), "id", "ts_ms", "temperature")
 
 
-def _window_stream(gated: DataFrame, work: str, size_ms: int, slide_ms: int | None, aggs: dict) -> DataFrame:
-    w = F.window("_t", f"{size_ms} milliseconds", f"{slide_ms or size_ms} milliseconds")
-    out = gated.groupBy("id", w.alias("window")).agg(*[c.alias(n) for n, c in aggs.items()])
-    out = out.select("id", *window_bounds("window"), *aggs.keys())
-    return _write_files(out, f"{work}/windows")
+# Event-time windows -------------------------------------------------------------------------
 
 
-def stream_window_avg_append(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
-                             delay_ms: int = LATENESS_MS, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Mean temperature per sensor and 5 s event-time window, each window
-    appended once when it closes; late readings dropped and counted."""
-    work = _workdir(spark, "stream_window_avg_append", workdir)
-    gated = _gated_readings(spark, folder, work, finish, delay_ms, max_files_per_trigger)
-    out = _window_stream(gated, work, WINDOW, None, {"avg_temp": F.avg("temperature")})
+def stream_window_avg_append(spark: SparkSession, folder: str, workdir: str | None = None,
+                             max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS) -> DataFrame:
+    """Mean temperature per sensor and 5 s window; late readings dropped and counted."""
+    step = steps.closing("seq", delay_ms, lambda rows: windows.window_stats(rows, WINDOW, stats=["avg_temp"]), steps.in_windows(WINDOW))
+    _, out = _delivered(spark, folder, "stream_window_avg_append", workdir, max_files_per_trigger, step)
     return out.select("id", "avg_temp", "window_start", "window_end")
 
 
-def stream_window_min_max(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
-                          delay_ms: int = LATENESS_MS, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lowest and highest temperature per sensor and 5 s event-time window,
-    each window emitted once when it closes."""
-    work = _workdir(spark, "stream_window_min_max", workdir)
-    gated = _gated_readings(spark, folder, work, finish, delay_ms, max_files_per_trigger)
-    out = _window_stream(gated, work, WINDOW, None,
-                         {"min_temp": F.min("temperature"), "max_temp": F.max("temperature")})
+def stream_window_min_max(spark: SparkSession, folder: str, workdir: str | None = None,
+                          max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS) -> DataFrame:
+    """Lowest and highest temperature per sensor and 5 s window."""
+    step = steps.closing("seq", delay_ms, lambda rows: windows.window_stats(rows, WINDOW, stats=["min_temp", "max_temp"]), steps.in_windows(WINDOW))
+    _, out = _delivered(spark, folder, "stream_window_min_max", workdir, max_files_per_trigger, step)
     return out.select("id", "min_temp", "max_temp", "window_start", "window_end")
 
 
-def stream_sensor_hourly_stats(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
-                               delay_ms: int = LATENESS_MS, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per sensor and hour of event time over a reading stream: rows,
-    readings, mean, lowest and highest temperature, each hour emitted once
-    when it closes; late readings dropped and counted."""
-    work = _workdir(spark, "stream_sensor_hourly_stats", workdir)
-    gated = _gated_readings(spark, folder, work, finish, delay_ms, max_files_per_trigger)
-    stats = windows.temperature_stats("temperature")
-    out = _window_stream(gated, work, HOUR, None, {c: stats[c] for c in STAT_COLUMNS})
+def stream_sensor_hourly_stats(spark: SparkSession, folder: str, workdir: str | None = None,
+                               max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS) -> DataFrame:
+    """Rows, readings, mean, lowest and highest temperature per sensor and hour."""
+    step = steps.closing("seq", delay_ms, lambda rows: windows.window_stats(rows, HOUR), steps.in_windows(HOUR))
+    _, out = _delivered(spark, folder, "stream_sensor_hourly_stats", workdir, max_files_per_trigger, step)
     return out.select("id", "window_start", "window_end", *STAT_COLUMNS)
 
 
-def stream_sensor_gap_alerts(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
-                             delay_ms: int = LATENESS_MS, gap_ms: int = MINUTE,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per sensor of a reading stream, every silence longer than a minute of
-    event time between consecutive on-time readings, emitted once the
-    watermark shows no earlier reading can still arrive, so dead sensors and
-    dropped runs are flagged while the stream runs; late readings dropped and
-    counted."""
-    work = _workdir(spark, "stream_sensor_gap_alerts", workdir)
-    gated = _gated_readings(spark, folder, work, finish, delay_ms, max_files_per_trigger)
-    out = gated.select("id", "ts_ms", "_t").groupBy("id").applyInPandasWithState(
-        window_state.silent_gap_state("id", gap_ms),
-        "id string, gap_start long, gap_end long, gap_ms long",
-        window_state.STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout,
-    )
-    return _write_files(out, f"{work}/gaps").select("id", "gap_start", "gap_end", "gap_ms")
-
-
 def stream_sliding_min_temperature(spark: SparkSession, folder: str, workdir: str | None = None,
-                                   finish: bool = True, delay_ms: int = LATENESS_MS,
-                                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Minimum temperature per sensor over 10 s windows sliding every 5 s of a
-    reading stream; the time is the reading's own in a one-reading window, else 0."""
-    work = _workdir(spark, "stream_sliding_min_temperature", workdir)
-    gated = _gated_readings(spark, folder, work, finish, delay_ms, max_files_per_trigger)
-    out = _window_stream(gated, work, 2 * WINDOW, WINDOW, {
-        "ts_ms": F.when(F.count(F.lit(1)) == 1, F.min("ts_ms")).otherwise(F.lit(0).cast("long")),
-        "temperature": F.min("temperature"),
-    })
+                                   max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS) -> DataFrame:
+    """Minimum temperature per sensor over 10 s windows sliding every 5 s; the time
+    is the reading's own in a one-reading window, else 0."""
+    step = steps.closing("seq", delay_ms, lambda rows: windows.window_reduce_min(rows, 2 * WINDOW, WINDOW), steps.in_windows(2 * WINDOW, WINDOW))
+    _, out = _delivered(spark, folder, "stream_sliding_min_temperature", workdir, max_files_per_trigger, step)
     return out.select("id", "ts_ms", "temperature")
 
 
-def stream_session_windows(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
-                           delay_ms: int = LATENESS_MS, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-sensor event-time sessions (5 min gap) of a reading stream, each
-    emitted once when it closes, with row count and minimum temperature."""
-    work = _workdir(spark, "stream_session_windows", workdir)
-    gated = _gated_readings(spark, folder, work, finish, delay_ms, max_files_per_trigger)
-    s = F.session_window("_t", f"{SESSION_GAP} milliseconds")
-    out = gated.groupBy("id", s.alias("session")).agg(
-        F.min("ts_ms").alias("window_start"),
-        F.max("ts_ms").alias("_last"),
-        F.count(F.lit(1)).alias("count"),
-        F.min("temperature").alias("min_temp"),
-    )
-    out = out.select("id", "window_start", (F.col("_last") + F.lit(SESSION_GAP)).alias("window_end"),
-                     "count", "min_temp")
-    return _write_files(out, f"{work}/sessions")
-
-
-def stream_session_summary(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
-                           delay_ms: int = LATENESS_MS, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-sensor event-time sessions (5 min gap) of a reading stream with
-    bounds, rows, readings, mean, lowest and highest temperature, each
-    emitted once when it closes; late readings dropped and counted."""
-    work = _workdir(spark, "stream_session_summary", workdir)
-    gated = _gated_readings(spark, folder, work, finish, delay_ms, max_files_per_trigger)
-    stats = windows.temperature_stats("temperature")
-    s = F.session_window("_t", f"{SESSION_GAP} milliseconds")
-    out = gated.groupBy("id", s.alias("session")).agg(
-        F.min("ts_ms").alias("window_start"),
-        F.max("ts_ms").alias("_last"),
-        *[stats[c].alias(c) for c in STAT_COLUMNS],
-    )
-    out = out.select("id", "window_start", (F.col("_last") + F.lit(SESSION_GAP)).alias("window_end"), *STAT_COLUMNS)
-    return _write_files(out, f"{work}/sessions")
-
-
-def _accumulated_windows(spark: SparkSession, folder: str, work: str, accumulator, results: str,
-                         finish: bool, delay_ms: int, max_files_per_trigger: int | None) -> DataFrame:
-    """A user accumulator per sensor and 5 s event-time window of the gated
-    reading stream, kept as state per sensor (one accumulator per open
-    window) and emitted once the watermark passes the window's end. Returns
-    ``id, window_start, window_end`` and the ``results`` columns (DDL)."""
-    gated = _gated_readings(spark, folder, work, finish, delay_ms, max_files_per_trigger)
-    start = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(WINDOW))
-    # The event-time column stays in the input: it carries the watermark
-    # that fires the timeouts.
-    windowed = gated.select(
-        "id", start.alias("window_start"), "temperature", *window_state.null_flags(["temperature"]), "_t",
+def _stream_sessions(spark: SparkSession, folder: str, workdir: str | None = None,
+                     max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS, job: str = "stream_sessions") -> DataFrame:
+    """Per-sensor sessions (5 min gap) with statistics, each emitted once no reading can extend it."""
+    # A reading exactly one gap after the last one still belongs to the session.
+    step = steps.closing(
+        "seq", delay_ms,
+        lambda parts: windows.joined_sessions(parts, SESSION_GAP).withColumn("_until", F.col("window_end") + 1),
+        steps.in_sessions(SESSION_GAP), lambda rows: windows.session_parts(rows, SESSION_GAP), "_until",
     )
-    result = T.StructType.fromDDL(f"id string, window_start long, window_end long, {results}")
-    flagged = window_state.with_nan_flags(result)
-    fn = window_state.accumulate_window_state(accumulator, "id", WINDOW, ["temperature"], flagged)
-    out = windowed.groupBy("id").applyInPandasWithState(
-        fn, flagged, window_state.STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return window_state.restore_nan(_write_files(out, f"{work}/windows"), result)
-
-
-def stream_udaf_window_avg(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
-                           delay_ms: int = LATENESS_MS, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Mean temperature per sensor and 5 s event-time window of a reading
-    stream from a user (count, sum) accumulator kept as state per open
-    window; each window is emitted once when the watermark passes its end."""
-    work = _workdir(spark, "stream_udaf_window_avg", workdir)
-    out = _accumulated_windows(spark, folder, work, MeanAccumulator(), "avg_temp double",
-                               finish, delay_ms, max_files_per_trigger)
-    return out.select("id", "avg_temp", "window_start", "window_end")
+    return _delivered(spark, folder, job, workdir, max_files_per_trigger, step)[1]
 
 
-def stream_udaf_window_min_max(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
-                               delay_ms: int = LATENESS_MS, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lowest and true highest temperature per sensor and 5 s event-time
-    window of a reading stream from a user (min, max) accumulator kept as
-    state per open window; each window is emitted once when it closes."""
-    work = _workdir(spark, "stream_udaf_window_min_max", workdir)
-    out = _accumulated_windows(spark, folder, work, MinMaxAccumulator(), "min_temp double, max_temp double",
-                               finish, delay_ms, max_files_per_trigger)
-    return out.select("id", "min_temp", "max_temp", "window_start", "window_end")
+def stream_session_windows(spark: SparkSession, folder: str, workdir: str | None = None,
+                           max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS) -> DataFrame:
+    """Per-sensor sessions (5 min gap) with row count and minimum temperature."""
+    out = _stream_sessions(spark, folder, workdir, max_files_per_trigger, delay_ms, "stream_session_windows")
+    return out.select("id", "window_start", "window_end", F.col("rows").alias("count"), "min_temp")
 
 
-def stream_process_window(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
-                          delay_ms: int = LATENESS_MS, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A user function over all readings of each closed 5 s event-time window
-    of a reading stream, with key and bounds (the example: their mean).
+def stream_session_summary(spark: SparkSession, folder: str, workdir: str | None = None,
+                           max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS) -> DataFrame:
+    """Per-sensor sessions (5 min gap) with rows, readings, mean, lowest and highest temperature."""
+    out = _stream_sessions(spark, folder, workdir, max_files_per_trigger, delay_ms, "stream_session_summary")
+    return out.select("id", "window_start", "window_end", *STAT_COLUMNS)
 
-    Spark collects each window's readings in its own state and emits the
-    window once when it closes; the function then runs on closed windows only.
-    """
-    work = _workdir(spark, "stream_process_window", workdir)
-    gated = _gated_readings(spark, folder, work, finish, delay_ms, max_files_per_trigger)
-    row_schema = T.StructType.fromDDL("seq long, ts_ms long, temperature double")
-    closed = gated.groupBy("id", F.window("_t", f"{WINDOW} milliseconds").alias("window")).agg(
-        F.collect_list(F.struct(*[f.name for f in row_schema.fields])).alias("rows")
-    ).select("id", *window_bounds("window"), "rows")
-    out = uf.flat_map_rows(
-        closed, window_state.process_window_rows(window_average, "id", row_schema),
-        "id string, avg_temp double, window_start long, window_end long",
-    )
-    return _write_files(out, f"{work}/windows").select("id", "avg_temp", "window_start", "window_end")
 
+def stream_sensor_gap_alerts(spark: SparkSession, folder: str, workdir: str | None = None,
+                             max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS, gap_ms: int = MINUTE) -> DataFrame:
+    """Per sensor, every silence longer than a minute between consecutive readings on
+    time, emitted once no earlier reading can still fill it."""
+    step = steps.closing("seq", delay_ms, lambda rows: windows.silent_gaps(rows, gap_ms), steps.after_last,
+                         lambda rows: rows.select("id", "ts_ms"), "gap_end")
+    _, out = _delivered(spark, folder, "stream_sensor_gap_alerts", workdir, max_files_per_trigger, step)
+    return out.select("id", "gap_start", "gap_end", "gap_ms")
 
-def stream_late_readings_by_sensor(spark: SparkSession, folder: str, workdir: str | None = None,
-                                   delay_ms: int = LATENESS_MS,
-                                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per sensor of a reading stream: the readings the lateness gate dropped
-    and how far behind the furthest one was (the largest event time delivered
-    before it minus its own), so data lost to lateness stays visible per key.
-    Only sensors with a dropped reading appear."""
-    work = _workdir(spark, "stream_late_readings_by_sensor", workdir)
-    src = distinct_stream(stream_table(spark, folder, "sensor_readings", max_files_per_trigger), "seq")
-    gate = LatenessGate(f"{work}/gate", "seq", "ts_ms", delay_ms, key="id")
-    run_available(src.writeStream.foreachBatch(gate), f"{work}/gate_checkpoint")
-    return gate.late_by_key(spark).select("id", "late_rows", "max_behind_ms")
-
-
-def stream_windowed_word_count(spark: SparkSession, folder: str, workdir: str | None = None, finish: bool = True,
-                               delay_ms: int = LATENESS_MS, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Word counts per 5 s window of send time over a line stream, each window
-    emitted once when it closes; late lines dropped and counted."""
-    work = _workdir(spark, "stream_windowed_word_count", workdir)
-    src = distinct_stream(stream_table(spark, folder, "text_lines", max_files_per_trigger), "line_id")
-    gated = _gated(spark, src, work, "line_id", LINES_SCHEMA, finish, delay_ms)
-    toks = words.tokenize(gated, keep=["_t"], token="word")
-    out = toks.groupBy(window_column_t(), "word").agg(F.count(F.lit(1)).alias("count"))
-    out = out.select("word", *window_bounds("window"), "count")
-    return _write_files(out, f"{work}/windows").select("word", "count")
 
+def stream_udaf_window_avg(spark: SparkSession, folder: str, workdir: str | None = None,
+                           max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS) -> DataFrame:
+    """Mean temperature per sensor and 5 s window from a user (count, sum) accumulator."""
+    step = steps.closing("seq", delay_ms, lambda rows: uf.aggregate_windows(
+        rows, "id", "ts_ms", WINDOW, MeanAccumulator(), "avg_temp double"), steps.in_windows(WINDOW))
+    _, out = _delivered(spark, folder, "stream_udaf_window_avg", workdir, max_files_per_trigger, step)
+    return out.select("id", "avg_temp", "window_start", "window_end")
 
-def stream_top_words_per_window(spark: SparkSession, folder: str, workdir: str | None = None,
-                                finish: bool = True, delay_ms: int = LATENESS_MS, k: int = TOP_K,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``k`` most frequent non-empty words per 5 s window of send time over
-    a line stream, ranked with ties broken by word, each window emitted once
-    when it closes; late lines dropped and counted.
-
-    Counts per (window, word) are kept as native state and appended when the
-    window closes. A window closes for all its words in one micro-batch, so
-    each batch ranks its own closed windows (a ``row_number() <= k`` filter,
-    limited per task before the shuffle) and writes them as
-    ``ranked/batch_id=<n>``, overwritten on replay.
-    """
-    work = _workdir(spark, "stream_top_words_per_window", workdir)
-    src = distinct_stream(stream_table(spark, folder, "text_lines", max_files_per_trigger), "line_id")
-    gated = _gated(spark, src, work, "line_id", LINES_SCHEMA, finish, delay_ms)
-    toks = words.tokenize(gated, keep=["_t"], token="word", drop_empty=True)
-    counts = toks.groupBy(window_column_t(), "word").agg(F.count(F.lit(1)).alias("count"))
-    counts = counts.select(*window_bounds("window"), "word", "count")
 
-    def rank(batch: DataFrame, batch_id: int) -> None:
-        top = words.top_words(batch, ["window_start", "window_end"], k)
-        top.write.mode("overwrite").parquet(f"{work}/ranked/batch_id={batch_id}")
+def stream_udaf_window_min_max(spark: SparkSession, folder: str, workdir: str | None = None,
+                               max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS) -> DataFrame:
+    """Lowest and true highest temperature per sensor and 5 s window from a user accumulator."""
+    step = steps.closing("seq", delay_ms, lambda rows: uf.aggregate_windows(
+        rows, "id", "ts_ms", WINDOW, MinMaxAccumulator(), "min_temp double, max_temp double"), steps.in_windows(WINDOW))
+    _, out = _delivered(spark, folder, "stream_udaf_window_min_max", workdir, max_files_per_trigger, step)
+    return out.select("id", "min_temp", "max_temp", "window_start", "window_end")
 
-    run_available(counts.writeStream.outputMode("append").foreachBatch(rank), f"{work}/checkpoint")
-    schema = T.StructType.fromDDL("window_start long, window_end long, word string, count long, rank int")
-    try:
-        ranked = spark.read.schema(schema).parquet(f"{work}/ranked")
-    except Exception:  # no window has closed yet
-        ranked = spark.createDataFrame([], schema)
-    return ranked.select("window_start", "window_end", "rank", "word", "count")
 
+def stream_process_window(spark: SparkSession, folder: str, workdir: str | None = None,
+                          max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS) -> DataFrame:
+    """A user function over all readings of each 5 s window (the example: their mean)."""
+    step = steps.closing("seq", delay_ms, lambda rows: uf.process_windows(
+        rows, "id", "ts_ms", WINDOW, window_average,
+        "id string, avg_temp double, window_start long, window_end long"), steps.in_windows(WINDOW))
+    _, out = _delivered(spark, folder, "stream_process_window", workdir, max_files_per_trigger, step)
+    return out.select("id", "avg_temp", "window_start", "window_end")
 
-def window_column_t():
-    return F.window("_t", f"{WINDOW} milliseconds").alias("window")
 
+def stream_late_readings_by_sensor(spark: SparkSession, folder: str, workdir: str | None = None,
+                                   max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS) -> DataFrame:
+    """Per sensor: the readings that came too late for their windows, and how far
+    behind the furthest was. Only sensors with such a reading appear."""
+    step = steps.late_rows("id", "seq", delay_ms)
+    _, out = _delivered(spark, folder, "stream_late_readings_by_sensor", workdir, max_files_per_trigger, step)
+    return out.groupBy("id").agg(F.count(F.lit(1)).alias("late_rows"), F.max("behind_ms").alias("max_behind_ms"))
 
-# Processing time -------------------------------------------------------------------------
 
+def _window_words(lines: DataFrame, drop_empty: bool = False) -> DataFrame:
+    tokens = words.tokenize(lines, keep=["ts_ms"], token="word", drop_empty=drop_empty)
+    return windows.windowed_aggregate(tokens, ["word"], "ts_ms", WINDOW, {"count": F.count(F.lit(1))})
 
-def stream_processing_time_avg(spark: SparkSession, folder: str, workdir: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Mean temperature per sensor over 5 s windows of the wall-clock time at
-    which each micro-batch is processed.
 
-    Every row of a micro-batch shares its processing time, so each batch
-    writes its (sum, count) per sensor and window, overwriting on replay; the
-    result merges the batches that fell in the same window.
-    """
-    work = _workdir(spark, "stream_processing_time_avg", workdir)
-    src = distinct_stream(stream_table(spark, folder, "sensor_readings", max_files_per_trigger), "seq")
+def stream_windowed_word_count(spark: SparkSession, folder: str, workdir: str | None = None,
+                               max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS) -> DataFrame:
+    """Word counts per 5 s window of send time over a line stream; late lines dropped and counted."""
+    step = steps.closing("line_id", delay_ms, _window_words, steps.in_windows(WINDOW))
+    _, out = _delivered(spark, folder, "stream_windowed_word_count", workdir, max_files_per_trigger, step, "text_lines", "line_id")
+    return out.select("word", "count")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        t = F.col("temperature")
-        partial = batch.groupBy("id", window_column(F.unix_millis(F.current_timestamp()), WINDOW).alias("window")).agg(
-            F.sum(t).alias("_sum"), F.count(t).alias("_n")
-        )
-        partial.select("id", *window_bounds("window"), "_sum", "_n").write.mode("overwrite").parquet(
-            f"{work}/partials/batch_id={batch_id}"
-        )
 
-    run_available(src.writeStream.foreachBatch(write), f"{work}/checkpoint")
-    partials = spark.read.parquet(f"{work}/partials")
-    merged = partials.groupBy("id", "window_start", "window_end").agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
-    return merged.select("id", F.try_divide("_sum", "_n").alias("avg_temp"), "window_start", "window_end")
+def stream_top_words_per_window(spark: SparkSession, folder: str, workdir: str | None = None,
+                                max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS, k: int = TOP_K) -> DataFrame:
+    """The ``k`` most frequent non-empty words per 5 s window of send time over a line
+    stream, ranked with ties broken by word."""
+    step = steps.closing("line_id", delay_ms, lambda lines: words.top_words(
+        _window_words(lines, drop_empty=True), ["window_start", "window_end"], k), steps.in_windows(WINDOW))
+    _, out = _delivered(spark, folder, "stream_top_words_per_window", workdir, max_files_per_trigger, step, "text_lines", "line_id")
+    return out.select("window_start", "window_end", "rank", "word", "count")

@@ -7,12 +7,12 @@ Times are epoch milliseconds stored as ``long``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ripple.session import is_folder
+
 READINGS_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -75,7 +75,7 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     path = f"{folder}/{name}.parquet"
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 

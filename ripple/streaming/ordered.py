@@ -1,0 +1,123 @@
+"""Process the deliveries of a stream once each and in order, batch by batch.
+
+Files may arrive in any order and hold repeated deliveries, and results must not
+depend on how rows fall into micro-batches. ``Deliveries`` therefore runs as a
+``foreachBatch`` function and keeps its state in tables, one folder per batch:
+
+* ``seen``: the delivery numbers so far. A batch drops the rows that are there.
+* ``held``: rows that wait for earlier ones. A row is released once the arrival
+  time of the stream is ``hold_ms`` past that of a later row. Steps that need no
+  order set ``hold_ms`` to None and get all rows at once.
+* ``state``: what the job's step needs to go on after the rows released so far.
+* ``output``: the rows that the step has emitted, each once.
+* ``overdue``: rows that came after a later row had been released. They are kept
+  here and counted, and take no part.
+* ``progress``: one row per batch, written last.
+
+A batch that is run again after a failure starts from the same tables and writes
+the same ones. ``result`` adds what the held rows and the state give now, without
+writing it, so the stream can go on later.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ripple.session import exists
+from ripple.sources import distinct_deliveries
+
+HOLD_MS = 86_400_000
+
+#: A step gets released rows, its state (None at first), the progress so far and
+#: whether the input ends here. It returns rows to emit, its new state and notes
+#: for the progress.
+Step = Callable[[DataFrame, DataFrame | None, dict, bool], tuple[DataFrame, DataFrame, dict]]
+
+
+class Deliveries:
+    """Hands the deliveries of a stream to ``step`` in the order of ``key``."""
+
+    def __init__(self, folder: str, key: str, step: Step, hold_ms: int | None = HOLD_MS,
+                 split_by: str | None = None):
+        self.folder, self.key, self.step, self.hold_ms = folder, key, step, hold_ms
+        self.split_by = [split_by] if split_by else []
+
+    def _path(self, table: str, batch_id: int) -> str:
+        return f"{self.folder}/{table}/batch_id={batch_id}"
+
+    def _read(self, spark: SparkSession, table: str, batch_id: int) -> DataFrame:
+        return spark.read.parquet(self._path(table, batch_id))
+
+    def progress(self, spark: SparkSession, batch_id: int) -> dict:
+        """Notes of a batch; those before the first are empty. A missing or damaged row is an error."""
+        if batch_id < 0:
+            return {"last": None, "arrival": None, "overdue": 0}
+        return json.loads(self._read(spark, "progress", batch_id).first()["notes"])
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = self.progress(spark, batch_id - 1)
+        fresh = distinct_deliveries(batch, self.key)
+        if batch_id:
+            seen = spark.read.parquet(f"{self.folder}/seen").where(F.col("batch_id") < batch_id)
+            fresh = fresh.join(seen.select(self.key), self.key, "left_anti").select(*batch.columns)
+        fresh = fresh.persist()
+        try:
+            fresh.select(self.key).write.mode("overwrite").parquet(self._path("seen", batch_id))
+            ready, notes = self._released(fresh, before, batch_id) if self.hold_ms is not None else (fresh, {})
+            state = self._read(spark, "state", batch_id - 1) if batch_id else None
+            out, state, own = self.step(ready, state, before, False)
+            out.write.mode("overwrite").partitionBy(*self.split_by).parquet(self._path("output", batch_id))
+            state.write.mode("overwrite").parquet(self._path("state", batch_id))
+            notes = before | own | notes
+            spark.createDataFrame([(json.dumps(notes),)], "notes string").write.mode("overwrite").parquet(
+                self._path("progress", batch_id)
+            )
+        finally:
+            fresh.unpersist()
+
+    def _released(self, fresh: DataFrame, before: dict, batch_id: int) -> tuple[DataFrame, dict]:
+        """The rows that no earlier one can still precede, and notes."""
+        spark, number, last = fresh.sparkSession, F.col(self.key), before["last"]
+        overdue = number <= last if last is not None else F.lit(False)
+        fresh.where(overdue).write.mode("overwrite").parquet(self._path("overdue", batch_id))
+        missed = self._read(spark, "overdue", batch_id).count()
+        waiting = fresh.where(~overdue)
+        if batch_id:
+            waiting = waiting.unionByName(self._read(spark, "held", batch_id - 1))
+        newest = fresh.agg(F.max("arrival_ms")).first()[0]
+        arrival = max((a for a in (newest, before["arrival"]) if a is not None), default=None)
+        until = None
+        if arrival is not None:
+            until = waiting.where(F.col("arrival_ms") <= arrival - self.hold_ms).agg(F.max(number)).first()[0]
+        free = number <= until if until is not None else F.lit(False)
+        waiting.where(~free).write.mode("overwrite").parquet(self._path("held", batch_id))
+        notes = {"arrival": arrival, "overdue": before["overdue"] + missed}
+        return waiting.where(free), notes | ({} if until is None else {"last": until})
+
+    def last_batch(self, spark: SparkSession) -> int:
+        """Number of the last complete batch, -1 before the first."""
+        if not exists(spark, f"{self.folder}/progress"):
+            return -1
+        return spark.read.parquet(f"{self.folder}/progress").agg(F.max("batch_id")).first()[0]
+
+    def rest(self, spark: SparkSession, schema) -> DataFrame:
+        """The rows that follow those emitted so far, if the input ends here."""
+        last = self.last_batch(spark)
+        state = None if last < 0 else self._read(spark, "state", last)
+        held = spark.createDataFrame([], schema)
+        if last >= 0 and self.hold_ms is not None:
+            held = self._read(spark, "held", last)
+        return self.step(held, state, self.progress(spark, last), True)[0]
+
+    def result(self, spark: SparkSession, schema) -> DataFrame:
+        """All rows emitted so far and those that follow if the input ends here."""
+        rest = self.rest(spark, schema)
+        if self.last_batch(spark) < 0:
+            return rest
+        emitted = spark.read.schema(rest.schema).parquet(f"{self.folder}/output")
+        return emitted.select(*rest.columns).unionByName(rest)

@@ -1,0 +1,185 @@
+"""Steps for ``Deliveries``: running values, folds, windows, sessions and silences.
+
+Each step applies the operator that tables use to the rows released by a batch,
+so streams and tables give equal results, and hot keys are split in both.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ripple.functions.numeric import add_nullable, nan_max, nan_min
+from ripple.operators import rolling, windows
+from ripple.operators.rolling import Running
+from ripple.operators.user_functions import Row, running_fold
+from ripple.streaming.ordered import Step
+
+MERGE = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
+
+
+def running(
+    keys: Sequence[str], order: Sequence[str], measures: Sequence[Running],
+    rows_of: Callable[[DataFrame], DataFrame] = lambda df: df,
+) -> Step:
+    """Running values per key that go on from the totals of earlier batches.
+
+    ``rows_of`` makes the rows that are counted out of the deliveries.
+    """
+    names = [m.name for m in measures]
+    aggregates = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
+
+    def total(m: Running) -> Column:
+        if m.kind == "is_first":
+            return F.lit(False).alias(m.name)
+        if m.kind == "first":
+            return F.min_by(m.column, order[0]).alias(m.name)
+        return aggregates[m.kind](F.col(m.column) if m.column else F.lit(1)).alias(m.name)
+
+    def merged(m: Running) -> Column:
+        if m.kind == "is_first":
+            return F.lit(False).alias(m.name)
+        if m.kind == "first":
+            return F.min_by(m.name, "_age").alias(m.name)
+        return MERGE[m.kind](m.name).alias(m.name)
+
+    def going_on(m: Running) -> Column:
+        now, old = F.col(m.name), F.col(f"_old.{m.name}")
+        known = F.col("_old").isNotNull()
+        value = {
+            "count": F.coalesce(old, F.lit(0)) + now,
+            "sum": add_nullable(old, now),
+            "min": nan_min(old, now),
+            "max": nan_max(old, now),
+            "first": F.when(known, old).otherwise(now),
+            "is_first": now & ~known,
+        }[m.kind]
+        return value.alias(m.name)
+
+    def step(ready: DataFrame, state: DataFrame | None, progress: dict, final: bool):
+        rows = rows_of(ready)
+        totals = rows.groupBy(*keys).agg(*[total(m) for m in measures])
+        now = rolling.running_aggregates(rows, keys, order, measures)
+        if state is None:
+            return now, totals, {}
+        key = F.struct(*keys)
+        old = state.select(key.alias("_key"), F.struct(*names).alias("_old"))
+        out = now.withColumn("_key", key).join(old, "_key", "left")
+        out = out.select(*[c for c in now.columns if c not in names], *[going_on(m) for m in measures])
+        both = state.withColumn("_age", F.lit(0)).unionByName(totals.withColumn("_age", F.lit(1)))
+        return out, both.groupBy(*keys).agg(*[merged(m) for m in measures]), {}
+
+    return step
+
+
+def fold(key: str, order: str, fn: Callable[[Row, Row], Row], columns: Sequence[str], associative: bool = False) -> Step:
+    """A user's running fold per key. The last state of a key comes back as its first row."""
+
+    def step(ready: DataFrame, state: DataFrame | None, progress: dict, final: bool):
+        rows = ready.select(*columns)
+        if state is not None:
+            rows = state.unionByName(rows)
+        folded = running_fold(rows, key, order, fn, associative)
+        latest = folded.groupBy(key).agg(F.max_by(F.struct(*folded.columns), "_order").alias("_last"))
+        after = latest.select(
+            *[F.col(f"_last.{'_order' if c == order else c}").alias(c) for c in columns]
+        )
+        if progress["last"] is not None:
+            folded = folded.where(F.col("_order") > progress["last"])
+        return folded, after, {}
+
+    return step
+
+
+def on_time(ready: DataFrame, order: str, progress: dict, delay_ms: int) -> tuple[DataFrame, DataFrame, dict]:
+    """Rows on time, late rows with ``behind_ms``, and notes.
+
+    A row is late if its time is more than ``delay_ms`` below the largest time of
+    all rows before it in ``order``.
+    """
+    highest = rolling.running_aggregates(
+        ready.withColumn("_all", F.lit(0)), ["_all"], [order], [Running("_top", "max", "ts_ms")]
+    )
+    top = F.greatest(F.col("_top"), F.lit(progress.get("top_ms")).cast("long"))
+    marked = highest.withColumn("behind_ms", top - F.col("ts_ms"))
+    late = F.col("behind_ms") > delay_ms
+    return marked.where(~late).select(*ready.columns), marked.where(late).select(*ready.columns, "behind_ms"), {}
+
+
+def _top(ready: DataFrame, progress: dict) -> int | None:
+    newest = ready.agg(F.max("ts_ms")).first()[0]
+    return max((t for t in (newest, progress.get("top_ms")) if t is not None), default=None)
+
+
+def late_rows(key: str, order: str, delay_ms: int) -> Step:
+    """Emit the late rows themselves: key and how far behind each was."""
+
+    def step(ready: DataFrame, state: DataFrame | None, progress: dict, final: bool):
+        late = on_time(ready, order, progress, delay_ms)[1].select(key, "behind_ms")
+        return late, late.limit(0), {} if final else {"top_ms": _top(ready, progress)}
+
+    return step
+
+
+def closing(
+    order: str,
+    delay_ms: int,
+    report: Callable[[DataFrame], DataFrame],
+    needed: Callable[[DataFrame, int], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame] = lambda df: df,
+    end: str = "window_end",
+) -> Step:
+    """Emit what ``report`` finds among the rows on time, once it can no longer change.
+
+    That is when every row up to ``end`` would be late. ``needed`` keeps the rows
+    that later reports need, given the time up to which reports are out, and
+    ``prepare`` may reduce rows before they are kept. The number of late rows is
+    in the progress as ``late_rows``.
+    """
+
+    def step(ready: DataFrame, state: DataFrame | None, progress: dict, final: bool):
+        timely, late, _ = on_time(ready, order, progress, delay_ms)
+        rows = prepare(timely)
+        if state is not None:
+            rows = state.unionByName(rows)
+        found, out_until = report(rows), progress.get("closed_ms")
+        if out_until is not None:
+            found = found.where(F.col(end) > out_until)
+        if final:
+            return found, rows, {}
+        top = _top(ready, progress)
+        closed = None if top is None else top - delay_ms
+        notes = {"top_ms": top, "closed_ms": closed, "late_rows": progress.get("late_rows", 0) + late.count()}
+        if closed is None:
+            return found.limit(0), rows, notes
+        return found.where(F.col(end) <= closed), needed(rows, closed), notes
+
+    return step
+
+
+def in_windows(size_ms: int, slide_ms: int | None = None) -> Callable[[DataFrame, int], DataFrame]:
+    """Rows whose last window is still open."""
+    slide = slide_ms or size_ms
+    last_end = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(slide)) + size_ms
+    return lambda rows, closed: rows.where(last_end > closed)
+
+
+def in_sessions(gap_ms: int) -> Callable[[DataFrame, int], DataFrame]:
+    """Parts of sessions that are still open."""
+
+    def needed(parts: DataFrame, closed: int) -> DataFrame:
+        still = windows.joined_sessions(parts, gap_ms).where(F.col("window_end") > closed)
+        since = still.groupBy(F.struct("id").alias("_key")).agg(F.min("window_start").alias("_since"))
+        found = parts.withColumn("_key", F.struct("id")).join(since, "_key")
+        return found.where(F.col("_first") >= F.col("_since")).select(*parts.columns)
+
+    return needed
+
+
+def after_last(rows: DataFrame, closed: int) -> DataFrame:
+    """Rows after ``closed``, and the last one before it of each sensor."""
+    early = F.col("ts_ms") <= closed
+    last = rows.where(early).groupBy("id").agg(F.max("ts_ms").alias("ts_ms"))
+    return rows.where(~early).select("id", "ts_ms").unionByName(last)
