@@ -5,9 +5,11 @@ The order of all n-grams is that of their hashes, and it is cut into fragments.
 1. Every set sends the first 30 % of its n-grams to their fragments. There the ones
    that several sets have are counted, and the counts are summed per set. A set
    with too few of them is like no other and drops out.
-2. The sets left are cut into so many segments of the order that two similar sets
-   must have an equal segment. Sets connected by equal segments form clusters.
-3. Within a cluster, blocks of sets meet in pairs. Overlaps are counted fragment by
+2. The sets left do the same with all of their n-grams. Those of which others do not
+   have enough drop out.
+3. The rest are cut into so many segments of the order that two similar sets must
+   have an equal segment. Sets connected by equal segments form clusters.
+4. Within a cluster, blocks of sets meet in pairs. Overlaps are counted fragment by
    fragment and summed per pair. Only the links needed to connect the sets leave the
    task, along with the number of links of each set.
 
@@ -90,13 +92,27 @@ def runs(values: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)]), len(values))
 
 
-def shared_counts(texts: DataFrame, fragments: int) -> DataFrame:
+def named_sets(block: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """Name and n-grams of the sets of a block of texts or of stored sets."""
+    if "grams" in block.schema.names:
+        for name, grams in zip(block.column("name").to_pylist(), block.column("grams").to_pylist(), strict=True):
+            yield name, np.frombuffer(grams, np.uint64)
+    else:
+        for grams in gram_sets(block.column("text")):
+            yield set_name(grams), grams
+
+
+def shared_counts(sets: DataFrame, fragments: int, share: int) -> DataFrame:
     """For each set: how many of its first n-grams other sets have too (name, shared).
 
+    ``sets`` holds texts, or the names and grams of sets. ``share`` is the part of
+    each set that is compared, in percent.
+
     A task looks for shared n-grams among its own texts first and then sends each
     of its n-grams once, so common ones do not pile up.
     """
     schema = "fragment int, grams binary, names binary, known binary"
+    content = "grams" if "grams" in sets.columns else "text"
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, np.ndarray] = {}
@@ -125,11 +141,10 @@ def shared_counts(texts: DataFrame, fragments: int) -> DataFrame:
             raw = [pa.array([x.tobytes()], pa.binary()) for x in (grams, names, known)]
             return pa.RecordBatch.from_arrays([pa.array([fragment], pa.int32()), *raw], ["fragment", "grams", "names", "known"])
 
-        for block in blocks(batches):
-            for grams in gram_sets(block.column("text")):
-                name = set_name(grams)
+        for block in blocks(batches, text=content):
+            for name, grams in named_sets(block):
                 if len(grams) and name not in seen:
-                    seen[name] = grams[: len(grams) * FIRST // 100 + 1]
+                    seen[name] = grams[: len(grams) * share // 100 + 1]
                     size += len(seen[name])
             if size >= TASK_GRAMS:
                 yield from fragmented()
@@ -167,7 +182,7 @@ def shared_counts(texts: DataFrame, fragments: int) -> DataFrame:
         if held:
             yield shared()
 
-    sent = texts.select("text").mapInArrow(send, schema)
+    sent = sets.mapInArrow(send, schema)
     dealt = sent.repartition(fragments, "fragment").sortWithinPartitions("fragment")
     return dealt.mapInArrow(count, "name long, shared long").groupBy("name").agg(F.sum("shared").alias("shared"))
 
@@ -176,9 +191,10 @@ def segment_keys(grams: np.ndarray) -> np.ndarray:
     """Keys of which two similar sets have one in common.
 
     The sizes of similar sets lie in one class or in neighbouring ones, each 1.25
-    times the one before. In a class whose sets can differ in d n-grams, sets are
-    cut into d + 1 segments by hash range. As an empty segment is no key, small sets
-    are cut in several ways; fewer than one link in ten million is missed.
+    times the one before. Two sets of a class differ in at most d n-grams. They are
+    cut by hash range into d + 1 segments, or into fewer and longer ones where d is
+    large, as differences then share segments. An empty segment is no key, so small
+    sets are cut in several ways. Fewer than one link in a million is missed.
     """
     size = len(grams)
     if size < 4:
@@ -186,8 +202,9 @@ def segment_keys(grams: np.ndarray) -> np.ndarray:
     own = int(np.log(size) / np.log(1.25))
     keys = []
     for kind in (own, own + 1):
-        parts = int(2 * 1.25 ** (kind + 1) / 9) + 1
-        for way in range(6 if size < 20 else 3 if size < 80 else 1):
+        differ = int(2 * 1.25 ** (kind + 1) / 9)
+        parts = differ + 1 if differ < 20 else differ * 3 // 4
+        for way in range(6 if differ < 6 else 3 if differ < 20 else 2 if differ < 60 else 1):
             spread = mixed(grams + np.uint64(way * 1000 + kind))
             part = (spread >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
             order = np.argsort(part, kind="stable")
@@ -330,8 +347,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     fragments = max(8, sets.count() // FRAGMENT_DOCUMENTS)
     # Of the first 30 % at least this part is in a similar set, and among its first 30 % too.
     enough = F.greatest(F.lit(1), F.floor(F.col("size") * (FIRST - 100 + SIMILARITY) / 100) - 1)
-    alike = merged.join(shared_counts(texts, fragments), "name").where(F.col("shared") >= enough)
+    first = shared_counts(texts.select("text"), fragments, FIRST)
+    alike = merged.join(first, "name").where(F.col("shared") >= enough)
     chosen = stored(candidate_sets(texts, alike.select("row", "name", "copies")), "candidate-sets")
+    every = shared_counts(chosen.select("name", "grams"), fragments, 100)
+    most = stored(every.join(alike, "name").where(100 * every["shared"] >= SIMILARITY * F.col("size")).select("name"), "similar-sets")
+    chosen = chosen.join(most, "name", "left_semi")
 
     keys = chosen.select("name", F.explode("keys").alias("key"))
     roots = keys.groupBy("key").agg(F.min("name").alias("root"), F.max("name").alias("top")).where("root < top")
