@@ -36,7 +36,7 @@ SIMILARITY = 80
 #: Share of a set, in percent, whose n-grams are compared first.
 FIRST = 30
 #: N-grams held by a task before they are sent to their fragments.
-TASK_GRAMS = 4_000_000
+TASK_GRAMS = 1_000_000
 #: Documents per fragment of the first comparison.
 FRAGMENT_DOCUMENTS = 8192
 #: Sets of a block, and n-grams whose overlaps are counted at a time.

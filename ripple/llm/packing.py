@@ -24,7 +24,7 @@ from ripple.llm.tokens import encode, tokenizer_folder
 WINDOW = 2048
 #: Id that ends every document.
 END = 1
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
 #: A query has the seed's terms of highest weight.
 QUERY_TERMS = 24
 #: Neighbours asked for at a time.

@@ -29,7 +29,7 @@ from ripple.llm.tables import stored
 from ripple.llm.texts import Hashes, Texts, blocks, word_bounds
 
 #: Bytes of span texts compared at a time.
-SHARD_BYTES = 3 << 20
+SHARD_BYTES = 2 << 20
 #: Groups with more different spans are split by longer grams.
 GROUP_SPANS = 4096
 
