@@ -37,3 +37,11 @@ FIXTURE_READINGS = [
 
 def readings_rows(rows=FIXTURE_READINGS):
     return [(seq, i, ts, t, ts) for seq, i, ts, t in rows]
+
+
+def write_part(spark, folder, name, rows, number):
+    """Write ``rows`` as one more file of the folder ``<folder>/<name>.parquet``."""
+    part = os.path.join(folder, f"part-{number}-of-{name}")
+    write_table(spark, part, name, rows)
+    os.makedirs(os.path.join(folder, f"{name}.parquet"), exist_ok=True)
+    os.rename(os.path.join(part, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet", f"part-{number}.parquet"))

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from ripple.compare import multiset_diff
+from tests.compare import multiset_diff
 from ripple.operators import rolling, windows
 from ripple.operators.rolling import Running
 from ripple.plans import records, sensors, user

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from ripple.compare import multiset_diff
+from tests.compare import multiset_diff
 from ripple.plans import records, sensors, streams, text, user
 from ripple.plans.sql import reference_sql
 from tests.conftest import duck

@@ -1,35 +1,27 @@
-"""Streams equal tables: many files, one file per micro-batch, a stop and a
-restart, late rows and repeated deliveries across batches."""
+"""Streams give the result of one run over everything, however the input arrives:
+files in any order, one per micro-batch, with a stop and a restart in between."""
 
 import os
+import random
 
 import pytest
 
-from ripple.compare import multiset_diff
 from ripple.plans import sensors, streams, text
+from ripple.sources.tables import SCHEMAS
+from ripple.streaming import steps
+from ripple.streaming.ordered import Deliveries
+from tests.compare import multiset_diff
 from tests.conftest import rows_of
-from tests.helpers import readings_rows, write_table
-
-
-def split_by_seq(spark, src_folder, dst_folder, name, key, parts):
-    """Copy table ``name`` into ``parts`` files cut by ``key`` ranges, in order."""
-    df = spark.read.parquet(os.path.join(src_folder, f"{name}.parquet"))
-    out = os.path.join(dst_folder, f"{name}.parquet")
-    os.makedirs(out)
-    bounds = df.selectExpr(f"percentile_approx({key}, array({','.join(str((i + 1) / parts) for i in range(parts - 1))}))").first()[0]
-    lows = [None, *bounds]
-    highs = [*bounds, None]
-    for n, (lo, hi) in enumerate(zip(lows, highs)):
-        part = df
-        if lo is not None:
-            part = part.filter(f"{key} > {lo}")
-        if hi is not None:
-            part = part.filter(f"{key} <= {hi}")
-        tmp = os.path.join(dst_folder, f"tmp{n}")
-        part.coalesce(1).write.parquet(tmp)
-        f = [x for x in os.listdir(tmp) if x.endswith(".parquet")][0]
-        os.rename(os.path.join(tmp, f), os.path.join(out, f"part-{n:03d}.parquet"))
-    return out
+from tests.helpers import readings_rows, write_part, write_table
+
+READING_JOBS = [
+    "stream_readings_ingest", "stream_fanout", "stream_union_sensors", "stream_latest_min_per_sensor",
+    "stream_rolling_min", "stream_sensor_running_stats", "stream_udf_rolling_reduce", "stream_window_avg_append",
+    "stream_window_min_max", "stream_sensor_hourly_stats", "stream_sliding_min_temperature", "stream_session_summary",
+    "stream_sensor_gap_alerts", "stream_udaf_window_avg", "stream_process_window", "stream_late_readings_by_sensor",
+]
+LINE_JOBS = ["stream_running_word_count", "stream_windowed_word_count", "stream_top_words_per_window"]
+OTHER_JOBS = {"stream_colour_replicate": ["colors"], "stream_co_flatmap_weight_age": ["name_weights", "name_ages"]}
 
 
 def same(a, b):
@@ -38,123 +30,129 @@ def same(a, b):
 
 
 @pytest.fixture(scope="module")
-def readings_parts(spark, data_root, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("readings"))
-    split_by_seq(spark, os.path.join(data_root, "sf0.001"), folder, "sensor_readings", "seq", 4)
-    return folder
-
-
-def restart_folder(spark, parts_folder, name, scratch, first):
-    """A source folder holding only the first ``first`` part files of ``name``."""
-    src = os.path.join(parts_folder, f"{name}.parquet")
-    dst = os.path.join(scratch, "src", f"{name}.parquet")
-    os.makedirs(dst)
-    files = sorted(f for f in os.listdir(src) if f.endswith(".parquet"))
-    for f in files[:first]:
-        os.link(os.path.join(src, f), os.path.join(dst, f))
-    return os.path.dirname(dst), src, dst, files
-
-
-def add_rest(src, dst, files, first):
-    for f in files[first:]:
-        os.link(os.path.join(src, f), os.path.join(dst, f))
-
-
-def test_rolling_min_survives_restart(spark, data_root, readings_parts, scratch):
-    folder, src, dst, files = restart_folder(spark, readings_parts, "sensor_readings", scratch, 2)
-    work = os.path.join(scratch, "work")
-    streams.stream_rolling_min(spark, folder, workdir=work, max_files_per_trigger=1)
-    add_rest(src, dst, files, 2)
-    got = streams.stream_rolling_min(spark, folder, workdir=work, max_files_per_trigger=1)
-    same(got, sensors.rolling_min_temperature(spark, os.path.join(data_root, "sf0.001")))
-
-
-def test_running_stats_survive_restart(spark, data_root, readings_parts, scratch):
-    folder, src, dst, files = restart_folder(spark, readings_parts, "sensor_readings", scratch, 2)
-    work = os.path.join(scratch, "work")
-    streams.stream_sensor_running_stats(spark, folder, workdir=work, max_files_per_trigger=1)
-    add_rest(src, dst, files, 2)
-    got = streams.stream_sensor_running_stats(spark, folder, workdir=work, max_files_per_trigger=1)
-    same(got, sensors.sensor_running_stats(spark, os.path.join(data_root, "sf0.001")))
-
-
-@pytest.mark.parametrize("job,batch_job", [
-    ("stream_window_avg_append", None),
-    ("stream_window_min_max", None),
-    ("stream_sliding_min_temperature", None),
-    ("stream_session_windows", None),
-    ("stream_udaf_window_avg", None),
-    ("stream_udaf_window_min_max", None),
-    ("stream_sensor_hourly_stats", None),
-    ("stream_sensor_gap_alerts", None),
-    ("stream_session_summary", None),
-    ("stream_process_window", None),
-])
-def test_windows_close_once_across_restart(spark, data_root, readings_parts, scratch, job, batch_job):
-    folder, src, dst, files = restart_folder(spark, readings_parts, "sensor_readings", scratch, 2)
-    work = os.path.join(scratch, "work")
-    fn = getattr(streams, job)
-    fn(spark, folder, workdir=work, finish=False, max_files_per_trigger=1)
-    add_rest(src, dst, files, 2)
-    split_run = fn(spark, folder, workdir=work, finish=True, max_files_per_trigger=1)
-    one_run = fn(spark, os.path.join(data_root, "sf0.001"))
-    same(split_run, one_run)
-
-
-def test_other_streams_equal_tables(spark, data_root, readings_parts, scratch):
+def parts(spark, data_root):
+    """The rows of each table in three parts, cut at random."""
+    found = {}
+    for name, schema in SCHEMAS.items():
+        rows = spark.read.schema(schema).parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet")).collect()
+        random.Random(3).shuffle(rows)
+        found[name] = [rows[i::3] for i in range(3)]
+    return found
+
+
+def arrives_in_parts(spark, scratch, data_root, parts, job, tables):
+    """Run ``job`` after two files and again after the third; compare with one run over the table."""
+    run = getattr(streams, job)
+    folder, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    for table in tables:
+        for n in (0, 1):
+            write_part(spark, folder, table, parts[table][n], n)
+    run(spark, folder, workdir=work, max_files_per_trigger=1).count()
+    for table in tables:
+        write_part(spark, folder, table, parts[table][2], 2)
+    split = run(spark, folder, workdir=work, max_files_per_trigger=1)
+    same(split, run(spark, os.path.join(data_root, "sf0.001")))
+
+
+@pytest.mark.parametrize("job", READING_JOBS)
+def test_readings_may_arrive_in_any_order(spark, data_root, parts, scratch, monkeypatch, job):
+    # The rows of all days are mixed, so they wait for each other for longer than a day.
+    monkeypatch.setattr(streams, "_delivered", held_for_a_month(streams._delivered))
+    arrives_in_parts(spark, scratch, data_root, parts, job, ["sensor_readings"])
+
+
+@pytest.mark.parametrize("job", LINE_JOBS)
+def test_lines_may_arrive_in_any_order(spark, data_root, parts, scratch, monkeypatch, job):
+    monkeypatch.setattr(streams, "_delivered", held_for_a_month(streams._delivered))
+    arrives_in_parts(spark, scratch, data_root, parts, job, ["text_lines"])
+
+
+@pytest.mark.parametrize("job", OTHER_JOBS)
+def test_other_inputs_may_arrive_in_parts(spark, data_root, parts, scratch, job):
+    arrives_in_parts(spark, scratch, data_root, parts, job, OTHER_JOBS[job])
+
+
+def held_for_a_month(run):
+    def held(*args, **options):
+        if options.get("hold_ms", 0) is not None:
+            options["hold_ms"] = 30 * sensors.DAY
+        return run(*args, **options)
+
+    return held
+
+
+def test_parts_in_order_are_emitted_while_the_stream_runs(spark, data_root, scratch):
+    whole = os.path.join(data_root, "sf0.001")
+    rows = sorted(spark.read.parquet(os.path.join(whole, "sensor_readings.parquet")).collect(), key=lambda r: r["seq"])
+    folder = os.path.join(scratch, "in")
+    third = len(rows) // 3 + 1
+    for job in ("stream_window_avg_append", "stream_session_windows", "stream_rolling_min", "stream_sensor_gap_alerts"):
+        work = os.path.join(scratch, job)
+        for n in range(3):
+            write_part(spark, os.path.join(folder, job), "sensor_readings", rows[n * third : (n + 1) * third], n)
+            got = getattr(streams, job)(spark, os.path.join(folder, job), workdir=work)
+        emitted = spark.read.parquet(os.path.join(work, "deliveries", "output"))
+        assert emitted.where("batch_id < 2").count() > 0
+        same(got, getattr(streams, job)(spark, whole))
+
+
+def test_results_equal_those_of_tables(spark, data_root):
     whole = os.path.join(data_root, "sf0.001")
-    same(streams.stream_readings_ingest(spark, readings_parts, max_files_per_trigger=1),
-         sensors.readings_ingest(spark, whole))
-    same(streams.stream_union_sensors(spark, readings_parts, max_files_per_trigger=1),
-         sensors.union_three_sensors(spark, whole))
-    same(streams.stream_fanout(spark, readings_parts, max_files_per_trigger=1), sensors.readings_fanout(spark, whole))
-    same(streams.stream_latest_min_per_sensor(spark, readings_parts, max_files_per_trigger=1),
-         streams.stream_latest_min_per_sensor(spark, whole))
-    assert streams.stream_processing_time_avg(spark, readings_parts).count() > 0
-
-
-def test_running_word_count_across_batches(spark, data_root, scratch):
-    split_by_seq(spark, os.path.join(data_root, "sf0.001"), scratch, "text_lines", "line_id", 3)
-    same(streams.stream_running_word_count(spark, scratch, max_files_per_trigger=1),
-         text.running_word_count(spark, os.path.join(data_root, "sf0.001")))
-    same(streams.stream_windowed_word_count(spark, scratch, max_files_per_trigger=1),
-         streams.stream_windowed_word_count(spark, os.path.join(data_root, "sf0.001")))
-    same(streams.stream_top_words_per_window(spark, scratch, max_files_per_trigger=1),
-         streams.stream_top_words_per_window(spark, os.path.join(data_root, "sf0.001")))
+    same(streams.stream_rolling_min(spark, whole), sensors.rolling_min_temperature(spark, whole))
+    same(streams.stream_sensor_running_stats(spark, whole), sensors.sensor_running_stats(spark, whole))
+    same(streams.stream_running_word_count(spark, whole), text.running_word_count(spark, whole))
+    same(streams.stream_readings_ingest(spark, whole), sensors.readings_ingest(spark, whole))
+
+
+def test_a_folder_of_parts_is_found_by_uri(spark, scratch):
+    folder = os.path.join(scratch, "in")
+    for n, row in enumerate(readings_rows()):
+        write_part(spark, folder, "sensor_readings", [row], n)
+    assert streams.stream_window_avg_append(spark, f"file://{folder}").count() == 7
+
+
+def one_by_one(spark, folder, rows):
+    for n, row in enumerate(readings_rows(rows)):
+        write_part(spark, folder, "sensor_readings", [row], n)
 
 
 def test_late_row_is_dropped_and_counted(spark, scratch):
-    # One key, four micro-batches: (1000, 3.0), (12000, 2.0), (22000, 2.0), then (2000, 100.0) far too late.
+    # One sensor; the last reading is 20 s behind the one before it.
     folder = os.path.join(scratch, "in")
-    path = os.path.join(folder, "sensor_readings.parquet")
-    os.makedirs(path)
-    rows = [(1, "k", 1000, 3.0), (2, "k", 12000, 2.0), (3, "k", 22000, 2.0), (4, "k", 2000, 100.0)]
-    for n, r in enumerate(readings_rows(rows)):
-        write_table(spark, os.path.join(scratch, f"p{n}"), "sensor_readings", [r])
-        os.rename(os.path.join(scratch, f"p{n}", "sensor_readings.parquet"), os.path.join(path, f"part-{n}.parquet"))
-    work = os.path.join(scratch, "work")
-    got = streams.stream_window_min_max(spark, folder, workdir=work, delay_ms=0, max_files_per_trigger=1)
+    one_by_one(spark, folder, [(1, "k", 1000, 3.0), (2, "k", 12000, 2.0), (3, "k", 22000, 2.0), (4, "k", 2000, 100.0)])
+    got = streams.stream_window_min_max(spark, folder, delay_ms=0, max_files_per_trigger=1)
     assert sorted((r["window_start"], r["max_temp"]) for r in got.collect()) == [(0, 3.0), (10000, 2.0), (20000, 2.0)]
-    from ripple.streaming.gate import LatenessGate
-
-    assert LatenessGate(os.path.join(work, "gate"), "seq", "ts_ms", 0).late_rows(spark) == 1
-    late = streams.stream_late_readings_by_sensor(spark, folder, workdir=os.path.join(scratch, "late"),
-                                                  delay_ms=0, max_files_per_trigger=1)
+    late = streams.stream_late_readings_by_sensor(spark, folder, delay_ms=0, max_files_per_trigger=1)
     assert [tuple(r) for r in late.collect()] == [("k", 1, 20000)]
 
 
-def test_repeated_delivery_in_a_later_batch_counts_once(spark, scratch):
-    folder = os.path.join(scratch, "in")
-    path = os.path.join(folder, "sensor_readings.parquet")
-    os.makedirs(path)
-    rows = readings_rows()
-    batches = [rows[:4], rows[4:] + rows[2:3]]
-    for n, part in enumerate(batches):
-        write_table(spark, os.path.join(scratch, f"p{n}"), "sensor_readings", part)
-        os.rename(os.path.join(scratch, f"p{n}", "sensor_readings.parquet"), os.path.join(path, f"part-{n}.parquet"))
-    got = streams.stream_readings_ingest(spark, folder, max_files_per_trigger=1)
-    assert got.count() == 10
-    assert streams.stream_rolling_min(spark, folder, max_files_per_trigger=1).count() == 10
+def test_rows_behind_released_ones_are_kept_aside_and_counted(spark, scratch):
+    # With nothing held back, reading 1 comes after reading 2 has gone out.
+    folder = os.path.join(scratch, "log")
+    deliveries = Deliveries(folder, "seq", steps.late_rows("id", "seq", 0), hold_ms=0)
+    for n, row in enumerate([(2, "k", 5000, 1.0), (1, "k", 4000, 1.0), (2, "k", 5000, 1.0)]):
+        deliveries(spark.createDataFrame(readings_rows([row]), SCHEMAS["sensor_readings"]), n)
+    assert deliveries.progress(spark, 2)["overdue"] == 1
+    assert [r["seq"] for r in spark.read.parquet(f"{folder}/overdue").collect()] == [1]
+
+
+def test_a_damaged_progress_row_is_an_error(spark, scratch):
+    folder = os.path.join(scratch, "log")
+    deliveries = Deliveries(folder, "seq", steps.late_rows("id", "seq", 0))
+    batch = spark.createDataFrame(readings_rows(), SCHEMAS["sensor_readings"])
+    deliveries(batch, 0)
+    os.rename(f"{folder}/progress/batch_id=0", f"{folder}/lost")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        deliveries(batch, 1)
+
+
+def test_a_batch_that_runs_again_replaces_its_output(spark, scratch):
+    folder = os.path.join(scratch, "log")
+    deliveries = Deliveries(folder, "seq", steps.late_rows("id", "seq", 0), hold_ms=0)
+    batch = spark.createDataFrame(readings_rows(), SCHEMAS["sensor_readings"])
+    for batch_id in (0, 0):
+        deliveries(batch, batch_id)
+    assert spark.read.parquet(f"{folder}/seen").count() == 10
 
 
 def test_window_hooks_on_streams_keep_nan_and_null_apart(spark, scratch):
@@ -163,26 +161,46 @@ def test_window_hooks_on_streams_keep_nan_and_null_apart(spark, scratch):
     nan, inf = float("nan"), float("inf")
     rows = [(1, "a", 1000, 1.0), (2, "a", 2000, nan), (3, "a", 6000, None), (4, "b", 6500, inf),
             (5, "b", 7000, 2.0), (6, None, 11000, -0.0), (7, None, 12000, 4.0), (8, "a", 16000, 5.0)]
-    folder = os.path.join(scratch, "in")
-    write_table(spark, folder, "sensor_readings", readings_rows(rows))
-    native = streams.stream_window_avg_append(spark, folder, workdir=os.path.join(scratch, "w1"))
+    write_table(spark, scratch, "sensor_readings", readings_rows(rows))
+    native = streams.stream_window_avg_append(spark, scratch)
     for job in (streams.stream_udaf_window_avg, streams.stream_process_window):
-        same(job(spark, folder, workdir=os.path.join(scratch, job.__name__)), native)
+        same(job(spark, scratch), native)
     got = {(r["id"], r["window_start"]): r["avg_temp"] for r in native.collect()}
     assert str(got[("a", 0)]) == "nan" and got[("a", 5000)] is None and got[("b", 5000)] == inf
 
 
 def test_gap_alerts_wait_for_readings_that_arrive_out_of_order(spark, scratch):
-    # One sensor, one reading per micro-batch. The reading at 30 s arrives after
-    # the one at 70 s but within the allowance, so it fills that silence; only
-    # the silence from 70 s to 200 s is reported.
+    # The reading at 30 s arrives after the one at 70 s but within the allowance,
+    # so it fills that silence; only the silence from 70 s to 200 s is reported.
     folder = os.path.join(scratch, "in")
-    path = os.path.join(folder, "sensor_readings.parquet")
-    os.makedirs(path)
-    rows = [(1, "k", 0, 1.0), (2, "k", 70000, 1.0), (3, "k", 30000, 1.0), (4, "k", 200000, 1.0)]
-    for n, r in enumerate(readings_rows(rows)):
-        write_table(spark, os.path.join(scratch, f"p{n}"), "sensor_readings", [r])
-        os.rename(os.path.join(scratch, f"p{n}", "sensor_readings.parquet"), os.path.join(path, f"part-{n}.parquet"))
-    got = streams.stream_sensor_gap_alerts(spark, folder, workdir=os.path.join(scratch, "work"),
-                                           max_files_per_trigger=1)
+    one_by_one(spark, folder, [(1, "k", 0, 1.0), (2, "k", 70000, 1.0), (3, "k", 30000, 1.0), (4, "k", 200000, 1.0)])
+    got = streams.stream_sensor_gap_alerts(spark, folder, max_files_per_trigger=1)
     assert [tuple(r) for r in got.collect()] == [("k", 70000, 200000, 130000)]
+
+
+def test_user_functions_see_every_reading_once(spark, scratch):
+    folder, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    rows = [(1, "sensor_1", 0, 1.0), (2, "sensor_10", 0, 1.0), (3, None, 0, 1.0), (1, "sensor_1", 0, 1.0)]
+    write_part(spark, folder, "sensor_readings", readings_rows(rows), 0)
+    streams.stream_user_functions(spark, folder, workdir=work)
+    write_part(spark, folder, "sensor_readings", readings_rows([(4, "sensor_1", 0, 1.0)]), 1)
+    got = streams.stream_user_functions(spark, folder, workdir=work).collect()
+    assert sorted((r["seq"], r["id"]) for r in got) == [(1, "sensor_1"), (1, "sensor_1"), (4, "sensor_1")]
+    assert all(r["task"] for r in got)
+
+
+def test_words_of_plain_text_files(spark, scratch):
+    folder, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8", newline="") as out:
+        out.write("salt  and\tpepper\nsalt\r\n\n")
+    streams.text_word_counts(spark, folder, workdir=work)
+    with open(os.path.join(folder, "b.txt"), "w", encoding="utf-8") as out:
+        out.write("pepper mill\n")
+    got = dict(tuple(r) for r in streams.text_word_counts(spark, folder, workdir=work).collect())
+    assert got == {"salt": 2, "": 2, "and": 1, "pepper": 2, "mill": 1}
+
+
+def test_an_empty_folder_gives_an_empty_result(spark, scratch):
+    os.makedirs(os.path.join(scratch, "sensor_readings.parquet"))
+    assert streams.stream_window_avg_append(spark, scratch).count() == 0
