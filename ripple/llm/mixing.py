@@ -26,6 +26,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 SYMBOLS = "#*$%&|<>!"
 BUCKETS = 1 << 12
+#: A table of so many sources is sent to every task; a larger one is shuffled.
+BROADCAST_SOURCES = 50_000
 
 
 def word_count(text: Column) -> Column:
@@ -127,7 +129,9 @@ def budget_ends(sizes: DataFrame, targets: DataFrame) -> DataFrame:
 
 def taken(docs: DataFrame, ends: DataFrame) -> DataFrame:
     """Add each source's figures, and ``extra``: words taken beyond the complete epochs."""
-    ends = ends.withColumnRenamed("source", "of")
+    ends = stored(ends.withColumnRenamed("source", "of"), "source-ends")
+    if ends.count() <= BROADCAST_SOURCES:
+        ends = F.broadcast(ends)
     extra = (
         F.when(F.col("end").isNull() | (F.col("place") > F.col("end")), F.lit(0))
         .when(F.col("place") < F.col("end"), F.col("size"))
