@@ -331,6 +331,18 @@ def cluster_links(members: DataFrame) -> DataFrame:
     return dealt.mapInArrow(link, "name long, root long, links long")
 
 
+def fewer_edges(edges: DataFrame) -> DataFrame:
+    """Edges that connect the same nodes as ``edges`` (a, b).
+
+    A node stays linked to the least of its neighbours, and the others are linked
+    to that one instead. Nodes of a group have mostly the same neighbours, so few
+    different edges are left. A node has no more neighbours than its set has keys.
+    """
+    near = edges.groupBy("a").agg(F.collect_set("b").alias("around"))
+    ends = F.explode(F.array_union(F.array("a"), F.col("around")))
+    return near.select(ends.alias("a"), F.array_min("around").alias("b")).where("a != b").distinct()
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Groups of ``docs`` (doc_id, text) connected by links of at least 80 % Jaccard similarity.
 
@@ -357,7 +369,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     keys = chosen.select("name", F.explode("keys").alias("key"))
     roots = keys.groupBy("key").agg(F.min("name").alias("root"), F.max("name").alias("top")).where("root < top")
     near = keys.join(roots, "key").where("name != root").select(F.col("name").alias("a"), F.col("root").alias("b"))
-    clusters = components(near.distinct()).withColumnRenamed("node", "name")
+    clusters = components(fewer_edges(near)).withColumnRenamed("node", "name")
     members = chosen.join(clusters, "name").select(F.col("label").alias("cluster"), "name", "copies", "grams")
     found = stored(cluster_links(members), "links")
 
