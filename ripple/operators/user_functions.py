@@ -311,6 +311,43 @@ def process_windows(
     return per_group(windowed, [key, "window_start", "window_end"], run, out_schema)
 
 
+def reduce_windows(
+    df: DataFrame,
+    key: str,
+    time_ms: str,
+    size_ms: int,
+    order: str,
+    fn: Callable[[Row, Row], Row],
+    slide_ms: int | None = None,
+) -> DataFrame:
+    """Fold each window's rows strictly in ``order`` with ``fn(state, row) -> state``,
+    seeded by its first row; returns the last state with the window's bounds.
+
+    Rows are folded as they are read, so a window is never held as a whole.
+    """
+    windowed = df.withColumn("_w", window_column(time_ms, size_ms, slide_ms))
+    windowed = windowed.select("*", *window_bounds("_w")).drop("_w")
+    keys, schema = [key, "window_start", "window_end"], windowed.schema
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, state, done = None, None, []
+        for batch in batches:
+            for row in batch.to_pylist():
+                own = tuple(_same_nan([row.pop("window_start"), row.pop("window_end"), row[key]]))
+                if own == group:
+                    state = fn(state, row)
+                    continue
+                if group is not None:
+                    done.append({**state, "window_start": group[0], "window_end": group[1]})
+                group, state = own, row
+            yield _batch(done, schema)
+            done = []
+        if group is not None:
+            yield _batch([{**state, "window_start": group[0], "window_end": group[1]}], schema)
+
+    return windowed.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(fold, schema)
+
+
 def finish_windows(
     aggregated: DataFrame,
     fn: Callable[[Row], Iterable[Row]],

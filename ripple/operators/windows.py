@@ -86,6 +86,30 @@ def window_stats(
     return windowed_aggregate(df, [key], time_ms, size_ms, {s: all_stats[s] for s in stats}, slide_ms)
 
 
+def delivered_window_stats(
+    df: DataFrame,
+    size_ms: int,
+    stats: Sequence[str],
+    key: str = "id",
+    time_ms: str = "ts_ms",
+    value: str = "temperature",
+    delivery: str = "seq",
+) -> DataFrame:
+    """``window_stats`` over short tumbling windows of rows that may be delivered repeatedly.
+
+    Copies have the same key and time, so they meet in their window: rows are
+    exchanged once, by key and window, and both dropping copies and aggregating
+    happen there. With long windows a hot key would gather in one task; drop the
+    copies first then.
+    """
+    t = F.col(time_ms)
+    placed = df.select(delivery, key, value, (t - F.pmod(t, F.lit(int(size_ms)))).alias("window_start"))
+    once = placed.repartition(key, "window_start").groupBy(delivery, key, "window_start").agg(F.first(value).alias(value))
+    all_stats = temperature_stats(value)
+    out = once.groupBy(key, "window_start").agg(*[all_stats[s].alias(s) for s in stats])
+    return out.select(key, "window_start", (F.col("window_start") + int(size_ms)).alias("window_end"), *stats)
+
+
 def window_reduce_min(
     df: DataFrame,
     size_ms: int,
@@ -93,16 +117,18 @@ def window_reduce_min(
     key: str = "id",
     time_ms: str = "ts_ms",
     value: str = "temperature",
+    delivery: str = "seq",
 ) -> DataFrame:
     """Pairwise-reduction minimum per window: the result of folding
     ``(a, b) -> (a.id, 0, min(a.v, b.v))`` over the window's rows.
 
     The fold is never called on a window's only row, so a one-row window keeps
-    that row's own time; every other window reports time 0. Returns
+    that row's own time; every other window reports time 0. Copies of a row (equal
+    in ``delivery``) are one row. Returns
     ``key, window_start, window_end, ts_ms, value``.
     """
     aggs = {
-        time_ms: F.when(F.count(F.lit(1)) == 1, F.min(F.col(time_ms))).otherwise(F.lit(0).cast("long")),
+        time_ms: F.when(F.min(delivery) == F.max(delivery), F.min(F.col(time_ms))).otherwise(F.lit(0).cast("long")),
         value: F.min(F.col(value)),
     }
     return windowed_aggregate(df, [key], time_ms, size_ms, aggs, slide_ms)

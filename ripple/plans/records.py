@@ -80,3 +80,14 @@ def co_flatmap_weight_age(spark: SparkSession, folder: str) -> DataFrame:
         left_copies=2,
         right_copies=1,
     )
+
+
+def weight_age_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile per name on either side: the range of its weights and of its ages."""
+    sides = weights(spark, folder).unionByName(ages(spark, folder), allowMissingColumns=True)
+    return sides.groupBy("name").agg(
+        F.min("weight").alias("min_weight"),
+        F.max("weight").alias("max_weight"),
+        F.min("age").alias("min_age"),
+        F.max("age").alias("max_age"),
+    )

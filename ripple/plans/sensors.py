@@ -73,38 +73,34 @@ def sliding_avg_temperature(spark: SparkSession, folder: str) -> DataFrame:
 def sliding_min_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """Pairwise-reduced minimum per sensor and 10 s window sliding every 5 s;
     the time is the reading's own in a one-reading window, else 0. No bounds."""
-    df = distinct_readings(spark, folder, "id", "ts_ms", "temperature")
-    out = windows.window_reduce_min(df, 10 * SECOND, 5 * SECOND)
+    out = windows.window_reduce_min(readings(spark, folder), 10 * SECOND, 5 * SECOND)
     return out.select("id", "ts_ms", "temperature")
 
 
 def tumbling_avg_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """Mean temperature per sensor and 5 s window, as (id, average) without bounds."""
-    df = distinct_readings(spark, folder, "id", "ts_ms", "temperature")
-    return windows.window_stats(df, 5 * SECOND, stats=["avg_temp"]).select("id", "avg_temp")
+    return tumbling_avg_bounds(spark, folder).select("id", "avg_temp")
 
 
 def tumbling_avg_process(spark: SparkSession, folder: str) -> DataFrame:
     """Mean per sensor and 5 s window as the sum of its readings over their count."""
-    df = distinct_readings(spark, folder, "id", "ts_ms", "temperature")
-    t = F.col("temperature")
-    out = windows.windowed_aggregate(
-        df, ["id"], "ts_ms", 5 * SECOND, {"_sum": F.sum(t), "_n": F.count(t)}
-    )
-    return out.select("id", F.try_divide("_sum", "_n").alias("avg_temp"), "window_start", "window_end")
+    out = windows.delivered_window_stats(readings(spark, folder), 5 * SECOND, ["sum_temp", "readings"])
+    mean = F.try_divide("sum_temp", "readings").alias("avg_temp")
+    return out.select("id", mean, "window_start", "window_end")
 
 
 def tumbling_avg_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Mean per sensor and 5 s window from a running count and sum, with bounds."""
-    df = distinct_readings(spark, folder, "id", "ts_ms", "temperature")
-    out = windows.window_stats(df, 5 * SECOND, stats=["avg_temp"])
+    out = windows.delivered_window_stats(readings(spark, folder), 5 * SECOND, ["avg_temp"])
     return out.select("id", "avg_temp", "window_start", "window_end")
 
 
 def tumbling_min_max_reduce(spark: SparkSession, folder: str) -> DataFrame:
-    """Lowest and highest temperature per sensor and 5 s window, with bounds."""
-    df = distinct_readings(spark, folder, "id", "ts_ms", "temperature")
-    out = windows.window_stats(df, 5 * SECOND, stats=["min_temp", "max_temp"])
+    """Lowest and highest temperature per sensor and 5 s window, with bounds.
+
+    Repeated deliveries cannot change them, so they stay in.
+    """
+    out = windows.window_stats(readings(spark, folder), 5 * SECOND, stats=["min_temp", "max_temp"])
     return out.select("id", "min_temp", "max_temp", "window_start", "window_end")
 
 
@@ -119,15 +115,14 @@ def tumbling_min_max_aggregate(spark: SparkSession, folder: str) -> DataFrame:
 
 def processing_time_window_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Mean temperature per sensor and 5 s window of arrival time, with bounds."""
-    df = distinct_readings(spark, folder, "id", "arrival_ms", "temperature")
-    out = windows.window_stats(df, 5 * SECOND, time_ms="arrival_ms", stats=["avg_temp"])
+    df = readings(spark, folder)
+    out = windows.delivered_window_stats(df, 5 * SECOND, ["avg_temp"], time_ms="arrival_ms")
     return out.select("id", "avg_temp", "window_start", "window_end")
 
 
 def union_window_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Union three single-sensor sources, then mean per sensor and 5 s window."""
-    merged = union_three_sensors(spark, folder).select("seq", "id", "ts_ms", "temperature")
-    out = windows.window_stats(distinct_deliveries(merged), 5 * SECOND, stats=["avg_temp"])
+    out = windows.delivered_window_stats(union_three_sensors(spark, folder), 5 * SECOND, ["avg_temp"])
     return out.select("id", "avg_temp", "window_start", "window_end")
 
 
@@ -150,8 +145,9 @@ def session_count_min(spark: SparkSession, folder: str, gap_ms: int = SESSION_GA
 
 def sensor_gap_report(spark: SparkSession, folder: str, gap_ms: int = MINUTE) -> DataFrame:
     """Per sensor, every silence longer than a minute of event time between
-    consecutive readings, with its start, end and length, so dead sensors and
-    dropped runs show up. Readings with equal times count as one."""
+    consecutive readings, with its start, end and length, so dropped runs show up
+    (``sensor_last_seen`` has the sensors that never came back). Readings with
+    equal times count as one."""
     df = readings(spark, folder).select("id", "ts_ms")
     return windows.silent_gaps(df, gap_ms)
 

@@ -83,10 +83,10 @@ class MinMaxAccumulator:
         return (None, None)
 
     def add(self, state, rows: pa.Table):
-        lo, hi = state
-        for v in _values(rows, self.column).tolist():
-            lo, hi = min_value(lo, v), max_value(hi, v)
-        return (lo, hi)
+        v = _values(rows, self.column)
+        if not len(v):
+            return state
+        return self.merge(state, (float(np.fmin.reduce(v)), float(np.max(v))))
 
     def merge(self, a, b):
         return (min_value(a[0], b[0]), max_value(a[1], b[1]))
@@ -181,7 +181,7 @@ def udaf_window_avg(spark: SparkSession, folder: str) -> DataFrame:
 
 def udaf_window_min_max(spark: SparkSession, folder: str) -> DataFrame:
     """Min and max per sensor and 5 s window from a user (min, max) accumulator."""
-    df = distinct_readings(spark, folder, "id", "ts_ms", "temperature")
+    df = readings(spark, folder).select("id", "ts_ms", "temperature")
     out = uf.aggregate_windows(
         df, "id", "ts_ms", WINDOW, MinMaxAccumulator(), "min_temp double, max_temp double"
     )
@@ -199,8 +199,7 @@ def udf_process_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def udf_window_finisher(spark: SparkSession, folder: str) -> DataFrame:
     """Native min/max per 5 s window, then a user finisher per window."""
-    df = distinct_readings(spark, folder, "id", "ts_ms", "temperature")
-    agg = window_stats(df, WINDOW, stats=["min_temp", "max_temp"])
+    agg = window_stats(readings(spark, folder), WINDOW, stats=["min_temp", "max_temp"])
     packed = agg.select("id", "window_start", "window_end", F.struct("min_temp", "max_temp").alias("value"))
     return uf.finish_windows(
         packed, attach_bounds,
@@ -217,6 +216,14 @@ def udf_rolling_reduce(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(F.col("_order").alias("seq"), "id", "ts_ms", "temperature")
 
 
+def udf_window_reduce(spark: SparkSession, folder: str) -> DataFrame:
+    """A user binary fold over each sensor's 10 s windows, sliding every 5 s, in
+    seq order (the example keeps the minimum and zeroes the time)."""
+    df = distinct_readings(spark, folder, "id", "ts_ms", "temperature")
+    out = uf.reduce_windows(df, "id", "ts_ms", 2 * WINDOW, "seq", keep_minimum, WINDOW)
+    return out.select("id", "ts_ms", "temperature")
+
+
 class TaskResource:
     """Per-task resource for the lifecycle map: opened before the first row,
     closed after the last. Opening and closing twice is harmless."""

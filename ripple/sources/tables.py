@@ -94,6 +94,6 @@ def distinct_deliveries(df: DataFrame, key: str = "seq") -> DataFrame:
     strings = [f.name for f in df.schema.fields if f.name != key and isinstance(f.dataType, T.StringType)]
     others = [c for c in df.columns if c != key and c not in strings]
     if not others:
-        return df.dropDuplicates([key])
+        return df.distinct()
     out = df.groupBy(key, *strings).agg(*[F.first(c).alias(c) for c in others])
     return out.select(*df.columns)

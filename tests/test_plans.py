@@ -44,3 +44,15 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 def test_window_statistics_aggregate_before_the_exchange(spark, data_root):
     p = plan(sensors.sensor_daily_stats(spark, os.path.join(data_root, "sf0.001")))
     assert "partial_avg" in p and "partial_count" in p
+
+
+@pytest.mark.parametrize("job", [sensors.tumbling_avg_bounds, sensors.processing_time_window_avg,
+                                 sensors.tumbling_min_max_reduce, sensors.sliding_min_temperature],
+                         ids=lambda f: f.__name__)
+def test_short_windows_exchange_rows_once(spark, data_root, job):
+    p = plan(job(spark, os.path.join(data_root, "sf0.001")))
+    assert p.count("Exchange hashpartitioning") == 1, p
+
+
+def test_copies_of_lines_are_dropped_without_sorting(spark, data_root):
+    assert "SortAggregate" not in plan(text.final_word_totals(spark, os.path.join(data_root, "sf0.001")))

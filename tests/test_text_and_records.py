@@ -7,8 +7,7 @@ from ripple.plans import records, text, user
 from tests.conftest import rows_of
 from tests.helpers import write_table
 
-LINES = [(1, 0, 0, "hello world"), (2, 1000, 1000, "hello world"), (3, 4999, 4999, "hello world"),
-         (4, 5000, 5000, "hello flow")]
+LINES = [(1, 0, 0, "rain again"), (2, 4999, 4999, "again and again"), (3, 5000, 5000, "sun after rain")]
 
 
 @pytest.fixture()
@@ -20,8 +19,8 @@ def lines_folder(spark, scratch):
 def test_running_word_count_emits_every_token(spark, lines_folder):
     got = sorted(rows_of(text.running_word_count(spark, lines_folder)))
     assert got == [
-        (1, 0, "hello", 1), (1, 1, "world", 1), (2, 0, "hello", 2), (2, 1, "world", 2),
-        (3, 0, "hello", 3), (3, 1, "world", 3), (4, 0, "hello", 4), (4, 1, "flow", 1),
+        (1, 0, "rain", 1), (1, 1, "again", 1), (2, 0, "again", 2), (2, 1, "and", 1), (2, 2, "again", 3),
+        (3, 0, "sun", 1), (3, 1, "after", 1), (3, 2, "rain", 2),
     ]
 
 
@@ -39,8 +38,9 @@ def test_running_word_count_is_chunk_independent(spark, scratch):
 
 def test_windowed_word_count(spark, lines_folder):
     got = sorted(rows_of(text.windowed_word_count(spark, lines_folder)))
-    assert got == sorted([("hello", 3), ("world", 3), ("hello", 1), ("flow", 1)])
-    assert sorted(rows_of(text.final_word_totals(spark, lines_folder))) == [("flow", 1), ("hello", 4), ("world", 3)]
+    assert got == sorted([("rain", 1), ("again", 3), ("and", 1), ("sun", 1), ("after", 1), ("rain", 1)])
+    totals = sorted(rows_of(text.final_word_totals(spark, lines_folder)))
+    assert totals == [("after", 1), ("again", 3), ("and", 1), ("rain", 2), ("sun", 1)]
 
 
 def test_top_words_ties_by_code_point(spark, scratch):
@@ -62,23 +62,31 @@ def test_colours(spark, scratch):
 
 @pytest.fixture()
 def people(spark, scratch):
-    write_table(spark, scratch, "name_weights", [("zuoyuan", 130), ("baiyuan", 100), (None, -3)])
-    write_table(spark, scratch, "name_ages", [("zuoyuan", 33), ("baiyuan", 45), ("lingwai", 45), ("x", None)])
+    write_table(spark, scratch, "name_weights", [("mira", 118), ("tomas", 152), (None, -3)])
+    write_table(spark, scratch, "name_ages", [("mira", 27), ("tomas", 61), ("ilse", 8), ("x", None)])
     return scratch
 
 
 def test_co_map_and_co_flatmap_keep_unmatched(spark, people):
     co_map = sorted(rows_of(records.co_map_weight_age(spark, people)))
     assert co_map == sorted([
-        ("weight", "zuoyuan的体重是130斤"), ("weight", "baiyuan的体重是100斤"), ("weight", "null的体重是-3斤"),
-        ("age", "zuoyuan的年龄是33岁"), ("age", "baiyuan的年龄是45岁"), ("age", "lingwai的年龄是45岁"),
+        ("weight", "mira的体重是118斤"), ("weight", "tomas的体重是152斤"), ("weight", "null的体重是-3斤"),
+        ("age", "mira的年龄是27岁"), ("age", "tomas的年龄是61岁"), ("age", "ilse的年龄是8岁"),
         ("age", "x的年龄是null岁"),
     ])
     flat = rows_of(records.co_flatmap_weight_age(spark, people))
-    assert len(flat) == 2 * 3 + 4 and flat.count(("weight", "zuoyuan的体重是130斤")) == 2
+    assert len(flat) == 2 * 3 + 4 and flat.count(("weight", "mira的体重是118斤")) == 2
     assert sorted(rows_of(user.udf_co_functions(spark, people))) == co_map
     connected = rows_of(records.connect_keyed(spark, people))
-    assert ("lingwai", "age", None, 45) in connected and len(connected) == 7
+    assert ("ilse", "age", None, 8) in connected and len(connected) == 7
+
+
+def test_profiles_cover_names_of_either_side(spark, people):
+    got = sorted(rows_of(records.weight_age_by_name(spark, people)), key=str)
+    assert got == sorted([
+        ("mira", 118, 118, 27, 27), ("tomas", 152, 152, 61, 61), ("ilse", None, None, 8, 8),
+        ("x", None, None, None, None), (None, -3, -3, None, None),
+    ], key=str)
 
 
 def test_lifecycle_runs_setup_before_and_teardown_after(spark, scratch):
@@ -101,12 +109,12 @@ def test_lifecycle_runs_setup_before_and_teardown_after(spark, scratch):
 
     df = spark.read.parquet(f"{scratch}/text_lines.parquet").repartition(3)
     out = rows_of(uf.map_with_lifecycle(df, label, "line_id long, task string", setup, teardown))
-    assert len(out) == 12 and all(t for _, t in out)
-    assert seen_open.value == 12
+    assert len(out) == 9 and all(t for _, t in out)
+    assert seen_open.value == 9
     assert opened.value == closed.value == 3
     assert len({t for _, t in out}) == 3
     assert text.tokenize_lines(spark, scratch).count() == 8
-    assert user.lifecycle_task_map(spark, scratch).count() == 12
+    assert user.lifecycle_task_map(spark, scratch).count() == 9
 
 
 def test_sequential_and_chunked_folds_agree(spark, scratch):
