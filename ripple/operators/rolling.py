@@ -7,7 +7,7 @@ each key in one task, and one hot key (a sensor, a common word) can hold a
 large share of all rows.
 
 ``running_aggregates`` therefore splits every key into chunks: contiguous
-equal ranges of the ordering column, a few per core of the cluster. Each (key, chunk) computes its local running values
+ranges of the ordering column, a few per core of the cluster. Each (key, chunk) computes its local running values
 with a window; a small table of per-chunk totals gives, through a second
 window over chunks, the totals of all earlier chunks of the key; a join on
 (key, chunk) combines them. Only associative measures (count, sum, minimum,
@@ -53,32 +53,20 @@ class Running:
 
 
 def chunk_column(df: DataFrame, order: str, chunks: int) -> Column:
-    """Chunk number in ``[0, chunks)``: equal-width ranges of ``order``.
+    """Chunk number in ``[0, chunks)``: ranges of ``order`` of equal width.
 
-    The bounds are one scalar subquery (min and max of ``order``); both are
-    insensitive to repeated rows, so Spark computes them straight from the scan
-    with a partial aggregate. Any monotone chunking is exact; only the balance
-    depends on how evenly ``order`` is spread.
+    They divide the range between its first and last hundredth; the outer chunks
+    take what lies beyond, so a few stray values do not crowd the others together.
+    The bounds are one scalar subquery. Any monotone chunking is exact; only the
+    balance depends on how evenly ``order`` is spread.
     """
     o = F.col(order)
-    bounds = df.agg(F.min(o).alias("lo"), F.max(o).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    width = bounds.select(
-        F.greatest(
-            F.lit(1).cast("long"),
-            F.ceil(
-                (F.col("hi").cast("double") - F.col("lo").cast("double") + 1.0) / F.lit(float(chunks))
-            ).cast("long"),
-        )
-    ).scalar()
-    return F.coalesce(F.floor((o - lo) / width).cast("long"), F.lit(0).cast("long"))
-
-
-def chunk_in_range(order: Column, lo: int, hi: int, chunks: int) -> Column:
-    """Chunk number in ``[0, chunks)`` for values of ``order`` known to lie in
-    ``[lo, hi]``: equal-width ranges, as in ``chunk_column``."""
-    width = max(1, -(-(int(hi) - int(lo) + 1) // int(chunks)))
-    return F.coalesce(F.floor((order - F.lit(int(lo))) / F.lit(width)).cast("long"), F.lit(0).cast("long"))
+    bounds = df.agg(F.percentile_approx(o, [0.01, 0.99], 1000).alias("at"))
+    low, high = F.col("at")[0].cast("double"), F.col("at")[1].cast("double")
+    first = bounds.select(low).scalar()
+    width = bounds.select(F.greatest(F.lit(1.0), (high - low + 1.0) / chunks)).scalar()
+    place = F.floor((o.cast("double") - first) / width).cast("long")
+    return F.coalesce(F.least(F.greatest(place, F.lit(0)), F.lit(chunks - 1)), F.lit(0)).cast("long")
 
 
 def running_aggregates(
@@ -108,7 +96,6 @@ def running_aggregates(
     order_cols = [F.col(c) for c in order]
     local_w = Window.partitionBy(_KEY, _CHUNK).orderBy(*order_cols)
     upto = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = local_w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     fns = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
     local_cols: list[Column] = [F.row_number().over(local_w).alias("_l_rows")]

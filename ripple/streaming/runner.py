@@ -22,11 +22,3 @@ def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None =
         raise RuntimeError(f"streaming query failed: {error}")
     return query
 
-
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late in its last run."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) or []:
-            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return total
