@@ -164,7 +164,8 @@ class Matching:
 
 def kept_bytes(block: pa.RecordBatch) -> Iterator[tuple[bytes, int, int]]:
     """For each row of text and ranges: the bytes outside all ranges, how many lie inside, and in how many runs."""
-    for text, ranges in zip(block.column("text").cast(pa.binary()).to_pylist(), block.column("ranges").to_pylist(), strict=True):
+    texts = block.column("text").cast(pa.binary()).to_pylist()
+    for text, ranges in zip(texts, block.column("ranges").to_pylist(), strict=True):
         text = text or b""
         if not ranges:
             yield text, 0, 0
@@ -215,7 +216,7 @@ def without_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     record = F.struct(*[F.lit(None).cast("string").alias(c) if c == "text" else F.col(c) for c in docs.columns])
     texts = identified(docs, record.alias("record"), F.col("text").isNull().alias("missing"))
     found = repeated_bytes(texts, length)
-    schema = T.StructType([found.schema["record"], T.StructField("left", T.StringType()), T.StructField("missing", T.BooleanType())])
+    schema = T.StructType([found.schema["record"]]).add("left", "string").add("missing", "boolean")
     text = F.when(~F.col("missing"), F.col("left"))
     own = {"text": text, "n_chars": F.when(~F.col("missing"), F.length("left").cast("long"))}
     return found.mapInArrow(cut, schema).select(
