@@ -141,7 +141,8 @@ def repeated_windows(texts: DataFrame, unit: Unit, matcher: Matcher, level: int
     rows with different ``least``.
     """
     found = stored(text_spans(texts, unit, unit.grams[level]), "spans")
-    shared = found.groupBy("key").count().where("count > 1")
+    # Written first, so that Spark joins two plain tables and can split a common key.
+    shared = stored(found.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
     found = stored(found.join(shared, "key", "left_semi"), "shared-spans")
     merged = found.groupBy("key", "span").agg(
         F.count("*").alias("copies"),
