@@ -321,31 +321,19 @@ def reduce_windows(
     slide_ms: int | None = None,
 ) -> DataFrame:
     """Fold each window's rows strictly in ``order`` with ``fn(state, row) -> state``,
-    seeded by its first row; returns the last state with the window's bounds.
+    seeded by its first row; returns the last state with the window's bounds."""
+    bounds = ["window_start", "window_end"]
+    windowed = df.withColumn("_w", window_column(time_ms, size_ms, slide_ms)).select("*", *window_bounds("_w")).drop("_w")
 
-    Rows are folded as they are read, so a window is never held as a whole.
-    """
-    windowed = df.withColumn("_w", window_column(time_ms, size_ms, slide_ms))
-    windowed = windowed.select("*", *window_bounds("_w")).drop("_w")
-    keys, schema = [key, "window_start", "window_end"], windowed.schema
+    names = df.columns
 
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, state, done = None, None, []
-        for batch in batches:
-            for row in batch.to_pylist():
-                own = tuple(_same_nan([row.pop("window_start"), row.pop("window_end"), row[key]]))
-                if own == group:
-                    state = fn(state, row)
-                    continue
-                if group is not None:
-                    done.append({**state, "window_start": group[0], "window_end": group[1]})
-                group, state = own, row
-            yield _batch(done, schema)
-            done = []
-        if group is not None:
-            yield _batch([{**state, "window_start": group[0], "window_end": group[1]}], schema)
+    def own(row: Row) -> Row:
+        return {n: row[n] for n in names}
 
-    return windowed.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(fold, schema)
+    return fold_groups(
+        windowed, [key, *bounds], [order], own, lambda state, row: fn(state, own(row)),
+        lambda row, state: {**state, **{c: row[c] for c in bounds}}, windowed.schema, every_row=False,
+    )
 
 
 def finish_windows(
@@ -361,6 +349,48 @@ def finish_windows(
 # Running folds ------------------------------------------------------------------
 
 
+def fold_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    begin: Callable[[Row], Any],
+    fold: Callable[[Any, Row], Any],
+    emit: Callable[[Row, Any], Row | None],
+    schema: T.StructType,
+    every_row: bool = True,
+) -> DataFrame:
+    """Fold the rows of each group in ``order`` and emit from the state after
+    every row, or only after the last one of each group.
+
+    ``begin`` makes the state from a group's first row, ``emit`` a row to return
+    (or None) from a row and the state after it. The state is carried across
+    Arrow batches, so memory does not depend on the size of a group.
+    """
+    keys = list(keys)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group: Any = _NO_KEY
+        state, last = None, None
+        for batch in batches:
+            out = []
+            for row in batch.to_pylist():
+                own = _same_nan([row[k] for k in keys])
+                if own == group:
+                    state = fold(state, row)
+                else:
+                    if last is not None and not every_row:
+                        out.append(emit(last, state))
+                    group, state = own, begin(row)
+                if every_row:
+                    out.append(emit(row, state))
+                last = row
+            yield _batch([row for row in out if row is not None], schema)
+        if last is not None and not every_row:
+            yield _batch([emit(last, state)], schema)
+
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+
+
 def running_fold(
     df: DataFrame,
     key: str,
@@ -388,54 +418,44 @@ def running_fold(
     state_type = T.StructType(fields)
     out_schema = T.StructType([T.StructField("_order", df.schema[order].dataType), *fields])
 
-    def fold_from_seed(group: tuple, table: pa.Table) -> list[Row]:
-        state: Row | None = None
-        out = []
-        for r in table.to_pylist():
-            if r.get("_flag") == 0:
-                state = r["_seed"]
-                continue
-            row = {n: r[n] for n in names}
-            state = row if state is None else fn(state, row)
-            out.append({"_order": row[order], **state})
-        return out
+    def own(row: Row) -> Row:
+        return {n: row[n] for n in names}
+
+    def is_seed(row: Row) -> bool:
+        return row.get("_flag") == 0
+
+    def from_seeds(rows: DataFrame, keys: list[str], by: list[str]) -> DataFrame:
+        return fold_groups(
+            rows, keys, by,
+            lambda row: row["_seed"] if is_seed(row) else own(row),
+            lambda state, row: fn(state, own(row)),
+            lambda row, state: None if is_seed(row) else {"_order": row[order], **state},
+            out_schema,
+        )
 
     if not associative:
-        return per_group(df, [key], fold_from_seed, out_schema, order=[order])
+        return from_seeds(df, [key], [order])
 
+    place = [df.schema[key], T.StructField("_chunk", T.LongType())]
     base = df.withColumn("_chunk", chunk_column(df, order, chunks or default_chunks(df)))
-    totals_schema = T.StructType(
-        [df.schema[key], T.StructField("_chunk", T.LongType()), T.StructField("_s", state_type)]
+    totals = fold_groups(
+        base, [key, "_chunk"], [order], own, lambda state, row: fn(state, own(row)),
+        lambda row, state: {key: row[key], "_chunk": row["_chunk"], "_s": state},
+        T.StructType([*place, T.StructField("_s", state_type)]), every_row=False,
     )
-
-    def chunk_total(group: tuple, table: pa.Table) -> list[Row]:
-        state: Row | None = None
-        for row in table.select(names).to_pylist():
-            state = row if state is None else fn(state, row)
-        return [{key: group[0], "_chunk": group[1], "_s": state}]
-
-    totals = per_group(base, [key, "_chunk"], chunk_total, totals_schema, order=[order])
-
-    seed_schema = T.StructType(
-        [df.schema[key], T.StructField("_chunk", T.LongType()), T.StructField("_seed", state_type)]
+    # The state is the total through a chunk and the one before it, which seeds the chunk.
+    seeds = fold_groups(
+        totals, [key], ["_chunk"],
+        lambda row: (row["_s"], None),
+        lambda state, row: (fn(state[0], row["_s"]), state[0]),
+        lambda row, state: None if state[1] is None else {key: row[key], "_chunk": row["_chunk"], "_seed": state[1]},
+        T.StructType([*place, T.StructField("_seed", state_type)]),
     )
-
-    def seeds(group: tuple, table: pa.Table) -> list[Row]:
-        acc: Row | None = None
-        out = []
-        for r in table.select(["_chunk", "_s"]).to_pylist():
-            if acc is not None:
-                out.append({key: group[0], "_chunk": r["_chunk"], "_seed": acc})
-            acc = r["_s"] if acc is None else fn(acc, r["_s"])
-        return out
-
-    seed_rows = per_group(totals, [key], seeds, seed_schema, order=["_chunk"])
     rows = base.withColumn("_flag", F.lit(1)).withColumn("_seed", F.lit(None).cast(state_type))
-    seed_rows = seed_rows.select(
+    seeds = seeds.select(
         *[F.col(n) if n == key else F.lit(None).cast(f.dataType).alias(n) for n, f in zip(names, fields)],
         "_chunk",
         F.lit(0).alias("_flag"),
         "_seed",
     )
-    return per_group(rows.unionByName(seed_rows), [key, "_chunk"], fold_from_seed, out_schema,
-                     order=["_flag", order])
+    return from_seeds(rows.unionByName(seeds), [key, "_chunk"], ["_flag", order])
