@@ -57,11 +57,15 @@ class Unit:
 #: least document.
 Matcher = Callable[[list[bytes], np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
 
-SPANS = "row long, doc long, key long, span long, first long, windows long, before long"
+SPANS = "row long, doc long, key long, span long, first long, windows long, before long, times long"
 
 
 def text_spans(texts: DataFrame, unit: Unit, gram: int) -> DataFrame:
-    """The spans of ``texts`` (row, doc, text): gram hash, span hash, place, number of windows."""
+    """The spans of ``texts`` (row, doc, text): gram hash, span hash, place, number of windows.
+
+    Where a text repeats a few items over and over, equal spans follow each other.
+    They are one row, with their number in ``times``.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -72,7 +76,13 @@ def text_spans(texts: DataFrame, unit: Unit, gram: int) -> DataFrame:
             whole = hashes.of(start, start + windows + unit.window - 1)
             own = [block.column(c).to_numpy()[found.text] for c in ("row", "doc")]
             columns = [*own, found.key.view(np.int64), whole.view(np.int64), found.first, windows, found.anchor - found.first]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in SPANS.split(", ")])
+            again = (whole[1:] == whole[:-1]) & (found.text[1:] == found.text[:-1])
+            again &= found.first[1:] == found.first[:-1] + windows[:-1]
+            heads = np.flatnonzero(np.append(True, ~again)[: len(whole)])
+            times = np.diff(np.append(heads, len(whole)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in [*[c[heads] for c in columns], times]], [c.split()[0] for c in SPANS.split(", ")]
+            )
 
     return texts.select("row", "doc", "text").mapInArrow(cut, SPANS)
 
@@ -142,10 +152,10 @@ def repeated_windows(texts: DataFrame, unit: Unit, matcher: Matcher, level: int
     """
     found = stored(text_spans(texts, unit, unit.grams[level]), "spans")
     # Written first, so that Spark joins two plain tables and can split a common key.
-    shared = stored(found.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
+    shared = stored(found.groupBy("key").agg(F.sum("times").alias("times")).where("times > 1").select("key"), "shared-keys")
     found = stored(found.join(shared, "key", "left_semi"), "shared-spans")
     merged = found.groupBy("key", "span").agg(
-        F.count("*").alias("copies"),
+        F.sum("times").alias("copies"),
         F.min("doc").alias("least"),
         F.min(F.struct("row", "first")).alias("sample"),
         F.first("windows").alias("windows"),
@@ -172,10 +182,17 @@ def repeated_windows(texts: DataFrame, unit: Unit, matcher: Matcher, level: int
             verdicts = verdicts.unionByName(
                 back.select("key", "span", F.col("first").alias("from"), F.col("last").alias("to"), "least")
             )
-    return found.join(verdicts.withColumnRenamed("least", "lowest"), ["key", "span"]).select(
+    # A span that repeats as a whole covers all those that follow it at once.
+    whole = (F.col("from") == 0) & (F.col("to") == F.col("windows") - 1)
+    later = F.when(whole, F.array(F.lit(0).cast("long"))).otherwise(F.sequence(F.lit(0).cast("long"), F.col("times") - 1))
+    more = F.when(whole, (F.col("times") - 1) * F.col("windows")).otherwise(0)
+    met = found.join(verdicts.withColumnRenamed("least", "lowest"), ["key", "span"])
+    met = met.withColumn("more", more).withColumn("later", F.explode(later))
+    start = F.col("first") + F.col("later") * F.col("windows")
+    return met.select(
         "row",
         "doc",
-        (F.col("first") + F.col("from")).alias("first"),
-        (F.col("first") + F.col("to")).alias("last"),
+        (start + F.col("from")).alias("first"),
+        (start + F.col("to") + F.col("more")).alias("last"),
         F.col("lowest").alias("least"),
     )
