@@ -38,7 +38,7 @@ FIRST = 30
 #: N-grams held by a task before they are sent to their fragments.
 TASK_GRAMS = 1_000_000
 #: Documents per fragment of the first comparison.
-FRAGMENT_DOCUMENTS = 8192
+FRAGMENT_DOCUMENTS = 16_384
 #: Sets of a block, and n-grams whose overlaps are counted at a time.
 BLOCK_SETS = 512
 FRAGMENT_GRAMS = 2048
