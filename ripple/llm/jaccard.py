@@ -38,7 +38,7 @@ FIRST = 30
 #: N-grams held by a task before they are sent to their fragments.
 TASK_GRAMS = 1_000_000
 #: Documents per fragment of the first comparison.
-FRAGMENT_DOCUMENTS = 16_384
+FRAGMENT_DOCUMENTS = 12_288
 #: Sets of a block, and n-grams whose overlaps are counted at a time.
 BLOCK_SETS = 512
 FRAGMENT_GRAMS = 2048
@@ -160,6 +160,7 @@ def shared_counts(sets: DataFrame, fragments: int, share: int) -> DataFrame:
                 np.concatenate([np.frombuffer(row[k], kind) for row in held])
                 for k, kind in ((1, np.uint64), (2, np.int64), (3, bool))
             )
+            held.clear()
             order = np.argsort(grams, kind="stable")
             names, known = names[order], known[order]
             bounds = runs(grams[order])
@@ -170,14 +171,15 @@ def shared_counts(sets: DataFrame, fragments: int, share: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(names[found], return_counts=True)], ["name", "shared"])
 
         for batch in batches:
-            for row in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            # Buffers of the batch are used as they are, since fragments are large.
+            raw = [[value.as_buffer() for value in column] for column in batch.columns[1:]]
+            for row in zip(batch.column("fragment").to_pylist(), *raw, strict=True):
                 if row[0] == -1:
                     settled = np.frombuffer(row[2], np.int64), np.frombuffer(row[1], np.int64)
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in settled], ["name", "shared"])
                     continue
                 if held and held[0][0] != row[0]:
                     yield shared()
-                    held = []
                 held.append(row)
         if held:
             yield shared()
