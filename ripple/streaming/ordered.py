@@ -4,14 +4,16 @@ Files may arrive in any order and hold repeated deliveries, and results must not
 depend on how rows fall into micro-batches. ``Deliveries`` therefore runs as a
 ``foreachBatch`` function and keeps its state in tables, one folder per batch:
 
-* ``seen``: the delivery numbers so far. A batch drops the rows that are there.
+* ``seen``: the deliveries so far, or only their numbers if no order is needed. A
+  batch drops the rows that are there.
 * ``held``: rows that wait for earlier ones. A row is released once the arrival
   time of the stream is ``hold_ms`` past that of a later row. Steps that need no
   order set ``hold_ms`` to None and get all rows at once.
 * ``state``: what the job's step needs to go on after the rows released so far.
 * ``output``: the rows that the step has emitted, each once.
-* ``overdue``: rows that came after a later row had been released. They are kept
-  here and counted, and take no part.
+* ``overdue``: rows that came after a later row had been released. Their batch
+  starts over from all deliveries in ``seen``, and what it emits replaces the
+  output of the batches before it.
 * ``progress``: one row per batch, written last.
 
 A batch that is run again after a failure starts from the same tables and writes
@@ -55,7 +57,7 @@ class Deliveries:
     def progress(self, spark: SparkSession, batch_id: int) -> dict:
         """Notes of a batch; those before the first are empty. A missing or damaged row is an error."""
         if batch_id < 0:
-            return {"last": None, "arrival": None, "overdue": 0}
+            return {"last": None, "arrival": None, "overdue": 0, "since": 0}
         return json.loads(self._read(spark, "progress", batch_id).first()["notes"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -67,9 +69,12 @@ class Deliveries:
             fresh = fresh.join(seen.select(self.key), self.key, "left_anti").select(*batch.columns)
         fresh = fresh.persist()
         try:
-            fresh.select(self.key).write.mode("overwrite").parquet(self._path("seen", batch_id))
+            kept = fresh if self.hold_ms is not None else fresh.select(self.key)
+            kept.write.mode("overwrite").parquet(self._path("seen", batch_id))
             ready, notes = self._released(fresh, before, batch_id) if self.hold_ms is not None else (fresh, {})
-            state = self._read(spark, "state", batch_id - 1) if batch_id else None
+            if notes.get("since") == batch_id:
+                before = self.progress(spark, -1)
+            state = self._read(spark, "state", batch_id - 1) if batch_id > notes.get("since", 0) else None
             out, state, own = self.step(ready, state, before, False)
             out.write.mode("overwrite").partitionBy(*self.split_by).parquet(self._path("output", batch_id))
             state.write.mode("overwrite").parquet(self._path("state", batch_id))
@@ -86,9 +91,13 @@ class Deliveries:
         overdue = number <= last if last is not None else F.lit(False)
         fresh.where(overdue).write.mode("overwrite").parquet(self._path("overdue", batch_id))
         missed = self._read(spark, "overdue", batch_id).count()
-        waiting = fresh.where(~overdue)
-        if batch_id:
-            waiting = waiting.unionByName(self._read(spark, "held", batch_id - 1))
+        if missed:
+            seen = spark.read.parquet(f"{self.folder}/seen").where(F.col("batch_id") <= batch_id)
+            waiting = seen.select(*fresh.columns)
+        elif batch_id:
+            waiting = fresh.unionByName(self._read(spark, "held", batch_id - 1))
+        else:
+            waiting = fresh
         newest = fresh.agg(F.max("arrival_ms")).first()[0]
         arrival = max((a for a in (newest, before["arrival"]) if a is not None), default=None)
         until = None
@@ -96,7 +105,8 @@ class Deliveries:
             until = waiting.where(F.col("arrival_ms") <= arrival - self.hold_ms).agg(F.max(number)).first()[0]
         free = number <= until if until is not None else F.lit(False)
         waiting.where(~free).write.mode("overwrite").parquet(self._path("held", batch_id))
-        notes = {"arrival": arrival, "overdue": before["overdue"] + missed}
+        since = batch_id if missed else before["since"]
+        notes = {"arrival": arrival, "overdue": before["overdue"] + missed, "since": since}
         return waiting.where(free), notes | ({} if until is None else {"last": until})
 
     def last_batch(self, spark: SparkSession) -> int:
@@ -119,5 +129,6 @@ class Deliveries:
         rest = self.rest(spark, schema)
         if self.last_batch(spark) < 0:
             return rest
-        emitted = spark.read.schema(rest.schema).parquet(f"{self.folder}/output")
+        since = self.progress(spark, self.last_batch(spark)).get("since", 0)
+        emitted = spark.read.schema(rest.schema).parquet(f"{self.folder}/output").where(F.col("batch_id") >= since)
         return emitted.select(*rest.columns).unionByName(rest)

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from ripple.operators.rolling import Running
 from ripple.plans import sensors, streams, text
 from ripple.sources.tables import SCHEMAS
 from ripple.streaming import steps
@@ -55,15 +56,13 @@ def arrives_in_parts(spark, scratch, data_root, parts, job, tables):
 
 
 @pytest.mark.parametrize("job", READING_JOBS)
-def test_readings_may_arrive_in_any_order(spark, data_root, parts, scratch, monkeypatch, job):
-    # The rows of all days are mixed, so they wait for each other for longer than a day.
-    monkeypatch.setattr(streams, "_delivered", held_for_a_month(streams._delivered))
+def test_readings_may_arrive_in_any_order(spark, data_root, parts, scratch, job):
+    # The rows of all days are mixed, so many come after later ones have gone out.
     arrives_in_parts(spark, scratch, data_root, parts, job, ["sensor_readings"])
 
 
 @pytest.mark.parametrize("job", LINE_JOBS)
-def test_lines_may_arrive_in_any_order(spark, data_root, parts, scratch, monkeypatch, job):
-    monkeypatch.setattr(streams, "_delivered", held_for_a_month(streams._delivered))
+def test_lines_may_arrive_in_any_order(spark, data_root, parts, scratch, job):
     arrives_in_parts(spark, scratch, data_root, parts, job, ["text_lines"])
 
 
@@ -72,15 +71,6 @@ def test_other_inputs_may_arrive_in_parts(spark, data_root, parts, scratch, job)
     arrives_in_parts(spark, scratch, data_root, parts, job, OTHER_JOBS[job])
 
 
-def held_for_a_month(run):
-    def held(*args, **options):
-        if options.get("hold_ms", 0) is not None:
-            options["hold_ms"] = 30 * sensors.DAY
-        return run(*args, **options)
-
-    return held
-
-
 def test_parts_in_order_are_emitted_while_the_stream_runs(spark, data_root, scratch):
     whole = os.path.join(data_root, "sf0.001")
     rows = sorted(spark.read.parquet(os.path.join(whole, "sensor_readings.parquet")).collect(), key=lambda r: r["seq"])
@@ -136,6 +126,18 @@ def test_rows_behind_released_ones_are_kept_aside_and_counted(spark, scratch):
     assert [r["seq"] for r in spark.read.parquet(f"{folder}/overdue").collect()] == [1]
 
 
+def test_rows_behind_released_ones_count_in_the_result(spark, scratch):
+    # Reading 1 comes last and has the lowest temperature, which all running minima must show.
+    deliveries = Deliveries(
+        os.path.join(scratch, "log"), "seq", steps.running(["id"], ["seq"], [Running("low", "min", "temperature")]), hold_ms=0
+    )
+    schema = SCHEMAS["sensor_readings"]
+    for n, row in enumerate([(2, "k", 5000, 3.0), (3, "k", 6000, 2.0), (1, "k", 4000, 1.0), (4, "k", 7000, 0.5)]):
+        deliveries(spark.createDataFrame(readings_rows([row]), schema), n)
+    got = deliveries.result(spark, schema).select("seq", "low").collect()
+    assert sorted(tuple(r) for r in got) == [(1, 1.0), (2, 1.0), (3, 1.0), (4, 0.5)]
+
+
 def test_a_damaged_progress_row_is_an_error(spark, scratch):
     folder = os.path.join(scratch, "log")
     deliveries = Deliveries(folder, "seq", steps.late_rows("id", "seq", 0))
