@@ -1,12 +1,15 @@
 """Pack documents into training sequences together with their lexical neighbours.
 
-Documents are indexed in shards. For the document that opens a sequence, its
-shard's BM25 index returns the most similar documents not used yet, and they
-fill the sequence in this order. The document that overflows it is cut, and the
-rest opens the next sequence, so only the last sequence of a shard is padded.
+For the document that opens a sequence, BM25 over the whole corpus returns the
+most similar documents not used yet, and they fill the sequence in this order.
+The document that overflows it is cut, and the rest opens the next sequence, so
+only the last sequence of all is padded.
 
-A shard is a run of documents of one input partition with a bounded number of
-tokens. Nothing is shuffled, and a lost task is repeated with the same result.
+Every document is compared with all others: queries go to all executors, each of
+which scores its own part of the index. The driver chooses the order from the
+neighbours' numbers and never sees texts or ids. Documents whose neighbours were
+all taken by others ask again among those left, until none is. The work of the
+comparison grows with the square of the number of documents.
 """
 
 from __future__ import annotations
@@ -15,89 +18,278 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ripple.llm.tables import stored
 from ripple.llm.texts import blocks, owners
 from ripple.llm.tokens import encode, tokenizer_folder
 
 WINDOW = 2048
 #: Id that ends every document.
 END = 1
-SHARD_TOKENS = 2_000_000
-#: A query has the seed's terms of highest weight.
+#: Token ids are below this.
+TERMS = 1 << 16
+#: A query has the document's terms of highest weight.
 QUERY_TERMS = 24
-#: Neighbours asked for at a time.
+#: Neighbours asked for at first; later rounds have fewer documents and ask for more.
 NEIGHBOURS = 16
+#: Neighbours found by one job, and in one row of its result.
+JOB_ENTRIES, ROW_ENTRIES = 1 << 22, 1 << 16
+#: Documents and distinct terms of documents that one index holds.
+INDEX_DOCS, INDEX_TERMS = 20_000, 4_000_000
+#: A term is common if more than one in so many documents has it.
+COMMON = 24
+#: Scores whose maximum is taken together.
+GROUP = 64
+#: Scores that differ by less than this share are ties.
+TIE = 1e-5
 K1, B = 1.2, 0.75
 
+CODED = "row long, doc_id long, tokens long, ids binary, terms binary, counts binary"
 SCHEMA = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 )
 
 
+class Corpus:
+    """Document frequencies and the mean length, which give terms their BM25 weights."""
+
+    def __init__(self, frequency: np.ndarray, size: int, mean: float):
+        self.frequency, self.mean = frequency, mean
+        self.rarity = np.log1p((size - frequency + 0.5) / (frequency + 0.5))
+
+    def weights(self, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        norm = K1 * (1 - B + B * lengths / self.mean)
+        return self.rarity[terms] * counts * (K1 + 1) / (counts + norm)
+
+    def query(self, terms: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+        """The terms of highest weight that other documents have too; END, which all have, fills the rest."""
+        shared = (self.frequency[terms] > 1) & (terms != END)
+        terms, counts = terms[shared], counts[shared]
+        best = np.argsort(-self.weights(terms, counts, length), kind="stable")[:QUERY_TERMS]
+        return np.append(terms[best], np.full(QUERY_TERMS - len(best), END)).astype(np.uint16)
+
+
 class Index:
-    """BM25 inverted index over the token ids of one shard; document i has ids[firsts[i]:firsts[i + 1]]."""
-
-    def __init__(self, ids: np.ndarray, firsts: np.ndarray):
-        self.size = len(firsts) - 1
-        pairs, count = np.unique(owners(firsts) << 32 | ids, return_counts=True)
-        doc, term = pairs >> 32, pairs & 0xFFFFFFFF
-        frequency = np.bincount(term)
-        length = np.diff(firsts)
-        rarity = np.log1p((self.size - frequency + 0.5) / (frequency + 0.5))
-        norm = K1 * (1 - B + B * length / length.mean())
-        weight = rarity[term] * count * (K1 + 1) / (count + norm[doc])
-        self.of_doc = np.searchsorted(doc, np.arange(self.size + 1))
-        # A term that no other document has finds nothing.
-        self.terms, self.use = term, np.where(frequency[term] > 1, weight, 0)
-        order = np.argsort(term, kind="stable")
-        self.docs, self.weights = doc[order], weight[order]
-        self.posting = np.concatenate([[0], np.cumsum(frequency)])
-
-    def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share terms with ``seed``, best first, ties to the earlier one."""
-        own = slice(self.of_doc[seed], self.of_doc[seed + 1])
-        use = self.use[own]
-        terms = self.terms[own]
-        if len(use) > QUERY_TERMS:
-            terms = terms[np.argpartition(use, -QUERY_TERMS)[-QUERY_TERMS:]]
-        spans = [slice(self.posting[t], self.posting[t + 1]) for t in terms]
-        docs = np.concatenate([self.docs[s] for s in spans])
-        score = np.bincount(docs, np.concatenate([self.weights[s] for s in spans]), self.size) * unused
-        best = np.argpartition(score, -NEIGHBOURS)[-NEIGHBOURS:] if self.size > NEIGHBOURS else np.arange(self.size)
-        best = best[score[best] > 0]
-        return best[np.lexsort((best, -score[best]))]
-
-
-def pack_shard(ids: np.ndarray, firsts: np.ndarray, window: int = WINDOW) -> np.ndarray:
-    """Pieces of all documents, as rows of document, start, length, sequence and offset there."""
-    index = Index(ids, firsts)
-    length = np.diff(firsts).tolist()
-    unused = np.ones(len(length), bool)
-    pieces = []
-    sequence = used = following = 0
-    waiting: list[int] = []
-    for _ in range(len(length)):
-        while waiting and not unused[waiting[-1]]:
-            waiting.pop()
-        if waiting:
-            doc = waiting.pop()
+    """BM25 inverted index over some documents, given by their numbers in rising order.
+
+    Terms that many of them have are kept as whole rows of weights, which add up
+    faster than postings.
+    """
+
+    def __init__(self, corpus: Corpus, numbers: np.ndarray, firsts: np.ndarray, terms: np.ndarray,
+                 counts: np.ndarray, lengths: np.ndarray):
+        self.numbers, self.size = numbers, -(-len(numbers) // GROUP) * GROUP
+        doc = owners(firsts)
+        weights = corpus.weights(terms, counts, lengths[doc]).astype(np.float32)
+        order = np.argsort(terms, kind="stable")
+        order = order[terms[order] != END]
+        self.docs, self.weights = doc[order], weights[order]
+        posting = np.searchsorted(terms[order], np.arange(TERMS + 1))
+        common = np.flatnonzero(np.diff(posting) > len(numbers) // COMMON)
+        self.rows = {}
+        for t in common.tolist():
+            own = slice(posting[t], posting[t + 1])
+            self.rows[t] = np.zeros(self.size, np.float32)
+            self.rows[t][self.docs[own]] = self.weights[own]
+        self.posting = posting.tolist()
+
+    def best(self, query: np.ndarray, number: int, k: int, later: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and scores of the ``k`` documents most similar to document ``number``.
+
+        ``later`` lowers scores slightly with the number. Of equal documents those that
+        follow ``number`` are taken first, so that copies find different copies.
+        """
+        query = query.tolist()
+        spans = [slice(self.posting[t], self.posting[t + 1]) for t in query if t not in self.rows]
+        if spans:
+            docs = np.concatenate([self.docs[s] for s in spans])
+            score = np.bincount(docs, np.concatenate([self.weights[s] for s in spans]), self.size).astype(np.float32)
         else:
-            while not unused[following]:
-                following += 1
-            doc = following
-        unused[doc] = False
-        start, opened = 0, used == 0
-        while start < length[doc]:
-            part = min(length[doc] - start, window - used)
-            pieces.append((doc, start, part, sequence, used))
-            start, used = start + part, used + part
-            if used == window:
-                sequence, used, opened = sequence + 1, 0, True
-        if opened or not waiting:
-            waiting = index.neighbours(doc, unused)[::-1].tolist() if used else []
-    return np.array(pieces, np.int64).reshape(-1, 5)
+            score = np.zeros(self.size, np.float32)
+        for t in query:
+            if t in self.rows:
+                score += self.rows[t]
+        score *= later
+        at = int(np.searchsorted(self.numbers, number))
+        score[:at] *= 1 - TIE
+        if at < len(self.numbers) and self.numbers[at] == number:
+            score[at] = 0
+        highest = score.reshape(GROUP, -1).max(axis=0)
+        # At least k scores reach the k-th highest maximum of a group.
+        least = np.partition(highest, -k)[-k] if len(highest) > k else 0
+        found = np.flatnonzero(score >= least if least > 0 else score > 0)
+        if len(found) > k:
+            found = found[np.argsort(-score[found], kind="stable")[:k]]
+        return self.numbers[found], score[found]
+
+
+def flat(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column of binary arrays, and where each array begins."""
+    arrays = [np.frombuffer(x, kind) for x in column.to_pylist()]
+    return np.concatenate([np.zeros(0, kind), *arrays]), np.cumsum([0, *map(len, arrays)])
+
+
+def coded(docs: DataFrame, folder: str) -> DataFrame:
+    """Token ids of all documents with their distinct ids and how often each occurs."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 32
+        for block in blocks(batches):
+            ids = encode(block.column("text"), folder, END)
+            found = [np.unique(x, return_counts=True) for x in ids]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.arange(row, row + len(ids))), block.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()),
+                pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary()),
+                pa.array([t.astype(np.uint16).tobytes() for t, _ in found], pa.binary()),
+                pa.array([n.astype(np.uint32).tobytes() for _, n in found], pa.binary()),
+            ], ["row", "doc_id", "tokens", "ids", "terms", "counts"])
+            row += len(ids)
+
+    return stored(docs.select("doc_id", "text").mapInArrow(code, CODED), "tokens")
+
+
+def whole_corpus(docs: DataFrame) -> Corpus:
+    """Count all documents and in how many of them each term occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(TERMS, np.int64)
+        for batch in batches:
+            found += np.bincount(flat(batch.column("terms"), np.uint16)[0], minlength=TERMS)
+        terms = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(found[terms])], ["term", "docs"])
+
+    frequency = np.zeros(TERMS, np.int64)
+    for term, n in docs.select("terms").mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs")).collect():
+        frequency[term] = n
+    size, mean = docs.agg(F.count(F.lit(1)), F.avg("tokens")).first()
+    return Corpus(frequency, size, mean or 1.0)
+
+
+def queries(docs: DataFrame, corpus: Corpus) -> pa.Table:
+    """Row, id, length and query of every document, in the order of ids."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms, counts, lengths = (batch.column(c).to_pylist() for c in ("terms", "counts", "tokens"))
+            found = [
+                corpus.query(np.frombuffer(t, np.uint16), np.frombuffer(n, np.uint32), size).tobytes()
+                for t, n, size in zip(terms, counts, lengths, strict=True)
+            ]
+            columns = [batch.column("row"), batch.column("doc_id"), batch.column("tokens"), pa.array(found, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "tokens", "query"])
+
+    chosen = docs.select("row", "doc_id", "tokens", "terms", "counts")
+    table = chosen.mapInArrow(ask, "row long, doc_id long, tokens long, query binary").toArrow()
+    return table.take(pc.sort_indices(table, [("doc_id", "ascending"), ("row", "ascending")]))
+
+
+def neighbours(docs: DataFrame, corpus: Corpus, rows: np.ndarray, asked: np.ndarray, unused: np.ndarray,
+               k: int) -> np.ndarray:
+    """For each query of ``asked`` (those of the unused documents), its ``k`` best unused documents, best first.
+
+    ``rows`` has the row of each document number. Missing neighbours are -1.
+    """
+    context = docs.sparkSession.sparkContext
+    left, by_row = np.flatnonzero(unused), np.argsort(rows)
+    layout = context.broadcast((rows[by_row], by_row, unused))
+    parts = max(context.defaultParallelism, -(-len(left) // INDEX_DOCS))
+    vectors = docs.select("row", "tokens", "terms", "counts").repartition(parts)
+    per_row, per_job = max(1, ROW_ENTRIES // k), max(1, JOB_ENTRIES // k)
+    near = np.full((len(left), k), -1, np.int32)
+
+    for first in range(0, len(left), per_job):
+        sent = context.broadcast((left[first : first + per_job], asked[first : first + per_job]))
+
+        def score(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            (known, number, free), (seeds, terms) = layout.value, sent.value
+            held: list[pa.RecordBatch] = []
+            size = 0
+
+            def answers() -> Iterator[pa.RecordBatch]:
+                table = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+                numbers = number[np.searchsorted(known, table.column("row").to_numpy())]
+                table, numbers = table.take(pa.array(np.argsort(numbers))), np.sort(numbers)
+                all_terms, firsts = flat(table.column("terms"), np.uint16)
+                lengths = table.column("tokens").to_numpy()
+                index = Index(corpus, numbers, firsts, all_terms, flat(table.column("counts"), np.uint32)[0], lengths)
+                later = np.ones(index.size, np.float32)
+                later[: len(numbers)] -= numbers * (TIE / len(free))
+                for part in range(0, len(seeds), per_row):
+                    at = range(part, min(part + per_row, len(seeds)))
+                    found = [index.best(terms[i], seeds[i], k, later) for i in at]
+                    query = np.repeat(np.array(at), [len(x) for x, _ in found]).astype(np.int32)
+                    arrays = [query, np.concatenate([x for x, _ in found]).astype(np.int32), np.concatenate([s for _, s in found])]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([part]), *[pa.array([x.tobytes()], pa.binary()) for x in arrays]],
+                        ["part", "query", "near", "score"],
+                    )
+
+            for batch in batches:
+                mine = free[number[np.searchsorted(known, batch.column("row").to_numpy())]]
+                batch = batch.filter(pa.array(mine))
+                if len(batch):
+                    held.append(batch)
+                    size += pc.sum(pc.binary_length(batch.column("terms"))).as_py() // 2
+                if size >= INDEX_TERMS:
+                    yield from answers()
+                    held, size = [], 0
+            if held:
+                yield from answers()
+
+        def merge(table: pa.Table) -> pa.Table:
+            query, found, value = (
+                flat(table.column(c), kind)[0] for c, kind in (("query", np.int32), ("near", np.int32), ("score", np.float32))
+            )
+            order = np.lexsort((found, -value, query))
+            query, found = query[order], found[order]
+            rank = np.arange(len(query)) - np.searchsorted(query, query)
+            top = rank < k
+            arrays = [query[top], rank[top].astype(np.int32), found[top]]
+            return pa.table({n: pa.array([x.tobytes()], pa.binary()) for n, x in zip(("query", "rank", "near"), arrays, strict=True)})
+
+        best = vectors.mapInArrow(score, "part long, query binary, near binary, score binary")
+        merged = best.groupBy("part").applyInArrow(merge, "query binary, rank binary, near binary")
+        for row in merged.toLocalIterator():
+            query, rank, found = (np.frombuffer(x, np.int32) for x in row)
+            near[first + query, rank] = found
+        sent.destroy()
+    layout.destroy()
+    return near
+
+
+def follow(near: np.ndarray, unused: np.ndarray, lengths: np.ndarray, used: int, window: int) -> tuple[list[int], int]:
+    """Put unused documents in order, each sequence's first one followed by its neighbours.
+
+    ``used`` is the filled part of the open sequence. Documents that may have more
+    neighbours than ``near`` names, all of which are taken, stay unused.
+    """
+    place = np.cumsum(unused) - 1
+    order: list[int] = []
+
+    def free(doc: int) -> list[int]:
+        found = near[place[doc]]
+        found = found[found >= 0]
+        return found[unused[found]][::-1].tolist()
+
+    for seed in np.flatnonzero(unused).tolist():
+        if not unused[seed] or near[place[seed], -1] >= 0 and not free(seed):
+            continue
+        waiting = [seed]
+        while waiting:
+            doc = waiting.pop()
+            unused[doc] = False
+            order.append(doc)
+            opened = used == 0 or used + lengths[doc] >= window
+            used = int(used + lengths[doc]) % window
+            while waiting and not unused[waiting[-1]]:
+                waiting.pop()
+            if opened or not waiting:
+                waiting = free(doc) if used else []
+    return order, used
 
 
 def pack(docs: DataFrame, tokenizers: str | None = None, window: int = WINDOW) -> DataFrame:
@@ -109,39 +301,38 @@ def pack(docs: DataFrame, tokenizers: str | None = None, window: int = WINDOW) -
     repeated rows are packed each; other columns are ignored. ``tokenizers`` is
     the folder of the vocabulary.
     """
-    folder = tokenizer_folder(tokenizers)
-
-    def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        held: list[np.ndarray] = []
-        names: list[pa.Array] = []
-        tokens = 0
-
-        def packed() -> Iterator[pa.RecordBatch]:
-            nonlocal number
-            firsts = np.concatenate([[0], np.cumsum([len(x) for x in held])])
-            ids = np.concatenate(held)
-            doc, start, length, sequence, offset = pack_shard(ids.astype(np.int64), firsts, window).T
-            doc_id = pa.concat_arrays(names).take(pa.array(doc))
-            at = firsts[doc] + start
-            raw = [ids[a:b].tobytes() for a, b in zip(at, at + length, strict=True)]
-            columns = [doc_id, start, length, pa.array(raw, pa.binary()), np.diff(firsts)[doc], sequence + number, offset]
-            number += int(sequence[-1]) + 1
-            whole = pa.RecordBatch.from_arrays(
-                [c if isinstance(c, pa.Array) else pa.array(c) for c in columns],
+    table = coded(docs, tokenizer_folder(tokenizers))
+    corpus = whole_corpus(table)
+    asked = queries(table, corpus)
+    rows, lengths = asked.column("row").to_numpy(), asked.column("tokens").to_numpy()
+    terms = flat(asked.column("query"), np.uint16)[0].reshape(-1, QUERY_TERMS)
+    unused, order, used = np.ones(len(rows), bool), [], 0
+    while left := int(unused.sum()):
+        k = min(left, NEIGHBOURS * len(rows) // left)
+        near = neighbours(table, corpus, rows, terms[unused], unused, k)
+        more, used = follow(near, unused, lengths, used, window)
+        order += more
+    begins = np.zeros(len(rows), np.int64)
+    begins[order] = np.cumsum(lengths[order]) - lengths[order]
+    by_row = np.argsort(rows)
+    places = docs.sparkSession.sparkContext.broadcast((rows[by_row], begins[by_row]))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, begin = places.value
+        for batch in blocks(batches, "ids"):
+            size = batch.column("tokens").to_numpy()
+            at = begin[np.searchsorted(known, batch.column("row").to_numpy())]
+            pieces = (at + size - 1) // window - at // window + 1
+            doc = np.repeat(np.arange(len(batch)), pieces)
+            sequence = at[doc] // window + np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            start = np.maximum(sequence * window - at[doc], 0)
+            end = np.minimum((sequence + 1) * window - at[doc], size[doc])
+            ids = batch.column("ids").to_pylist()
+            raw = [ids[d][4 * a : 4 * b] for d, a, b in zip(doc.tolist(), start.tolist(), end.tolist(), strict=True)]
+            columns = [start, end - start, pa.array(raw, pa.binary()), size[doc], sequence, (at[doc] + start) % window]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(doc)), *[c if isinstance(c, pa.Array) else pa.array(c) for c in columns]],
                 ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
             )
-            for first in range(0, len(whole), 2000):
-                yield whole.slice(first, 2000)
 
-        for block in blocks(batches):
-            held += encode(block.column("text"), folder, END)
-            names.append(block.column("doc_id"))
-            tokens += sum(len(x) for x in held[-len(block) :])
-            if tokens >= SHARD_TOKENS:
-                yield from packed()
-                held, names, tokens = [], [], 0
-        if held:
-            yield from packed()
-
-    return docs.select("doc_id", "text").mapInArrow(shard, SCHEMA)
+    return table.select("row", "doc_id", "tokens", "ids").mapInArrow(cut, SCHEMA)

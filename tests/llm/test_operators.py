@@ -252,6 +252,16 @@ def test_sequences_are_filled_with_similar_documents(corpus):
     assert sum(len(s["kinds"]) == 1 for s in together) >= len(together) - 2
 
 
+def test_similar_documents_meet_from_any_part_of_the_corpus(corpus):
+    # Pairs of documents with words of their own; the two of a pair are in different partitions.
+    docs = corpus([" ".join(words(i % 30, 150)) for i in range(60)])
+    docs = docs.repartitionByRange(2, "doc_id")
+    begins = {p["doc_id"]: p["sequence_id"] * packing.WINDOW + p["offset"] for p in packing.pack(docs).where("start = 0").collect()}
+    order = sorted(begins, key=begins.get)
+    place = {doc: i for i, doc in enumerate(order)}
+    assert sum(abs(place[i] - place[i + 30]) == 1 for i in range(30)) >= 10
+
+
 # Search and token files ---------------------------------------------------------------------------
 
 
