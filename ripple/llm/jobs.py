@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripple.llm import bitslice, jaccard, language, mixing, packing, phrases, quality, rules, suffixes
+from ripple.llm import (
+    bitslice, jaccard, language, manifest, mixing, packing, phrases, quality, ranking, rules, sharding, suffixes,
+)
 from ripple.llm.tables import read
 
 
@@ -59,3 +61,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their five-word sequences."""
     return jaccard.similar_documents(read(spark, folder, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of all documents, checked against a copy in which every second
+    document, drawn by id, has lost its line feeds."""
+    docs = read(spark, folder, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    drawn = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    recorded = manifest.record_digest(*fields, F.col("text"))
+    altered = manifest.record_digest(*fields, F.translate("text", "\n", ""))
+    return manifest.check(docs, recorded, F.when(drawn, altered).otherwise(recorded))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of every document among 16 shards, and its shard among 17."""
+    return sharding.shard_plan(read(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranking.search(read(spark, folder, "benchmark"), read(spark, folder, "documents"))
