@@ -1,28 +1,38 @@
 """Streaming jobs over readings, lines, colours and the record streams.
 
 Each job reads its table as a stream of files with a fixed schema, runs until all
-available input is processed and returns its whole result so far. ``workdir``
-holds checkpoints, state and outputs: a job that is run again with the same
-``workdir`` goes on where it stopped, reads only new files, and gives the result
-that one run over all files would have given.
-
-Jobs in which rows count once or in order run through ``Deliveries``. What they
-have emitted stays as it is. What is still open (windows that more rows may reach,
-rows that wait for earlier ones) is worked out from their state when the result is
-read, and emitted later.
+available input is processed and returns its output table. ``workdir`` holds
+checkpoints, state and outputs: a job that is run again with the same ``workdir``
+goes on where it stopped and reads only new files.
+
+Progress and state are Spark's own. Jobs in which rows count once or in order
+hold each row for ``wait_ms`` of arrival time, so that earlier ones can still come
+before it. Rows that come later than that are left out and counted
+(``runner.dropped_rows``); ``missed_deliveries`` finds them.
+
+``end`` says that the input ends with this run: all rows that wait and all windows
+that are open are emitted. Pass False for a stream that goes on, and rows and windows
+are emitted when the stream has moved past them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable, Sequence
+from typing import Any
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from ripple.functions.format import AGE_TEMPLATE, WEIGHT_TEMPLATE, sentence
-from ripple.operators import combine, transforms, windows, words
+from ripple.operators import combine, transforms, words
 from ripple.operators import user_functions as uf
 from ripple.operators.quality import branch_counts, fan_out_rows, reading_problem
 from ripple.operators.rolling import Running
-from ripple.operators.windows import window_bounds, window_column
+from ripple.operators.windows import temperature_stats, window_bounds, window_column
 from ripple.plans.records import COLOUR_COPIES
 from ripple.plans.sensors import (
     FAN_OUT,
@@ -43,38 +53,33 @@ from ripple.plans.user import (
     window_average,
 )
 from ripple.session import exists, run_folder
-from ripple.sources import stream_table
+from ripple.sources import read_table, stream_table
 from ripple.sources.tables import SCHEMAS
-from ripple.streaming import steps
-from ripple.streaming.ordered import HOLD_MS, Deliveries, Step
-from ripple.streaming.runner import run_available
+from ripple.streaming import held
+from ripple.streaming.runner import mark_end, run_available, run_with_clock, with_end
 
 LATENESS_MS = 60_000
+#: How long rows wait for earlier ones, in arrival time.
+WAIT_MS = 10 * MINUTE
 WINDOW = 5 * SECOND
 TOP_K = 10
+KEYS = {"sensor_readings": "seq", "text_lines": "line_id"}
 
 
 def _workdir(spark: SparkSession, job: str, workdir: str | None) -> str:
     return (workdir or run_folder(spark, job)).rstrip("/")
 
 
+def _run(spark: SparkSession, writer: DataStreamWriter, work: str, schema: StructType) -> DataFrame:
+    run_available(writer, f"{work}/checkpoint", f"{work}/output")
+    return spark.read.schema(schema).parquet(f"{work}/output")
+
+
 def _write_files(df: DataFrame, work: str, partition_by: str | None = None, mode: str = "append") -> DataFrame:
     writer = df.writeStream.format("parquet").outputMode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    run_available(writer, f"{work}/checkpoint", f"{work}/output")
-    return df.sparkSession.read.parquet(f"{work}/output")
-
-
-def _delivered(spark: SparkSession, folder: str, job: str, workdir: str | None, files: int | None, step: Step,
-               table: str = "sensor_readings", key: str = "seq", hold_ms: int | None = HOLD_MS,
-               split_by: str | None = None) -> tuple[Deliveries, DataFrame]:
-    """Run ``step`` over the new deliveries of ``table``; returns them and the whole result."""
-    work = _workdir(spark, job, workdir)
-    deliveries = Deliveries(f"{work}/deliveries", key, step, hold_ms, split_by)
-    source = stream_table(spark, folder, table, files)
-    run_available(source.writeStream.foreachBatch(deliveries), f"{work}/checkpoint")
-    return deliveries, deliveries.result(spark, SCHEMAS[table])
+    return _run(df.sparkSession, writer, work, df.schema)
 
 
 # Stateless streams ------------------------------------------------------------------
@@ -137,252 +142,432 @@ def stream_user_functions(spark: SparkSession, folder: str, workdir: str | None
     return _write_files(labelled, work).select("seq", "id", "task")
 
 
-# Deliveries in any order ---------------------------------------------------------------
+# Rows once and in order ---------------------------------------------------------------
+
+
+def _once(spark: SparkSession, folder: str, files: int | None, wait_ms: int) -> DataFrame:
+    """Readings as a stream, repeated deliveries dropped as long as they come within ``wait_ms`` of the first."""
+    source = stream_table(spark, folder, "sensor_readings", files)
+    timed = source.withColumn("arrived", F.timestamp_millis("arrival_ms")).withWatermark("arrived", f"{wait_ms} milliseconds")
+    return timed.dropDuplicatesWithinWatermark(["seq"]).drop("arrived")
 
 
 def stream_readings_ingest(spark: SparkSession, folder: str, workdir: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None, wait_ms: int = WAIT_MS) -> DataFrame:
     """Reading files ingested into a clean table and a quarantine with a reason
     (``outcome=clean`` and ``outcome=quarantine`` in the output), repeated
     deliveries written once; returns the clean table."""
-    def step(ready, state, progress, final):
-        checked = ready.withColumn("reason", reading_problem())
-        outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-        return checked.withColumn("outcome", outcome), ready.limit(0).select("seq"), {}
-
-    _, out = _delivered(spark, folder, "stream_readings_ingest", workdir, max_files_per_trigger, step,
-                        hold_ms=None, split_by="outcome")
+    work = _workdir(spark, "stream_readings_ingest", workdir)
+    checked = _once(spark, folder, max_files_per_trigger, wait_ms).withColumn("reason", reading_problem())
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    out = _write_files(checked.withColumn("outcome", outcome), work, partition_by="outcome")
     return out.where("outcome = 'clean'").select(*READING_COLUMNS)
 
 
 def stream_latest_min_per_sensor(spark: SparkSession, folder: str, workdir: str | None = None,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
+                                 max_files_per_trigger: int | None = None, wait_ms: int = WAIT_MS) -> DataFrame:
     """Current row count and minimum temperature per sensor. Each batch emits the
     new values of the sensors it has rows of; returns the latest ones."""
-    def step(ready, state, progress, final):
-        now = ready.groupBy("id").agg(F.count(F.lit(1)).alias("rows"), F.min("temperature").alias("min_temp"))
-        every = now if state is None else now.unionByName(state)
-        values = every.groupBy("id").agg(F.sum("rows").alias("rows"), F.min("min_temp").alias("min_temp"))
-        changed = now.select(F.struct("id").alias("_key"))
-        updated = values.withColumn("_key", F.struct("id")).join(changed, "_key", "left_semi").drop("_key")
-        return (values if final else updated), values, {}
+    work = _workdir(spark, "stream_latest_min_per_sensor", workdir)
+    schema = "id string, rows long, min_temp double"
+    _write_files(_once(spark, folder, max_files_per_trigger, wait_ms), f"{work}/once")
+    once = spark.readStream.schema(SCHEMAS["sensor_readings"]).parquet(f"{work}/once/output")
+    now = once.groupBy("id").agg(F.count(F.lit(1)).alias("rows"), F.min("temperature").alias("min_temp"))
 
-    deliveries, _ = _delivered(spark, folder, "stream_latest_min_per_sensor", workdir, max_files_per_trigger, step,
-                               hold_ms=None)
-    return deliveries.rest(spark, SCHEMAS["sensor_readings"]).select("id", "rows", "min_temp")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{work}/updates/batch_id={batch_id}")
 
+    run_available(now.writeStream.outputMode("update").foreachBatch(write), f"{work}/checkpoint")
+    updates = _batches(spark, f"{work}/updates", schema)
+    latest = updates.groupBy("id").agg(F.max_by(F.struct("rows", "min_temp"), "batch_id").alias("now"))
+    return latest.select("id", "now.*")
 
-def stream_processing_time_avg(spark: SparkSession, folder: str, workdir: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Mean temperature per sensor over 5 s windows of the wall-clock time at which
-    each micro-batch is processed. A batch emits its sums and counts; the result
-    merges those of batches that fell in the same window."""
-    def step(ready, state, progress, final):
-        t = F.col("temperature")
-        now = window_column(F.unix_millis(F.current_timestamp()), WINDOW).alias("window")
-        sums = ready.groupBy("id", now).agg(F.sum(t).alias("_sum"), F.count(t).alias("_n"))
-        return sums.select("id", *window_bounds("window"), "_sum", "_n"), ready.limit(0).select("seq"), {}
 
-    _, out = _delivered(spark, folder, "stream_processing_time_avg", workdir, max_files_per_trigger, step, hold_ms=None)
-    merged = out.groupBy("id", "window_start", "window_end").agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
-    return merged.select("id", F.try_divide("_sum", "_n").alias("avg_temp"), "window_start", "window_end")
+def _batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows written batch by batch, with ``batch_id``; none if there was no batch."""
+    schema = f"{schema}, batch_id long"
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def text_word_counts(spark: SparkSession, path: str, workdir: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Word counts of newline-delimited text files that arrive at ``path``.
+def _in_order(spark: SparkSession, folder: str, work: str, files: int | None, wait_ms: int, table: str) -> DataFrame:
+    """Deliveries of ``table`` as a stream with a watermark on arrival, and ``at``: when their turn comes."""
+    source = stream_table(spark, folder, table, files).withColumn("at", F.col("arrival_ms"))
+    return with_end(source, f"{work}/end", "arrival_ms", wait_ms)
 
-    Counts are emitted per word and 5 s window of processing time, in
-    ``counts/batch_id=<n>``; returns the totals per word.
-    """
-    work = _workdir(spark, "text_word_counts", workdir)
-    reader = spark.readStream.format("text").schema("line string").option("lineSep", "\n")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        now = window_column(F.unix_millis(F.current_timestamp()), WINDOW).alias("window")
-        counts = words.tokenize(batch, keep=[], token="word").groupBy(now, "word").agg(F.count(F.lit(1)).alias("count"))
-        counts.select(*window_bounds("window"), "word", "count").write.mode("overwrite").parquet(
-            f"{work}/counts/batch_id={batch_id}"
-        )
+def _write_in_turn(df: DataFrame, work: str, files: int | None, end: bool) -> DataFrame:
+    """Write what ``df`` emits; if the stream ends, also what is still waiting."""
+    if end and files:
+        # The end must not be read before the last file.
+        _write_files(df, work)
+    if end:
+        mark_end(df.sparkSession, f"{work}/end")
+    return _write_files(df, work)
 
-    run_available(reader.load(path).writeStream.foreachBatch(write), f"{work}/checkpoint")
-    schema = "window_start long, window_end long, word string, count long"
-    counts = f"{work}/counts"
-    found = spark.read.schema(schema).parquet(counts) if exists(spark, counts) else spark.createDataFrame([], schema)
-    return found.groupBy("word").agg(F.sum("count").alias("count"))
+
+def missed_deliveries(spark: SparkSession, folder: str, output: DataFrame, table: str = "sensor_readings") -> DataFrame:
+    """Deliveries in ``folder`` that are not in the ``output`` of a stream, because they came too late for their turn.
+
+    ``late_window_corrections`` gives the averages of their windows with them.
+    """
+    return read_table(spark, folder, table).join(output.select(KEYS[table]), KEYS[table], "left_anti")
 
 
 # Running values ---------------------------------------------------------------------------
 
 
-def stream_rolling_min(spark: SparkSession, folder: str, workdir: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+def _running(spark: SparkSession, folder: str, job: str, workdir: str | None, files: int | None, wait_ms: int, end: bool,
+             measures: Sequence[Running]) -> DataFrame:
+    work = _workdir(spark, job, workdir)
+    rows = _in_order(spark, folder, work, files, wait_ms, "sensor_readings").drop("arrival_ms")
+    take, columns = held.running("id", ["seq"], measures)
+    return _write_in_turn(held.with_state(rows, ["id"], take, "at", f"seq long, id string, {columns}"), work, files, end)
+
+
+def stream_rolling_min(spark: SparkSession, folder: str, workdir: str | None = None, max_files_per_trigger: int | None = None,
+                       wait_ms: int = WAIT_MS, end: bool = True) -> DataFrame:
     """Per reading: the sensor's running minimum temperature, with the time of its first reading."""
-    step = steps.running(["id"], ["seq"], [Running("_min", "min", "temperature"), Running("_first_ts", "first", "ts_ms")])
-    _, out = _delivered(spark, folder, "stream_rolling_min", workdir, max_files_per_trigger, step)
-    return out.select("seq", "id", F.col("_first_ts").alias("ts_ms"), F.col("_min").alias("temperature"))
+    measures = [Running("first_ts", "first", "ts_ms"), Running("low", "min", "temperature")]
+    out = _running(spark, folder, "stream_rolling_min", workdir, max_files_per_trigger, wait_ms, end, measures)
+    return out.select("seq", "id", F.col("first_ts").alias("ts_ms"), F.col("low").alias("temperature"))
 
 
 def stream_sensor_running_stats(spark: SparkSession, folder: str, workdir: str | None = None,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int | None = None, wait_ms: int = WAIT_MS, end: bool = True) -> DataFrame:
     """Per reading: the sensor's running count, sum, minimum and maximum of temperature."""
     t = "temperature"
-    step = steps.running(["id"], ["seq"], [
-        Running("readings", "count", t), Running("running_sum", "sum", t),
-        Running("running_min", "min", t), Running("running_max", "max", t),
-    ])
-    _, out = _delivered(spark, folder, "stream_sensor_running_stats", workdir, max_files_per_trigger, step)
-    return out.select("seq", "id", "readings", "running_sum", "running_min", "running_max")
+    measures = [Running("readings", "count", t), Running("running_sum", "sum", t), Running("running_min", "min", t),
+                Running("running_max", "max", t)]
+    return _running(spark, folder, "stream_sensor_running_stats", workdir, max_files_per_trigger, wait_ms, end, measures)
 
 
 def stream_running_word_count(spark: SparkSession, folder: str, workdir: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None, wait_ms: int = WAIT_MS, end: bool = True) -> DataFrame:
     """Per token of a line stream: the word's running count."""
-    step = steps.running(["word"], ["line_id", "pos"], [Running("count", "count")],
-                         lambda lines: words.tokenize(lines, keep=["line_id"], token="word"))
-    _, out = _delivered(spark, folder, "stream_running_word_count", workdir, max_files_per_trigger, step,
-                        "text_lines", "line_id")
-    return out.select("line_id", "pos", "word", "count")
+    work = _workdir(spark, "stream_running_word_count", workdir)
+    lines = _in_order(spark, folder, work, max_files_per_trigger, wait_ms, "text_lines")
+    tokens = words.tokenize(lines, keep=["line_id", "at", "event_time"], token="word")
+    take, columns = held.running("word", ["line_id", "pos"], [Running("count", "count")])
+    counted = held.with_state(tokens, ["word"], take, "at", f"line_id long, pos int, word string, {columns}")
+    return _write_in_turn(counted, work, max_files_per_trigger, end)
 
 
 def stream_udf_rolling_reduce(spark: SparkSession, folder: str, workdir: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None, wait_ms: int = WAIT_MS, end: bool = True) -> DataFrame:
     """A user's running fold per sensor, seeded by its first reading (the example
     keeps the minimum and zeroes the time)."""
-    step = steps.fold("id", "seq", keep_minimum, ["seq", "id", "ts_ms", "temperature"], associative=True)
-    _, out = _delivered(spark, folder, "stream_udf_rolling_reduce", workdir, max_files_per_trigger, step)
-    return out.select(F.col("_order").alias("seq"), "id", "ts_ms", "temperature")
+    work = _workdir(spark, "stream_udf_rolling_reduce", workdir)
+    rows = _in_order(spark, folder, work, max_files_per_trigger, wait_ms, "sensor_readings").drop("arrival_ms")
+    take = held.folded("seq", ["id", "ts_ms", "temperature"], keep_minimum)
+    schema = f"_order long, id string, ts_ms long, temperature double, temperature{held.KNOWN} boolean"
+    out = _write_in_turn(held.with_state(rows, ["id"], take, "at", schema), work, max_files_per_trigger, end)
+    return out.withColumnRenamed("_order", "seq")
 
 
 # Event-time windows -------------------------------------------------------------------------
 
 
+def _judged(spark: SparkSession, folder: str, work: str, files: int | None, wait_ms: int, end: bool, table: str) -> DataFrame:
+    """Write each delivery once with ``behind_ms``: how far its time is below the highest before it."""
+    source = stream_table(spark, folder, table, files)
+    marked = with_end(held.with_marks(source, "arrival_ms", "ts_ms"), f"{work}/end", "arrival_ms", wait_ms)
+    schema = source.schema.add("behind_ms", "long")
+    flags = [f"{c}{held.KNOWN} boolean" for c in held.doubles(source.schema)]
+    columns = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in schema), *flags])
+    take = held.judged(KEYS[table], "arrival_ms", "ts_ms")
+    judged = held.with_state(marked, ["slice"], take, "at", columns)
+    return _write_in_turn(judged, work, files, end)
+
+
+def _on_time(spark: SparkSession, folder: str, work: str, files: int | None, delay_ms: int, wait_ms: int, end: bool,
+             table: str = "sensor_readings") -> DataFrame:
+    """Deliveries that are on time, as a stream whose watermark is ``delay_ms`` behind their event times.
+
+    The others stay in ``<work>/judged/output``, where ``late_rows`` counts them.
+    """
+    schema = _judged(spark, folder, f"{work}/judged", files, wait_ms, end, table).schema
+    judged = spark.readStream.schema(schema).parquet(f"{work}/judged/output").where(F.col("behind_ms") <= delay_ms)
+    # A row exactly delay_ms behind is on time, and Spark drops rows at the watermark.
+    timed = with_end(judged, f"{work}/end", "ts_ms", delay_ms + 1)
+    if end:
+        mark_end(spark, f"{work}/end")
+    return timed
+
+
+def late_rows(spark: SparkSession, workdir: str, delay_ms: int = LATENESS_MS) -> int:
+    """Number of deliveries that a window job with this ``workdir`` left out as late."""
+    return spark.read.parquet(f"{workdir}/judged/output").where(F.col("behind_ms") > delay_ms).count()
+
+
+def _windows(spark: SparkSession, folder: str, job: str, workdir: str | None, files: int | None, delay_ms: int, wait_ms: int,
+             end: bool, size_ms: int, stats: dict[str, Column], slide_ms: int | None = None) -> DataFrame:
+    """Aggregates per sensor and window, each window appended once when the watermark has passed it."""
+    work = _workdir(spark, job, workdir)
+    rows = _on_time(spark, folder, work, files, delay_ms, wait_ms, end)
+    window = F.window("event_time", f"{size_ms} milliseconds", f"{slide_ms or size_ms} milliseconds")
+    found = rows.groupBy("id", window.alias("window")).agg(*[c.alias(n) for n, c in stats.items()])
+    return _write_files(found.select("id", *window_bounds("window"), *stats), work)
+
+
+def _stats(*names: str) -> dict[str, Column]:
+    return {n: c for n, c in temperature_stats().items() if n in names}
+
+
 def stream_window_avg_append(spark: SparkSession, folder: str, workdir: str | None = None,
-                             max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS) -> DataFrame:
+                             max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS, wait_ms: int = WAIT_MS,
+                             end: bool = True) -> DataFrame:
     """Mean temperature per sensor and 5 s window; late readings dropped and counted."""
-    step = steps.closing("seq", delay_ms, lambda rows: windows.window_stats(rows, WINDOW, stats=["avg_temp"]), steps.in_windows(WINDOW))
-    _, out = _delivered(spark, folder, "stream_window_avg_append", workdir, max_files_per_trigger, step)
+    out = _windows(spark, folder, "stream_window_avg_append", workdir, max_files_per_trigger, delay_ms, wait_ms, end,
+                   WINDOW, _stats("avg_temp"))
     return out.select("id", "avg_temp", "window_start", "window_end")
 
 
-def stream_window_min_max(spark: SparkSession, folder: str, workdir: str | None = None,
-                          max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS) -> DataFrame:
+def stream_window_min_max(spark: SparkSession, folder: str, workdir: str | None = None, max_files_per_trigger: int | None = None,
+                          delay_ms: int = LATENESS_MS, wait_ms: int = WAIT_MS, end: bool = True) -> DataFrame:
     """Lowest and highest temperature per sensor and 5 s window."""
-    step = steps.closing("seq", delay_ms, lambda rows: windows.window_stats(rows, WINDOW, stats=["min_temp", "max_temp"]), steps.in_windows(WINDOW))
-    _, out = _delivered(spark, folder, "stream_window_min_max", workdir, max_files_per_trigger, step)
+    out = _windows(spark, folder, "stream_window_min_max", workdir, max_files_per_trigger, delay_ms, wait_ms, end,
+                   WINDOW, _stats("min_temp", "max_temp"))
     return out.select("id", "min_temp", "max_temp", "window_start", "window_end")
 
 
 def stream_sensor_hourly_stats(spark: SparkSession, folder: str, workdir: str | None = None,
-                               max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS) -> DataFrame:
+                               max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS, wait_ms: int = WAIT_MS,
+                               end: bool = True) -> DataFrame:
     """Rows, readings, mean, lowest and highest temperature per sensor and hour."""
-    step = steps.closing("seq", delay_ms, lambda rows: windows.window_stats(rows, HOUR), steps.in_windows(HOUR))
-    _, out = _delivered(spark, folder, "stream_sensor_hourly_stats", workdir, max_files_per_trigger, step)
+    out = _windows(spark, folder, "stream_sensor_hourly_stats", workdir, max_files_per_trigger, delay_ms, wait_ms, end,
+                   HOUR, _stats(*STAT_COLUMNS))
     return out.select("id", "window_start", "window_end", *STAT_COLUMNS)
 
 
 def stream_sliding_min_temperature(spark: SparkSession, folder: str, workdir: str | None = None,
-                                   max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS) -> DataFrame:
+                                   max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS,
+                                   wait_ms: int = WAIT_MS, end: bool = True) -> DataFrame:
     """Minimum temperature per sensor over 10 s windows sliding every 5 s; the time
     is the reading's own in a one-reading window, else 0."""
-    step = steps.closing("seq", delay_ms, lambda rows: windows.window_reduce_min(rows, 2 * WINDOW, WINDOW), steps.in_windows(2 * WINDOW, WINDOW))
-    _, out = _delivered(spark, folder, "stream_sliding_min_temperature", workdir, max_files_per_trigger, step)
+    own = F.when(F.count(F.lit(1)) == 1, F.min("ts_ms")).otherwise(F.lit(0))
+    out = _windows(spark, folder, "stream_sliding_min_temperature", workdir, max_files_per_trigger, delay_ms, wait_ms, end,
+                   2 * WINDOW, {"ts_ms": own, "temperature": F.min("temperature")}, WINDOW)
     return out.select("id", "ts_ms", "temperature")
 
 
-def _stream_sessions(spark: SparkSession, folder: str, workdir: str | None = None,
-                     max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS, job: str = "stream_sessions") -> DataFrame:
-    """Per-sensor sessions (5 min gap) with statistics, each emitted once no reading can extend it."""
-    # A reading exactly one gap after the last one still belongs to the session.
-    step = steps.closing(
-        "seq", delay_ms,
-        lambda parts: windows.joined_sessions(parts, SESSION_GAP).withColumn("_until", F.col("window_end") + 1),
-        steps.in_sessions(SESSION_GAP), lambda rows: windows.session_parts(rows, SESSION_GAP), "_until",
-    )
-    return _delivered(spark, folder, job, workdir, max_files_per_trigger, step)[1]
+def _sessions(spark: SparkSession, folder: str, job: str, workdir: str | None, files: int | None, delay_ms: int, wait_ms: int,
+              end: bool) -> DataFrame:
+    """Per-sensor sessions with statistics, each appended once no reading on time can extend it."""
+    work = _workdir(spark, job, workdir)
+    rows = _on_time(spark, folder, work, files, delay_ms, wait_ms, end)
+    # Readings exactly one gap apart share a session; Spark's sessions end just before their gap does.
+    session = F.session_window("event_time", f"{SESSION_GAP + 1} milliseconds")
+    stats = _stats(*STAT_COLUMNS)
+    found = rows.groupBy("id", session.alias("session")).agg(*[c.alias(n) for n, c in stats.items()])
+    start, until = F.unix_millis("session.start"), F.unix_millis("session.end") - 1
+    return _write_files(found.select("id", start.alias("window_start"), until.alias("window_end"), *stats), work)
 
 
-def stream_session_windows(spark: SparkSession, folder: str, workdir: str | None = None,
-                           max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS) -> DataFrame:
+def stream_session_windows(spark: SparkSession, folder: str, workdir: str | None = None, max_files_per_trigger: int | None = None,
+                           delay_ms: int = LATENESS_MS, wait_ms: int = WAIT_MS, end: bool = True) -> DataFrame:
     """Per-sensor sessions (5 min gap) with row count and minimum temperature."""
-    out = _stream_sessions(spark, folder, workdir, max_files_per_trigger, delay_ms, "stream_session_windows")
+    out = _sessions(spark, folder, "stream_session_windows", workdir, max_files_per_trigger, delay_ms, wait_ms, end)
     return out.select("id", "window_start", "window_end", F.col("rows").alias("count"), "min_temp")
 
 
-def stream_session_summary(spark: SparkSession, folder: str, workdir: str | None = None,
-                           max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS) -> DataFrame:
+def stream_session_summary(spark: SparkSession, folder: str, workdir: str | None = None, max_files_per_trigger: int | None = None,
+                           delay_ms: int = LATENESS_MS, wait_ms: int = WAIT_MS, end: bool = True) -> DataFrame:
     """Per-sensor sessions (5 min gap) with rows, readings, mean, lowest and highest temperature."""
-    out = _stream_sessions(spark, folder, workdir, max_files_per_trigger, delay_ms, "stream_session_summary")
+    out = _sessions(spark, folder, "stream_session_summary", workdir, max_files_per_trigger, delay_ms, wait_ms, end)
     return out.select("id", "window_start", "window_end", *STAT_COLUMNS)
 
 
 def stream_sensor_gap_alerts(spark: SparkSession, folder: str, workdir: str | None = None,
-                             max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS, gap_ms: int = MINUTE) -> DataFrame:
+                             max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS, wait_ms: int = WAIT_MS,
+                             end: bool = True, gap_ms: int = MINUTE) -> DataFrame:
     """Per sensor, every silence longer than a minute between consecutive readings on
     time, emitted once no earlier reading can still fill it."""
-    step = steps.closing("seq", delay_ms, lambda rows: windows.silent_gaps(rows, gap_ms), steps.after_last,
-                         lambda rows: rows.select("id", "ts_ms"), "gap_end")
-    _, out = _delivered(spark, folder, "stream_sensor_gap_alerts", workdir, max_files_per_trigger, step)
-    return out.select("id", "gap_start", "gap_end", "gap_ms")
+    def take(key: tuple, rows: pd.DataFrame, last: Any, watermark: int) -> tuple[pd.DataFrame, Any]:
+        times = pd.Series([*([] if last is None else [last]), *sorted(set(rows["ts_ms"].tolist()))])
+        gaps = pd.DataFrame({"id": key[0], "gap_start": times.shift(1, fill_value=times[0]), "gap_end": times})
+        gaps["gap_ms"] = gaps["gap_end"] - gaps["gap_start"]
+        return gaps[gaps["gap_ms"] > gap_ms], int(times.iloc[-1])
+
+    work = _workdir(spark, "stream_sensor_gap_alerts", workdir)
+    rows = _on_time(spark, folder, work, max_files_per_trigger, delay_ms, wait_ms, end).select("id", "ts_ms", "event_time")
+    found = held.with_state(rows, ["id"], take, "ts_ms", "id string, gap_start long, gap_end long, gap_ms long")
+    return _write_files(found, work)
+
 
+# User functions over windows -----------------------------------------------------------------
 
-def stream_udaf_window_avg(spark: SparkSession, folder: str, workdir: str | None = None,
-                           max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS) -> DataFrame:
+#: Windows are dealt to so many groups, each of which has its open rows as one state.
+SLICES = 32
+
+
+WindowFunction = Callable[[Any, int, int, pa.Table], Iterable[dict]]
+READING = pa.schema([("seq", pa.int64()), ("ts_ms", pa.int64()), ("temperature", pa.float64())])
+
+
+def _each_window(fn: WindowFunction, schema: str) -> tuple[held.Take, str]:
+    """Call ``fn`` with the key, bounds and rows of every sensor's window among the rows of a group."""
+    values = held.doubles(StructType.fromDDL(schema))
+
+    def take(key: tuple, rows: pd.DataFrame, own: Any, now: int) -> tuple[pd.DataFrame, Any]:
+        found = []
+        for (sensor, end), window in rows.groupby(["id", "window_end"], dropna=False):
+            table = pa.Table.from_pylist(held.records(window[[*READING.names, "temperature" + held.KNOWN]]), READING)
+            found += fn(None if pd.isna(sensor) else sensor, int(end) - WINDOW, int(end), table)
+        out = pd.DataFrame(found)
+        for c in values:
+            out[c + held.KNOWN] = [row[c] is not None for row in found]
+        return out, None
+
+    return take, schema + "".join(f", {c}{held.KNOWN} boolean" for c in values)
+
+
+def _user_windows(spark: SparkSession, folder: str, job: str, workdir: str | None, files: int | None, delay_ms: int, wait_ms: int,
+                  end: bool, fn: WindowFunction, schema: str) -> DataFrame:
+    """Call ``fn`` once for every sensor's window, when the watermark has passed it."""
+    work = _workdir(spark, job, workdir)
+    rows = _on_time(spark, folder, work, files, delay_ms, wait_ms, end)
+    until = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(WINDOW)) + WINDOW
+    slices = F.pmod(F.xxhash64("id", until), F.lit(SLICES)).alias("slice")
+    placed = rows.select(*READING.names, "id", "event_time", until.alias("window_end"), slices)
+    take, columns = _each_window(fn, schema)
+    return _write_files(held.with_state(placed, ["slice"], take, "window_end", columns), work)
+
+
+def _accumulated(accumulator: uf.Accumulator) -> Callable[[Any, int, int, pa.Table], Iterable[dict]]:
+    def run(key: Any, start: int, end: int, rows: pa.Table) -> list[dict]:
+        state = accumulator.add(accumulator.create(), rows)
+        return [{"id": key, **accumulator.result(state), "window_start": start, "window_end": end}]
+
+    return run
+
+
+def stream_udaf_window_avg(spark: SparkSession, folder: str, workdir: str | None = None, max_files_per_trigger: int | None = None,
+                           delay_ms: int = LATENESS_MS, wait_ms: int = WAIT_MS, end: bool = True) -> DataFrame:
     """Mean temperature per sensor and 5 s window from a user (count, sum) accumulator."""
-    step = steps.closing("seq", delay_ms, lambda rows: uf.aggregate_windows(
-        rows, "id", "ts_ms", WINDOW, MeanAccumulator(), "avg_temp double"), steps.in_windows(WINDOW))
-    _, out = _delivered(spark, folder, "stream_udaf_window_avg", workdir, max_files_per_trigger, step)
-    return out.select("id", "avg_temp", "window_start", "window_end")
+    return _user_windows(spark, folder, "stream_udaf_window_avg", workdir, max_files_per_trigger, delay_ms, wait_ms, end,
+                         _accumulated(MeanAccumulator()), "id string, avg_temp double, window_start long, window_end long")
 
 
 def stream_udaf_window_min_max(spark: SparkSession, folder: str, workdir: str | None = None,
-                               max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS) -> DataFrame:
+                               max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS, wait_ms: int = WAIT_MS,
+                               end: bool = True) -> DataFrame:
     """Lowest and true highest temperature per sensor and 5 s window from a user accumulator."""
-    step = steps.closing("seq", delay_ms, lambda rows: uf.aggregate_windows(
-        rows, "id", "ts_ms", WINDOW, MinMaxAccumulator(), "min_temp double, max_temp double"), steps.in_windows(WINDOW))
-    _, out = _delivered(spark, folder, "stream_udaf_window_min_max", workdir, max_files_per_trigger, step)
-    return out.select("id", "min_temp", "max_temp", "window_start", "window_end")
+    return _user_windows(spark, folder, "stream_udaf_window_min_max", workdir, max_files_per_trigger, delay_ms, wait_ms, end,
+                         _accumulated(MinMaxAccumulator()),
+                         "id string, min_temp double, max_temp double, window_start long, window_end long")
 
 
-def stream_process_window(spark: SparkSession, folder: str, workdir: str | None = None,
-                          max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS) -> DataFrame:
+def stream_process_window(spark: SparkSession, folder: str, workdir: str | None = None, max_files_per_trigger: int | None = None,
+                          delay_ms: int = LATENESS_MS, wait_ms: int = WAIT_MS, end: bool = True) -> DataFrame:
     """A user function over all readings of each 5 s window (the example: their mean)."""
-    step = steps.closing("seq", delay_ms, lambda rows: uf.process_windows(
-        rows, "id", "ts_ms", WINDOW, window_average,
-        "id string, avg_temp double, window_start long, window_end long"), steps.in_windows(WINDOW))
-    _, out = _delivered(spark, folder, "stream_process_window", workdir, max_files_per_trigger, step)
-    return out.select("id", "avg_temp", "window_start", "window_end")
+    return _user_windows(spark, folder, "stream_process_window", workdir, max_files_per_trigger, delay_ms, wait_ms, end,
+                         window_average, "id string, avg_temp double, window_start long, window_end long")
 
 
 def stream_late_readings_by_sensor(spark: SparkSession, folder: str, workdir: str | None = None,
-                                   max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS) -> DataFrame:
+                                   max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS, wait_ms: int = WAIT_MS,
+                                   end: bool = True) -> DataFrame:
     """Per sensor: the readings that came too late for their windows, and how far
     behind the furthest was. Only sensors with such a reading appear."""
-    step = steps.late_rows("id", "seq", delay_ms)
-    _, out = _delivered(spark, folder, "stream_late_readings_by_sensor", workdir, max_files_per_trigger, step)
-    return out.groupBy("id").agg(F.count(F.lit(1)).alias("late_rows"), F.max("behind_ms").alias("max_behind_ms"))
+    work = _workdir(spark, "stream_late_readings_by_sensor", workdir)
+    late = _judged(spark, folder, work, max_files_per_trigger, wait_ms, end, "sensor_readings").where(F.col("behind_ms") > delay_ms)
+    return late.groupBy("id").agg(F.count(F.lit(1)).alias("late_rows"), F.max("behind_ms").alias("max_behind_ms"))
 
 
-def _window_words(lines: DataFrame, drop_empty: bool = False) -> DataFrame:
-    tokens = words.tokenize(lines, keep=["ts_ms"], token="word", drop_empty=drop_empty)
-    return windows.windowed_aggregate(tokens, ["word"], "ts_ms", WINDOW, {"count": F.count(F.lit(1))})
+def _window_words(spark: SparkSession, folder: str, work: str, files: int | None, delay_ms: int, wait_ms: int, end: bool,
+                  drop_empty: bool = False) -> DataFrame:
+    lines = _on_time(spark, folder, work, files, delay_ms, wait_ms, end, "text_lines")
+    tokens = words.tokenize(lines, keep=["event_time"], token="word", drop_empty=drop_empty)
+    counts = tokens.groupBy(F.window("event_time", f"{WINDOW} milliseconds").alias("window"), "word")
+    return counts.agg(F.count(F.lit(1)).alias("count")).select(*window_bounds("window"), "word", "count")
 
 
 def stream_windowed_word_count(spark: SparkSession, folder: str, workdir: str | None = None,
-                               max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS) -> DataFrame:
+                               max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS, wait_ms: int = WAIT_MS,
+                               end: bool = True) -> DataFrame:
     """Word counts per 5 s window of send time over a line stream; late lines dropped and counted."""
-    step = steps.closing("line_id", delay_ms, _window_words, steps.in_windows(WINDOW))
-    _, out = _delivered(spark, folder, "stream_windowed_word_count", workdir, max_files_per_trigger, step, "text_lines", "line_id")
-    return out.select("word", "count")
+    work = _workdir(spark, "stream_windowed_word_count", workdir)
+    return _write_files(_window_words(spark, folder, work, max_files_per_trigger, delay_ms, wait_ms, end), work).select("word", "count")
 
 
 def stream_top_words_per_window(spark: SparkSession, folder: str, workdir: str | None = None,
-                                max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS, k: int = TOP_K) -> DataFrame:
+                                max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS, wait_ms: int = WAIT_MS,
+                                end: bool = True, k: int = TOP_K) -> DataFrame:
     """The ``k`` most frequent non-empty words per 5 s window of send time over a line
-    stream, ranked with ties broken by word."""
-    step = steps.closing("line_id", delay_ms, lambda lines: words.top_words(
-        _window_words(lines, drop_empty=True), ["window_start", "window_end"], k), steps.in_windows(WINDOW))
-    _, out = _delivered(spark, folder, "stream_top_words_per_window", workdir, max_files_per_trigger, step, "text_lines", "line_id")
+    stream, ranked with ties broken by word. All words of a window come in the batch that closes it."""
+    work = _workdir(spark, "stream_top_words_per_window", workdir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        top = words.top_words(batch, ["window_start", "window_end"], k)
+        top.write.mode("overwrite").parquet(f"{work}/output/batch_id={batch_id}")
+
+    counts = _window_words(spark, folder, work, max_files_per_trigger, delay_ms, wait_ms, end, drop_empty=True)
+    run_available(counts.writeStream.foreachBatch(write), f"{work}/checkpoint")
+    out = _batches(spark, f"{work}/output", "window_start long, window_end long, word string, count long, rank int")
     return out.select("window_start", "window_end", "rank", "word", "count")
+
+
+# Windows of the clock -------------------------------------------------------------------------
+
+
+def _clock_windows(spark: SparkSession, folder: str, job: str, workdir: str | None, files: int | None, wait_ms: int,
+                   fn: WindowFunction, schema: str) -> DataFrame:
+    """Call ``fn`` once for every sensor's window of processing time, when the clock has passed it."""
+    work = _workdir(spark, job, workdir)
+    _write_files(_once(spark, folder, files, wait_ms), f"{work}/once")
+    rows = spark.readStream.schema(SCHEMAS["sensor_readings"]).parquet(f"{work}/once/output")
+    take, columns = _each_window(fn, schema)
+    found = held.with_clock(rows.select("id", *READING.names), ["id"], take, WINDOW, columns)
+    run_with_clock(found.writeStream.format("parquet"), f"{work}/checkpoint", f"{work}/output", WINDOW)
+    return spark.read.schema(found.schema).parquet(f"{work}/output")
+
+
+def stream_processing_time_avg(spark: SparkSession, folder: str, workdir: str | None = None,
+                               max_files_per_trigger: int | None = None, wait_ms: int = WAIT_MS) -> DataFrame:
+    """Mean temperature per sensor over 5 s windows of the time at which readings are processed."""
+    return _clock_windows(spark, folder, "stream_processing_time_avg", workdir, max_files_per_trigger, wait_ms, window_average,
+                          "id string, avg_temp double, window_start long, window_end long")
+
+
+def count_and_range(key: Any, start: int, end: int, rows: pa.Table) -> list[dict]:
+    """Example whole-window function: number of readings, lowest and highest temperature."""
+    accumulator = MinMaxAccumulator()
+    found = accumulator.result(accumulator.add(accumulator.create(), rows))
+    return [{"id": key, "rows": len(rows), **found, "window_start": start, "window_end": end}]
+
+
+def stream_processing_time_functions(spark: SparkSession, folder: str, workdir: str | None = None,
+                                     max_files_per_trigger: int | None = None, wait_ms: int = WAIT_MS) -> DataFrame:
+    """A user function over the readings of each sensor's 5 s window of processing time (the
+    example: their number and range); returns the totals of all windows per sensor."""
+    out = _clock_windows(spark, folder, "stream_processing_time_functions", workdir, max_files_per_trigger, wait_ms, count_and_range,
+                         "id string, rows long, min_temp double, max_temp double, window_start long, window_end long")
+    return out.groupBy("id").agg(F.sum("rows").alias("rows"), F.min("min_temp").alias("min_temp"), F.max("max_temp").alias("max_temp"))
+
+
+def text_word_counts(spark: SparkSession, path: str, workdir: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Word counts of newline-delimited text files that arrive at ``path``.
+
+    Counts are emitted per word and 5 s window of processing time, in
+    ``counts/batch_id=<n>``; returns the totals per word.
+    """
+    work = _workdir(spark, "text_word_counts", workdir)
+    reader = spark.readStream.format("text").schema("line string").option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        now = window_column(F.unix_millis(F.current_timestamp()), WINDOW).alias("window")
+        counts = words.tokenize(batch, keep=[], token="word").groupBy(now, "word").agg(F.count(F.lit(1)).alias("count"))
+        counts.select(*window_bounds("window"), "word", "count").write.mode("overwrite").parquet(
+            f"{work}/counts/batch_id={batch_id}"
+        )
+
+    run_available(reader.load(path).writeStream.foreachBatch(write), f"{work}/checkpoint")
+    schema = "window_start long, window_end long, word string, count long"
+    counts = f"{work}/counts"
+    found = spark.read.schema(schema).parquet(counts) if exists(spark, counts) else spark.createDataFrame([], schema)
+    return found.groupBy("word").agg(F.sum("count").alias("count"))
+
+

@@ -51,3 +51,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on any file system that Spark reads."""
     system, found = _hadoop_path(spark, path)
     return system.exists(found) and system.getFileStatus(found).isDirectory()
+
+
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Write a text file of one line, on any file system that Spark reads."""
+    system, found = _hadoop_path(spark, path)
+    out = system.create(found, True)
+    try:
+        out.write((line + "\n").encode())
+    finally:
+        out.close()

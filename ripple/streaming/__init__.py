@@ -1,2 +1,2 @@
-"""Structured Streaming building blocks: running queries to completion,
-a lateness gate in arrival order, and keyed running state."""
+"""Structured Streaming building blocks: running queries to completion, the end
+of a stream, and rows and values held in keyed state."""

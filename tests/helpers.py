@@ -1,6 +1,7 @@
 """Small tables built by the tests, written in the input-folder layout."""
 
 import os
+from itertools import accumulate
 
 from ripple.sources.tables import SCHEMAS
 
@@ -36,7 +37,9 @@ FIXTURE_READINGS = [
 
 
 def readings_rows(rows=FIXTURE_READINGS):
-    return [(seq, i, ts, t, ts) for seq, i, ts, t in rows]
+    """Full rows; each arrives when the latest event so far has happened."""
+    arrival = accumulate((r[2] for r in rows), max)
+    return [(seq, i, ts, t, at) for (seq, i, ts, t), at in zip(rows, arrival)]
 
 
 def write_part(spark, folder, name, rows, number):

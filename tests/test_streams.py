@@ -1,16 +1,15 @@
 """Streams give the result of one run over everything, however the input arrives:
 files in any order, one per micro-batch, with a stop and a restart in between."""
 
+import inspect
 import os
 import random
+from collections import Counter
 
 import pytest
 
-from ripple.operators.rolling import Running
 from ripple.plans import sensors, streams, text
 from ripple.sources.tables import SCHEMAS
-from ripple.streaming import steps
-from ripple.streaming.ordered import Deliveries
 from tests.compare import multiset_diff
 from tests.conftest import rows_of
 from tests.helpers import readings_rows, write_part, write_table
@@ -25,6 +24,14 @@ LINE_JOBS = ["stream_running_word_count", "stream_windowed_word_count", "stream_
 OTHER_JOBS = {"stream_colour_replicate": ["colors"], "stream_co_flatmap_weight_age": ["name_weights", "name_ages"]}
 
 
+MONTH = 30 * 86_400_000
+
+
+def options(run, **wanted):
+    """Those of ``wanted`` that the job has."""
+    return {k: v for k, v in wanted.items() if k in inspect.signature(run).parameters}
+
+
 def same(a, b):
     diff = multiset_diff(rows_of(a), rows_of(b))
     assert diff is None, diff
@@ -42,22 +49,24 @@ def parts(spark, data_root):
 
 
 def arrives_in_parts(spark, scratch, data_root, parts, job, tables):
-    """Run ``job`` after two files and again after the third; compare with one run over the table."""
+    """Run ``job`` after two files and again after the third; compare with one run over the table.
+
+    The rows of all days are mixed, so rows have to wait for earlier ones for as long.
+    """
     run = getattr(streams, job)
     folder, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
     for table in tables:
         for n in (0, 1):
             write_part(spark, folder, table, parts[table][n], n)
-    run(spark, folder, workdir=work, max_files_per_trigger=1).count()
+    run(spark, folder, workdir=work, max_files_per_trigger=1, **options(run, wait_ms=MONTH, end=False)).count()
     for table in tables:
         write_part(spark, folder, table, parts[table][2], 2)
-    split = run(spark, folder, workdir=work, max_files_per_trigger=1)
+    split = run(spark, folder, workdir=work, max_files_per_trigger=1, **options(run, wait_ms=MONTH))
     same(split, run(spark, os.path.join(data_root, "sf0.001")))
 
 
 @pytest.mark.parametrize("job", READING_JOBS)
 def test_readings_may_arrive_in_any_order(spark, data_root, parts, scratch, job):
-    # The rows of all days are mixed, so many come after later ones have gone out.
     arrives_in_parts(spark, scratch, data_root, parts, job, ["sensor_readings"])
 
 
@@ -71,19 +80,20 @@ def test_other_inputs_may_arrive_in_parts(spark, data_root, parts, scratch, job)
     arrives_in_parts(spark, scratch, data_root, parts, job, OTHER_JOBS[job])
 
 
-def test_parts_in_order_are_emitted_while_the_stream_runs(spark, data_root, scratch):
-    whole = os.path.join(data_root, "sf0.001")
+@pytest.mark.parametrize("job", ["stream_window_avg_append", "stream_session_windows", "stream_rolling_min", "stream_sensor_gap_alerts"])
+def test_parts_in_order_are_emitted_once_while_the_stream_runs(spark, data_root, scratch, job):
+    whole, run = os.path.join(data_root, "sf0.001"), getattr(streams, job)
     rows = sorted(spark.read.parquet(os.path.join(whole, "sensor_readings.parquet")).collect(), key=lambda r: r["seq"])
-    folder = os.path.join(scratch, "in")
-    third = len(rows) // 3 + 1
-    for job in ("stream_window_avg_append", "stream_session_windows", "stream_rolling_min", "stream_sensor_gap_alerts"):
-        work = os.path.join(scratch, job)
-        for n in range(3):
-            write_part(spark, os.path.join(folder, job), "sensor_readings", rows[n * third : (n + 1) * third], n)
-            got = getattr(streams, job)(spark, os.path.join(folder, job), workdir=work)
-        emitted = spark.read.parquet(os.path.join(work, "deliveries", "output"))
-        assert emitted.where("batch_id < 2").count() > 0
-        same(got, getattr(streams, job)(spark, whole))
+    folder, work, third = os.path.join(scratch, "in"), os.path.join(scratch, "work"), len(rows) // 3 + 1
+    emitted = []
+    for n in range(3):
+        write_part(spark, folder, "sensor_readings", rows[n * third : (n + 1) * third], n)
+        now = [str(row) for row in rows_of(run(spark, folder, workdir=work, end=n == 2))]
+        # What has been emitted stays as it is.
+        assert not Counter(emitted) - Counter(now)
+        emitted = now
+        assert n == 0 or len(now) > 0
+    same(run(spark, folder, workdir=work), run(spark, whole))
 
 
 def test_results_equal_those_of_tables(spark, data_root):
@@ -108,53 +118,33 @@ def one_by_one(spark, folder, rows):
 
 def test_late_row_is_dropped_and_counted(spark, scratch):
     # One sensor; the last reading is 20 s behind the one before it.
-    folder = os.path.join(scratch, "in")
+    folder, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
     one_by_one(spark, folder, [(1, "k", 1000, 3.0), (2, "k", 12000, 2.0), (3, "k", 22000, 2.0), (4, "k", 2000, 100.0)])
-    got = streams.stream_window_min_max(spark, folder, delay_ms=0, max_files_per_trigger=1)
+    got = streams.stream_window_min_max(spark, folder, workdir=work, delay_ms=0, max_files_per_trigger=1)
     assert sorted((r["window_start"], r["max_temp"]) for r in got.collect()) == [(0, 3.0), (10000, 2.0), (20000, 2.0)]
+    assert streams.late_rows(spark, work, delay_ms=0) == 1
     late = streams.stream_late_readings_by_sensor(spark, folder, delay_ms=0, max_files_per_trigger=1)
     assert [tuple(r) for r in late.collect()] == [("k", 1, 20000)]
 
 
-def test_rows_behind_released_ones_are_kept_aside_and_counted(spark, scratch):
-    # With nothing held back, reading 1 comes after reading 2 has gone out.
-    folder = os.path.join(scratch, "log")
-    deliveries = Deliveries(folder, "seq", steps.late_rows("id", "seq", 0), hold_ms=0)
-    for n, row in enumerate([(2, "k", 5000, 1.0), (1, "k", 4000, 1.0), (2, "k", 5000, 1.0)]):
-        deliveries(spark.createDataFrame(readings_rows([row]), SCHEMAS["sensor_readings"]), n)
-    assert deliveries.progress(spark, 2)["overdue"] == 1
-    assert [r["seq"] for r in spark.read.parquet(f"{folder}/overdue").collect()] == [1]
-
-
-def test_rows_behind_released_ones_count_in_the_result(spark, scratch):
-    # Reading 1 comes last and has the lowest temperature, which all running minima must show.
-    deliveries = Deliveries(
-        os.path.join(scratch, "log"), "seq", steps.running(["id"], ["seq"], [Running("low", "min", "temperature")]), hold_ms=0
-    )
-    schema = SCHEMAS["sensor_readings"]
-    for n, row in enumerate([(2, "k", 5000, 3.0), (3, "k", 6000, 2.0), (1, "k", 4000, 1.0), (4, "k", 7000, 0.5)]):
-        deliveries(spark.createDataFrame(readings_rows([row]), schema), n)
-    got = deliveries.result(spark, schema).select("seq", "low").collect()
-    assert sorted(tuple(r) for r in got) == [(1, 1.0), (2, 1.0), (3, 1.0), (4, 0.5)]
-
-
-def test_a_damaged_progress_row_is_an_error(spark, scratch):
-    folder = os.path.join(scratch, "log")
-    deliveries = Deliveries(folder, "seq", steps.late_rows("id", "seq", 0))
-    batch = spark.createDataFrame(readings_rows(), SCHEMAS["sensor_readings"])
-    deliveries(batch, 0)
-    os.rename(f"{folder}/progress/batch_id=0", f"{folder}/lost")
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        deliveries(batch, 1)
-
-
-def test_a_batch_that_runs_again_replaces_its_output(spark, scratch):
-    folder = os.path.join(scratch, "log")
-    deliveries = Deliveries(folder, "seq", steps.late_rows("id", "seq", 0), hold_ms=0)
-    batch = spark.createDataFrame(readings_rows(), SCHEMAS["sensor_readings"])
-    for batch_id in (0, 0):
-        deliveries(batch, batch_id)
-    assert spark.read.parquet(f"{folder}/seen").count() == 10
+def test_rows_that_come_after_their_turn_are_left_out_and_found(spark, scratch):
+    # Reading 1 comes a minute after reading 2 has gone out.
+    folder, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    rows = [(2, "k", 5000, 3.0), (3, "k", 65000, 2.0), (1, "k", 4000, 1.0), (4, "k", 67000, 0.5)]
+    for n, row in enumerate(rows):
+        write_part(spark, folder, "sensor_readings", [(*row, row[2])], n)
+        got = streams.stream_rolling_min(spark, folder, workdir=work, wait_ms=1000, end=n == 3)
+    assert sorted((r["seq"], r["temperature"]) for r in got.collect()) == [(2, 3.0), (3, 2.0), (4, 0.5)]
+    assert [r["seq"] for r in streams.missed_deliveries(spark, folder, got).collect()] == [1]
+
+
+def test_the_clock_closes_windows_without_new_rows(spark, scratch):
+    nan = float("nan")
+    rows = [(1, "a", 1000, 1.0), (2, "a", 90000, 3.0), (2, "a", 90000, 3.0), (3, None, 0, None), (4, "b", 0, nan), (5, "b", 0, 2.0)]
+    write_table(spark, scratch, "sensor_readings", readings_rows(rows))
+    got = {r["id"]: tuple(r)[1:] for r in streams.stream_processing_time_functions(spark, scratch).collect()}
+    assert got["a"] == (2, 1.0, 3.0) and got[None] == (1, None, None)
+    assert got["b"][:2] == (2, 2.0) and str(got["b"][2]) == "nan"
 
 
 def test_window_hooks_on_streams_keep_nan_and_null_apart(spark, scratch):
