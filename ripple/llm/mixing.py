@@ -97,9 +97,12 @@ def budget_ends(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     epochs = F.when(
         F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))
     ).otherwise(F.lit(0))
-    plan = targets.withColumn("epochs", epochs.cast("long")).withColumn(
-        "rest", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long")
-    )
+    rest = F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long")
+    # A rest that rounds up to the whole source is one more epoch.
+    full = (rest >= F.col("source_size")) & (F.col("source_size") > 0)
+    plan = targets.withColumn("epochs", epochs.cast("long")).withColumn("full", full).withColumn("rest", rest)
+    plan = plan.withColumn("epochs", F.col("epochs") + F.col("full").cast("long"))
+    plan = plan.withColumn("rest", F.when(F.col("full"), F.lit(0).cast("long")).otherwise(F.col("rest"))).drop("full")
     bucket = F.floor((1 - F.exp(-F.col("place.key"))) * BUCKETS)
     bucketed = sizes.withColumn("bucket", bucket)
     totals = bucketed.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
@@ -170,15 +173,21 @@ def mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: rows of ``docs``, repeated for every complete epoch.
 
     The document at which a source's budget ends is cut after its last word
-    taken, and its ``n_chars`` follows. Texts stay where they are read: only the
-    table of sources is joined to them.
+    taken, and its ``n_chars`` follows, if there is such a column. Texts stay where
+    they are read: only the table of sources is joined to them.
+
+    Null sources are one source. Null and empty texts have no words and come
+    once for each complete epoch. Repeated rows are documents of their own; an empty
+    table gives an empty result.
     """
     _, ends = plan_mix(docs, **options)
     packed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", "text")
     chosen = taken(with_keys(packed), ends)
     whole = F.col("extra") == F.col("size")
     cut = F.array_join(F.slice(F.split("text", WORD_END), 1, F.greatest(F.col("extra"), F.lit(1)).cast("int")), "")
-    part = F.col("row").withField("text", cut).withField("n_chars", F.length(cut).cast("long"))
+    part = F.col("row").withField("text", cut)
+    if "n_chars" in docs.columns:
+        part = part.withField("n_chars", F.length(cut).cast(docs.schema["n_chars"].dataType))
     epochs = F.array_repeat(F.col("row"), F.col("epochs").cast("int"))
     last = (
         F.when(F.col("extra") == 0, F.slice(F.array("row"), 1, 0))
