@@ -24,16 +24,19 @@ from ripple.llm.tables import stored
 
 #: Components are rounded down to multiples of 1 / SCALE.
 SCALE = 256
-#: Larger quantised components count as this.
-LARGEST = 1 << 24
+#: Longest vector. Inner products of quantised vectors up to it fit in 64 bits.
+LONGEST = 2.0**31 / SCALE - 1
+#: Stands for a null id, before all others.
+NO_ID = -(1 << 63)
 ROWS = 16_384
 QUERIES = 256
 
 
 def usable(vector: Column) -> Column:
-    """Whether a vector exists and all of its components are finite numbers."""
-    odd = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return F.coalesce(vector.isNotNull() & ~odd, F.lit(False))
+    """Whether a vector exists, all of its components are numbers and it is no longer than ``LONGEST``."""
+    squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x.cast("double"), 2))
+    # Null and NaN stay what they are in the sum; NaN is above every number.
+    return F.coalesce(squares <= LONGEST**2, F.lit(False))
 
 
 def quantised(column: pa.Array) -> np.ndarray:
@@ -42,7 +45,7 @@ def quantised(column: pa.Array) -> np.ndarray:
     flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     out = np.zeros((len(column), int(np.diff(bounds).max(initial=0))), np.int64)
     row = np.repeat(np.arange(len(column)), np.diff(bounds))
-    out[row, np.arange(len(flat)) - bounds[row]] = np.clip(np.floor(SCALE * flat), -LARGEST, LARGEST)
+    out[row, np.arange(len(flat)) - bounds[row]] = np.floor(SCALE * flat)
     return out
 
 
@@ -51,7 +54,9 @@ def collected(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[np
     held: list[pa.RecordBatch] = []
     for batch in [*_cut(batches, rows), None]:
         if held and (batch is None or sum(map(len, held)) + len(batch) > rows):
-            table = pa.Table.from_batches(held).combine_chunks().sort_by("vec_id")
+            table = pa.Table.from_batches(held).combine_chunks()
+            ids = table["vec_id"].cast(pa.int64()).fill_null(NO_ID)
+            table = table.set_column(0, "vec_id", ids).sort_by("vec_id")
             yield table["vec_id"].to_numpy(), quantised(table["embedding"].combine_chunks())
             held = []
         if batch is not None:
@@ -83,7 +88,7 @@ def added(slices: np.ndarray, low: np.ndarray, query: np.ndarray) -> tuple[list[
     """
     _, bits, words = slices.shape
     size, negative = np.abs(query), query < 0
-    shift = int(query @ low) - int(size[negative].sum()) * ((1 << bits) - 1)
+    shift = sum(map(int.__mul__, query.tolist(), low.tolist())) - int(size[negative].sum()) * ((1 << bits) - 1)
     terms = slices ^ np.where(negative, ~np.uint64(0), np.uint64(0))[:, None, None]
     chosen = [np.flatnonzero(size >> bit & 1) for bit in range(int(size.max(initial=0)).bit_length())]
     out: list[np.ndarray] = []
@@ -157,10 +162,11 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest integer inner product, for every query.
 
     Returns query_id, rank (from 1), vec_id and score; equal scores rank by
-    vec_id. A query never finds rows with its own id. Vectors that are null or
-    hold a null or non-finite component take no part; missing components of
-    shorter vectors count as 0; a query without candidates has no row; repeated
-    rows are candidates each; other columns are ignored.
+    vec_id. A query never finds rows with its own id. Null ids are one id, before
+    all others. Vectors that are null, hold a null or non-finite component or are
+    longer than ``LONGEST`` take no part; missing components of shorter vectors count
+    as 0, so empty vectors score 0 with all; a query without candidates has no row.
+    Equal queries are one; repeated rows are candidates each; other columns are ignored.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,9 +174,11 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
             for row in batch.to_pylist():
                 ids, low = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["low"], np.int64)
                 words = -(-len(ids) // 64)
-                slices = np.frombuffer(row["slices"], np.uint64).reshape(len(low), -1, words)
+                bits = len(row["slices"]) // (8 * words * max(1, len(low)))
+                slices = np.frombuffer(row["slices"], np.uint64).reshape(len(low), bits, words)
                 query_ids = np.frombuffer(row["query_ids"], np.int64)
-                asked = np.frombuffer(row["queries"], np.int64).reshape(len(query_ids), -1)
+                asked = np.frombuffer(row["queries"], np.int64)
+                asked = asked.reshape(len(query_ids), len(asked) // len(query_ids))
                 shared = min(len(low), asked.shape[1])
                 everyone = np.packbits(np.arange(words * 64) < len(ids), bitorder="little").view(np.uint64)
                 found = []
@@ -180,16 +188,18 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
                     for own in range(*np.searchsorted(ids, [query_id, query_id + 1])):
                         allowed[own // 64] &= ~(np.uint64(1) << np.uint64(own % 64))
                     best = highest(scores, allowed, k)
-                    score = np.full(len(best), shift)
-                    for bit, bitmap in enumerate(scores):
-                        score += (bitmap[best // 64] >> (best % 64).astype(np.uint64) & np.uint64(1)).astype(np.int64) << bit
-                    found.append(np.column_stack([np.full(len(best), query_id), ids[best], score]))
+                    # Parts of a score may need more than 64 bits; their sum does not, and is right without the rest.
+                    score = np.full(len(best), shift % (1 << 64), np.uint64)
+                    for bit, bitmap in enumerate(scores[:64]):
+                        score += (bitmap[best // 64] >> (best % 64).astype(np.uint64) & np.uint64(1)) << np.uint64(bit)
+                    found.append(np.column_stack([np.full(len(best), query_id), ids[best], score.view(np.int64)]))
                 table = np.concatenate(found)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in table.T], ["query_id", "vec_id", "score"])
+                columns = [pa.array(c, mask=c == NO_ID) for c in table.T[:2]]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(table.T[2])], ["query_id", "vec_id", "score"])
 
     index = stored(build_index(vectors.where(usable(F.col("embedding")))), "bit-slices")
     groups = max(1, index.count())
-    asked = query_blocks(queries.where(usable(F.col("embedding")))).withColumn(
+    asked = query_blocks(queries.where(usable(F.col("embedding"))).select("vec_id", "embedding").distinct()).withColumn(
         "place", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
     )
     met = index.withColumn("place", F.pmod(F.xxhash64("ids"), F.lit(groups))).join(asked, "place")
