@@ -1,15 +1,16 @@
 """Pack documents into training sequences together with their lexical neighbours.
 
-For the document that opens a sequence, BM25 over the whole corpus returns the
-most similar documents not used yet, and they fill the sequence in this order.
-The document that overflows it is cut, and the rest opens the next sequence, so
-only the last sequence of all is padded.
-
-Every document is compared with all others: queries go to all executors, each of
-which scores its own part of the index. The driver chooses the order from the
-neighbours' numbers and never sees texts or ids. Documents whose neighbours were
-all taken by others ask again among those left, until none is. The work of the
-comparison grows with the square of the number of documents.
+For the document that opens a sequence, a BM25 index returns the most similar
+documents not used yet, and they fill the sequence in this order. The document
+that overflows it is cut, and the rest opens the next sequence.
+
+The index is sharded. Cluster centres are fitted on a bounded sample, every
+document goes to its nearest centre, and a cluster that is too large for one
+task is split evenly. A task then indexes and packs one shard at a time, so work
+grows with the corpus, not with its square, and the driver only sees the sizes of
+clusters. The price is that a document finds neighbours in its own shard only;
+``neighbours_in_reach`` measures how many of the best ones of the whole corpus
+are there.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,20 +32,17 @@ WINDOW = 2048
 END = 1
 #: Token ids are below this.
 TERMS = 1 << 16
-#: A query has the document's terms of highest weight.
-QUERY_TERMS = 24
-#: Neighbours asked for at first; later rounds have fewer documents and ask for more.
+#: Tokens of one shard.
+SHARD_TOKENS = 8_000_000
+#: Centres are fitted on so many documents at most, and there are so many centres at most.
+SAMPLE_DOCS, CENTRES = 20_000, 1024
+#: Terms are added up in so many columns to compare documents with centres.
+COLUMNS = 512
+ROUNDS = 10
+#: Neighbours asked for at a time.
 NEIGHBOURS = 16
-#: Neighbours found by one job, and in one row of its result.
-JOB_ENTRIES, ROW_ENTRIES = 1 << 22, 1 << 16
-#: Documents and distinct terms of documents that one index holds.
-INDEX_DOCS, INDEX_TERMS = 20_000, 4_000_000
-#: A term is common if more than one in so many documents has it.
+#: A term is common if more than one in so many documents of a shard has it.
 COMMON = 24
-#: Scores whose maximum is taken together.
-GROUP = 64
-#: Scores that differ by less than this share are ties.
-TIE = 1e-5
 K1, B = 1.2, 0.75
 
 CODED = "row long, doc_id long, tokens long, ids binary, terms binary, counts binary"
@@ -57,74 +54,55 @@ SCHEMA = (
 class Corpus:
     """Document frequencies and the mean length, which give terms their BM25 weights."""
 
-    def __init__(self, frequency: np.ndarray, size: int, mean: float):
-        self.frequency, self.mean = frequency, mean
+    def __init__(self, frequency: np.ndarray, size: int, tokens: int):
+        self.tokens, self.mean = tokens, tokens / max(1, size)
         self.rarity = np.log1p((size - frequency + 0.5) / (frequency + 0.5))
+        # All documents have the last token.
+        self.rarity[END] = 0
 
     def weights(self, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         norm = K1 * (1 - B + B * lengths / self.mean)
         return self.rarity[terms] * counts * (K1 + 1) / (counts + norm)
 
-    def query(self, terms: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
-        """The terms of highest weight that other documents have too; END, which all have, fills the rest."""
-        shared = (self.frequency[terms] > 1) & (terms != END)
-        terms, counts = terms[shared], counts[shared]
-        best = np.argsort(-self.weights(terms, counts, length), kind="stable")[:QUERY_TERMS]
-        return np.append(terms[best], np.full(QUERY_TERMS - len(best), END)).astype(np.uint16)
-
 
 class Index:
-    """BM25 inverted index over some documents, given by their numbers in rising order.
+    """BM25 inverted index over the documents of a shard, from the distinct terms of each.
 
     Terms that many of them have are kept as whole rows of weights, which add up
     faster than postings.
     """
 
-    def __init__(self, corpus: Corpus, numbers: np.ndarray, firsts: np.ndarray, terms: np.ndarray,
-                 counts: np.ndarray, lengths: np.ndarray):
-        self.numbers, self.size = numbers, -(-len(numbers) // GROUP) * GROUP
+    def __init__(self, corpus: Corpus, firsts: np.ndarray, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray):
+        self.size, self.terms, self.firsts = len(lengths), terms, firsts
         doc = owners(firsts)
-        weights = corpus.weights(terms, counts, lengths[doc]).astype(np.float32)
         order = np.argsort(terms, kind="stable")
-        order = order[terms[order] != END]
-        self.docs, self.weights = doc[order], weights[order]
-        posting = np.searchsorted(terms[order], np.arange(TERMS + 1))
-        common = np.flatnonzero(np.diff(posting) > len(numbers) // COMMON)
-        self.rows = {}
-        for t in common.tolist():
-            own = slice(posting[t], posting[t + 1])
-            self.rows[t] = np.zeros(self.size, np.float32)
-            self.rows[t][self.docs[own]] = self.weights[own]
-        self.posting = posting.tolist()
-
-    def best(self, query: np.ndarray, number: int, k: int, later: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and scores of the ``k`` documents most similar to document ``number``.
-
-        ``later`` lowers scores slightly with the number. Of equal documents those that
-        follow ``number`` are taken first, so that copies find different copies.
-        """
-        query = query.tolist()
-        spans = [slice(self.posting[t], self.posting[t + 1]) for t in query if t not in self.rows]
-        if spans:
-            docs = np.concatenate([self.docs[s] for s in spans])
-            score = np.bincount(docs, np.concatenate([self.weights[s] for s in spans]), self.size).astype(np.float32)
-        else:
-            score = np.zeros(self.size, np.float32)
-        for t in query:
-            if t in self.rows:
-                score += self.rows[t]
-        score *= later
-        at = int(np.searchsorted(self.numbers, number))
-        score[:at] *= 1 - TIE
-        if at < len(self.numbers) and self.numbers[at] == number:
-            score[at] = 0
-        highest = score.reshape(GROUP, -1).max(axis=0)
-        # At least k scores reach the k-th highest maximum of a group.
-        least = np.partition(highest, -k)[-k] if len(highest) > k else 0
-        found = np.flatnonzero(score >= least if least > 0 else score > 0)
-        if len(found) > k:
-            found = found[np.argsort(-score[found], kind="stable")[:k]]
-        return self.numbers[found], score[found]
+        self.docs, self.weights = doc[order], corpus.weights(terms, counts, lengths[doc]).astype(np.float32)[order]
+        self.posting = np.searchsorted(terms[order], np.arange(TERMS + 1))
+        frequency = np.diff(self.posting)
+        common = np.flatnonzero(frequency > self.size // COMMON)
+        self.place = np.full(TERMS, -1)
+        self.place[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), self.size), np.float32)
+        for row, t in enumerate(common.tolist()):
+            own = slice(self.posting[t], self.posting[t + 1])
+            self.rows[row, self.docs[own]] = self.weights[own]
+
+    def scores(self, terms: np.ndarray) -> np.ndarray:
+        """Similarity of every document to one with these distinct terms."""
+        place = self.place[terms]
+        score = self.rows[place[place >= 0]].sum(axis=0)
+        rare = [slice(self.posting[t], self.posting[t + 1]) for t in terms[place < 0].tolist()]
+        if rare:
+            docs, weights = np.concatenate([self.docs[s] for s in rare]), np.concatenate([self.weights[s] for s in rare])
+            score += np.bincount(docs, weights, self.size).astype(np.float32)
+        return score
+
+    def neighbours(self, doc: int, unused: np.ndarray, k: int = NEIGHBOURS) -> np.ndarray:
+        """The ``k`` unused documents most similar to ``doc``, best first."""
+        score = np.where(unused, self.scores(self.terms[self.firsts[doc] : self.firsts[doc + 1]]), 0)
+        best = np.argpartition(-score, k)[:k] if self.size > k else np.arange(self.size)
+        best = best[score[best] > 0]
+        return best[np.lexsort((best, -score[best]))]
 
 
 def flat(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
@@ -143,7 +121,7 @@ def coded(docs: DataFrame, folder: str) -> DataFrame:
             found = [np.unique(x, return_counts=True) for x in ids]
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.arange(row, row + len(ids))), block.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()),
-                pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary()),
+                pa.array([x.astype(np.uint16).tobytes() for x in ids], pa.binary()),
                 pa.array([t.astype(np.uint16).tobytes() for t, _ in found], pa.binary()),
                 pa.array([n.astype(np.uint32).tobytes() for _, n in found], pa.binary()),
             ], ["row", "doc_id", "tokens", "ids", "terms", "counts"])
@@ -153,7 +131,7 @@ def coded(docs: DataFrame, folder: str) -> DataFrame:
 
 
 def whole_corpus(docs: DataFrame) -> Corpus:
-    """Count all documents and in how many of them each term occurs."""
+    """Count all documents and tokens, and in how many documents each term occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(TERMS, np.int64)
@@ -165,174 +143,164 @@ def whole_corpus(docs: DataFrame) -> Corpus:
     frequency = np.zeros(TERMS, np.int64)
     for term, n in docs.select("terms").mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs")).collect():
         frequency[term] = n
-    size, mean = docs.agg(F.count(F.lit(1)), F.avg("tokens")).first()
-    return Corpus(frequency, size, mean or 1.0)
-
-
-def queries(docs: DataFrame, corpus: Corpus) -> pa.Table:
-    """Row, id, length and query of every document, in the order of ids."""
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms, counts, lengths = (batch.column(c).to_pylist() for c in ("terms", "counts", "tokens"))
-            found = [
-                corpus.query(np.frombuffer(t, np.uint16), np.frombuffer(n, np.uint32), size).tobytes()
-                for t, n, size in zip(terms, counts, lengths, strict=True)
-            ]
-            columns = [batch.column("row"), batch.column("doc_id"), batch.column("tokens"), pa.array(found, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "tokens", "query"])
-
-    chosen = docs.select("row", "doc_id", "tokens", "terms", "counts")
-    table = chosen.mapInArrow(ask, "row long, doc_id long, tokens long, query binary").toArrow()
-    return table.take(pc.sort_indices(table, [("doc_id", "ascending"), ("row", "ascending")]))
-
-
-def neighbours(docs: DataFrame, corpus: Corpus, rows: np.ndarray, asked: np.ndarray, unused: np.ndarray,
-               k: int) -> np.ndarray:
-    """For each query of ``asked`` (those of the unused documents), its ``k`` best unused documents, best first.
-
-    ``rows`` has the row of each document number. Missing neighbours are -1.
-    """
-    context = docs.sparkSession.sparkContext
-    left, by_row = np.flatnonzero(unused), np.argsort(rows)
-    layout = context.broadcast((rows[by_row], by_row, unused))
-    parts = max(context.defaultParallelism, -(-len(left) // INDEX_DOCS))
-    vectors = docs.select("row", "tokens", "terms", "counts").repartition(parts)
-    per_row, per_job = max(1, ROW_ENTRIES // k), max(1, JOB_ENTRIES // k)
-    near = np.full((len(left), k), -1, np.int32)
-
-    for first in range(0, len(left), per_job):
-        sent = context.broadcast((left[first : first + per_job], asked[first : first + per_job]))
-
-        def score(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            (known, number, free), (seeds, terms) = layout.value, sent.value
-            held: list[pa.RecordBatch] = []
-            size = 0
-
-            def answers() -> Iterator[pa.RecordBatch]:
-                table = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-                numbers = number[np.searchsorted(known, table.column("row").to_numpy())]
-                table, numbers = table.take(pa.array(np.argsort(numbers))), np.sort(numbers)
-                all_terms, firsts = flat(table.column("terms"), np.uint16)
-                lengths = table.column("tokens").to_numpy()
-                index = Index(corpus, numbers, firsts, all_terms, flat(table.column("counts"), np.uint32)[0], lengths)
-                later = np.ones(index.size, np.float32)
-                later[: len(numbers)] -= numbers * (TIE / len(free))
-                for part in range(0, len(seeds), per_row):
-                    at = range(part, min(part + per_row, len(seeds)))
-                    found = [index.best(terms[i], seeds[i], k, later) for i in at]
-                    query = np.repeat(np.array(at), [len(x) for x, _ in found]).astype(np.int32)
-                    arrays = [query, np.concatenate([x for x, _ in found]).astype(np.int32), np.concatenate([s for _, s in found])]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([part]), *[pa.array([x.tobytes()], pa.binary()) for x in arrays]],
-                        ["part", "query", "near", "score"],
-                    )
-
-            for batch in batches:
-                mine = free[number[np.searchsorted(known, batch.column("row").to_numpy())]]
-                batch = batch.filter(pa.array(mine))
-                if len(batch):
-                    held.append(batch)
-                    size += pc.sum(pc.binary_length(batch.column("terms"))).as_py() // 2
-                if size >= INDEX_TERMS:
-                    yield from answers()
-                    held, size = [], 0
-            if held:
-                yield from answers()
-
-        def merge(table: pa.Table) -> pa.Table:
-            query, found, value = (
-                flat(table.column(c), kind)[0] for c, kind in (("query", np.int32), ("near", np.int32), ("score", np.float32))
-            )
-            order = np.lexsort((found, -value, query))
-            query, found = query[order], found[order]
-            rank = np.arange(len(query)) - np.searchsorted(query, query)
-            top = rank < k
-            arrays = [query[top], rank[top].astype(np.int32), found[top]]
-            return pa.table({n: pa.array([x.tobytes()], pa.binary()) for n, x in zip(("query", "rank", "near"), arrays, strict=True)})
-
-        best = vectors.mapInArrow(score, "part long, query binary, near binary, score binary")
-        merged = best.groupBy("part").applyInArrow(merge, "query binary, rank binary, near binary")
-        for row in merged.toLocalIterator():
-            query, rank, found = (np.frombuffer(x, np.int32) for x in row)
-            near[first + query, rank] = found
-        sent.destroy()
-    layout.destroy()
-    return near
-
-
-def follow(near: np.ndarray, unused: np.ndarray, lengths: np.ndarray, used: int, window: int) -> tuple[list[int], int]:
-    """Put unused documents in order, each sequence's first one followed by its neighbours.
-
-    ``used`` is the filled part of the open sequence. Documents that may have more
-    neighbours than ``near`` names, all of which are taken, stay unused.
-    """
-    place = np.cumsum(unused) - 1
-    order: list[int] = []
-
-    def free(doc: int) -> list[int]:
-        found = near[place[doc]]
-        found = found[found >= 0]
-        return found[unused[found]][::-1].tolist()
-
-    for seed in np.flatnonzero(unused).tolist():
-        if not unused[seed] or near[place[seed], -1] >= 0 and not free(seed):
-            continue
-        waiting = [seed]
-        while waiting:
-            doc = waiting.pop()
-            unused[doc] = False
-            order.append(doc)
-            opened = used == 0 or used + lengths[doc] >= window
-            used = int(used + lengths[doc]) % window
-            while waiting and not unused[waiting[-1]]:
-                waiting.pop()
-            if opened or not waiting:
-                waiting = free(doc) if used else []
-    return order, used
-
-
-def pack(docs: DataFrame, tokenizers: str | None = None, window: int = WINDOW) -> DataFrame:
+    size, tokens = docs.agg(F.count(F.lit(1)), F.sum("tokens")).first()
+    return Corpus(frequency, size, tokens or 0)
+
+
+# Shards --------------------------------------------------------------------------------
+
+
+def vectors(corpus: Corpus, terms: pa.Array, counts: pa.Array, lengths: np.ndarray) -> np.ndarray:
+    """A vector of length 1 for each document: the weights of its terms, added up in ``COLUMNS`` columns."""
+    own, firsts = flat(terms, np.uint16)
+    doc = owners(firsts)
+    weights = corpus.weights(own, flat(counts, np.uint32)[0], lengths[doc])
+    column = own.astype(np.int64) * 40_503 % 65_521 % COLUMNS
+    out = np.bincount(doc * COLUMNS + column, weights, len(lengths) * COLUMNS).reshape(-1, COLUMNS)
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+
+def centres(docs: DataFrame, corpus: Corpus, shard_tokens: int) -> np.ndarray:
+    """One centre for each shard that the corpus fills, by k-means over a sample of ``SAMPLE_DOCS`` documents."""
+    wanted = min(CENTRES, -(-corpus.tokens // shard_tokens))
+    if wanted <= 1:
+        return np.ones((1, COLUMNS))
+    rows = docs.select("tokens", "terms", "counts", F.xxhash64("row").alias("drawn"), "row")
+    table = rows.orderBy("drawn", "row").limit(SAMPLE_DOCS).toArrow().combine_chunks()
+    sample = vectors(corpus, *(table[c].combine_chunks() for c in ("terms", "counts")), table["tokens"].to_numpy())
+    # Each centre starts far from those before it, so that languages part first.
+    first, nearest = [0], sample @ sample[0]
+    for _ in range(1, min(wanted, len(sample))):
+        first.append(int(nearest.argmin()))
+        nearest = np.maximum(nearest, sample @ sample[first[-1]])
+    found = sample[first]
+    for _ in range(ROUNDS):
+        nearest = (sample @ found.T).argmax(axis=1)
+        total = np.zeros_like(found)
+        np.add.at(total, nearest, sample)
+        size = np.linalg.norm(total, axis=1, keepdims=True)
+        found = np.where(size > 0, total / np.maximum(size, 1e-9), found)
+    return found
+
+
+def in_shards(docs: DataFrame, corpus: Corpus, shard_tokens: int) -> DataFrame:
+    """``docs`` with ``shard``: the nearest centre, and a part of its cluster if that is too large."""
+    near = centres(docs, corpus, shard_tokens)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "terms"):
+            own = vectors(corpus, batch.column("terms"), batch.column("counts"), batch.column("tokens").to_numpy())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("tokens"), pa.array((own @ near.T).argmax(axis=1))],
+                                             ["row", "tokens", "cluster"])
+
+    placed = stored(docs.select("row", "tokens", "terms", "counts").mapInArrow(place, "row long, tokens long, cluster long"), "clusters")
+    sizes = dict(placed.groupBy("cluster").agg(F.sum("tokens")).collect())
+    parts = F.element_at(F.array(*[F.lit(-(-sizes.get(c, 0) // shard_tokens) or 1) for c in range(len(near))]), F.col("cluster").cast("int") + 1)
+    shard = F.shiftleft("cluster", 20) + F.pmod(F.xxhash64("row"), parts)
+    return docs.join(placed.select("row", shard.alias("shard")), "row")
+
+
+def followed(index: Index, lengths: np.ndarray, window: int) -> list[int]:
+    """All documents in order: those that open a sequence are followed by their neighbours."""
+    unused, order, used, following = np.ones(index.size, bool), [], 0, 0
+    waiting: list[int] = []
+    while len(order) < index.size:
+        while waiting and not unused[waiting[-1]]:
+            waiting.pop()
+        if not waiting:
+            while not unused[following]:
+                following += 1
+            waiting = [following]
+        doc = waiting.pop()
+        unused[doc] = False
+        order.append(doc)
+        opened = used == 0 or used + lengths[doc] >= window
+        used = int(used + lengths[doc]) % window
+        if opened or not waiting:
+            waiting = index.neighbours(doc, unused)[::-1].tolist() if used else []
+    return order
+
+
+def pack(docs: DataFrame, tokenizers: str | None = None, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Pack all ``docs`` (doc_id, text) into sequences of at most ``window`` tokens.
 
     Returns one row per piece: doc_id, start (the document's ids before it),
     length, ids (32-bit little-endian), doc_tokens, sequence_id and offset (its
-    place in the sequence). Null and empty texts are one end-of-document id;
-    repeated rows are packed each; other columns are ignored. ``tokenizers`` is
-    the folder of the vocabulary.
+    place in the sequence). Only the last sequence of each shard of about
+    ``shard_tokens`` is padded. Null and empty texts are one end-of-document id;
+    repeated rows are packed each; an empty table gives an empty result; other
+    columns are ignored. ``tokenizers`` is the folder of the vocabulary.
     """
     table = coded(docs, tokenizer_folder(tokenizers))
     corpus = whole_corpus(table)
-    asked = queries(table, corpus)
-    rows, lengths = asked.column("row").to_numpy(), asked.column("tokens").to_numpy()
-    terms = flat(asked.column("query"), np.uint16)[0].reshape(-1, QUERY_TERMS)
-    unused, order, used = np.ones(len(rows), bool), [], 0
-    while left := int(unused.sum()):
-        k = min(left, NEIGHBOURS * len(rows) // left)
-        near = neighbours(table, corpus, rows, terms[unused], unused, k)
-        more, used = follow(near, unused, lengths, used, window)
-        order += more
-    begins = np.zeros(len(rows), np.int64)
-    begins[order] = np.cumsum(lengths[order]) - lengths[order]
-    by_row = np.argsort(rows)
-    places = docs.sparkSession.sparkContext.broadcast((rows[by_row], begins[by_row]))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, begin = places.value
-        for batch in blocks(batches, "ids"):
-            size = batch.column("tokens").to_numpy()
-            at = begin[np.searchsorted(known, batch.column("row").to_numpy())]
+
+    def packed(shard: int, held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held).combine_chunks().sort_by([("doc_id", "ascending"), ("row", "ascending")]).to_batches()[0]
+        ids = [np.frombuffer(x, np.uint16) for x in rows.column("ids").to_pylist()]
+        lengths = rows.column("tokens").to_numpy()
+        found = [np.unique(x, return_counts=True) for x in ids]
+        firsts = np.cumsum([0, *(len(t) for t, _ in found)])
+        index = Index(corpus, firsts, *(np.concatenate([f[i] for f in found]) for i in (0, 1)), lengths)
+        order = np.array(followed(index, lengths, window))
+        begin = np.zeros(len(order), np.int64)
+        begin[order] = np.cumsum(lengths[order]) - lengths[order]
+        for first in range(0, len(order), 1000):
+            own = order[first : first + 1000]
+            at, size = begin[own], lengths[own]
             pieces = (at + size - 1) // window - at // window + 1
-            doc = np.repeat(np.arange(len(batch)), pieces)
+            doc = np.repeat(np.arange(len(own)), pieces)
             sequence = at[doc] // window + np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             start = np.maximum(sequence * window - at[doc], 0)
             end = np.minimum((sequence + 1) * window - at[doc], size[doc])
-            ids = batch.column("ids").to_pylist()
-            raw = [ids[d][4 * a : 4 * b] for d, a, b in zip(doc.tolist(), start.tolist(), end.tolist(), strict=True)]
-            columns = [start, end - start, pa.array(raw, pa.binary()), size[doc], sequence, (at[doc] + start) % window]
+            raw = [ids[own[d]][a:b].astype("<u4").tobytes() for d, a, b in zip(doc.tolist(), start.tolist(), end.tolist(), strict=True)]
+            columns = [start, end - start, pa.array(raw, pa.binary()), size[doc], (shard << 32) + sequence, (at[doc] + start) % window]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(doc)), *[c if isinstance(c, pa.Array) else pa.array(c) for c in columns]],
+                [rows.column("doc_id").take(pa.array(own[doc])), *[c if isinstance(c, pa.Array) else pa.array(c) for c in columns]],
                 ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
             )
 
-    return table.select("row", "doc_id", "tokens", "ids").mapInArrow(cut, SCHEMA)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        current = None
+        for batch in blocks(batches, "ids"):
+            shards = batch.column("shard").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), len(shards)]
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                if held and shards[a] != current:
+                    yield from packed(current, held)
+                    held = []
+                current = int(shards[a])
+                held.append(batch.slice(a, b - a))
+        if held:
+            yield from packed(current, held)
+
+    placed = in_shards(table, corpus, shard_tokens).select("shard", "row", "doc_id", "tokens", "ids")
+    return placed.repartition("shard").sortWithinPartitions("shard").mapInArrow(run, SCHEMA)
+
+
+def neighbours_in_reach(docs: DataFrame, tokenizers: str | None = None, shard_tokens: int = SHARD_TOKENS, seeds: int = 400,
+                        best: int = 4) -> float:
+    """The share of the ``best`` neighbours in the whole corpus that lie in a document's own shard.
+
+    It is measured for ``seeds`` documents, each compared with all others.
+    """
+    table = coded(docs, tokenizer_folder(tokenizers))
+    corpus = whole_corpus(table)
+    placed = stored(in_shards(table, corpus, shard_tokens).drop("ids"), "shards")
+    asked = placed.select("row", "shard", "terms").orderBy(F.xxhash64("row"), "row").limit(seeds).collect()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "terms", 1 << 23):
+            (terms, firsts), counts = flat(batch.column("terms"), np.uint16), flat(batch.column("counts"), np.uint32)[0]
+            index = Index(corpus, firsts, terms, counts, batch.column("tokens").to_numpy())
+            rows, shards = batch.column("row").to_numpy(), batch.column("shard").to_numpy()
+            for seed in asked:
+                score = np.where(rows == seed["row"], 0, index.scores(np.frombuffer(seed["terms"], np.uint16)))
+                top = np.argsort(-score, kind="stable")[:best]
+                columns = [np.full(len(top), seed["row"]), score[top].astype(float), shards[top] == seed["shard"]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["seed", "score", "near"])
+
+    found = placed.mapInArrow(compare, "seed long, score double, near boolean")
+    every = found.groupBy("seed").agg(F.sort_array(F.collect_list(F.struct("score", "near")), asc=False).alias("found"))
+    nearest = every.select(F.explode(F.slice("found", 1, best)).alias("one"))
+    return nearest.agg(F.avg(F.col("one.near").cast("double"))).first()[0] or 0.0

@@ -262,6 +262,19 @@ def test_similar_documents_meet_from_any_part_of_the_corpus(corpus):
     assert sum(abs(place[i] - place[i + 30]) == 1 for i in range(30)) >= 10
 
 
+def test_languages_are_packed_apart_and_neighbours_stay_in_reach(corpus):
+    # Two kinds of documents with words of their own, and shards for half of the corpus each.
+    kinds = [words(1, 300), words(2, 300)]
+    r = random.Random(8)
+    docs = corpus([" ".join(r.choices(kinds[i % 2], k=100)) for i in range(200)])
+    tokens = packing.pack(docs).agg(F.sum("length")).first()[0]
+    assert packing.neighbours_in_reach(docs, shard_tokens=tokens * 6 // 10) > 0.95
+    packed = packing.pack(docs, shard_tokens=tokens * 6 // 10)
+    assert packed.agg(F.sum("length")).first()[0] == tokens
+    together = packed.groupBy("sequence_id").agg(F.collect_set(F.col("doc_id") % 2).alias("kinds")).collect()
+    assert all(len(s["kinds"]) == 1 for s in together)
+
+
 # Search and token files ---------------------------------------------------------------------------
 
 
