@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ripple.llm.tables import stored
 from ripple.llm.texts import blocks, owners
@@ -41,6 +42,8 @@ COLUMNS = 512
 ROUNDS = 10
 #: Neighbours asked for at a time.
 NEIGHBOURS = 16
+#: More occurrences of a term in a document count as this; by then its weight has stopped growing.
+MOST = (1 << 16) - 1
 #: A term is common if more than one in so many documents of a shard has it.
 COMMON = 24
 K1, B = 1.2, 0.75
@@ -123,7 +126,7 @@ def coded(docs: DataFrame, folder: str) -> DataFrame:
                 pa.array(np.arange(row, row + len(ids))), block.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()),
                 pa.array([x.astype(np.uint16).tobytes() for x in ids], pa.binary()),
                 pa.array([t.astype(np.uint16).tobytes() for t, _ in found], pa.binary()),
-                pa.array([n.astype(np.uint32).tobytes() for _, n in found], pa.binary()),
+                pa.array([np.minimum(n, MOST).astype(np.uint16).tobytes() for _, n in found], pa.binary()),
             ], ["row", "doc_id", "tokens", "ids", "terms", "counts"])
             row += len(ids)
 
@@ -154,7 +157,7 @@ def vectors(corpus: Corpus, terms: pa.Array, counts: pa.Array, lengths: np.ndarr
     """A vector of length 1 for each document: the weights of its terms, added up in ``COLUMNS`` columns."""
     own, firsts = flat(terms, np.uint16)
     doc = owners(firsts)
-    weights = corpus.weights(own, flat(counts, np.uint32)[0], lengths[doc])
+    weights = corpus.weights(own, flat(counts, np.uint16)[0], lengths[doc])
     column = own.astype(np.int64) * 40_503 % 65_521 % COLUMNS
     out = np.bincount(doc * COLUMNS + column, weights, len(lengths) * COLUMNS).reshape(-1, COLUMNS)
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
@@ -190,14 +193,16 @@ def in_shards(docs: DataFrame, corpus: Corpus, shard_tokens: int) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "terms"):
             own = vectors(corpus, batch.column("terms"), batch.column("counts"), batch.column("tokens").to_numpy())
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("tokens"), pa.array((own @ near.T).argmax(axis=1))],
-                                             ["row", "tokens", "cluster"])
+            yield batch.append_column("cluster", pa.array((own @ near.T).argmax(axis=1)))
 
-    placed = stored(docs.select("row", "tokens", "terms", "counts").mapInArrow(place, "row long, tokens long, cluster long"), "clusters")
-    sizes = dict(placed.groupBy("cluster").agg(F.sum("tokens")).collect())
-    parts = F.element_at(F.array(*[F.lit(-(-sizes.get(c, 0) // shard_tokens) or 1) for c in range(len(near))]), F.col("cluster").cast("int") + 1)
-    shard = F.shiftleft("cluster", 20) + F.pmod(F.xxhash64("row"), parts)
-    return docs.join(placed.select("row", shard.alias("shard")), "row")
+    def placed(df: DataFrame) -> DataFrame:
+        return df.mapInArrow(place, StructType([*df.schema, StructField("cluster", LongType())]))
+
+    # Clusters are found twice, which costs less than writing and joining them.
+    sizes = dict(placed(docs.select("tokens", "terms", "counts")).groupBy("cluster").agg(F.sum("tokens")).collect())
+    parts = F.array(*[F.lit(-(-sizes.get(c, 0) // shard_tokens) or 1) for c in range(len(near))])
+    part = F.pmod(F.xxhash64("row"), F.element_at(parts, F.col("cluster").cast("int") + 1))
+    return placed(docs).withColumn("shard", F.shiftleft("cluster", 20) + part).drop("cluster")
 
 
 def followed(index: Index, lengths: np.ndarray, window: int) -> list[int]:
@@ -291,7 +296,7 @@ def neighbours_in_reach(docs: DataFrame, tokenizers: str | None = None, shard_to
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "terms", 1 << 23):
-            (terms, firsts), counts = flat(batch.column("terms"), np.uint16), flat(batch.column("counts"), np.uint32)[0]
+            (terms, firsts), counts = flat(batch.column("terms"), np.uint16), flat(batch.column("counts"), np.uint16)[0]
             index = Index(corpus, firsts, terms, counts, batch.column("tokens").to_numpy())
             rows, shards = batch.column("row").to_numpy(), batch.column("shard").to_numpy()
             for seed in asked:
