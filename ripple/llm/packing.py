@@ -46,6 +46,8 @@ NEIGHBOURS = 16
 MOST = (1 << 16) - 1
 #: A term is common if more than one in so many documents of a shard has it.
 COMMON = 24
+#: Used documents leave the index when less than this share of it is unused.
+KEPT = 0.8
 K1, B = 1.2, 0.75
 
 CODED = "row long, doc_id long, tokens long, ids binary, terms binary, counts binary"
@@ -77,6 +79,7 @@ class Index:
 
     def __init__(self, corpus: Corpus, firsts: np.ndarray, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray):
         self.size, self.terms, self.firsts = len(lengths), terms, firsts
+        self.numbers = np.arange(self.size)
         doc = owners(firsts)
         order = np.argsort(terms, kind="stable")
         self.docs, self.weights = doc[order], corpus.weights(terms, counts, lengths[doc]).astype(np.float32)[order]
@@ -93,7 +96,9 @@ class Index:
     def scores(self, terms: np.ndarray) -> np.ndarray:
         """Similarity of every document to one with these distinct terms."""
         place = self.place[terms]
-        score = self.rows[place[place >= 0]].sum(axis=0)
+        score = np.zeros(self.size, np.float32)
+        for row in place[place >= 0].tolist():
+            score += self.rows[row]
         rare = [slice(self.posting[t], self.posting[t + 1]) for t in terms[place < 0].tolist()]
         if rare:
             docs, weights = np.concatenate([self.docs[s] for s in rare]), np.concatenate([self.weights[s] for s in rare])
@@ -102,10 +107,22 @@ class Index:
 
     def neighbours(self, doc: int, unused: np.ndarray, k: int = NEIGHBOURS) -> np.ndarray:
         """The ``k`` unused documents most similar to ``doc``, best first."""
-        score = np.where(unused, self.scores(self.terms[self.firsts[doc] : self.firsts[doc + 1]]), 0)
+        left = unused[self.numbers]
+        if left.sum() < KEPT * self.size:
+            self._keep(left)
+            left = np.ones(self.size, bool)
+        score = np.where(left, self.scores(self.terms[self.firsts[doc] : self.firsts[doc + 1]]), 0)
         best = np.argpartition(-score, k)[:k] if self.size > k else np.arange(self.size)
         best = best[score[best] > 0]
-        return best[np.lexsort((best, -score[best]))]
+        return self.numbers[best[np.lexsort((best, -score[best]))]]
+
+    def _keep(self, left: np.ndarray) -> None:
+        """Take documents that are not ``left`` out of the index."""
+        own = left[self.docs]
+        self.posting = np.append(0, np.cumsum(own))[self.posting]
+        self.docs, self.weights = (np.cumsum(left) - 1)[self.docs[own]], self.weights[own]
+        self.rows, self.numbers = np.ascontiguousarray(self.rows[:, left]), self.numbers[left]
+        self.size = len(self.numbers)
 
 
 def flat(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
@@ -207,9 +224,9 @@ def in_shards(docs: DataFrame, corpus: Corpus, shard_tokens: int) -> DataFrame:
 
 def followed(index: Index, lengths: np.ndarray, window: int) -> list[int]:
     """All documents in order: those that open a sequence are followed by their neighbours."""
-    unused, order, used, following = np.ones(index.size, bool), [], 0, 0
+    unused, order, used, following = np.ones(len(lengths), bool), [], 0, 0
     waiting: list[int] = []
-    while len(order) < index.size:
+    while len(order) < len(lengths):
         while waiting and not unused[waiting[-1]]:
             waiting.pop()
         if not waiting:
