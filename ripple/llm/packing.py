@@ -137,12 +137,12 @@ def coded(docs: DataFrame, folder: str) -> DataFrame:
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 32
         for block in blocks(batches):
-            ids = encode(block.column("text"), folder, END)
+            ids = [x.astype(np.uint16) for x in encode(block.column("text"), folder, END)]
             found = [np.unique(x, return_counts=True) for x in ids]
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.arange(row, row + len(ids))), block.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()),
-                pa.array([x.astype(np.uint16).tobytes() for x in ids], pa.binary()),
-                pa.array([t.astype(np.uint16).tobytes() for t, _ in found], pa.binary()),
+                pa.array([x.tobytes() for x in ids], pa.binary()),
+                pa.array([t.tobytes() for t, _ in found], pa.binary()),
                 pa.array([np.minimum(n, MOST).astype(np.uint16).tobytes() for _, n in found], pa.binary()),
             ], ["row", "doc_id", "tokens", "ids", "terms", "counts"])
             row += len(ids)
