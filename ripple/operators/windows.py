@@ -110,6 +110,30 @@ def delivered_window_stats(
     return out.select(key, "window_start", (F.col("window_start") + int(size_ms)).alias("window_end"), *stats)
 
 
+def delivered_sliding_avg(
+    df: DataFrame, size_ms: int, slide_ms: int, key: str = "id", time_ms: str = "ts_ms", value: str = "temperature",
+    delivery: str = "seq", stretch_ms: int = 3_600_000,
+) -> DataFrame:
+    """Mean per key and sliding window of rows that may be delivered repeatedly.
+
+    Rows are added up once, in panes of ``slide_ms``, and windows add up panes. Panes
+    of a key and stretch of time are in one task, so rows are exchanged once. Only
+    the few rows within a window's length of the next stretch's start go to two.
+    """
+    def start(t: Column, size: int) -> Column:
+        return t - F.pmod(t, F.lit(int(size)))
+
+    pane, reach = start(F.col(time_ms), slide_ms), size_ms - slide_ms
+    stretches = F.array_distinct(F.array(start(pane - reach, stretch_ms), start(pane, stretch_ms)))
+    placed = df.select(delivery, key, value, pane.alias("_pane"), F.explode(stretches).alias("_stretch"))
+    once = placed.repartition(key, "_stretch").groupBy(delivery, key, "_stretch", "_pane").agg(F.first(value).alias(value))
+    panes = once.groupBy(key, "_stretch", "_pane").agg(F.sum(value).alias("_sum"), F.count(value).alias("_n"))
+    starts = F.explode(F.sequence(F.col("_pane") - reach, "_pane", F.lit(int(slide_ms)))).alias("window_start")
+    spread = panes.select(key, "_stretch", "_sum", "_n", starts).where(start(F.col("window_start"), stretch_ms) == F.col("_stretch"))
+    found = spread.groupBy(key, "_stretch", "window_start").agg(F.try_divide(F.sum("_sum"), F.sum("_n")).alias("avg_temp"))
+    return found.select(key, "avg_temp", "window_start", (F.col("window_start") + int(size_ms)).alias("window_end"))
+
+
 def window_reduce_min(
     df: DataFrame,
     size_ms: int,

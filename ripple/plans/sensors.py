@@ -65,9 +65,7 @@ def sensor_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def sliding_avg_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """Mean temperature per sensor over 10 s windows sliding every 5 s."""
-    df = distinct_readings(spark, folder, "id", "ts_ms", "temperature")
-    out = windows.window_stats(df, 10 * SECOND, 5 * SECOND, stats=["avg_temp"])
-    return out.select("id", "avg_temp", "window_start", "window_end")
+    return windows.delivered_sliding_avg(readings(spark, folder), 10 * SECOND, 5 * SECOND)
 
 
 def sliding_min_temperature(spark: SparkSession, folder: str) -> DataFrame:

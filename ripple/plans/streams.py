@@ -17,7 +17,7 @@ are emitted when the stream has moved past them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 import pandas as pd
@@ -54,7 +54,8 @@ from ripple.plans.user import (
 )
 from ripple.session import exists, run_folder
 from ripple.sources import read_table, stream_table
-from ripple.sources.tables import SCHEMAS
+from ripple.sources.reading_files import ReadingFiles
+from ripple.sources.tables import SCHEMAS, read_feed
 from ripple.streaming import held
 from ripple.streaming.runner import mark_end, run_available, run_with_clock, with_end
 
@@ -142,6 +143,24 @@ def stream_user_functions(spark: SparkSession, folder: str, workdir: str | None
     return _write_files(labelled, work).select("seq", "id", "task")
 
 
+def readings_feed(spark: SparkSession, source: str, options: Mapping[str, str] | None = None, path: str | None = None,
+                  stream: bool = False, workdir: str | None = None) -> DataFrame:
+    """All readings of a feed: any source that Spark knows by name, with its own options.
+
+    As a stream the rows go to an output table, and a run with the same ``workdir``
+    goes on where the last one stopped. Nothing is dropped or merged.
+    """
+    rows = read_feed(spark, SCHEMAS["sensor_readings"], source, options, path, stream).select(*READING_COLUMNS)
+    return _write_files(rows, _workdir(spark, "readings_feed", workdir)) if stream else rows
+
+
+def stream_user_source(spark: SparkSession, folder: str, workdir: str | None = None) -> DataFrame:
+    """Readings from a source that the user has written, read as a stream by several tasks at a time."""
+    spark.dataSource.register(ReadingFiles)
+    options = {"path": f"{folder}/sensor_readings.parquet"}
+    return readings_feed(spark, ReadingFiles.name(), options, stream=True, workdir=workdir)
+
+
 # Rows once and in order ---------------------------------------------------------------
 
 

@@ -7,6 +7,8 @@ Times are epoch milliseconds stored as ``long``.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,6 +82,18 @@ def stream_table(
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
+def read_feed(
+    spark: SparkSession, schema: T.StructType, source: str, options: Mapping[str, str] | None = None,
+    path: str | None = None, stream: bool = False,
+) -> DataFrame:
+    """Read any source that Spark knows by name, as a table or as a stream, with its own options."""
+    reader = (spark.readStream if stream else spark.read).format(source).options(**(options or {}))
+    if source not in {"parquet", "json", "csv", "orc", "text", "xml", "avro"}:
+        # Sources that are not files state their columns themselves.
+        return reader.load(path) if path else reader.load()
+    return reader.schema(schema).load(path)
+
+
 def distinct_deliveries(df: DataFrame, key: str = "seq") -> DataFrame:
     """Drop repeated deliveries: rows sharing ``key`` are copies and count once.
 

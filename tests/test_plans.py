@@ -47,7 +47,8 @@ def test_window_statistics_aggregate_before_the_exchange(spark, data_root):
 
 
 @pytest.mark.parametrize("job", [sensors.tumbling_avg_bounds, sensors.processing_time_window_avg,
-                                 sensors.tumbling_min_max_reduce, sensors.sliding_min_temperature],
+                                 sensors.tumbling_min_max_reduce, sensors.sliding_min_temperature,
+                                 sensors.sliding_avg_temperature],
                          ids=lambda f: f.__name__)
 def test_short_windows_exchange_rows_once(spark, data_root, job):
     p = plan(job(spark, os.path.join(data_root, "sf0.001")))
