@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -126,8 +127,8 @@ def shared_counts(sets: DataFrame, fragments: int, share: int) -> DataFrame:
             bounds = runs(grams)
             several = np.diff(bounds) > 1
             credited, count = np.unique(names[np.repeat(several, np.diff(bounds))], return_counts=True)
-            # Fragment -1 carries what is settled here: sets and their counts.
-            yield batch(-1, count.astype(np.uint64), credited, np.zeros(0, bool))
+            # Fragments below 0 carry what is settled here: sets and their counts.
+            yield batch(-1 - TaskContext.get().partitionId() % fragments, count.astype(np.uint64), credited, np.zeros(0, bool))
             heads = bounds[:-1]
             grams, names = grams[heads], names[heads]
             where = mixed(grams) % np.uint64(fragments)
@@ -174,7 +175,7 @@ def shared_counts(sets: DataFrame, fragments: int, share: int) -> DataFrame:
             # Buffers of the batch are used as they are, since fragments are large.
             raw = [[value.as_buffer() for value in column] for column in batch.columns[1:]]
             for row in zip(batch.column("fragment").to_pylist(), *raw, strict=True):
-                if row[0] == -1:
+                if row[0] < 0:
                     settled = np.frombuffer(row[2], np.int64), np.frombuffer(row[1], np.int64)
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in settled], ["name", "shared"])
                     continue
@@ -397,8 +398,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without those that belong to the group of a document with a smaller id.
 
-    Rows with equal ids stay or go together. All columns stay as they are.
+    A null id comes before all others. Rows with equal ids stay or go together. All
+    columns stay as they are; an empty table gives an empty result.
     """
     found = similar_documents(docs)
-    copies = found.where("component_id < doc_id").select(F.col("doc_id").alias("copy")).distinct()
+    copies = found.where("not component_id <=> doc_id").select(F.col("doc_id").alias("copy")).distinct()
     return docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")

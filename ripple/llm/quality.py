@@ -121,7 +121,11 @@ def classify(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def without_bad(docs: DataFrame, model: Model) -> DataFrame:
-    """The rows of ``docs`` that the model finds good, with all their columns unchanged."""
+    """The rows of ``docs`` that the model finds good, with all their columns unchanged.
+
+    Null counts as empty text. Repeated rows are judged each and alike; an empty table
+    gives an empty result.
+    """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):

@@ -1,4 +1,4 @@
-"""Vector search over odd vectors, and mixes of small sources."""
+"""Odd rows in vector search, mixes, groups of copies and the choice of good documents."""
 
 import random
 from collections import defaultdict
@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from ripple.llm import bitslice, mixing
+from ripple.llm import bitslice, jaccard, mixing, quality
 from tests.llm.conftest import ODD, words
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -64,3 +64,21 @@ def test_mix_of_odd_rows(corpus):
     taken = mixing.mix_plan(docs).agg(F.sum("taken")).first()[0]
     assert mixed.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == taken
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_a_document_without_id_stands_for_its_copies(corpus):
+    text = " ".join(words(3, 40))
+    docs = corpus([(7, text, "xx", "a"), (None, text, "xx", "a"), (8, "other", "xx", "a"), (9, None, "xx", "a")])
+    assert {r["doc_id"] for r in jaccard.one_of_each_group(docs).collect()} == {None, 8, 9}
+    assert jaccard.one_of_each_group(docs.limit(0)).count() == 0
+
+
+def test_good_documents_are_those_that_are_predicted_good(spark, corpus, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet") for t in ("documents", "labels"))
+    model = quality.train(docs, labels)
+    odd = corpus(ODD).unionByName(docs.select("doc_id", "text", "lang", "source", "n_chars")).withColumn("score", F.lit("own"))
+    kept = quality.without_bad(odd, model)
+    assert kept.columns == odd.columns
+    wanted = [r["doc_id"] for r in quality.classify(odd, model).where("predicted = 1").collect()]
+    assert sorted(map(str, wanted)) == sorted(str(r["doc_id"]) for r in kept.collect())
+    assert quality.without_bad(odd.limit(0), model).count() == 0
