@@ -90,15 +90,15 @@ def temperature_jump_alerts(
     """Readings that differ by more than ``threshold`` from the same sensor's
     reading just before, if that is at most ``max_gap_ms`` older.
 
-    Sensors are cut into hours. An hour also gets the last readings of the one
-    before, so no task sorts all readings of a sensor.
+    Sensors are cut into hours. An hour also gets the readings before it that are
+    near enough, so no task sorts all readings of a sensor.
     """
     t = F.col("temperature")
     df = distinct_readings(spark, folder, "id", "ts_ms", "temperature")
     df = df.where(t.isNotNull() & ~F.isnan(t) & (F.abs(t) != float("inf")))
     hour, later = start_of("ts_ms", HOUR), F.col("ts_ms") + max_gap_ms
     following = later - F.pmod(later, F.lit(HOUR))
-    placed = df.withColumn("_own", hour).withColumn("_hour", F.explode(F.array_distinct(F.array(hour, following))))
+    placed = df.withColumn("_own", hour).withColumn("_hour", F.explode(F.sequence(hour, following, F.lit(HOUR).cast("long"))))
     order = Window.partitionBy("id", "_hour").orderBy("ts_ms", "seq")
     before = placed.withColumn("previous_ts_ms", F.lag("ts_ms").over(order)).withColumn(
         "previous_temperature", F.lag("temperature").over(order)

@@ -55,3 +55,11 @@ def test_late_readings_correct_a_published_average(spark, scratch):
     write_table(spark, scratch, "sensor_readings", readings_rows(rows))
     got = sorted(rows_of(monitoring.late_window_corrections(spark, scratch)))
     assert got == [("a", 0, 5000, 1, 1, 2.0, 3.0), ("c", 0, 5000, 0, 1, None, 7.0)]
+
+
+def test_jumps_over_several_hours(spark, scratch):
+    # Made-up readings three hours apart.
+    rows = [(1, "a", 0, 1.0), (2, "a", 3 * 3_600_000, 50.0), (3, "a", 9 * 3_600_000, 1.0)]
+    write_table(spark, scratch, "sensor_readings", readings_rows(rows))
+    found = monitoring.temperature_jump_alerts(spark, scratch, max_gap_ms=4 * 3_600_000)
+    assert [(r["seq"], r["previous_ts_ms"]) for r in found.collect()] == [(2, 0)]
