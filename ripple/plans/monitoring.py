@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripple.operators import rolling, windows
+from ripple.operators.quality import reading_problem
 from ripple.operators.rolling import Running
 from ripple.plans.sensors import DAY, HOUR, MINUTE, SECOND, distinct_readings, readings, readings_ingest
 from ripple.session import run_folder
@@ -13,9 +16,11 @@ from ripple.session import run_folder
 LATENESS_MS = 60 * SECOND
 #: Readings per minute of a sensor that reports ten times a second.
 EXPECTED_READINGS = 600
+#: Lengths of silences are counted between these limits, in milliseconds.
+SILENCES = (0, 1 * SECOND, 10 * SECOND, MINUTE, 5 * MINUTE, 15 * MINUTE, HOUR, 6 * HOUR, DAY)
 
 
-def start_of(time_ms: str, size_ms: int):
+def start_of(time_ms: str, size_ms: int) -> Column:
     return F.col(time_ms) - F.pmod(F.col(time_ms), F.lit(size_ms))
 
 
@@ -108,3 +113,83 @@ def temperature_jump_alerts(
     return before.where((F.col("_own") == F.col("_hour")) & near & jump).select(
         "seq", "id", "ts_ms", "temperature", "previous_ts_ms", "previous_temperature"
     )
+
+
+def fleet_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day, from the first to the last with readings: the sensors that reported, and how many
+    of them are new or came back, and how many fell silent since the day before."""
+    known = readings(spark, folder).where("id IS NOT NULL AND ts_ms IS NOT NULL")
+    seen = known.select("id", start_of("ts_ms", DAY).alias("day_start")).distinct()
+    along = Window.partitionBy("id").orderBy("day_start")
+    before, after = F.lag("day_start").over(along), F.lead("day_start").over(along)
+    day, following = F.col("day_start"), F.col("day_start") + DAY
+    flagged = seen.select(
+        "day_start", before.isNull().alias("new"), (before < day - DAY).alias("returned"),
+        (after.isNull() | (after > following)).alias("lost"),
+    )
+
+    def event(at: Column, active: Column, new: Column, returned: Column, lost: Column) -> Column:
+        counts = {"active": active, "new": new, "returned": returned, "lost": lost}
+        return F.struct(at.alias("day_start"), *[F.coalesce(c, F.lit(False)).alias(n) for n, c in counts.items()])
+
+    yes, no = F.lit(True), F.lit(False)
+    # A sensor that falls silent counts on the day after its last one.
+    events = F.array(event(day, yes, F.col("new"), F.col("returned"), no), event(following, no, no, no, F.col("lost")))
+    names = ["active", "new", "returned", "lost"]
+    days = flagged.select(F.inline(events)).groupBy("day_start").agg(*[F.count_if(n).alias(n) for n in names])
+    # There is one row per day now, few enough for one task.
+    upcoming = F.lead("day_start").over(Window.orderBy("day_start"))
+    filled = days.withColumn("_next", upcoming).where("active > 0 OR _next IS NOT NULL")
+    every = F.sequence("day_start", F.coalesce(F.col("_next") - DAY, day), F.lit(DAY).cast("long"))
+    spread = filled.withColumn("_own", day).withColumn("day_start", F.explode(every))
+    return spread.select("day_start", *[F.when(F.col("_own") == day, F.col(n)).otherwise(0).alias(n) for n in names])
+
+
+def sensor_neighbour_outliers(spark: SparkSession, folder: str, threshold: float = 20.0) -> DataFrame:
+    """Per minute, the sensors whose mean temperature is more than ``threshold`` from the median of all sensors.
+
+    The median is found by rank, so a minute of very many sensors spills to disk
+    instead of filling memory.
+    """
+    df = distinct_readings(spark, folder, "id", "ts_ms", "temperature").where(reading_problem().isNull())
+    means = df.groupBy("id", start_of("ts_ms", MINUTE).alias("window_start")).agg(F.avg("temperature").alias("avg_temp"))
+    minute = Window.partitionBy("window_start")
+    ranked = means.where("window_start IS NOT NULL").withColumn("_rank", F.row_number().over(minute.orderBy("avg_temp")))
+    counted = ranked.withColumn("sensors", F.count(F.lit(1)).over(minute))
+    middle = F.abs(2 * F.col("_rank") - F.col("sensors") - 1) <= 1
+    found = counted.withColumn("median_temp", F.avg(F.when(middle, F.col("avg_temp"))).over(minute))
+    return found.where(F.abs(F.col("avg_temp") - F.col("median_temp")) > threshold).select(
+        "id", "window_start", "sensors", "avg_temp", "median_temp"
+    )
+
+
+def session_gap_histogram(spark: SparkSession, folder: str, limits: Sequence[int] = SILENCES) -> DataFrame:
+    """Per sensor, how many silences between consecutive event times last from above
+    one of ``limits`` up to the next, to choose the gap that separates sessions.
+
+    Sensors are cut into hours. Silences inside an hour are counted there, and those
+    between hours from each hour's first and last time, so no task sorts all times of a
+    sensor. Repeated times are no silence and need not be dropped.
+    """
+    ranges = list(zip(limits, [*limits[1:], None]))
+
+    def within(gap: Column, over: int, upto: int | None) -> Column:
+        return (gap > over) if upto is None else (gap > over) & (gap <= upto)
+
+    t = F.col("ts_ms")
+    df = readings(spark, folder).where(t.isNotNull()).select("id", "ts_ms", start_of("ts_ms", HOUR).alias("_hour"))
+    gaps = df.withColumn("_gap", t - F.lag(t).over(Window.partitionBy("id", "_hour").orderBy("ts_ms")))
+    hours = gaps.groupBy("id", "_hour").agg(
+        F.min(t).alias("_first"), F.max(t).alias("_last"),
+        *[F.count_if(within(F.col("_gap"), *r)).alias(f"_{r[0]}") for r in ranges],
+    )
+    between = hours.withColumn("_gap", F.col("_first") - F.lag("_last").over(Window.partitionBy("id").orderBy("_hour")))
+    totals = between.groupBy("id").agg(
+        *[(F.sum(f"_{r[0]}") + F.count_if(within(F.col("_gap"), *r))).alias(f"_{r[0]}") for r in ranges]
+    )
+    rows = [
+        F.struct(F.lit(over).cast("long").alias("over_ms"), F.lit(upto).cast("long").alias("up_to_ms"),
+                 F.col(f"_{over}").alias("silences"))
+        for over, upto in ranges
+    ]
+    return totals.select("id", F.inline(F.array(*rows))).where("silences > 0")

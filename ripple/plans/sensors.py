@@ -8,7 +8,7 @@ Times are epoch milliseconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripple.operators import rolling, transforms, windows
@@ -63,6 +63,23 @@ def sensor_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     return windows.window_stats(df, DAY).select("id", "window_start", "window_end", *STAT_COLUMNS)
 
 
+def sensor_hourly_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor, every hour from its first to its last valid reading, with their number and mean.
+
+    An hour without readings takes the mean of the hour before it. Each hour with
+    readings spreads over the empty ones that follow, so nothing is joined.
+    """
+    df = distinct_readings(spark, folder, "id", "ts_ms", "temperature").where(reading_problem().isNull() & F.col("ts_ms").isNotNull())
+    hours = df.groupBy("id", (F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(HOUR))).alias("_hour")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.avg("temperature").alias("avg_temp")
+    )
+    until = F.lead("_hour").over(Window.partitionBy("id").orderBy("_hour")) - HOUR
+    last = hours.withColumn("_last", F.coalesce(until, F.col("_hour")))
+    spread = last.withColumn("window_start", F.explode(F.sequence("_hour", "_last", F.lit(HOUR).cast("long"))))
+    own = F.when(F.col("window_start") == F.col("_hour"), F.col("_rows")).otherwise(0)
+    return spread.select("id", "window_start", own.alias("readings"), "avg_temp")
+
+
 def sliding_avg_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """Mean temperature per sensor over 10 s windows sliding every 5 s."""
     return windows.delivered_sliding_avg(readings(spark, folder), 10 * SECOND, 5 * SECOND)

@@ -413,6 +413,50 @@ def stream_sensor_gap_alerts(spark: SparkSession, folder: str, workdir: str | No
     return _write_files(found, work)
 
 
+def _hot_spells(threshold: float, hold_ms: int, max_gap_ms: int) -> held.Take:
+    """The reading by which a sensor has been above ``threshold`` for ``hold_ms``, once per hot spell.
+
+    The state is the sensor's last time and, if it was hot then, the start of the spell
+    and whether its alert is out.
+    """
+    def take(key: tuple, rows: pd.DataFrame, own: Any, watermark: int) -> tuple[pd.DataFrame, Any]:
+        last, start, alerted = own or (None, None, False)
+        rows = rows.drop_duplicates("seq").sort_values(["ts_ms", "seq"], ignore_index=True)
+        times, hot = rows["ts_ms"], rows["temperature"] > threshold
+        follows = hot.shift(1, fill_value=start is not None) & (times - times.shift(1, fill_value=times[0] if last is None else last) <= max_gap_ms)
+        begins = hot & ~follows
+        # Spell 0 is the one that was open before these rows.
+        spell = begins.cumsum()
+        starts = times.where(begins).ffill().fillna(-1 if start is None else start).astype("int64")
+        due = rows[hot & (times - starts >= hold_ms) & ~((spell == 0) & alerted)]
+        first = due.groupby(spell[due.index]).head(1)
+        out = pd.DataFrame({"id": key[0], "spell_start": starts[first.index], "alert_ts_ms": first["ts_ms"], "temperature": first["temperature"]})
+        if not hot.iloc[-1]:
+            return out, (int(times.iloc[-1]), None, False)
+        ongoing = spell.iloc[-1]
+        told = bool((spell[first.index] == ongoing).any()) or bool(ongoing == 0 and alerted)
+        return out, (int(times.iloc[-1]), int(starts.iloc[-1]), told)
+
+    return take
+
+
+def stream_overheating_alerts(spark: SparkSession, folder: str, workdir: str | None = None,
+                              max_files_per_trigger: int | None = None, delay_ms: int = LATENESS_MS, wait_ms: int = WAIT_MS,
+                              end: bool = True, threshold: float = 30.0, hold_ms: int = 5 * SECOND,
+                              max_gap_ms: int = 5 * SECOND) -> DataFrame:
+    """An alert when a sensor has stayed above ``threshold`` degrees for ``hold_ms``, once per hot spell.
+
+    Readings more than ``max_gap_ms`` apart are not one spell. An alert is emitted as soon as
+    no reading on time can come before it, while the spell may still go on.
+    """
+    work = _workdir(spark, "stream_overheating_alerts", workdir)
+    rows = _on_time(spark, folder, work, max_files_per_trigger, delay_ms, wait_ms, end).where(reading_problem().isNull())
+    take = _hot_spells(threshold, hold_ms, max_gap_ms)
+    found = held.with_state(rows.select("id", "seq", "ts_ms", "temperature", "event_time"), ["id"], take, "ts_ms",
+                            "id string, spell_start long, alert_ts_ms long, temperature double")
+    return _write_files(found, work)
+
+
 # User functions over windows -----------------------------------------------------------------
 
 #: Windows are dealt to so many groups, each of which has its open rows as one state.

@@ -8,8 +8,9 @@ token included unless stated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from ripple.functions.text import split_tokens
 from ripple.operators import rolling, words
@@ -102,9 +103,37 @@ def top_words_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     return top.select("window_start", "rank", "word", "count")
 
 
+def trending_words_daily(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
+    """The ``k`` words per UTC day whose share of all words rose most since the day before.
+
+    A day that follows one without words has no rows.
+    """
+    toks = line_tokens(spark, folder, "ts_ms").where("word != '' AND ts_ms IS NOT NULL")
+    toks = toks.withColumn("day_start", F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(DAY)))
+    counts = words.word_counts(toks, by=["day_start"])
+
+    def day_before(value: str, along: WindowSpec) -> Column:
+        return F.when(F.lag("day_start").over(along) == F.col("day_start") - DAY, F.lag(value).over(along))
+
+    # One row per day, few enough for one task.
+    totals = counts.groupBy("day_start").agg(F.sum("count").alias("_total"))
+    totals = totals.withColumn("_total_before", day_before("_total", Window.orderBy("day_start")))
+    by_word = Window.partitionBy("word").orderBy("day_start")
+    compared = counts.withColumn("previous_count", F.coalesce(day_before("count", by_word), F.lit(0)))
+    rise = F.col("count") / F.col("_total") - F.col("previous_count") / F.col("_total_before")
+    rising = compared.join(totals.where("_total_before IS NOT NULL"), "day_start").withColumn("rise", rise).where("rise > 0")
+    order = Window.partitionBy("day_start").orderBy(F.col("rise").desc(), "word")
+    top = rising.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return top.select("day_start", "rank", "word", "count", "previous_count", "rise")
+
+
 def approx_distinct_words_per_hour(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct words per hour of send time (HyperLogLog++, 1% error)."""
-    toks = line_tokens(spark, folder, "ts_ms").withColumn(
+    """Approximate distinct words per hour of send time (HyperLogLog++, 1% error).
+
+    Repeated deliveries can't change the estimate, so they stay in.
+    """
+    lines = read_table(spark, folder, "text_lines")
+    toks = words.tokenize(lines, keep=["ts_ms"], token="word").withColumn(
         "window_start", F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(HOUR))
     )
     return toks.groupBy("window_start").agg(

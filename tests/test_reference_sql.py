@@ -6,11 +6,11 @@ import os
 import pytest
 
 from tests.compare import multiset_diff
-from ripple.plans import monitoring, records, sensors, streams, text, user
+from ripple.plans import current, monitoring, records, sensors, streams, text, user
 from ripple.plans.sql import reference_sql
 from tests.conftest import duck
 
-MODULES = [sensors, text, records, user, streams, monitoring]
+MODULES = [sensors, text, records, user, streams, monitoring, current]
 SQL = reference_sql()
 
 
