@@ -75,12 +75,14 @@ def running_aggregates(
     order: Sequence[str],
     measures: Sequence[Running],
     chunks: int | None = None,
+    spread: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per measure holding its running value per key.
 
     ``order`` must be unique within a key (for example a delivery number after
     dropping repeated deliveries); its first column also defines the chunks.
-    Null keys form one group. All input columns are kept.
+    Null keys form one group. All input columns are kept. Where ``df`` takes long to
+    make, ``spread`` names a table whose ``order[0]`` is spread alike, to find chunks from.
 
     Plan: one exchange on (key, chunk) feeds the local running window; the
     per-chunk totals (one row per key and chunk, partially aggregated before
@@ -91,7 +93,7 @@ def running_aggregates(
     order = list(order)
     # A struct of the keys is never null, so null keys group and join as one value.
     base = df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys])).withColumn(
-        _CHUNK, chunk_column(df, order[0], chunks or default_chunks(df))
+        _CHUNK, chunk_column(df if spread is None else spread, order[0], chunks or default_chunks(df))
     )
     order_cols = [F.col(c) for c in order]
     local_w = Window.partitionBy(_KEY, _CHUNK).orderBy(*order_cols)

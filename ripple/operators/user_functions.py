@@ -28,7 +28,9 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, Protocol
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,32 +63,49 @@ def _same_nan(values: list) -> list:
     return [_NAN if isinstance(v, float) and v != v else v for v in values]
 
 
+def _run_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> list[int]:
+    """Where each run of equal keys begins in ``batch``."""
+    same = pa.array(np.ones(max(0, batch.num_rows - 1), bool))
+    for k in keys:
+        before, after = batch.column(k)[:-1], batch.column(k)[1:]
+        alike = pc.or_(pc.fill_null(pc.equal(before, after), False), pc.and_(before.is_null(), after.is_null()))
+        if pa.types.is_floating(before.type):
+            alike = pc.or_(alike, pc.fill_null(pc.and_(pc.is_nan(before), pc.is_nan(after)), False))
+        same = pc.and_(same, alike)
+    return [0, *(np.flatnonzero(~same.to_numpy(zero_copy_only=False)) + 1).tolist()]
+
+
 def key_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
     """Consecutive runs of equal ``keys`` in batches sorted by them, as
     ``(key values, rows)``; a run may span several batches. Null keys compare
-    equal to each other, and so do NaN keys, as in Spark's grouping."""
-    current: Any = _NO_KEY
-    current_values: tuple = ()
+    equal to each other, and so do NaN keys, as in Spark's grouping. Keys are
+    plain values, not arrays or structs."""
+    current: tuple = ()
     parts: list[pa.RecordBatch] = []
     for batch in batches:
-        n = batch.num_rows
-        if n == 0:
+        if not batch.num_rows:
             continue
-        raw = [batch.column(k).to_pylist() for k in keys]
-        floating = [pa.types.is_floating(batch.schema.field(k).type) for k in keys]
-        row_keys = list(zip(*[_same_nan(v) if f else v for v, f in zip(raw, floating)]))
-        start = 0
-        for i, k in enumerate(row_keys):
-            if k != current:
-                if i > start:
-                    parts.append(batch.slice(start, i - start))
-                if parts:
-                    yield current_values, pa.Table.from_batches(parts)
-                parts, current, start = [], k, i
-                current_values = tuple(v[i] for v in raw)
-        parts.append(batch.slice(start, n - start))
+        starts = _run_starts(batch, keys)
+        for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
+            own = tuple(batch.column(k)[start].as_py() for k in keys)
+            if parts and _same_nan(own) != _same_nan(current):
+                yield current, pa.Table.from_batches(parts)
+                parts = []
+            current = own
+            parts.append(batch.slice(start, end - start))
     if parts:
-        yield current_values, pa.Table.from_batches(parts)
+        yield current, pa.Table.from_batches(parts)
+
+
+def in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str] = (), delivery: str | None = None) -> DataFrame:
+    """``df`` exchanged once by ``keys`` and sorted by ``keys``, then ``order``, in each task.
+
+    Rows that share ``delivery`` are copies. They have the same keys, so they meet in
+    one task and all but one are dropped there, without an exchange of their own.
+    """
+    placed = df.repartition(*[F.col(k) for k in keys])
+    once = placed.dropDuplicates([delivery, *keys]) if delivery else placed
+    return once.sortWithinPartitions(*keys, *order)
 
 
 def per_group(
@@ -96,13 +115,15 @@ def per_group(
     schema: T.StructType,
     order: Sequence[str] = (),
     batch_rows: int = 10_000,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Call ``fn(key values, rows)`` once per group of ``keys`` and emit the
     rows (dicts) it returns, in output batches of about ``batch_rows``.
 
     One exchange on ``keys`` and a sort by ``keys`` then ``order`` inside each
     partition (the plan of a grouped map), after which each task walks its
-    groups in a single Python call. A group's rows arrive sorted by ``order``.
+    groups in a single Python call. A group's rows arrive sorted by ``order``,
+    copies of a ``delivery`` once.
     """
     keys, order = list(keys), list(order)
 
@@ -116,8 +137,7 @@ def per_group(
         if out:
             yield _batch(out, schema)
 
-    sorted_parts = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order)
-    return sorted_parts.mapInArrow(run, schema)
+    return in_groups(df, keys, order, delivery).mapInArrow(run, schema)
 
 
 # Row functions ---------------------------------------------------------------
@@ -268,6 +288,12 @@ def aggregate_groups(
     return per_group(partials, keys, final, out_schema)
 
 
+def _windowed(df: DataFrame, time_ms: str, size_ms: int, slide_ms: int | None) -> DataFrame:
+    """``df`` with the bounds of each row's window, one row per window it lies in."""
+    placed = df.withColumn("_w", window_column(time_ms, size_ms, slide_ms))
+    return placed.select("*", *window_bounds("_w")).drop("_w")
+
+
 def aggregate_windows(
     df: DataFrame,
     key: str,
@@ -276,11 +302,23 @@ def aggregate_windows(
     accumulator: Accumulator,
     result_schema: T.StructType | str,
     slide_ms: int | None = None,
+    delivery: str | None = None,
 ) -> DataFrame:
-    """User accumulator per key and time window; returns key, window bounds and results."""
-    windowed = df.withColumn("_w", window_column(time_ms, size_ms, slide_ms))
-    windowed = windowed.select("*", *window_bounds("_w")).drop("_w")
-    return aggregate_groups(windowed, [key, "window_start", "window_end"], accumulator, result_schema)
+    """User accumulator per key and time window; returns key, window bounds and results.
+
+    With ``delivery``, rows may be delivered repeatedly and count once. Copies only meet
+    after the exchange, so there are no partial states before it and a window is added up
+    in one task. For long windows, drop the copies first instead.
+    """
+    windowed, keys = _windowed(df, time_ms, size_ms, slide_ms), [key, "window_start", "window_end"]
+    if not delivery:
+        return aggregate_groups(windowed, keys, accumulator, result_schema)
+
+    def whole(group: tuple, rows: pa.Table) -> list[Row]:
+        return [{**dict(zip(keys, group)), **accumulator.result(accumulator.add(accumulator.create(), rows))}]
+
+    schema = T.StructType([*[windowed.schema[k] for k in keys], *_schema(result_schema).fields])
+    return per_group(windowed, keys, whole, schema, delivery=delivery)
 
 
 # Whole-window functions and finishers -----------------------------------------
@@ -294,21 +332,22 @@ def process_windows(
     fn: Callable[[Any, int, int, pa.Table], Iterable[Row]],
     schema: T.StructType | str,
     slide_ms: int | None = None,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Call ``fn(key, window_start, window_end, rows)`` once per key and window
-    with all of the window's rows; it emits zero or more rows (dicts).
+    with all of the window's rows, copies of a ``delivery`` once; it emits zero
+    or more rows (dicts).
 
     A window's rows are held in memory together, bounded by the window length
     times the key's rate.
     """
     out_schema = _schema(schema)
-    windowed = df.withColumn("_w", window_column(time_ms, size_ms, slide_ms))
-    windowed = windowed.select("*", *window_bounds("_w")).drop("_w")
+    windowed = _windowed(df, time_ms, size_ms, slide_ms)
 
     def run(group: tuple, table: pa.Table) -> Iterable[Row]:
         return fn(group[0], group[1], group[2], table)
 
-    return per_group(windowed, [key, "window_start", "window_end"], run, out_schema)
+    return per_group(windowed, [key, "window_start", "window_end"], run, out_schema, delivery=delivery)
 
 
 def reduce_windows(
@@ -319,11 +358,13 @@ def reduce_windows(
     order: str,
     fn: Callable[[Row, Row], Row],
     slide_ms: int | None = None,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Fold each window's rows strictly in ``order`` with ``fn(state, row) -> state``,
-    seeded by its first row; returns the last state with the window's bounds."""
+    seeded by its first row; returns the last state with the window's bounds. Copies of
+    a ``delivery`` count once."""
     bounds = ["window_start", "window_end"]
-    windowed = df.withColumn("_w", window_column(time_ms, size_ms, slide_ms)).select("*", *window_bounds("_w")).drop("_w")
+    windowed = _windowed(df, time_ms, size_ms, slide_ms)
 
     names = df.columns
 
@@ -333,6 +374,7 @@ def reduce_windows(
     return fold_groups(
         windowed, [key, *bounds], [order], own, lambda state, row: fn(state, own(row)),
         lambda row, state: {**state, **{c: row[c] for c in bounds}}, windowed.schema, every_row=False,
+        delivery=delivery,
     )
 
 
@@ -358,6 +400,7 @@ def fold_groups(
     emit: Callable[[Row, Any], Row | None],
     schema: T.StructType,
     every_row: bool = True,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Fold the rows of each group in ``order`` and emit from the state after
     every row, or only after the last one of each group.
@@ -388,7 +431,7 @@ def fold_groups(
         if last is not None and not every_row:
             yield _batch([emit(last, state)], schema)
 
-    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    return in_groups(df, keys, order, delivery).mapInArrow(run, schema)
 
 
 def running_fold(

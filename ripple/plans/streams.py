@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -299,13 +300,17 @@ def _judged(spark: SparkSession, folder: str, work: str, files: int | None, wait
 
 
 def _on_time(spark: SparkSession, folder: str, work: str, files: int | None, delay_ms: int, wait_ms: int, end: bool,
-             table: str = "sensor_readings") -> DataFrame:
+             table: str = "sensor_readings", keep: Column | None = None) -> DataFrame:
     """Deliveries that are on time, as a stream whose watermark is ``delay_ms`` behind their event times.
 
-    The others stay in ``<work>/judged/output``, where ``late_rows`` counts them.
+    ``keep`` says which of them are wanted. A filter on the result would also drop the row that
+    ends the stream, since Spark moves it before the watermark. The others stay in
+    ``<work>/judged/output``, where ``late_rows`` counts them.
     """
     schema = _judged(spark, folder, f"{work}/judged", files, wait_ms, end, table).schema
     judged = spark.readStream.schema(schema).parquet(f"{work}/judged/output").where(F.col("behind_ms") <= delay_ms)
+    if keep is not None:
+        judged = judged.where(keep)
     # A row exactly delay_ms behind is on time, and Spark drops rows at the watermark.
     timed = with_end(judged, f"{work}/end", "ts_ms", delay_ms + 1)
     if end:
@@ -422,20 +427,18 @@ def _hot_spells(threshold: float, hold_ms: int, max_gap_ms: int) -> held.Take:
     def take(key: tuple, rows: pd.DataFrame, own: Any, watermark: int) -> tuple[pd.DataFrame, Any]:
         last, start, alerted = own or (None, None, False)
         rows = rows.drop_duplicates("seq").sort_values(["ts_ms", "seq"], ignore_index=True)
-        times, hot = rows["ts_ms"], rows["temperature"] > threshold
-        follows = hot.shift(1, fill_value=start is not None) & (times - times.shift(1, fill_value=times[0] if last is None else last) <= max_gap_ms)
-        begins = hot & ~follows
-        # Spell 0 is the one that was open before these rows.
-        spell = begins.cumsum()
-        starts = times.where(begins).ffill().fillna(-1 if start is None else start).astype("int64")
-        due = rows[hot & (times - starts >= hold_ms) & ~((spell == 0) & alerted)]
-        first = due.groupby(spell[due.index]).head(1)
-        out = pd.DataFrame({"id": key[0], "spell_start": starts[first.index], "alert_ts_ms": first["ts_ms"], "temperature": first["temperature"]})
-        if not hot.iloc[-1]:
-            return out, (int(times.iloc[-1]), None, False)
-        ongoing = spell.iloc[-1]
-        told = bool((spell[first.index] == ongoing).any()) or bool(ongoing == 0 and alerted)
-        return out, (int(times.iloc[-1]), int(starts.iloc[-1]), told)
+        times, hot = rows["ts_ms"].to_numpy(np.int64), rows["temperature"].to_numpy(float) > threshold
+        near = np.diff(times, prepend=times[0] if last is None else last) <= max_gap_ms
+        begins = hot & ~(near & np.append(start is not None, hot[:-1]))
+        # Spell 0 is the one that was open before these rows. Times ascend, so the latest start is the highest.
+        spell = np.cumsum(begins)
+        starts = np.maximum.accumulate(np.where(begins, times, times[0] if start is None else start))
+        due = np.flatnonzero(hot & (times - starts >= hold_ms) & ~((spell == 0) & alerted))
+        first = due[np.unique(spell[due], return_index=True)[1]]
+        out = pd.DataFrame({"id": key[0], "spell_start": starts[first], "alert_ts_ms": times[first],
+                            "temperature": rows["temperature"].to_numpy(float)[first]})
+        told = spell[-1] in spell[first] or bool(spell[-1] == 0 and alerted)
+        return out, (int(times[-1]), int(starts[-1]), told) if hot[-1] else (int(times[-1]), None, False)
 
     return take
 
@@ -450,7 +453,7 @@ def stream_overheating_alerts(spark: SparkSession, folder: str, workdir: str | N
     no reading on time can come before it, while the spell may still go on.
     """
     work = _workdir(spark, "stream_overheating_alerts", workdir)
-    rows = _on_time(spark, folder, work, max_files_per_trigger, delay_ms, wait_ms, end).where(reading_problem().isNull())
+    rows = _on_time(spark, folder, work, max_files_per_trigger, delay_ms, wait_ms, end, keep=reading_problem().isNull())
     take = _hot_spells(threshold, hold_ms, max_gap_ms)
     found = held.with_state(rows.select("id", "seq", "ts_ms", "temperature", "event_time"), ["id"], take, "ts_ms",
                             "id string, spell_start long, alert_ts_ms long, temperature double")

@@ -89,7 +89,8 @@ def running_word_count(spark: SparkSession, folder: str, output: str | None = No
     """
     output = output or run_folder(spark, "running_word_count")
     toks = line_tokens(spark, folder)
-    out = rolling.running_aggregates(toks, ["word"], ["line_id", "pos"], [Running("count", "count")])
+    delivered = read_table(spark, folder, "text_lines").select("line_id")
+    out = rolling.running_aggregates(toks, ["word"], ["line_id", "pos"], [Running("count", "count")], spread=delivered)
     out.select("line_id", "pos", "word", "count").write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 

@@ -174,8 +174,8 @@ def udf_co_functions(spark: SparkSession, folder: str) -> DataFrame:
 
 def udaf_window_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Mean per sensor and 5 s window from a user (count, sum) accumulator."""
-    df = distinct_readings(spark, folder, "id", "ts_ms", "temperature")
-    out = uf.aggregate_windows(df, "id", "ts_ms", WINDOW, MeanAccumulator(), "avg_temp double")
+    df = readings(spark, folder).select("seq", "id", "ts_ms", "temperature")
+    out = uf.aggregate_windows(df, "id", "ts_ms", WINDOW, MeanAccumulator(), "avg_temp double", delivery="seq")
     return out.select("id", "avg_temp", "window_start", "window_end")
 
 
@@ -190,10 +190,11 @@ def udaf_window_min_max(spark: SparkSession, folder: str) -> DataFrame:
 
 def udf_process_window(spark: SparkSession, folder: str) -> DataFrame:
     """A user function over each 5 s window's rows (the example: their mean)."""
-    df = distinct_readings(spark, folder, "id", "ts_ms", "temperature")
+    df = readings(spark, folder).select("seq", "id", "ts_ms", "temperature")
     return uf.process_windows(
         df, "id", "ts_ms", WINDOW, window_average,
         "id string, avg_temp double, window_start long, window_end long",
+        delivery="seq",
     )
 
 
@@ -219,8 +220,8 @@ def udf_rolling_reduce(spark: SparkSession, folder: str) -> DataFrame:
 def udf_window_reduce(spark: SparkSession, folder: str) -> DataFrame:
     """A user binary fold over each sensor's 10 s windows, sliding every 5 s, in
     seq order (the example keeps the minimum and zeroes the time)."""
-    df = distinct_readings(spark, folder, "id", "ts_ms", "temperature")
-    out = uf.reduce_windows(df, "id", "ts_ms", 2 * WINDOW, "seq", keep_minimum, WINDOW)
+    df = readings(spark, folder).select("seq", "id", "ts_ms", "temperature")
+    out = uf.reduce_windows(df, "id", "ts_ms", 2 * WINDOW, "seq", keep_minimum, WINDOW, delivery="seq")
     return out.select("id", "ts_ms", "temperature")
 
 

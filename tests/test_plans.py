@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from ripple.plans import records, sensors, text
+from ripple.plans import monitoring, records, sensors, text, user
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas",
                 "FlatMapGroupsInArrow", "PythonMapInArrow")
@@ -19,6 +19,7 @@ NATIVE = [
     sensors.sensor_hourly_stats, sensors.sliding_avg_temperature, sensors.session_summary,
     sensors.rolling_min_temperature, sensors.sensor_running_stats, sensors.late_readings_by_sensor,
     sensors.union_three_sensors, sensors.approx_temperature_quantiles_hourly, sensors.sensor_gap_report, text.top_words_per_hour,
+    sensors.sensor_hourly_series, monitoring.sensor_neighbour_outliers, monitoring.session_gap_histogram,
     text.final_word_totals, records.co_flatmap_weight_age, records.colour_copy_counts,
 ]
 
@@ -48,12 +49,19 @@ def test_window_statistics_aggregate_before_the_exchange(spark, data_root):
 
 @pytest.mark.parametrize("job", [sensors.tumbling_avg_bounds, sensors.processing_time_window_avg,
                                  sensors.tumbling_min_max_reduce, sensors.sliding_min_temperature,
-                                 sensors.sliding_avg_temperature],
+                                 sensors.sliding_avg_temperature, user.udaf_window_avg, user.udf_process_window,
+                                 user.udf_window_reduce],
                          ids=lambda f: f.__name__)
 def test_short_windows_exchange_rows_once(spark, data_root, job):
     p = plan(job(spark, os.path.join(data_root, "sf0.001")))
     assert p.count("Exchange hashpartitioning") == 1, p
 
 
+def test_silences_are_counted_with_one_exchange_of_rows(spark, data_root):
+    p = plan(monitoring.session_gap_histogram(spark, os.path.join(data_root, "sf0.001")))
+    # The second one moves a row per sensor and hour.
+    assert "hashpartitioning(id" in p and p.count("Exchange hashpartitioning") == 2, p
+
+
 def test_copies_of_lines_are_dropped_without_sorting(spark, data_root):
     assert "SortAggregate" not in plan(text.final_word_totals(spark, os.path.join(data_root, "sf0.001")))

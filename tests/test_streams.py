@@ -18,7 +18,7 @@ READING_JOBS = [
     "stream_readings_ingest", "stream_fanout", "stream_union_sensors", "stream_latest_min_per_sensor",
     "stream_rolling_min", "stream_sensor_running_stats", "stream_udf_rolling_reduce", "stream_window_avg_append",
     "stream_window_min_max", "stream_sensor_hourly_stats", "stream_sliding_min_temperature", "stream_session_summary",
-    "stream_sensor_gap_alerts", "stream_udaf_window_avg", "stream_process_window", "stream_late_readings_by_sensor",
+    "stream_sensor_gap_alerts", "stream_overheating_alerts", "stream_udaf_window_avg", "stream_process_window", "stream_late_readings_by_sensor",
 ]
 LINE_JOBS = ["stream_running_word_count", "stream_windowed_word_count", "stream_top_words_per_window"]
 OTHER_JOBS = {"stream_colour_replicate": ["colors"], "stream_co_flatmap_weight_age": ["name_weights", "name_ages"]}
@@ -196,3 +196,17 @@ def test_words_of_plain_text_files(spark, scratch):
 def test_an_empty_folder_gives_an_empty_result(spark, scratch):
     os.makedirs(os.path.join(scratch, "sensor_readings.parquet"))
     assert streams.stream_window_avg_append(spark, scratch).count() == 0
+
+
+def test_one_alert_for_each_hot_spell_while_it_goes_on(spark, scratch):
+    # Made-up readings: one spell over two files, one broken by a cool reading, one by a gap.
+    hot = [(n, "a", 1000 * n, 31.0) for n in range(1, 100)]
+    rest = [(100 + n, "a", 100_000 + 1000 * n, 30.0 if n == 50 else 40.0 + n) for n in range(54)]
+    last = [(200, "a", 160_000, 99.0), (201, "a", 164_000, 98.0), (202, "a", 165_000, 97.0), (203, "a", 166_000, 96.0)]
+    folder, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    write_part(spark, folder, "sensor_readings", readings_rows(hot), 0)
+    first = rows_of(streams.stream_overheating_alerts(spark, folder, workdir=work, wait_ms=1000, end=False))
+    assert first == [("a", 1000, 6000, 31.0)]
+    write_part(spark, folder, "sensor_readings", readings_rows(rest + last), 1)
+    every = rows_of(streams.stream_overheating_alerts(spark, folder, workdir=work, wait_ms=1000))
+    assert sorted(every) == [*first, ("a", 160_000, 165_000, 97.0)]
