@@ -186,6 +186,28 @@ def flat_map_rows(
     return df.mapInArrow(run, out_schema)
 
 
+def rows_from(df: DataFrame, handler: type, schema: str, arguments: Sequence[str]) -> DataFrame:
+    """Each row of ``df`` beside the rows that a user's table function makes of it.
+
+    ``handler`` is a class whose ``eval`` gets the columns ``arguments`` and yields tuples of
+    ``schema``. Rows it makes nothing of are dropped. This is a lateral join, so it works on
+    tables and streams and exchanges nothing.
+    """
+    function = F.udtf(handler, returnType=schema)
+    return df.lateralJoin(function(*[F.col(a).outer() for a in arguments]))
+
+
+def rows_from_groups(df: DataFrame, handler: type, schema: str, by: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """The rows that a user's table function makes of each group of ``df``.
+
+    Every group gets a ``handler`` of its own. Its ``eval`` gets the group's rows one by one
+    in ``order``, and ``terminate`` is called after the last; both may yield tuples of
+    ``schema``. Only what the handler keeps is held in memory.
+    """
+    table = df.asTable().partitionBy(*by)
+    return F.udtf(handler, returnType=schema)(table.orderBy(*order) if order else table)
+
+
 def task_label() -> str:
     """Label of the running Spark task: stage, partition and attempt."""
     ctx = TaskContext.get()

@@ -17,7 +17,7 @@ are emitted when the stream has moved past them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -96,6 +96,23 @@ def stream_colour_replicate(spark: SparkSession, folder: str, workdir: str | Non
     return out.select("seq", "color")
 
 
+class ColourCopies:
+    """Example table function: 'white' once, 'black' twice, anything else never."""
+
+    def eval(self, color: str | None) -> Iterator[tuple[str]]:
+        for _ in range(COLOUR_COPIES.get(color, 0)):
+            yield (color,)
+
+
+def stream_udtf_colour_copies(spark: SparkSession, folder: str, workdir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """A user's table function joined to each row of a colour stream."""
+    work = _workdir(spark, "stream_udtf_colour_copies", workdir)
+    src = stream_table(spark, folder, "colors", max_files_per_trigger)
+    copies = uf.rows_from(src, ColourCopies, "copy string", ["color"])
+    return _write_files(copies.select("seq", F.col("copy").alias("color")), work)
+
+
 def stream_co_flatmap_weight_age(spark: SparkSession, folder: str, workdir: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Weight and age streams connected by name: two sentences per weight row,

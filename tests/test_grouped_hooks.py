@@ -77,3 +77,32 @@ def test_accumulator_per_group_matches_plain_python(spark):
             lo, hi = (t if lo is None else min(lo, t)), (t if hi is None else max(hi, t))
         want[k] = (lo, hi)
     assert got == want
+
+
+class LongestRise:
+    """Made up for the test: the most readings in a row that rise, per group."""
+
+    def __init__(self):
+        self.id, self.last, self.now, self.most = None, None, 0, 0
+
+    def eval(self, row):
+        rises = self.last is not None and row["temperature"] > self.last
+        self.id, self.last, self.now = row["id"], row["temperature"], self.now + 1 if rises else 1
+        self.most = max(self.most, self.now)
+
+    def terminate(self):
+        yield self.id, self.most
+
+
+def test_table_function_gets_each_group_in_order(spark):
+    rows = [(n, "ab"[n % 2] if n % 5 else None, float(n * 7 % 10)) for n in range(60)]
+    df = spark.createDataFrame(rows, "seq long, id string, temperature double").repartition(5)
+    got = dict(rows_of(uf.rows_from_groups(df, LongestRise, "id string, most long", ["id"], ["seq"])))
+    want = {}
+    for key in {r[1] for r in rows}:
+        values = [t for _, k, t in rows if k == key]
+        runs = [1]
+        for before, after in zip(values, values[1:]):
+            runs.append(runs[-1] + 1 if after > before else 1)
+        want[key] = max(runs)
+    assert got == want

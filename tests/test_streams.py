@@ -21,7 +21,8 @@ READING_JOBS = [
     "stream_sensor_gap_alerts", "stream_overheating_alerts", "stream_udaf_window_avg", "stream_process_window", "stream_late_readings_by_sensor",
 ]
 LINE_JOBS = ["stream_running_word_count", "stream_windowed_word_count", "stream_top_words_per_window"]
-OTHER_JOBS = {"stream_colour_replicate": ["colors"], "stream_co_flatmap_weight_age": ["name_weights", "name_ages"]}
+OTHER_JOBS = {"stream_colour_replicate": ["colors"], "stream_udtf_colour_copies": ["colors"],
+              "stream_co_flatmap_weight_age": ["name_weights", "name_ages"]}
 
 
 MONTH = 30 * 86_400_000
