@@ -39,6 +39,14 @@ def test_search_over_empty_tables(spark):
     assert bitslice.search(empty, empty.limit(0)).count() == 0
 
 
+def test_search_never_broadcasts_queries_or_index(spark):
+    rows = [(i, [float(i % 7), 1.0, -0.5]) for i in range(300)]
+    table = spark.createDataFrame(rows, VECTORS)
+    found = bitslice.search(table.where("vec_id % 50 = 0"), table)
+    assert sorted((tuple(x) for x in found.collect()), key=str) == plain_search(rows[::50], rows, 5)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_small_sources_meet_their_targets(corpus):
     r = random.Random(2)
     docs, left = [], 0
