@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -278,6 +279,20 @@ def test_languages_are_packed_apart_and_neighbours_stay_in_reach(corpus):
 # Search and token files ---------------------------------------------------------------------------
 
 
+def test_packing_index_needs_little_memory_beside_its_postings():
+    draw = np.random.default_rng(1)
+    docs, each = 4_000, 250
+    terms = np.concatenate([np.sort(draw.choice(20_000, each, replace=False)) for _ in range(docs)]).astype(np.uint16)
+    known = packing.Corpus(np.bincount(terms, minlength=packing.TERMS), docs, docs * 500)
+    tracemalloc.start()
+    try:
+        index = packing.Index(known, np.arange(docs + 1) * each, terms, np.ones(len(terms), np.int32), np.full(docs, 500))
+        assert tracemalloc.get_traced_memory()[1] < 40 * len(terms)
+    finally:
+        tracemalloc.stop()
+    assert 7 in index.neighbours(7, np.ones(docs, bool))
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(bitslice, "ROWS", 70)
     r = np.random.default_rng(8)
