@@ -13,8 +13,8 @@ second column that says which values are known (``split_nulls``, ``join_nulls``)
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator, Sequence
-from typing import Any
+from collections.abc import Callable, Generator, Iterator, Sequence
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,25 +29,92 @@ from ripple.operators.user_functions import Row
 
 KNOWN = "_known"
 
-#: Gets the key, the rows whose turn it is, the key's state (None at first) and the
-#: watermark. Returns rows to emit, or None, and the new state.
+#: Gets the key, the rows whose turn it is, the key's state (None at first) and the time
+#: before which no more rows can come. Returns rows to emit, or None, and the new state.
 Take = Callable[[tuple, pd.DataFrame, Any, int], tuple[pd.DataFrame | None, Any]]
 
 
 STATE = "waiting binary, own binary"
-
-
-def taken(key: tuple, rows: list[pd.DataFrame], state: GroupState, now: int, at: str, take: Take) -> tuple[pd.DataFrame | None, int | None]:
-    """Hand on the rows whose time ``at`` is up to ``now``. Returns what ``take`` emits and when the next row's turn is."""
+#: Waiting rows are compressed in parts of about so many.
+PART_ROWS = 20_000
+#: A part says where its rows lie by one in so many of them.
+STEP = 1_000
+#: A function gets about so many rows of a key at a time.
+AT_ONCE = 200_000
+#: Before all times.
+NEVER = -(1 << 62)
+
+
+class Part(NamedTuple):
+    """Waiting rows of a key: how many, when the first and the last are free, places in their order, and the rows, compressed."""
+
+    rows: int
+    first: int
+    last: int
+    places: np.ndarray
+    size: int
+    data: bytes
+
+    @staticmethod
+    def of(frames: list[pd.DataFrame], at: str, order: str) -> Part:
+        rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+        times, raw = rows[at].to_numpy(), pickle.dumps(rows, 5)
+        places = np.sort(rows[order].to_numpy())
+        places = np.append(places[::STEP], places[-1])
+        return Part(len(rows), int(times.min()), int(times.max()), places, len(raw), pa.compress(raw, "zstd", asbytes=True))
+
+    def frame(self) -> pd.DataFrame:
+        return pickle.loads(pa.decompress(self.data, self.size, "zstd", asbytes=True))
+
+
+def in_stretches(parts: list[Part], order: str) -> Iterator[tuple[pd.DataFrame, bool]]:
+    """The rows of ``parts`` in stretches of ``order``, and whether a stretch is the last. Only one is in memory at a time."""
+    places = np.sort(np.concatenate([p.places for p in parts]))
+    cuts = np.unique(places[:: AT_ONCE // STEP])[1:].tolist() if sum(p.rows for p in parts) > AT_ONCE else []
+    for low, high in zip([None, *cuts], [*cuts, None], strict=True):
+        found = []
+        for part in parts:
+            if (high is None or part.places[0] < high) and (low is None or part.places[-1] >= low):
+                rows = part.frame()
+                if cuts:
+                    place = rows[order].to_numpy()
+                    rows = rows[(place >= (place.min() if low is None else low)) & ((place < high) if high is not None else True)]
+                found.append(rows)
+        yield pd.concat(found, ignore_index=True), high is None
+
+
+def taken(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState, now: int, at: str, order: str,
+          take: Take) -> Generator[pd.DataFrame, None, int | None]:
+    """Hand on the rows whose time ``at`` is up to ``now``, in stretches of ``order``. Emits what ``take`` does and returns when
+    the next row's turn is."""
     waiting, own = state.get if state.exists else (None, None)
-    every = pd.concat([*rows, *([pickle.loads(waiting)] if waiting else [])], ignore_index=True)
-    free = every[at] <= now
-    out, later = None, every[~free]
-    if free.any():
-        out, after = take(key, every[free], own and pickle.loads(own), now)
-        own = pickle.dumps(after, 5)
-    state.update((pickle.dumps(later, 5) if len(later) else None, own))
-    return out, int(later[at].min()) if len(later) else None
+    parts, own = pickle.loads(waiting) if waiting else [], own and pickle.loads(own)
+    new = [parts.pop().frame()] if parts and parts[-1].rows < PART_ROWS else []
+    for frame in rows:
+        if len(frame):
+            new.append(frame)
+        if sum(map(len, new)) >= PART_ROWS:
+            parts.append(Part.of(new, at, order))
+            new = []
+    if new:
+        parts.append(Part.of(new, at, order))
+    free, later = [], []
+    for part in parts:
+        if part.first <= now < part.last:
+            frame = part.frame()
+            due = frame[at] <= now
+            free.append(Part.of([frame[due]], at, order))
+            later.append(Part.of([frame[~due]], at, order))
+        else:
+            (free if part.last <= now else later).append(part)
+    del parts, waiting
+    if free:
+        for stretch, last in in_stretches(free, order):
+            out, own = take(key, stretch, own, now if last else NEVER)
+            if out is not None and len(out):
+                yield out
+    state.update((pickle.dumps(later, 5) if later else None, None if own is None else pickle.dumps(own, 5)))
+    return min((part.first for part in later), default=None)
 
 
 def doubles(schema: T.StructType) -> list[str]:
@@ -69,15 +136,17 @@ def join_nulls(df: DataFrame) -> DataFrame:
     return df.select(*[value(c) for c in df.columns if not c.endswith(KNOWN)])
 
 
-def with_state(df: DataFrame, keys: Sequence[str], take: Take, at: str, schema: str) -> DataFrame:
-    """Apply ``take`` to the rows of each key of a stream once its watermark has reached their time ``at`` (milliseconds)."""
+def with_state(df: DataFrame, keys: Sequence[str], take: Take, at: str, order: str, schema: str) -> DataFrame:
+    """Apply ``take`` to the rows of each key of a stream once its watermark has reached their time ``at`` (milliseconds).
+
+    Many rows are handed on in several calls, by ascending ``order``; rows that are equal in it stay together.
+    """
 
     def run(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        out, turn = taken(key, list(rows), state, state.getCurrentWatermarkMs(), at, take)
+        timeless = (r.drop(columns="event_time") for r in rows)
+        turn = yield from taken(key, timeless, state, state.getCurrentWatermarkMs(), at, order, take)
         if turn is not None:
             state.setTimeoutTimestamp(turn)
-        if out is not None and len(out):
-            yield out
 
     grouped = split_nulls(df).groupBy(*keys)
     return join_nulls(grouped.applyInPandasWithState(run, schema, STATE, "append", GroupStateTimeout.EventTimeTimeout))
@@ -91,12 +160,10 @@ def with_clock(df: DataFrame, keys: Sequence[str], take: Take, size_ms: int, sch
 
     def run(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         now = state.getCurrentProcessingTimeMs()
-        placed = [r.assign(window_end=now - now % size_ms + size_ms) for r in rows]
-        out, turn = taken(key, placed, state, now, "window_end", take)
+        placed = (r.assign(window_end=now - now % size_ms + size_ms) for r in rows)
+        turn = yield from taken(key, placed, state, now, "window_end", "window_end", take)
         if turn is not None:
             state.setTimeoutDuration(turn - now)
-        if out is not None and len(out):
-            yield out
 
     grouped = split_nulls(df).groupBy(*keys)
     return join_nulls(grouped.applyInPandasWithState(run, schema, STATE, "append", GroupStateTimeout.ProcessingTimeTimeout))
@@ -156,6 +223,12 @@ def records(rows: pd.DataFrame) -> list[Row]:
     return plain.drop(columns=[c for c in rows if c.endswith(KNOWN)]).to_dict("records")
 
 
+def arrow_table(rows: pd.DataFrame, schema: pa.Schema) -> pa.Table:
+    """Columns of ``rows`` as an Arrow table, with null and NaN kept apart."""
+    known = {c: ~rows[c + KNOWN].to_numpy(bool) for c in schema.names if c + KNOWN in rows}
+    return pa.table([pa.array(rows[f.name].to_numpy(), f.type, mask=known.get(f.name)) for f in schema], schema=schema)
+
+
 def folded(order: str, columns: Sequence[str], fn: Callable[[Row, Row], Row]) -> Take:
     """A user's running fold, seeded by a key's first row; emits the state after every row."""
 
@@ -177,9 +250,9 @@ def folded(order: str, columns: Sequence[str], fn: Callable[[Row, Row], Row]) ->
 # Lateness ----------------------------------------------------------------------------------
 
 #: Rows that arrive in the same stretch of so many milliseconds are judged by one task.
-STRETCH_MS = 10_000
+STRETCH_MS = 60_000
 #: Groups of stretches; each has a state of its own.
-SLICES = 32
+SLICES = 128
 
 
 def with_marks(df: DataFrame, arrival: str, time: str) -> DataFrame:
@@ -200,8 +273,8 @@ def with_marks(df: DataFrame, arrival: str, time: str) -> DataFrame:
             highest = {arrival: np.maximum.reduceat(arrived[order], firsts), time: np.maximum.reduceat(times[order], firsts)}
             n = len(firsts)
             told = {c: np.tile(v, SLICES) for c, v in highest.items()}
-            # Whole numbers stay filled, since pandas would turn a column with nulls into doubles.
-            empty = {f.name: pa.array(np.zeros(n * SLICES, np.int64)) if f.type == pa.int64() else pa.nulls(n * SLICES, f.type)
+            # Whole numbers stay filled, since pandas would turn a column with nulls into doubles. Marks come before all rows.
+            empty = {f.name: pa.array(np.full(n * SLICES, NEVER)) if f.type == pa.int64() else pa.nulls(n * SLICES, f.type)
                      for f in batch.schema}
             columns = [pa.array(told[c]) if c in told else empty[c] for c in batch.schema.names]
             own = [pa.array(np.repeat(np.arange(SLICES, dtype=np.int32), n)), pa.array(np.ones(n * SLICES, bool)),
@@ -236,7 +309,7 @@ def judged(order: str, arrival: str, time: str) -> Take:
             if own["stretch"] is not None:
                 before = np.where(stretch == own["stretch"], np.maximum(before, own["highest"]), before)
             highest = np.maximum(before, inside)
-            out = rows.drop(columns=["slice", "mark", "at", "event_time"]).assign(behind_ms=np.where(highest == none, 0, highest - times))
+            out = rows.drop(columns=["slice", "mark", "at"]).assign(behind_ms=np.where(highest == none, 0, highest - times))
             last = stretch == stretch[-1]
             carried = own["highest"] if own["stretch"] == stretch[-1] else none
             own = own | {"stretch": int(stretch[-1]), "highest": int(max(times[last].max(), carried))}
