@@ -42,6 +42,9 @@ from ripple.operators.windows import window_bounds, window_column
 
 Row = dict[str, Any]
 
+#: Tasks after an exchange for each task that reads the table's files.
+TASKS_PER_SPLIT = 8
+
 
 def _schema(schema: T.StructType | str) -> T.StructType:
     if isinstance(schema, str):
@@ -101,11 +104,16 @@ def in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str] = (), del
     """``df`` exchanged once by ``keys`` and sorted by ``keys``, then ``order``, in each task.
 
     Rows that share ``delivery`` are copies. They have the same keys, so they meet in
-    one task and all but one are dropped there, without an exchange of their own.
+    one task and all but one are dropped there, without an exchange of their own. Such
+    tables get more tasks the larger they are, so that a task's memory does not grow.
     """
-    placed = df.repartition(*[F.col(k) for k in keys])
-    once = placed.dropDuplicates([delivery, *keys]) if delivery else placed
-    return once.sortWithinPartitions(*keys, *order)
+    columns = [F.col(k) for k in keys]
+    if not delivery:
+        return df.repartition(*columns).sortWithinPartitions(*keys, *order)
+    tasks = TASKS_PER_SPLIT * df.rdd.getNumPartitions()
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartition(tasks, *columns) if tasks > usual else df.repartition(*columns)
+    return placed.dropDuplicates([delivery, *keys]).sortWithinPartitions(*keys, *order)
 
 
 def per_group(

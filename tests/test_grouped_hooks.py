@@ -106,3 +106,10 @@ def test_table_function_gets_each_group_in_order(spark):
             runs.append(runs[-1] + 1 if after > before else 1)
         want[key] = max(runs)
     assert got == want
+
+
+def test_larger_tables_get_more_tasks(spark, scratch):
+    rows = spark.range(0, 4_000, 1, 5).selectExpr("id as seq", "cast(id % 3 as string) id", "id * 10 as ts_ms", "1.5D as temperature")
+    found = uf.aggregate_windows(rows.union(rows.limit(7)), "id", "ts_ms", 5_000, user.MeanAccumulator(), "avg_temp double", delivery="seq")
+    assert found.rdd.getNumPartitions() > 5 * uf.TASKS_PER_SPLIT
+    assert {r["avg_temp"] for r in found.collect()} == {1.5} and found.count() == 3 * 8
