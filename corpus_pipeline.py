@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ripple.llm import jaccard, mixing, packing, quality, suffixes
 from ripple.llm.tables import read, stored
 
+#: Strings that are cut when they repeat: about fifty words of five bytes.
+PASSAGE_BYTES = 250
+
 
 def drop_bad_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a model trained on the labelled ones finds good."""
@@ -25,8 +28,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the long strings that occur more than once."""
-    return suffixes.without_repeated_bytes(docs)
+    """Documents without the passages of about fifty words and more that occur more than once."""
+    return suffixes.without_repeated_bytes(docs, PASSAGE_BYTES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

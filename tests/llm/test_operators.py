@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ripple.llm import bitslice, jaccard, language, mixing, packing, phrases, quality, repeats, rules, suffixes
 from ripple.llm.crf import Chain
 from ripple.llm.token_files import count_tokens
@@ -76,6 +77,14 @@ def test_repeated_passages(corpus, monkeypatch, most):
     assert [got[i][1:] for i in range(len(texts))] == want
 
 
+def test_pipeline_cuts_passages_of_over_fifty_words(spark, corpus):
+    passage, own = " ".join(words(1, 52)), [" ".join(words(i, 60)) for i in (2, 3, 4)]
+    assert 250 < len(passage) < 400
+    docs = corpus([f"{own[0]}\n{passage}", f"{passage}\n{own[1]}", own[2]])
+    left = rows_by_id(corpus_pipeline.cut_repeated_strings(spark, docs, "").select("doc_id", "text"))
+    assert {i: text.strip() for i, (_, text) in left.items()} == dict(enumerate(own))
+
+
 def test_text_without_repeated_strings_keeps_its_columns(corpus):
     docs = corpus([*spliced(3, 4), None]).withColumn("record", F.lit("own"))
     left = suffixes.without_repeated_bytes(docs)
