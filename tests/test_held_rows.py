@@ -1,11 +1,13 @@
 """Rows that wait in a stream's state, and how many tasks hold them."""
 
+import os
 import pickle
 
 import numpy as np
 import pandas as pd
 
 from ripple.operators.rolling import Running
+from ripple.plans import streams
 from ripple.streaming import held, runner
 
 
@@ -64,3 +66,10 @@ def test_streams_over_larger_files_get_more_tasks(spark, scratch):
     finally:
         runner.TASK_BYTES = before
     assert spark.conf.get(runner.PARTITIONS) == usual
+
+
+def test_windows_of_the_clock_get_more_tasks_for_larger_files(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(runner, "TASK_BYTES", 1_000)
+    work, usual = f"{scratch}/work", int(spark.conf.get(runner.PARTITIONS))
+    streams.stream_processing_time_avg(spark, f"{data_root}/sf0.001", workdir=work)
+    assert len([d for d in os.listdir(f"{work}/checkpoint/state/0") if d.isdigit()]) > usual
