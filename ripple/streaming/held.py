@@ -250,9 +250,10 @@ def folded(order: str, columns: Sequence[str], fn: Callable[[Row, Row], Row]) ->
 # Lateness ----------------------------------------------------------------------------------
 
 #: Rows that arrive in the same stretch of so many milliseconds are judged by one task.
-STRETCH_MS = 60_000
-#: Groups of stretches; each has a state of its own.
-SLICES = 128
+STRETCH_MS = 240_000
+#: Groups of stretches; each has a state of its own. Every group is told of every stretch, so
+#: more groups need longer stretches.
+SLICES = 512
 
 
 def with_marks(df: DataFrame, arrival: str, time: str) -> DataFrame:

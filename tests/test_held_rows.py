@@ -73,3 +73,12 @@ def test_windows_of_the_clock_get_more_tasks_for_larger_files(spark, data_root,
     work, usual = f"{scratch}/work", int(spark.conf.get(runner.PARTITIONS))
     streams.stream_processing_time_avg(spark, f"{data_root}/sf0.001", workdir=work)
     assert len([d for d in os.listdir(f"{work}/checkpoint/state/0") if d.isdigit()]) > usual
+
+
+def test_a_week_of_arrivals_is_dealt_to_hundreds_of_states(spark):
+    minutes = spark.range(7 * 24 * 60).selectExpr("id * 60000 as arrival_ms", "id * 60000 as ts_ms").coalesce(1)
+    marked = held.with_marks(minutes, "arrival_ms", "ts_ms")
+    sizes = [r["count"] for r in marked.where("not mark").groupBy("slice").count().collect()]
+    assert len(sizes) > 500 and max(sizes) <= 20
+    # Telling all states of all stretches must not outgrow the rows of a small table.
+    assert marked.where("mark").count() < 1_500_000
