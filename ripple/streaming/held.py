@@ -40,7 +40,7 @@ PART_ROWS = 20_000
 #: A part says where its rows lie by one in so many of them.
 STEP = 1_000
 #: A function gets about so many rows of a key at a time.
-AT_ONCE = 200_000
+AT_ONCE = 50_000
 #: Before all times.
 NEVER = -(1 << 62)
 
@@ -251,17 +251,21 @@ def folded(order: str, columns: Sequence[str], fn: Callable[[Row, Row], Row]) ->
 
 #: Rows that arrive in the same stretch of so many milliseconds are judged by one task.
 STRETCH_MS = 240_000
-#: Groups of stretches; each has a state of its own. Every group is told of every stretch, so
-#: more groups need longer stretches.
+#: Groups of stretches; each has a state of its own.
 SLICES = 512
 
 
 def with_marks(df: DataFrame, arrival: str, time: str) -> DataFrame:
-    """Place rows in slices by arrival, and tell all slices the highest ``time`` of every stretch."""
+    """Place rows in slices by arrival, and tell the slices the highest ``time`` of the rows in earlier stretches.
+
+    Each task tells it once, after its rows. A slice only hears of the last stretch before each
+    of its own, so there are about as many marks as stretches and slices together.
+    """
     schema = T.StructType([*df.schema.fields, T.StructField("slice", T.IntegerType()), T.StructField("mark", T.BooleanType()),
                            T.StructField("at", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        highest: dict[int, int] = {}
         for batch in batches:
             if not len(batch):
                 continue
@@ -271,16 +275,23 @@ def with_marks(df: DataFrame, arrival: str, time: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, *own], names=schema.names)
             order = np.argsort(stretch, kind="stable")
             firsts = np.flatnonzero(np.diff(stretch[order], prepend=stretch[order[0]] - 1))
-            highest = {arrival: np.maximum.reduceat(arrived[order], firsts), time: np.maximum.reduceat(times[order], firsts)}
-            n = len(firsts)
-            told = {c: np.tile(v, SLICES) for c, v in highest.items()}
-            # Whole numbers stay filled, since pandas would turn a column with nulls into doubles. Marks come before all rows.
-            empty = {f.name: pa.array(np.full(n * SLICES, NEVER)) if f.type == pa.int64() else pa.nulls(n * SLICES, f.type)
-                     for f in batch.schema}
-            columns = [pa.array(told[c]) if c in told else empty[c] for c in batch.schema.names]
-            own = [pa.array(np.repeat(np.arange(SLICES, dtype=np.int32), n)), pa.array(np.ones(n * SLICES, bool)),
-                   pa.array(np.full(n * SLICES, -1))]
-            yield pa.RecordBatch.from_arrays([*columns, *own], names=schema.names)
+            for n, top in zip(stretch[order][firsts].tolist(), np.maximum.reduceat(times[order], firsts).tolist(), strict=True):
+                highest[n] = max(top, highest.get(n, top))
+        if not highest:
+            return
+        stretches = np.array(sorted(highest))
+        upto = np.maximum.accumulate([highest[n] for n in stretches.tolist()])
+        # The slices of the stretches after each one, up to the next; after the last one all slices.
+        slices = np.minimum(np.diff(stretches, append=stretches[-1] + SLICES), SLICES)
+        told = np.repeat(np.arange(len(stretches)), slices)
+        nth = np.arange(len(told)) - np.repeat(np.cumsum(slices) - slices, slices)
+        marks = {arrival: stretches[told] * STRETCH_MS, time: upto[told], "slice": ((stretches[told] + 1 + nth) % SLICES).astype(np.int32),
+                 "mark": np.ones(len(told), bool), "at": np.full(len(told), -1)}
+        types = {**{f.name: f.type for f in batch.schema}, "slice": pa.int32(), "mark": pa.bool_(), "at": pa.int64()}
+        # Whole numbers stay filled, since pandas would turn a column with nulls into doubles. Marks come before all rows.
+        columns = [pa.array(marks[c], t) if c in marks else pa.array(np.full(len(told), NEVER)) if t == pa.int64() else pa.nulls(len(told), t)
+                   for c, t in types.items()]
+        yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return df.mapInArrow(run, schema)
 

@@ -82,3 +82,21 @@ def test_a_week_of_arrivals_is_dealt_to_hundreds_of_states(spark):
     assert len(sizes) > 500 and max(sizes) <= 20
     # Telling all states of all stretches must not outgrow the rows of a small table.
     assert marked.where("mark").count() < 1_500_000
+
+
+def test_marks_do_not_grow_with_the_rows(spark):
+    # Made-up arrivals: all minutes of a week, mixed, so that every batch of rows has all stretches.
+    rows = spark.range(60_000).selectExpr("id * 7919 % 10080 * 60000 as arrival_ms", "id as ts_ms").coalesce(1)
+    marked = held.with_marks(rows, "arrival_ms", "ts_ms")
+    assert marked.where("mark").count() < 5_000
+    assert marked.where("not mark").count() == 60_000
+
+
+def test_slices_hear_the_highest_time_of_all_earlier_stretches(spark):
+    # Made-up times in stretches that are near, far and very far from each other.
+    highest = {0: 50, 1: 40, 3: 60, 700: 55, 5_000: 90}
+    rows = spark.createDataFrame([(n * held.STRETCH_MS, top) for n, top in highest.items()], "arrival_ms long, ts_ms long").coalesce(1)
+    marks = held.with_marks(rows, "arrival_ms", "ts_ms").where("mark").collect()
+    for own in [*range(1, 1_300), 4_999, 5_000, 5_001, 9_000]:
+        heard = [m["ts_ms"] for m in marks if m["slice"] == own % held.SLICES and m["arrival_ms"] // held.STRETCH_MS < own]
+        assert max(heard) == max(top for n, top in highest.items() if n < own)
