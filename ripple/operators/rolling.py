@@ -76,6 +76,7 @@ def running_aggregates(
     measures: Sequence[Running],
     chunks: int | None = None,
     spread: DataFrame | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per measure holding its running value per key.
 
@@ -83,6 +84,7 @@ def running_aggregates(
     dropping repeated deliveries); its first column also defines the chunks.
     Null keys form one group. All input columns are kept. Where ``df`` takes long to
     make, ``spread`` names a table whose ``order[0]`` is spread alike, to find chunks from.
+    ``earlier`` holds the last values of keys that had rows before these, to go on from.
 
     Plan: one exchange on (key, chunk) feeds the local running window; the
     per-chunk totals (one row per key and chunk, partially aggregated before
@@ -116,6 +118,10 @@ def running_aggregates(
     # Per-chunk totals: a partial/final aggregate over the same deduplicated
     # input (Spark reuses its exchange), one row per key and chunk.
     chunks = base.groupBy(_KEY, _CHUNK).agg(*chunk_aggs)
+    if earlier is not None:
+        last = [F.col(m.name).alias(f"_c_{m.name}") for m in measures if m.kind != "is_first"]
+        key = F.struct(*[F.col(k) for k in keys]).alias(_KEY)
+        chunks = chunks.unionByName(earlier.select(key, F.lit(-1).cast("long").alias(_CHUNK), F.lit(1).alias("_c_rows"), *last))
     by_chunk = Window.partitionBy(_KEY).orderBy(_CHUNK)
     before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
     through = by_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -471,10 +471,14 @@ def running_fold(
     fn: Callable[[Row, Row], Row],
     associative: bool = False,
     chunks: int | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Fold each key's rows in ``order`` with ``fn(state, row) -> state``,
     seeded by the key's first row, emitting the state after every row.
 
+    ``earlier`` holds the last states of keys that had rows before these, with the
+    columns of ``df``; their folds go on from there.
+
     Output: ``order`` of each row plus the state's fields (the input schema).
     Without ``associative`` each key is folded sequentially in one task.
 
@@ -506,8 +510,15 @@ def running_fold(
             out_schema,
         )
 
+    def seeded(rows: DataFrame, seeds: DataFrame) -> DataFrame:
+        """Rows, and before them the states that their keys (or chunks of keys) start with."""
+        plain = rows.withColumn("_flag", F.lit(1)).withColumn("_seed", F.lit(None).cast(state_type))
+        empty = {f.name: F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema if f.name not in seeds.columns}
+        return plain.unionByName(seeds.select("*", *empty.values(), F.lit(0).alias("_flag")))
+
+    states = None if earlier is None else earlier.select(key, F.struct(*names).cast(state_type).alias("_seed"))
     if not associative:
-        return from_seeds(df, [key], [order])
+        return from_seeds(df, [key], [order]) if states is None else from_seeds(seeded(df, states), [key], ["_flag", order])
 
     place = [df.schema[key], T.StructField("_chunk", T.LongType())]
     base = df.withColumn("_chunk", chunk_column(df, order, chunks or default_chunks(df)))
@@ -516,6 +527,8 @@ def running_fold(
         lambda row, state: {key: row[key], "_chunk": row["_chunk"], "_s": state},
         T.StructType([*place, T.StructField("_s", state_type)]), every_row=False,
     )
+    if states is not None:
+        totals = totals.unionByName(states.select(key, F.lit(-1).cast("long").alias("_chunk"), F.col("_seed").alias("_s")))
     # The state is the total through a chunk and the one before it, which seeds the chunk.
     seeds = fold_groups(
         totals, [key], ["_chunk"],
@@ -524,11 +537,4 @@ def running_fold(
         lambda row, state: None if state[1] is None else {key: row[key], "_chunk": row["_chunk"], "_seed": state[1]},
         T.StructType([*place, T.StructField("_seed", state_type)]),
     )
-    rows = base.withColumn("_flag", F.lit(1)).withColumn("_seed", F.lit(None).cast(state_type))
-    seeds = seeds.select(
-        *[F.col(n) if n == key else F.lit(None).cast(f.dataType).alias(n) for n, f in zip(names, fields)],
-        "_chunk",
-        F.lit(0).alias("_flag"),
-        "_seed",
-    )
-    return from_seeds(rows.unionByName(seeds), [key, "_chunk"], ["_flag", order])
+    return from_seeds(seeded(base, seeds), [key, "_chunk"], ["_flag", order])

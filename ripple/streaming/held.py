@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ripple.operators.rolling import Running
-from ripple.operators.user_functions import Row
 
 KNOWN = "_known"
 
@@ -214,39 +213,12 @@ def running(key: str, order: Sequence[str], measures: Sequence[Running]) -> tupl
     return take, ", ".join(kinds.get(m.kind, "{0} double, {0}" + KNOWN + " boolean").format(m.name) for m in measures)
 
 
-def records(rows: pd.DataFrame) -> list[Row]:
-    """Rows as dictionaries, with None for null and NaN for NaN."""
-    plain = rows.astype(object)
-    for c in [c for c in rows if c.endswith(KNOWN)]:
-        name = c.removesuffix(KNOWN)
-        plain[name] = plain[name].where(rows[c], None)
-    return plain.drop(columns=[c for c in rows if c.endswith(KNOWN)]).to_dict("records")
-
-
 def arrow_table(rows: pd.DataFrame, schema: pa.Schema) -> pa.Table:
     """Columns of ``rows`` as an Arrow table, with null and NaN kept apart."""
     known = {c: ~rows[c + KNOWN].to_numpy(bool) for c in schema.names if c + KNOWN in rows}
     return pa.table([pa.array(rows[f.name].to_numpy(), f.type, mask=known.get(f.name)) for f in schema], schema=schema)
 
 
-def folded(order: str, columns: Sequence[str], fn: Callable[[Row, Row], Row]) -> Take:
-    """A user's running fold, seeded by a key's first row; emits the state after every row."""
-
-    def take(keys: tuple, rows: pd.DataFrame, own: Any, watermark: int) -> tuple[pd.DataFrame, Any]:
-        rows = in_order(rows, [order])
-        chosen = rows[[c for c in rows if c.removesuffix(KNOWN) in columns]]
-        out = []
-        for number, row in zip(rows[order].tolist(), records(chosen), strict=True):
-            own = row if own is None else fn(own, row)
-            out.append({**own, "_order": number})
-        found = pd.DataFrame(out)
-        for c in [c for c in rows if c.endswith(KNOWN)]:
-            found[c] = [row[c.removesuffix(KNOWN)] is not None for row in out]
-        return found, own
-
-    return take
-
-
 # Lateness ----------------------------------------------------------------------------------
 
 #: Rows that arrive in the same stretch of so many milliseconds are judged by one task.

@@ -2,6 +2,7 @@
 
 import pytest
 
+from ripple.operators import rolling
 from ripple.operators import user_functions as uf
 from ripple.plans import records, text, user
 from tests.conftest import rows_of
@@ -124,3 +125,24 @@ def test_sequential_and_chunked_folds_agree(spark, scratch):
     seq = sorted(rows_of(uf.running_fold(df, "id", "seq", user.keep_minimum, associative=False)))
     par = sorted(rows_of(uf.running_fold(df, "id", "seq", user.keep_minimum, associative=True, chunks=9)))
     assert seq == par
+
+
+@pytest.mark.parametrize("associative", [False, True])
+def test_running_values_go_on_from_earlier_rows(spark, associative):
+    # Made-up readings: "a" and null have rows before and after the cut, "b" only after it.
+    rows = [(1, "a", 10, 5.0), (2, None, 20, 2.0), (3, "a", 30, None), (4, "a", 40, 7.0), (5, None, 50, 1.0), (6, "b", 60, 3.0), (7, "b", 70, 4.0)]
+    every = spark.createDataFrame(rows, "seq long, id string, ts_ms long, temperature double")
+    first, rest = every.where("seq <= 3").coalesce(1), every.where("seq > 3").coalesce(1)
+
+    def folds(df, earlier=None):
+        return uf.running_fold(df, "id", "seq", user.keep_minimum, associative, 2, earlier=earlier)
+
+    last = folds(first).where("_order > 1").drop("_order")
+    assert sorted(rows_of(folds(rest, last))) == sorted(rows_of(folds(every).where("_order > 3")))
+
+    measures = [rolling.Running("n", "count", "temperature"), rolling.Running("low", "min", "temperature"), rolling.Running("at", "first", "ts_ms")]
+
+    def values(df, earlier=None):
+        return rolling.running_aggregates(df, ["id"], ["seq"], measures, 2, earlier=earlier).select("seq", "id", "n", "low", "at")
+
+    assert sorted(rows_of(values(rest, values(first).where("seq > 1")))) == sorted(rows_of(values(every).where("seq > 3")))
