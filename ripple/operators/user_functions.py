@@ -110,9 +110,8 @@ def in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str] = (), del
     columns = [F.col(k) for k in keys]
     if not delivery:
         return df.repartition(*columns).sortWithinPartitions(*keys, *order)
-    tasks = TASKS_PER_SPLIT * df.rdd.getNumPartitions()
-    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = df.repartition(tasks, *columns) if tasks > usual else df.repartition(*columns)
+    # A number of its own, since Spark would merge the usual tasks into a few large ones.
+    placed = df.repartition(TASKS_PER_SPLIT * df.rdd.getNumPartitions(), *columns)
     return placed.dropDuplicates([delivery, *keys]).sortWithinPartitions(*keys, *order)
 
 

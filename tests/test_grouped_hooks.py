@@ -113,3 +113,15 @@ def test_larger_tables_get_more_tasks(spark, scratch):
     found = uf.aggregate_windows(rows.union(rows.limit(7)), "id", "ts_ms", 5_000, user.MeanAccumulator(), "avg_temp double", delivery="seq")
     assert found.rdd.getNumPartitions() > 5 * uf.TASKS_PER_SPLIT
     assert {r["avg_temp"] for r in found.collect()} == {1.5} and found.count() == 3 * 8
+
+
+def test_tasks_are_not_merged_into_large_ones(spark):
+    rows = spark.range(0, 4_000, 1, 2).selectExpr("id as seq", "cast(id % 3 as string) id", "id * 10 as ts_ms", "1.5D as temperature")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 200)
+    try:
+        found = uf.process_windows(rows, "id", "ts_ms", 5_000, user.window_average,
+                                   "id string, avg_temp double, window_start long, window_end long", delivery="seq")
+        assert found.rdd.getNumPartitions() == 2 * uf.TASKS_PER_SPLIT
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
