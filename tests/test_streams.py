@@ -211,3 +211,12 @@ def test_one_alert_for_each_hot_spell_while_it_goes_on(spark, scratch):
     write_part(spark, folder, "sensor_readings", readings_rows(rest + last), 1)
     every = rows_of(streams.stream_overheating_alerts(spark, folder, workdir=work, wait_ms=1000))
     assert sorted(every) == [*first, ("a", 160_000, 165_000, 97.0)]
+
+
+def test_readings_of_one_sensor_wait_in_several_tasks(spark, scratch):
+    # Made-up readings of a single sensor.
+    write_table(spark, scratch, "sensor_readings", readings_rows([(n, "a", 1000 * n, 31.0) for n in range(1, 201)]))
+    work = os.path.join(scratch, "work")
+    assert rows_of(streams.stream_overheating_alerts(spark, scratch, workdir=work)) == [("a", 1000, 6000, 31.0)]
+    turns = spark.read.parquet(f"{work}/turns/output")
+    assert turns.count() == 200 and len(turns.inputFiles()) > 4
