@@ -220,3 +220,25 @@ def test_readings_of_one_sensor_wait_in_several_tasks(spark, scratch):
     assert rows_of(streams.stream_overheating_alerts(spark, scratch, workdir=work)) == [("a", 1000, 6000, 31.0)]
     turns = spark.read.parquet(f"{work}/turns/output")
     assert turns.count() == 200 and len(turns.inputFiles()) > 4
+
+
+def test_readings_are_read_and_put_in_order_once(spark, scratch, monkeypatch):
+    # Made-up readings over two files: a copy, null ids and missing temperatures; a hot spell goes on in the second file.
+    begun = [(n, "a", 1000 * n, 31.0) for n in range(1, 21)]
+    odd = [(21, None, 20_000, 99.0), (22, "b", 20_000, None), (23, "b", 20_000, float("nan"))]
+    goes_on = [(30, "a", 21_000, 31.0), (31, None, 100_000, 99.0), (32, "a", 100_000, 31.0), (33, "a", 105_000, 32.0)]
+    expected = {
+        "stream_overheating_alerts": [("a", 1000, 6000, 31.0), ("a", 100_000, 105_000, 32.0)],
+        "stream_sensor_gap_alerts": [("a", 21_000, 100_000, 79_000), (None, 20_000, 100_000, 80_000)],
+    }
+    queries, run = [], streams.run_available
+    monkeypatch.setattr(streams, "run_available", lambda *a: queries.append(run(*a)))
+    first = readings_rows(begun + odd)
+    write_part(spark, scratch, "sensor_readings", [*first, first[2]], 0)
+    for job in expected:
+        getattr(streams, job)(spark, scratch, workdir=f"{scratch}/{job}", delay_ms=2000, wait_ms=1000, end=False)
+        assert sum(p["numInputRows"] for p in queries[-1].recentProgress) == spark.read.parquet(f"{scratch}/{job}/turns/output").count() > 10
+    write_part(spark, scratch, "sensor_readings", readings_rows(goes_on), 1)
+    for job, rows in expected.items():
+        got = rows_of(getattr(streams, job)(spark, scratch, workdir=f"{scratch}/{job}", delay_ms=2000, wait_ms=1000))
+        assert sorted(got, key=str) == sorted(rows, key=str)
