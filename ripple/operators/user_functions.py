udf_rolling_reduce: fold only sensors with many readings in chunks

Symptom: All readings were exchanged twice by sensor and chunk, and folded twice in Python, although only a few sensors are too large for one task.
Evidence: At 0.07 GB the job wrote 307 MB of shuffle: 90 to drop copies, twice about 90 to fold, and the rest to find where chunks begin. The first fold took 21 task seconds, the second 33.
Fix: Only keys with more than an eighth of a chunk's share of all rows are cut into chunks and folded ahead. Their number is bounded by the number of cores, so the list that is broadcast stays small. Sizes and chunks are found from the delivered rows, without dropping copies first.
Effect: at 1 GB of input CPU 1354 -> 680 s, shuffle 3.57 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6316 -> 3461 s, shuffle 22.26 -> 13.74 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 5.04 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1032 -> 870 s, shuffle 3.54 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -17,9 +17,9 @@ partition outgrows memory.
 
 Scale notes: accumulators are combined per partition before the shuffle, so
 only one partial per (group, partition) crosses the network; a whole-window
-function holds one window's rows at a time; a running fold splits each key
-into ordered chunks when the fold is associative (otherwise a key is folded
-in one task, which is inherent to an arbitrary sequential fold).
+function holds one window's rows at a time; a running fold splits keys with
+many rows into ordered chunks when the fold is associative (otherwise a key is
+folded in one task, which is inherent to an arbitrary sequential fold).
 """
 
 from __future__ import annotations
@@ -44,6 +44,8 @@ Row = dict[str, Any]
 
 #: Tasks after an exchange for each task that reads the table's files.
 TASKS_PER_SPLIT = 8
+#: A fold cuts the keys that have more than a chunk's share of all rows, divided by this.
+SHARES = 8
 
 
 def _schema(schema: T.StructType | str) -> T.StructType:
@@ -471,6 +473,7 @@ def running_fold(
     associative: bool = False,
     chunks: int | None = None,
     earlier: DataFrame | None = None,
+    spread: DataFrame | None = None,
 ) -> DataFrame:
     """Fold each key's rows in ``order`` with ``fn(state, row) -> state``,
     seeded by the key's first row, emitting the state after every row.
@@ -482,12 +485,14 @@ def running_fold(
     Without ``associative`` each key is folded sequentially in one task.
 
     With ``associative=True`` (``fn(fn(a, b), c) == fn(a, fn(b, c))``) each
-    key is cut into ordered chunks of ``order`` and a hot key spreads over
-    many tasks, in three passes: (1) each chunk is folded to its total;
-    (2) per key, the totals are folded in chunk order into the seed of every
-    following chunk (one small row per key and chunk); (3) the seeds are
-    unioned into the rows, sorted first within their chunk, and each chunk is
-    folded from its seed. No pass joins or re-reads the per-row output.
+    key with a large share of all rows is cut into ordered chunks of ``order``
+    and spreads over many tasks, in three passes: (1) each of its chunks is
+    folded to its total; (2) per key, the totals are folded in chunk order into
+    the seed of every following chunk (one small row per key and chunk); (3) the
+    seeds are unioned into the rows, sorted first within their chunk, and each
+    chunk is folded from its seed. The rows of all other keys only take part in
+    the last pass. Where ``df`` takes long to make, ``spread`` names a table with
+    ``key`` and ``order`` spread alike, to find large keys and chunks from.
     """
     fields = df.schema.fields
     names = [f.name for f in fields]
@@ -520,9 +525,18 @@ def running_fold(
         return from_seeds(df, [key], [order]) if states is None else from_seeds(seeded(df, states), [key], ["_flag", order])
 
     place = [df.schema[key], T.StructField("_chunk", T.LongType())]
-    base = df.withColumn("_chunk", chunk_column(df, order, chunks or default_chunks(df)))
+    spread, chunks = df if spread is None else spread, chunks or default_chunks(df)
+    # Hashes are never null and take little memory. A key that shares one with a large key is cut too, which does no harm.
+    hashed = F.xxhash64(key)
+    counts = spread.groupBy(hashed.alias("_large")).agg(F.count(F.lit(1)).alias("_rows"))
+    # No more than SHARES * chunks keys can be so large, however many there are.
+    large = F.broadcast(counts.where(F.col("_rows") * SHARES * chunks > counts.agg(F.sum("_rows")).scalar()).select("_large"))
+    is_large = F.col("_large").isNotNull()
+    chunk = F.when(is_large, chunk_column(spread, order, chunks)).otherwise(F.lit(0)).cast("long")
+    placed = df.join(large, hashed == F.col("_large"), "left").withColumn("_chunk", chunk)
+    base = placed.select(*names, "_chunk")
     totals = fold_groups(
-        base, [key, "_chunk"], [order], own, lambda state, row: fn(state, own(row)),
+        placed.where(is_large).select(*names, "_chunk"), [key, "_chunk"], [order], own, lambda state, row: fn(state, own(row)),
         lambda row, state: {key: row[key], "_chunk": row["_chunk"], "_s": state},
         T.StructType([*place, T.StructField("_s", state_type)]), every_row=False,
     )
@@ -536,4 +550,7 @@ def running_fold(
         lambda row, state: None if state[1] is None else {key: row[key], "_chunk": row["_chunk"], "_seed": state[1]},
         T.StructType([*place, T.StructField("_seed", state_type)]),
     )
+    if states is not None:
+        whole = states.join(large, hashed == F.col("_large"), "left_anti")
+        seeds = seeds.unionByName(whole.select(key, F.lit(0).cast("long").alias("_chunk"), "_seed"))
     return from_seeds(seeded(base, seeds), [key, "_chunk"], ["_flag", order])

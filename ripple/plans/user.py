@@ -213,7 +213,8 @@ def udf_rolling_reduce(spark: SparkSession, folder: str) -> DataFrame:
     (the example keeps the minimum and zeroes the time). The example fold is
     associative, so hot sensors are folded in parallel chunks."""
     df = distinct_readings(spark, folder, "id", "ts_ms", "temperature")
-    out = uf.running_fold(df, "id", "seq", keep_minimum, associative=True)
+    delivered = readings(spark, folder).select("seq", "id")
+    out = uf.running_fold(df, "id", "seq", keep_minimum, associative=True, spread=delivered)
     return out.select(F.col("_order").alias("seq"), "id", "ts_ms", "temperature")
 
 

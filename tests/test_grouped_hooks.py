@@ -65,6 +65,22 @@ def test_folds_match_a_sequential_fold_with_null_keys_and_values(spark):
             assert g[0] == e[0] and all(_same(x, y) for x, y in zip(g[1:], e[1:])), (associative, chunks, g, e)
 
 
+def test_only_keys_with_many_rows_are_folded_in_chunks(spark):
+    # Made-up readings: a fifth of all rows have no id, the others are spread over sixty sensors.
+    rows = [(n, None if n % 5 == 0 else f"s{n % 60}", n, float(n * 7 % 31) if n % 9 else None) for n in range(1500)]
+    df = spark.createDataFrame(rows, "seq long, id string, ts_ms long, temperature double")
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(state, row):
+        calls.add(1)
+        return user.keep_minimum(state, row)
+
+    got = sorted(rows_of(uf.running_fold(df, "id", "seq", counted, associative=True, chunks=4)))
+    assert got == sorted(rows_of(uf.running_fold(df, "id", "seq", user.keep_minimum)))
+    # Rows without an id take part in two passes, all others in one.
+    assert 1500 < calls.value < 1500 + 300 + 10
+
+
 def test_accumulator_per_group_matches_plain_python(spark):
     rows = [(i % 5 if i % 11 else None, float(i % 13) - 6.0 if i % 7 else None) for i in range(500)]
     df = spark.createDataFrame(rows, "k int, temperature double").repartition(6)
