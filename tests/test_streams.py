@@ -242,3 +242,17 @@ def test_readings_are_read_and_put_in_order_once(spark, scratch, monkeypatch):
     for job, rows in expected.items():
         got = rows_of(getattr(streams, job)(spark, scratch, workdir=f"{scratch}/{job}", delay_ms=2000, wait_ms=1000))
         assert sorted(got, key=str) == sorted(rows, key=str)
+
+
+def test_last_values_are_looked_up_for_later_batches_only(spark, scratch):
+    # Made-up readings over two files, with a copy, null ids and missing temperatures.
+    rows = readings_rows([(1, "a", 500, 5.0), (2, None, 1000, None), (3, "a", 2000, float("nan")), (4, None, 5000, 2.0)])
+    work = os.path.join(scratch, "work")
+    write_part(spark, scratch, "sensor_readings", [*rows, rows[0]], 0)
+    first = rows_of(streams.stream_rolling_min(spark, scratch, workdir=work, wait_ms=1000, end=False))
+    assert sorted(first) == [(1, "a", 500, 5.0), (2, None, 1000, None), (3, "a", 500, 5.0)]
+    assert not os.path.exists(f"{work}/last")
+    write_part(spark, scratch, "sensor_readings", readings_rows([(5, "a", 9000, 4.0), (6, None, 10_000, 7.0)]), 1)
+    every = rows_of(streams.stream_rolling_min(spark, scratch, workdir=work, wait_ms=1000))
+    assert sorted(every) == [*sorted(first), (4, None, 1000, 2.0), (5, "a", 500, 4.0), (6, None, 1000, 2.0)]
+    assert os.listdir(f"{work}/last") == ["batch_id=0"]
